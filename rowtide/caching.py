@@ -7,11 +7,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from rowtide.session import configured
+
+# These caches live too briefly for compression to pay off, and their partitions should be sized like any others.
+_CACHE_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` while several outputs are made from them. Their lineage stays, so lost blocks are rebuilt."""
-    rows.persist()
+    with configured(rows.sparkSession, _CACHE_SETTINGS):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -17,8 +17,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_made_by_this_run: set[str] = set()
-
 
 class Location:
     """A file or folder that every executor can reach."""
@@ -26,6 +24,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._is_own = False
 
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
@@ -33,6 +32,10 @@ class Location:
     def __repr__(self) -> str:
         return f"Location({self.path!r})"
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @property
     def parent(self) -> Location:
         return Location(self.spark, self._fs.makeQualified(self._path).getParent().toString())
@@ -74,26 +77,19 @@ class Location:
         destination.parent.make_folder()
         if not self._fs.rename(self._path, destination._path):
             raise OSError(f"could not rename {self.path} to {destination.path}")
-        if self.is_own:
-            _made_by_this_run.remove(self.path)
-            _made_by_this_run.add(destination.path)
-
-    @property
-    def is_own(self) -> bool:
-        """Whether this path began as a draft of this run."""
-        return self.path in _made_by_this_run
+        destination._is_own, self._is_own = self._is_own, False
 
     def discard(self) -> None:
-        """Remove this path if this run made it. Anything else is left alone."""
-        if self.is_own:
-            _made_by_this_run.remove(self.path)
+        """Remove what this very object has drafted or published. Any other path is left alone."""
+        if self._is_own:
+            self._is_own = False
             self._fs.delete(self._path, True)
 
     @contextmanager
     def draft(self) -> Iterator[Location]:
         """A new hidden path inside this folder, discarded at the end unless it has been moved into place."""
         draft = self / f"_draft-{uuid.uuid4().hex}"
-        _made_by_this_run.add(draft.path)
+        draft._is_own = True
         try:
             yield draft
         finally:
@@ -121,6 +117,8 @@ class Location:
             draft.move_to(self)
 
     def read_json(self) -> Any:
+        if not self.exists():
+            raise FileNotFoundError(self.path)
         stream = self._fs.open(self._path)
         try:
             return json.loads(bytes(stream.readAllBytes()))

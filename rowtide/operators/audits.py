@@ -28,8 +28,10 @@ def ignored_changes(replay: Replay) -> DataFrame:
     """Updates and deletes that hit no row, with the removal before them and the insert after them."""
     return (
         replay.steps.where("outcome IN ('ignored', 'inserted', 'deleted')")
-        .look_back(deleted_by_seq=greatest("if(outcome = 'deleted', seq, NULL)"))
-        .look_ahead(next_insert_seq=least("if(outcome = 'inserted', seq, NULL)"))
+        .look_both_ways(
+            back={"deleted_by_seq": greatest("if(outcome = 'deleted', seq, NULL)")},
+            ahead={"next_insert_seq": least("if(outcome = 'inserted', seq, NULL)")},
+        )
         .where("outcome = 'ignored'")
         .rows.select("seq", "user_id", "op", "deleted_by_seq", "next_insert_seq")
     )

@@ -20,12 +20,11 @@ def versions(replay: Replay) -> DataFrame:
     """Every version of every user, with the period of ``arrived_at`` in which it stood and the op that ended it."""
     return (
         replay.steps.where(EFFECTIVE)
-        .look_back(earlier_versions=count(WRITES_ROW))
-        .look_ahead(closing=nearest("struct(arrived_at, op)"))
+        .look_both_ways(back={"earlier": count(WRITES_ROW)}, ahead={"closing": nearest("struct(arrived_at, op)")})
         .where(WRITES_ROW)
         .rows.selectExpr(
             "user_id",
-            "earlier_versions + 1 AS version_no",
+            "earlier + 1 AS version_no",
             "name",
             "arrived_at AS valid_from",
             "closing.arrived_at AS valid_to",

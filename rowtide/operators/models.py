@@ -53,12 +53,14 @@ def least_squares(rows: DataFrame, terms: Sequence[str], target: str, ridge: flo
     """Fit ``target`` from means and covariances. A term that never varies gets the weight 0."""
     columns = [*terms, target]
     covariances = (F.covar_pop(first, second) for first, second in itertools.product(terms, columns))
-    moments = rows.agg(F.array(*map(F.avg, columns)), F.array(*covariances)).first()
-    means, covariance = (np.nan_to_num(np.array(values, dtype=float)) for values in moments)
+    # A constant's variance need not come out as exactly 0, but its range does.
+    ranges = (F.max(term) - F.min(term) for term in terms)
+    moments = rows.agg(F.array(*map(F.avg, columns)), F.array(*covariances), F.array(*ranges)).first()
+    means, covariance, extent = (np.nan_to_num(np.array(values, dtype=float)) for values in moments)
     covariance = covariance.reshape(len(terms), len(columns))
 
     spread = np.sqrt(np.diag(covariance))
-    scale = np.divide(1, spread, out=np.zeros_like(spread), where=spread > 0)
+    scale = np.divide(1, spread, out=np.zeros_like(spread), where=extent > 0)
     correlation = covariance[:, :-1] * np.outer(scale, scale) + ridge * np.eye(len(terms))
     weights = scale * np.linalg.lstsq(correlation, covariance[:, -1] * scale, rcond=1e-12)[0]
     return LinearModel(float(means[-1] - weights @ means[:-1]), dict(zip(terms, (weights + 0.0).tolist())))

@@ -133,8 +133,10 @@ def overtaking_candidates(changes: DataFrame, size: int | None = None) -> DataFr
     """
     return (
         Timeline.of(changes.where(KNOWN_OP), ["user_id"], ["seq"], drop_copies=True, size=size)
-        .look_back(newest_change=greatest("if(op <> 'c', event_ms, NULL)"), creates_before=count("op = 'c'"))
-        .look_ahead(oldest_create=least("if(op = 'c', event_ms, NULL)"), creates_after=count("op = 'c'"))
+        .look_both_ways(
+            back={"newest_change": greatest("if(op <> 'c', event_ms, NULL)"), "creates_before": count("op = 'c'")},
+            ahead={"oldest_create": least("if(op = 'c', event_ms, NULL)"), "creates_after": count("op = 'c'")},
+        )
         .where("if(op = 'c', event_ms < newest_change, event_ms > oldest_create)")
         .rows.drop("newest_change", "oldest_create")
     )

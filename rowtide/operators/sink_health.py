@@ -144,12 +144,14 @@ def median(array: str) -> str:
 
 
 def with_alert_state(attempts: DataFrame, now_us: int, failures: int, silence: timedelta, size: int) -> DataFrame:
-    """Add to each attempt whether it is ``failing`` or ``silent``, and how many attempts of its writer follow it.
+    """Add to each attempt whether it is ``failing`` or ``silent``, and whether it ``still_matters`` to later alerts.
 
     An attempt is failing if it is number ``failures`` in a run of failures. It is silent if more than ``silence``
     passes until the writer's next attempt or, without one, until ``now_us``.
     """
-    ahead = by_writer(attempts, size).look_ahead(next_at=nearest("logged_at"), followers=count())
+    ahead = by_writer(attempts, size).look_ahead(
+        next_at=nearest("logged_at"), followers=count(), recoveries=count(f"NOT {FAILED}")
+    )
 
     def streak(window):
         failed = F.expr(f"int({FAILED})")
@@ -160,7 +162,7 @@ def with_alert_state(attempts: DataFrame, now_us: int, failures: int, silence: t
 
     return ahead.sliding(failures, streak).selectExpr(
         *attempts.columns,
-        "followers",
         f"recent_failures = {failures} AND failure_before = 0 AS failing",
         f"coalesce(unix_micros(next_at), {now_us}) - unix_micros(logged_at) > {micros(silence)} AS silent",
+        f"followers = 0 AND NOT silent OR {FAILED} AND recoveries = 0 AND followers < {failures} AS still_matters",
     )

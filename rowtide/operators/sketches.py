@@ -70,8 +70,8 @@ def hot_users(changes: DataFrame, share: float) -> DataFrame:
         changes.select("user_id", F.expr(f"spark_partition_id() % {_MERGE_GROUPS} AS part"))
         .groupBy("part")
         .agg(F.expr(f"approx_top_k_accumulate(user_id, {tracked}) AS sketch"), F.expr("count(*) AS changes"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(changes) AS total_changes")
-        .where("total_changes > 0")
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(changes) AS total_changes"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {candidates})) AS (user_id, changes_estimate)", "total_changes")
         .where(f"changes_estimate >= {share} * total_changes")
     )

@@ -2,14 +2,16 @@
 
 A plain window sends all rows of a key to one task. A :class:`Timeline` cuts the rows of hot keys into
 consecutive slices, runs the window inside each slice, and adds what the other slices contribute from a summary
-with one row per slice. Other keys are not cut, and without hot keys the plan is the plain window. Either way
-the rows are shuffled once, however many windows follow.
+with one row per slice. Other keys are not cut, and without hot keys the plan is the plain window. Either way the
+rows are shuffled once, however many windows follow; a summary reads only hot keys and the columns that it needs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from enum import Enum, auto
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,12 +27,13 @@ class Fold:
     value: Column
     aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
-    positional: bool = False
+    depends_on_order: bool = False
+    counts_copies: bool = False
 
 
 def nearest(value: str) -> Fold:
     """The closest non-null value."""
-    return Fold(F.expr(value), lambda column: F.last(column, ignorenulls=True), F.coalesce, positional=True)
+    return Fold(F.expr(value), lambda column: F.last(column, ignorenulls=True), F.coalesce, depends_on_order=True)
 
 
 def greatest(value: str) -> Fold:
@@ -43,17 +46,38 @@ def least(value: str) -> Fold:
 
 def count(condition: str = "true") -> Fold:
     """How many rows meet the condition."""
-    return Fold(F.expr(f"if({condition}, 1L, 0L)"), F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
+    ones = F.expr(f"if({condition}, 1L, 0L)")
+    return Fold(ones, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far), counts_copies=True)
+
+
+class _Reach(Enum):
+    BACK = auto()
+    AHEAD = auto()
+    ALL = auto()
+
+    def ordered(self, partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
+        # Looking ahead sorts backwards, because a frame that ends at "unbounded following" costs quadratic time.
+        return Window.partitionBy(*partition).orderBy(*(map(F.desc, order) if self is _Reach.AHEAD else order))
+
+    def window(self, partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
+        if self is _Reach.ALL:
+            return Window.partitionBy(*partition)
+        return self.ordered(partition, order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows in ascending ``order`` within their ``keys``. Build one with :meth:`of`; methods return new ones."""
+    """Rows in ascending ``order`` within their ``keys``. Build one with :meth:`of`; methods return new ones.
+
+    ``position`` is SQL for a row's place in the order, as one comparable value that is never null.
+    """
 
-    frame: DataFrame
+    _rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    position: str
     sliced: bool
+    _has_copies: bool
 
     @classmethod
     def of(
@@ -70,40 +94,47 @@ class Timeline:
 
         Hot keys are sought in ``sample_from``, of ``size`` rows, where that is cheaper to read than ``rows``.
         """
+        is_one_number = len(order) == 1 and dict(rows.dtypes)[order[0]] == "bigint"
+        position = f"coalesce({order[0]}, {-(2**63)}L)" if is_one_number else f"struct({', '.join(order)})"
+
         hot = find_hot_keys(rows if sample_from is None else sample_from, keys, order, size)
         if hot and drop_copies and hot.heavy_copies:
             # Copies cannot be cut apart, so a flood of them is thinned out before the shuffle.
             rows, drop_copies = rows.dropDuplicates([*keys, *order]), False
-        timeline = cls(_slice(rows, keys, order, hot) if hot else rows, tuple(keys), tuple(order), hot is not None)
-        return timeline._without_copies() if drop_copies else timeline
+        if hot:
+            rows = _slice(rows, keys, order, hot)
+        return cls(rows, tuple(keys), tuple(order), position, hot is not None, drop_copies)
+
+    @cached_property
+    def frame(self) -> DataFrame:
+        """The rows, with the columns that tell their slices. Cache this to share the work done so far."""
+        return self._with_windows({}, _Reach.BACK)
 
     @property
     def rows(self) -> DataFrame:
         return self.frame.drop("_hot", "_slice") if self.sliced else self.frame
 
-    @property
-    def position(self) -> str:
-        """SQL for a row's place in the order, as one comparable value that is never null."""
-        return f"struct({', '.join(self.order)})"
-
     def with_columns(self, **columns: Column) -> Timeline:
-        return replace(self, frame=self.frame.withColumns(columns))
+        return replace(self, _rows=self._rows.withColumns(columns))
 
     def where(self, condition: str) -> Timeline:
-        return replace(self, frame=self.frame.where(condition))
+        return replace(self, _rows=self._rows.where(condition))
 
     def look_back(self, **folds: Fold) -> Timeline:
         """Add a column per fold, taken over the key's earlier rows."""
-        return self._scan(folds, ahead=False)
+        return self._fold({_Reach.BACK: folds})
 
     def look_ahead(self, **folds: Fold) -> Timeline:
         """Add a column per fold, taken over the key's later rows."""
-        return self._scan(folds, ahead=True)
+        return self._fold({_Reach.AHEAD: folds})
+
+    def look_both_ways(self, back: Mapping[str, Fold], ahead: Mapping[str, Fold]) -> Timeline:
+        """Do both with one summary of the hot keys."""
+        return self._fold({_Reach.BACK: back, _Reach.AHEAD: ahead})
 
     def over_key(self, **folds: Fold) -> Timeline:
-        """Add a column per fold, taken over all of the key's rows. Folds that depend on order make no sense here."""
-        whole = {name: replace(fold, merge=lambda own, total: F.coalesce(total, own)) for name, fold in folds.items()}
-        return self._fold(whole, Window.partitionBy(*self._partition), Window.partitionBy(*self.keys))
+        """Add a column per fold, taken over all of the key's rows. The folds must not depend on order."""
+        return self._fold({_Reach.ALL: folds})
 
     def sliding(self, reach: int, columns: Callable[[WindowSpec], dict[str, Column]]) -> DataFrame:
         """The rows with window ``columns`` that look back no more than ``reach`` rows.
@@ -111,8 +142,8 @@ class Timeline:
         Hot keys are dealt into blocks, each of which also gets the last ``reach`` rows of the block before it.
         """
         if not self.sliced:
-            return self.frame.withColumns(columns(self._window()))
-        block_rows = max(SLICE_ROWS.of(self.frame.sparkSession), reach)
+            return self.frame.withColumns(columns(_Reach.BACK.ordered(self.keys, self.order)))
+        block_rows = max(SLICE_ROWS.of(self._rows.sparkSession), reach)
         blocks = F.expr(f"explode(sequence(_row div {block_rows}, (_row + {reach}) div {block_rows}))")
         return (
             self.look_back(_row=count())
@@ -127,43 +158,43 @@ class Timeline:
         # With _hot among these columns, Spark pushes a filter on it below the windows.
         return (*self.keys, "_hot", "_slice") if self.sliced else self.keys
 
-    def _window(self, ahead: bool = False) -> WindowSpec:
-        return Window.partitionBy(*self._partition).orderBy(*(map(F.desc, self.order) if ahead else self.order))
-
-    def _without_copies(self) -> Timeline:
-        marked = self.frame.withColumn("_previous", F.lag(F.expr(self.position)).over(self._window()))
-        return replace(self, frame=marked.where(f"NOT _previous <=> {self.position}").drop("_previous"))
-
-    def _scan(self, folds: dict[str, Fold], ahead: bool) -> Timeline:
-        # Looking ahead sorts backwards, because a frame that ends at "unbounded following" costs quadratic time.
-        slices = Window.partitionBy(*self.keys).orderBy(F.desc("_slice") if ahead else "_slice")
-        passed = (Window.unboundedPreceding, -1)
-        return self._fold(folds, self._window(ahead).rowsBetween(*passed), slices.rowsBetween(*passed), ahead)
-
-    def _fold(self, folds: dict[str, Fold], rows: WindowSpec, slices: WindowSpec, ahead: bool = False) -> Timeline:
-        """Fold over the window ``rows`` inside each slice, and over the window ``slices`` of their summaries."""
-        frame = self.frame.withColumns({name: fold.aggregate(fold.value).over(rows) for name, fold in folds.items()})
+    def _with_windows(self, columns: dict[str, Column], reach: _Reach) -> DataFrame:
+        """Add window columns, dropping any copies in the same pass over the sorted rows."""
+        if not self._has_copies:
+            return self._rows.withColumns(columns) if columns else self._rows
+        previous = F.lag(F.expr(self.position)).over(reach.ordered(self._partition, self.order))
+        marked = self._rows.withColumns({"_previous": previous, **columns})
+        return marked.where(f"NOT _previous <=> {self.position}").drop("_previous")
+
+    def _fold(self, by_reach: dict[_Reach, Mapping[str, Fold]]) -> Timeline:
+        folds = [(name, fold, reach) for reach, named in by_reach.items() for name, fold in named.items()]
+        if self._has_copies and (len(by_reach) > 1 or any(fold.counts_copies for _, fold, _ in folds)):
+            return replace(self, _rows=self.frame, _has_copies=False)._fold(by_reach)
+
+        in_slice, summaries, carries, merged = {}, [], [], {}
+        for name, fold, reach in folds:
+            in_slice[name] = fold.aggregate(fold.value).over(reach.window(self._partition, self.order))
+            carry = F.lit(None)
+            if self.sliced:
+                summaries.append(self._summary(fold, reach).alias(name))
+                carries.append(fold.aggregate(F.col(name)).over(reach.window(self.keys, ["_slice"])).alias(name))
+                carry = F.col(f"_carry.{name}")
+            merged[name] = F.coalesce(carry, name) if reach is _Reach.ALL else fold.merge(F.col(name), carry)
+
+        rows = self._with_windows(in_slice, next(iter(by_reach)))
         if self.sliced:
-            carry = F.struct(*(fold.aggregate(F.col(name)).over(slices).alias(name) for name, fold in folds.items()))
-            carries = self._summaries(folds, ahead).select(*self.keys, "_slice", carry.alias("_carry"))
-            frame = attach_bounded(frame, carries, [*self.keys, "_slice"])
-        merged = {
-            name: fold.merge(F.col(name), F.col(f"_carry.{name}") if self.sliced else F.lit(None))
-            for name, fold in folds.items()
-        }
-        return replace(self, frame=frame.withColumns(merged).drop("_carry"))
-
-    def _summaries(self, folds: dict[str, Fold], ahead: bool) -> DataFrame:
-        """One row per slice of a hot key. Their number is bounded like that of the cuts."""
-
-        def summarize(fold: Fold) -> Column:
-            if fold.positional:
-                pick = F.min_by if ahead else F.max_by
-                return pick(fold.value, F.when(fold.value.isNotNull(), F.expr(self.position)))
+            # One row per slice of a hot key, so their number is bounded like that of the cuts.
+            slices = self._rows.where("_hot").groupBy(*self.keys, "_slice").agg(*summaries)
+            carried = slices.select(*self.keys, "_slice", F.struct(*carries).alias("_carry"))
+            rows = attach_bounded(rows, carried, [*self.keys, "_slice"])
+        return replace(self, _rows=rows.withColumns(merged).drop("_carry"), _has_copies=False)
+
+    def _summary(self, fold: Fold, reach: _Reach) -> Column:
+        """The fold over a whole slice, as seen from the slices that it reaches into."""
+        if not fold.depends_on_order:
             return fold.aggregate(fold.value)
-
-        hot_slices = self.frame.where("_hot").groupBy(*self.keys, "_slice")
-        return hot_slices.agg(*(summarize(fold).alias(name) for name, fold in folds.items()))
+        pick = F.min_by if reach is _Reach.AHEAD else F.max_by
+        return pick(fold.value, F.when(fold.value.isNotNull(), F.expr(self.position)))
 
 
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys) -> DataFrame:
@@ -171,6 +202,6 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotK
     position = f"struct({', '.join(order)})"
     rows = attach_bounded(rows, hot.cuts, keys).selectExpr("*", "_cuts IS NOT NULL AS _hot", "0 AS _slice")
     for bit in reversed(range(hot.most_cuts.bit_length())):
-        step = 1 << bit
-        rows = rows.withColumn("_slice", F.expr(f"_slice + if(get(_cuts, _slice + {step - 1}) < {position}, {step}, 0)"))
+        is_beyond = f"get(_cuts, _slice + {2**bit - 1}) < {position}"
+        rows = rows.withColumn("_slice", F.expr(f"_slice + if({is_beyond}, {2**bit}, 0)"))
     return rows.drop("_cuts")

@@ -55,7 +55,8 @@ def publish_change_files(spark: SparkSession, data_dir: str, out_dir: str | None
 def publish_in_timestamp_order(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish exported lines sorted by event time, which repairs disorder before any consumer sees it."""
     work = Workspace(spark, data_dir, out_dir)
-    records = publisher.publish_by_event_time(work.table("change_lines"), output_topic(work), work.out / "set_aside")
+    lines = work.table("change_lines")
+    records = publisher.publish_lines(lines, output_topic(work), work.out / "set_aside", by_event_time=True)
     return envelopes.with_event_ms(records).select(*_RECORD, "event_ms").fillna(0, ["event_ms"])
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -22,8 +24,21 @@ class Setting:
 SLICE_ROWS = Setting("spark.rowtide.sliceRows", 100_000)
 # The most rows of fixed width (hashes, positions) that are broadcast; more are joined by a shuffle.
 BROADCAST_ROWS = Setting("spark.rowtide.broadcastRows", 2_000_000)
-# About how many rows one delivery holds when a stored table is played back as a stream.
-DELIVERY_ROWS = Setting("spark.rowtide.deliveryRows", 500_000_000)
+# About how many rows per core one delivery holds when a stored table is played back as a stream.
+DELIVERY_ROWS_PER_CORE = Setting("spark.rowtide.deliveryRowsPerCore", 2_000_000)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the span of a block, except those for which the session has a value of its own."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def build_session(app_name: str = "rowtide", master: str | None = None, **conf: str) -> SparkSession:
@@ -33,6 +48,8 @@ def build_session(app_name: str = "rowtide", master: str | None = None, **conf:
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+            # A micro-batch uses more generated classes than the default keeps, and would compile them all anew.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **conf,
         }

@@ -24,7 +24,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from rowtide.location import Location
 from rowtide.operators.replay import REMOVED
-from rowtide.operators.skew import broadcast_if_few
+from rowtide.operators.skew import narrowed_to
 from rowtide.schemas import ENRICHED_USER
 
 _SCHEMA = "-schema.json"
@@ -42,6 +42,7 @@ class KeyedTable:
         self._initial_schema = schema
         self._most_deltas = most_deltas
         self._schemas: dict[str, StructType] = {}
+        self._written: list[Location] = []
 
     def create_if_missing(self, rows: DataFrame | None = None) -> None:
         if self._parts(_SNAPSHOT):
@@ -78,30 +79,31 @@ class KeyedTable:
 
     def rows_for(self, keys: DataFrame, at_most: int) -> DataFrame:
         """The rows of some keys. Unless these are very many, the table is scanned but not shuffled."""
-        wanted = broadcast_if_few(keys.select(F.xxhash64(self.key).alias("_wanted")).distinct(), at_most)
-        matches = F.xxhash64(self.key) == F.col("_wanted")
-        return self._newest([part.join(wanted, matches, "left_semi") for part in self._read_parts()])
+        return self._newest([narrowed_to(part, keys, self.key, at_most) for part in self._read_parts()])
 
     @contextmanager
     def transaction(self, load_id: str) -> Iterator[_Transaction]:
         if len(self._current_parts()) > self._most_deltas:
             self.compact()
+        delta = self._next_part(_DELTA + quote(load_id, safe=""))
         with self.location.draft() as draft:
-            yield _Transaction(self, draft, self._next_part(_DELTA + quote(load_id, safe="")))
+            yield _Transaction(self, draft, delta)
+        if delta.exists():
+            self._written.append(delta)
 
     def compact(self) -> None:
         """Fold the deltas into a new snapshot.
 
         The parts that it replaces stay for readers that are still at work. Older ones go if this run wrote them.
         """
-        oldest_replaced = self._current_parts()[0]
-        self._next_part(_SNAPSHOT).publish(self.read())
-        for name in self.location.names():
-            part = self.location / name
-            if name < oldest_replaced and name[_DIGITS:] != _SCHEMA and part.is_own:
-                if load := name.partition(_DELTA)[2]:
-                    (self.location / "_retired" / load).make_folder()
-                part.discard()
+        oldest_replaced, snapshot = self._current_parts()[0], self._next_part(_SNAPSHOT)
+        snapshot.publish(self.read())
+        self._written.append(snapshot)
+        while self._written[0].name < oldest_replaced:
+            part = self._written.pop(0)
+            if load := part.name.partition(_DELTA)[2]:
+                (self.location / "_retired" / load).make_folder()
+            part.discard()
 
     def _parts(self, kind: str) -> list[str]:
         return [name for name in self.location.names() if name[_DIGITS:] == kind]

@@ -17,34 +17,22 @@ from rowtide.sources.change_files import numbered_lines, scan_files
 from rowtide.sources.topics import Topic
 
 _FILE_ORDER = ("file_name", "line_no")
-_LINE_ORIGIN = "concat(file_name, ':', line_no) AS origin"
 
 
 def publish_files(folder: Location, topic: Topic, set_aside: Location, by_event_time: bool = False) -> DataFrame:
-    """Publish the exports in ``folder`` and return the topic's records, with their partitions and offsets."""
-    with numbered_lines(scan_files(folder)) as lines:
-        return (publish_by_event_time if by_event_time else publish_lines)(lines, topic, set_aside)
+    """Publish the lines of the exports in ``folder`` unchanged, and return the topic's records with their offsets.
 
+    Lines go in file order, and only their key is read; those without one are set aside. With ``by_event_time`` they
+    go in the order in which their changes happened, and malformed ones are set aside too.
+    """
+    with numbered_lines(_routed_lines(scan_files(folder), topic, by_event_time)) as lines:
+        return _send_lines(lines, topic, set_aside, by_event_time)
 
-def publish_lines(lines: DataFrame, topic: Topic, set_aside: Location) -> DataFrame:
-    """Publish lines unchanged and in file order. Only their key is read; lines without one are set aside."""
-    messages = envelopes.with_routing_key(lines, "line_text", "msg_key").selectExpr(
-        *_FILE_ORDER, _LINE_ORIGIN, "msg_key", "line_text AS msg_value", "if(msg_key IS NULL, 'no_key', NULL) AS reason"
-    )
-    return _publish(messages, _FILE_ORDER, topic, set_aside)
-
-
-def publish_by_event_time(lines: DataFrame, topic: Topic, set_aside: Location) -> DataFrame:
-    """Publish lines in the order in which their changes happened. Malformed and keyless lines are set aside."""
-    messages = with_user(envelopes.decode(lines, "line_text")).selectExpr(
-        *_FILE_ORDER,
-        _LINE_ORIGIN,
-        "user_id AS msg_key",
-        "line_text AS msg_value",
-        "coalesce(event_ms, 0) AS event_ms",
-        "CASE WHEN NOT well_formed THEN 'malformed' WHEN user_id IS NULL THEN 'no_key' END AS reason",
-    )
-    return _publish(messages, ("event_ms", *_FILE_ORDER), topic, set_aside)
+
+def publish_lines(lines: DataFrame, topic: Topic, set_aside: Location, by_event_time: bool = False) -> DataFrame:
+    """Like :func:`publish_files`, for lines that are in a table with their ``file_name`` and ``line_no``."""
+    with cached(_routed_lines(lines, topic, by_event_time)) as routed:
+        return _send_lines(routed, topic, set_aside, by_event_time)
 
 
 def republish(records: DataFrame, topic: Topic, set_aside: Location) -> DataFrame:
@@ -58,13 +46,32 @@ def republish(records: DataFrame, topic: Topic, set_aside: Location) -> DataFram
         .withColumnsRenamed(former)
         .drop("topic")
     )
-    return _publish(messages, list(former.values()), topic, set_aside)
+    with cached(route_by_key(messages, topic.partition_count())) as routed:
+        return _send(routed, list(former.values()), topic, set_aside)
+
+
+def _routed_lines(lines: DataFrame, topic: Topic, by_event_time: bool) -> DataFrame:
+    if by_event_time:
+        keyed = with_user(envelopes.decode(lines, "line_text")).selectExpr(
+            *lines.columns,
+            "user_id AS msg_key",
+            "coalesce(event_ms, 0) AS event_ms",
+            "CASE WHEN NOT well_formed THEN 'malformed' WHEN user_id IS NULL THEN 'no_key' END AS reason",
+        )
+    else:
+        keyed = envelopes.with_routing_key(lines, "line_text", "msg_key")
+        keyed = keyed.withColumn("reason", F.expr("if(msg_key IS NULL, 'no_key', NULL)"))
+    return route_by_key(keyed, topic.partition_count()).withColumnRenamed("line_text", "msg_value")
+
+
+def _send_lines(lines: DataFrame, topic: Topic, set_aside: Location, by_event_time: bool) -> DataFrame:
+    order = ("event_ms", *_FILE_ORDER) if by_event_time else _FILE_ORDER
+    return _send(lines.withColumn("origin", F.concat_ws(":", *_FILE_ORDER)), order, topic, set_aside)
 
 
-def _publish(messages: DataFrame, order: Sequence[str], topic: Topic, set_aside: Location) -> DataFrame:
+def _send(messages: DataFrame, order: Sequence[str], topic: Topic, set_aside: Location) -> DataFrame:
     """Send the messages that have no ``reason`` against them and whose ``origin`` the topic does not hold yet."""
-    with cached(messages):
-        VersionedTable(set_aside).replace(messages.where("reason IS NOT NULL").select("origin", "msg_value", "reason"))
-        unsent = messages.where("reason IS NULL").join(topic.read().select("origin"), "origin", "left_anti")
-        topic.send(route_by_key(unsent, topic.partition_count()), order)
+    refused = messages.where("reason IS NOT NULL").select("origin", "msg_value", "reason")
+    VersionedTable(set_aside).replace(refused.hint("rebalance"))
+    topic.send(messages.where("reason IS NULL").join(topic.read().select("origin"), "origin", "left_anti"), order)
     return topic.read()

@@ -16,18 +16,20 @@ from rowtide.location import Location
 
 
 class LoadLog:
-    """An append-only table with a folder per load. Any Parquet reader sees it as a table partitioned by ``load``."""
+    """An append-only table with a folder per load. Any Parquet reader sees it as a table partitioned by ``load``.
 
-    def __init__(self, location: Location, partition_by: Sequence[str] = ()):
+    If it is missing, it is created at once from ``schema``, or else by its first load.
+    """
+
+    def __init__(self, location: Location, schema: str | None = None, partition_by: Sequence[str] = ()):
         self.location = location
         self._partition_by = partition_by
         self._schema_file = location / "_schema.json"
-
-    def exists(self) -> bool:
-        return self._schema_file.exists()
+        if schema:
+            self.create_if_missing(StructType.fromDDL(schema))
 
     def create_if_missing(self, schema: StructType) -> None:
-        if not self.exists():
+        if not self._schema_file.exists():
             self._schema_file.publish_json(schema.jsonValue())
 
     @property
@@ -60,6 +62,7 @@ class VersionedTable:
     def __init__(self, location: Location, partition_by: Sequence[str] = ()):
         self.location = location
         self._partition_by = partition_by
+        self._written: list[Location] = []
 
     def versions(self) -> list[int]:
         return sorted(int(name.removeprefix("version=")) for name in self.location.names())
@@ -69,11 +72,11 @@ class VersionedTable:
 
         The version before stays for readers that are still at work. Older ones go if this run wrote them.
         """
-        versions = self.versions()
-        folder = self._folder(max(versions, default=-1) + 1)
+        folder = self._folder(max(self.versions(), default=-1) + 1)
         folder.publish(rows, self._partition_by)
-        for version in versions[:-1]:
-            self._folder(version).discard()
+        self._written.append(folder)
+        if len(self._written) > 2:
+            self._written.pop(0).discard()
         return folder.read(rows.schema)
 
     def read(self) -> DataFrame:

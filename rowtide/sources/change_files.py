@@ -39,7 +39,7 @@ def watch_files(folder: Location, files_per_batch: int | None = None) -> DataFra
 
 @contextmanager
 def numbered_lines(raw: DataFrame) -> Iterator[DataFrame]:
-    """Turn raw lines, as they come from the scan, into ``file_name``, ``line_no`` and ``line_text``.
+    """Cache raw lines and add ``file_name`` and ``line_no``. Since the scan, only columns may have changed.
 
     Spark gives text no row index. But a task reads each block of a file in order, so a running id numbers the
     lines of a block, and a summary with one row per block says how many lines come before it. The lines
@@ -55,7 +55,7 @@ def numbered_lines(raw: DataFrame) -> Iterator[DataFrame]:
         )
         with cached(blocks):
             yield lines.join(broadcast_if_few(blocks, blocks.count()), ["path", "block"]).selectExpr(
-                "file_name", "lines_before + row_id - first_id + 1 AS line_no", "line_text"
+                "file_name", "lines_before + row_id - first_id + 1 AS line_no", *raw.drop("path", "block").columns
             )
 
 

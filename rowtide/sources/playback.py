@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.location import Location
-from rowtide.session import DELIVERY_ROWS
+from rowtide.session import DELIVERY_ROWS_PER_CORE
 from rowtide.sources.change_files import watch_files, write_files
 
 _MOST_DELIVERIES = 1_000
@@ -63,7 +63,8 @@ class FilePlayback(Playback):
 def _with_delivery(rows: DataFrame, by: str) -> DataFrame:
     fractions = ", ".join(f"{step / _MOST_DELIVERIES}D" for step in range(_MOST_DELIVERIES))
     size, quantiles = rows.selectExpr("count(*)", f"approx_percentile({by}, array({fractions}))").first()
-    count = min(max(2, math.ceil(size / DELIVERY_ROWS.of(rows.sparkSession))), _MOST_DELIVERIES)
+    per_delivery = DELIVERY_ROWS_PER_CORE.of(rows.sparkSession) * rows.sparkSession.sparkContext.defaultParallelism
+    count = min(max(2, math.ceil(size / per_delivery)), _MOST_DELIVERIES)
     cuts = sorted({quantiles[_MOST_DELIVERIES * step // count] for step in range(1, count)}) if size else [0]
     branches = " ".join(f"WHEN {by} <= {cut} THEN {number}" for number, cut in enumerate(cuts))
     return rows.withColumn("delivery", F.expr(f"CASE {branches} ELSE {len(cuts)} END"))

@@ -47,7 +47,7 @@ class FolderTopic:
     def create_if_missing(self, partitions: int) -> FolderTopic:
         self._log.create_if_missing(StructType.fromDDL(f"{CHANGE_TOPIC}, origin string"))
         if not self._settings.exists():
-            self._settings.publish_json({"name": self.location.path.rpartition("/")[2], "partitions": partitions})
+            self._settings.publish_json({"name": self.location.name, "partitions": partitions})
         return self
 
     def partition_count(self) -> int:

@@ -13,22 +13,24 @@ from rowtide.location import Location
 from rowtide.operators import enrichment, ordering
 from rowtide.operators.changes import keyed_changes
 from rowtide.operators.replay import REMOVED
-from rowtide.operators.skew import broadcast_if_few
+from rowtide.operators.skew import broadcast_if_few, narrowed_to
 from rowtide.operators.timeline import Timeline, count, greatest
-from rowtide.schemas import USER_LOOKUP
+from rowtide.schemas import USER_CHANGES, USER_LOOKUP
 from rowtide.sinks.keyed_table import KeyedTable
 from rowtide.sinks.tables import LoadLog
 from rowtide.streaming.job import FeedJob, Step
 
 TEN_MINUTES = timedelta(minutes=10)
 
+_KEYED_CHANGES = f"{USER_CHANGES}, user_id string"
+
 
 class ResendFilter(FeedJob):
     """Appends to ``clean`` every change whose content did not come shortly before under another position."""
 
     def __init__(self, clean: Location, checkpoint: Location, within: timedelta = TEN_MINUTES):
         super().__init__(checkpoint)
-        self.clean = LoadLog(clean)
+        self.clean = LoadLog(clean, USER_CHANGES)
         self._within = within
         self._recent = self.carried("recent")
 
@@ -46,7 +48,7 @@ class LateCreateMatcher(FeedJob):
 
     def __init__(self, retries: Location, checkpoint: Location, patience: timedelta = TEN_MINUTES):
         super().__init__(checkpoint)
-        self.retries = LoadLog(retries)
+        self.retries = LoadLog(retries, f"{_KEYED_CHANGES}, create_seq bigint, waited_ms bigint")
         self._patience = patience
         self._waiting = self.carried("waiting")
 
@@ -81,8 +83,8 @@ class Reorderer(FeedJob):
         self, ordered: Location, late: Location, checkpoint: Location, disorder_ms: int = ordering.ALLOWED_DISORDER_MS
     ):
         super().__init__(checkpoint)
-        self.ordered = LoadLog(ordered)
-        self.late = LoadLog(late)
+        self.ordered = LoadLog(ordered, f"{_KEYED_CHANGES}, release_pos bigint")
+        self.late = LoadLog(late, _KEYED_CHANGES)
         self._disorder_ms = disorder_ms
         self._held = self.carried("held")
         self._clock = self.carried("clock")
@@ -143,14 +145,15 @@ class PrefetchEnricher(FeedJob):
 
     def __init__(self, lookup: Location, enriched: Location, checkpoint: Location):
         super().__init__(checkpoint)
-        self.enriched = LoadLog(enriched)
+        self.enriched = LoadLog(enriched, f"{_KEYED_CHANGES}, enriched_data string, stale boolean")
         self._lookup = lookup
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return keyed_changes(stream)
 
     def process_new(self, rows: DataFrame, size: int, step: Step) -> None:
-        self.enriched.append(step.load_id, enrichment.enrich_from_prefetch(rows, self._lookup.read(USER_LOOKUP), size))
+        lookup = narrowed_to(self._lookup.read(USER_LOOKUP), rows, "user_id", size)
+        self.enriched.append(step.load_id, enrichment.enrich_from_prefetch(rows, lookup, size))
 
 
 def _size_and_recency(changes: DataFrame, span: timedelta) -> tuple[int, str]:

@@ -11,11 +11,19 @@ from rowtide.functions.rules import KNOWN_OP
 from rowtide.functions.times import DAY_US, HOUR_US, utc_date
 from rowtide.location import Location
 from rowtide.operators import envelopes
-from rowtide.schemas import CHANGE_TOPIC
+from rowtide.schemas import CHANGE_LINES, CHANGE_TOPIC, IMAGE
 from rowtide.sinks.tables import LoadLog
 from rowtide.sources.change_files import numbered_lines
 from rowtide.streaming.job import Step, StreamingJob
 
+_FILE_CHANGES = f"""
+    file_name string, line_no bigint, op string, before_image {IMAGE}, after_image {IMAGE}, event_ms bigint
+"""
+_MANIFEST = """
+    file_name string, lines bigint, malformed bigint, creates bigint, updates bigint, deletes bigint, other_ops bigint,
+    first_event_ms bigint, last_event_ms bigint
+"""
+
 
 class FileIngest(StreamingJob):
     """Decodes the stream of ``change_files.watch_files`` into three tables in the folder ``tables``.
@@ -26,21 +34,18 @@ class FileIngest(StreamingJob):
 
     def __init__(self, tables: Location, checkpoint: Location):
         super().__init__(checkpoint)
-        self.changes = LoadLog(tables / "changes")
-        self.quarantine = LoadLog(tables / "quarantine")
-        self.manifest = LoadLog(tables / "manifest")
+        self.changes = LoadLog(tables / "changes", _FILE_CHANGES)
+        self.quarantine = LoadLog(tables / "quarantine", CHANGE_LINES)
+        self.manifest = LoadLog(tables / "manifest", _MANIFEST)
 
     def process(self, rows: DataFrame, step: Step) -> None:
-        typed = ("file_name", "line_no", "op", "before_image", "after_image", "event_ms")
-        with numbered_lines(rows) as lines:
-            decoded = envelopes.decode(lines, "line_text").selectExpr(
-                *typed, "well_formed", "if(well_formed, NULL, line_text) AS line_text"
-            )
-            with cached(decoded):
-                self.changes.append(step.load_id, decoded.where("well_formed").select(*typed))
-                malformed = decoded.where("NOT well_formed").select("file_name", "line_no", "line_text")
-                self.quarantine.append(step.load_id, malformed.hint("rebalance"))
-                self.manifest.append(step.load_id, _manifest(decoded))
+        place, typed = ("file_name", "line_no"), ("op", "before_image", "after_image", "event_ms")
+        decoded = envelopes.decode(rows, "line_text").select(*rows.columns, *typed, "well_formed")
+        with numbered_lines(decoded.withColumn("line_text", F.expr("if(well_formed, NULL, line_text)"))) as lines:
+            self.changes.append(step.load_id, lines.where("well_formed").select(*place, *typed))
+            malformed = lines.where("NOT well_formed").select(*place, "line_text")
+            self.quarantine.append(step.load_id, malformed.hint("rebalance"))
+            self.manifest.append(step.load_id, _manifest(lines))
 
 
 class TopicArchive(StreamingJob):

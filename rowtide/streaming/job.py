@@ -47,6 +47,7 @@ class Carried:
 
     def __init__(self, location: Location):
         self._location = location
+        self._written: list[Location] = []
 
     def rows(self, step: Step, like: DataFrame) -> DataFrame:
         """The carried rows, which have the columns of ``like``."""
@@ -65,10 +66,15 @@ class Carried:
     def keep(self, step: Step, state: Any) -> None:
         """Leave rows, or a small value that JSON can hold."""
         place = self._place(step)
-        if not place.exists():
-            (place.publish if isinstance(state, DataFrame) else place.publish_json)(state)
-        for name in self._location.names()[:-2]:
-            (self._location / name).discard()
+        if place.exists():
+            return
+        if isinstance(state, DataFrame):
+            place.publish(state)
+        else:
+            place.publish_json(state)
+        self._written.append(place)
+        if len(self._written) > 2:
+            self._written.pop(0).discard()
 
     def settle(self, step: Step, rows: DataFrame) -> DataFrame:
         """Store ``rows`` and read them back. A step that is done again gets the rows of its first try."""
@@ -146,13 +152,16 @@ class FeedJob(StreamingJob):
     offset = "seq"
     partition = "0L"
 
+    def __init__(self, checkpoint: Location):
+        super().__init__(checkpoint)
+        self._read_marks = self.carried("read_marks")
+
     @abstractmethod
     def process_new(self, rows: DataFrame, size: int, step: Step) -> None:
         """Like :meth:`process`, for the ``size`` cached rows that are new. Never called without rows."""
 
     def process(self, rows: DataFrame, step: Step) -> None:
-        read_marks = self.carried("read_marks")
-        marks = dict(read_marks.value(step, []))
+        marks = dict(self._read_marks.value(step, []))
         if marks:
             known = ", ".join(f"{partition}L, {offset}L" for partition, offset in marks.items())
             rows = rows.where(f"({self.offset} <= map({known})[{self.partition}]) IS NOT TRUE")
@@ -161,4 +170,4 @@ class FeedJob(StreamingJob):
             if partitions:
                 self.process_new(rows, sum(size for _, size, _ in partitions), step)
                 marks.update((partition, offset) for partition, _, offset in partitions)
-                read_marks.keep(step, sorted(marks.items()))
+                self._read_marks.keep(step, sorted(marks.items()))

@@ -17,10 +17,15 @@ from rowtide.location import Location
 from rowtide.operators import sink_health
 from rowtide.operators.changes import keyed_changes
 from rowtide.operators.replay import REMOVED
+from rowtide.session import configured
 from rowtide.sinks.keyed_table import KeyedTable
 from rowtide.sinks.tables import LoadLog
 from rowtide.streaming.job import EVERY_MINUTE, Step, StreamingJob
 
+_RATES = "window_start timestamp, creates bigint, updates bigint, deletes bigint, other_ops bigint"
+_BURSTS = "user_id string, started_at timestamp, ended_at timestamp, changes bigint, created_and_deleted boolean"
+_ALERTS = "attempt_id bigint, alert string, writer string, raised_at timestamp"
+
 
 def without_copies(changes: DataFrame) -> DataFrame:
     """Drop the rows of a stream that are delivered again.
@@ -41,8 +46,7 @@ class ChangeRates(StreamingJob):
 
     def __init__(self, rates: Location, checkpoint: Location, length: str = "5 minutes", slide: str = "1 minute"):
         super().__init__(checkpoint)
-        counts = "creates bigint, updates bigint, deletes bigint, other_ops bigint"
-        self.rates = KeyedTable(rates, key="window_start", schema=f"window_start timestamp, {counts}")
+        self.rates = KeyedTable(rates, key="window_start", schema=_RATES)
         self.rates.create_if_missing()
         self._window = F.window("happened_at", length, slide)
 
@@ -76,13 +80,14 @@ class ChangeBursts(StreamingJob):
 
     def __init__(self, closed: Location, checkpoint: Location, gap: timedelta = timedelta(seconds=60)):
         super().__init__(checkpoint)
-        self.closed = LoadLog(closed)
+        self.closed = LoadLog(closed, _BURSTS)
         self._gap = gap
 
     def start(self, stream: DataFrame, trigger: Mapping[str, Any] = EVERY_MINUTE) -> StreamingQuery:
         # Merging sessions before the shuffle keeps the changes of a busy user from piling up in one task.
-        stream.sparkSession.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", True)
-        return super().start(stream, trigger)
+        merge_early = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+        with configured(stream.sparkSession, merge_early):
+            return super().start(stream, trigger)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Spark also joins sessions that merely touch, hence the microsecond less.
@@ -126,7 +131,7 @@ class CommitAlerts(StreamingJob):
 
     def __init__(self, alerts: Location, checkpoint: Location, failures: int = 3, silence: timedelta = timedelta(minutes=3)):
         super().__init__(checkpoint)
-        self.alerts = LoadLog(alerts)
+        self.alerts = LoadLog(alerts, _ALERTS)
         self._failures = failures
         self._silence = silence
         self._last_attempts = self.carried("last_attempts")
@@ -153,7 +158,7 @@ class CommitAlerts(StreamingJob):
         with cached(states):
             due = states.selectExpr("attempt_id", "writer", kinds).where("is_due")
             self.alerts.append(step.load_id, due.select("attempt_id", "alert", "writer", "raised_at"))
-            last = states.where(f"followers < {self._failures}").selectExpr(
+            last = states.where("still_matters").selectExpr(
                 "attempt_id", "writer", "logged_at", "status", "true AS was_failing", "silent AS was_silent"
             )
             self._last_attempts.keep(step, last)
