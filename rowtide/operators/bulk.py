@@ -1,4 +1,4 @@
-"""Applying flat changes by kind with plain joins, and the two-lane apply built on that."""
+"""Applying flat changes in bulk: one kind at a time, or all kinds for the users that change only once."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.changes import as_writes
-from rowtide.operators.replay import REMOVED, Replay, line_up, optional_columns, with_outcomes
+from rowtide.operators.replay import CHANGES_TABLE, REMOVED, Replay, line_up, optional_columns, with_outcomes
 from rowtide.operators.skew import salted_join
 from rowtide.operators.timeline import Timeline, count, greatest
 from rowtide.schemas import USER_COLUMNS
@@ -18,18 +18,18 @@ from rowtide.schemas import USER_COLUMNS
 _UPDATED_COLUMNS = ("name", "enriched_data", "last_modified_timestamp")
 
 
-def apply_creates(table: DataFrame, changes: DataFrame, order: str = "seq") -> DataFrame:
+def apply_creates(table: DataFrame, changes: DataFrame) -> DataFrame:
     """Insert each absent user's first valid create. Existing rows never change."""
-    return table.unionByName(_inserts(table, changes, order).drop("position"), allowMissingColumns=True)
+    return table.unionByName(_inserts(table, changes).drop("seq"), allowMissingColumns=True)
 
 
-def apply_updates(table: DataFrame, changes: DataFrame, order: str = "seq") -> DataFrame:
+def apply_updates(table: DataFrame, changes: DataFrame) -> DataFrame:
     """Rewrite each present user by its last valid update, keeping the creation time and never inserting."""
     last_updates = (
         _writes(changes, "u")
         .where("violation IS NULL")
         .groupBy("user_id")
-        .agg(F.max_by(F.struct(*_UPDATED_COLUMNS), F.expr(order)).alias("_update"))
+        .agg(F.max_by(F.struct(*_UPDATED_COLUMNS), "seq").alias("_update"))
     )
     updated = {column: F.coalesce(f"_update.{column}", column) for column in _UPDATED_COLUMNS}
     return table.join(last_updates, "user_id", "left").withColumns(updated).drop("_update")
@@ -42,7 +42,7 @@ def apply_deletes(table: DataFrame, changes: DataFrame) -> DataFrame:
 
 def refused_creates(table: DataFrame, changes: DataFrame) -> DataFrame:
     """The creates that :func:`apply_creates` does not insert, with the ``reason``."""
-    inserted = _inserts(table, changes, "seq").selectExpr("position AS seq")
+    inserted = _inserts(table, changes).select("seq")
     creates = _writes(changes, "c").selectExpr(*changes.columns, "coalesce(violation, 'duplicate_create') AS reason")
     return creates.distinct().join(inserted, "seq", "left_anti")
 
@@ -66,72 +66,71 @@ def split_by_key_multiplicity(changes: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class HybridReplay:
-    """A :class:`Replay` on two lanes: users with one change are applied in bulk, only the others in order."""
+    """A :class:`Replay` on two lanes: users with one change are applied in bulk, only the others in order.
+
+    The shuffle that counts each user's changes also brings them together with the user's stored row. So the bulk
+    creates, updates and deletes need no joins of their own.
+    """
 
     steps: Timeline
-    optional: tuple[str, ...]
 
     @classmethod
     def of(
-        cls, changes: DataFrame, table: DataFrame, order: Sequence[str], keep: Sequence[str] = (), size: int | None = None
+        cls,
+        changes: DataFrame,
+        table: DataFrame,
+        order: Sequence[str],
+        keep: Sequence[str] = (),
+        size: int | None = None,
     ) -> HybridReplay:
-        if "patch" in changes.columns:
-            raise ValueError("the bulk lane cannot patch optional columns; use Replay")
+        if optional_columns(table):
+            raise ValueError("the bulk lane cannot maintain a widened table; use Replay")
         users = line_up(changes, table, order, keep, size).over_key(
-            changes=count("NOT stored"), present=greatest("stored")
+            changes=count("NOT stored"),
+            stored_creation=greatest("if(stored, created_timestamp, NULL)"),
+            updated_or_deleted=greatest("(op = 'd' OR op = 'u' AND violation IS NULL) IS TRUE"),
         )
-        return cls(users.with_columns(lane=lane("changes")), optional_columns(table))
+        return cls(users.with_columns(lane=lane("changes"), present=F.expr("stored_creation IS NOT NULL")))
 
     @property
     def shared(self) -> DataFrame:
-        """What to cache: every result reads it several times."""
+        """What to cache, since both lanes read it."""
         return self.steps.frame
 
     def outcomes(self) -> DataFrame:
-        return self._singles.unionByName(self._ordered_lane.outcomes())
+        return self._bulk_lane.where("NOT stored").unionByName(self._ordered_lane.outcomes())
 
     def table(self) -> DataFrame:
         """The resulting table, with each user's ``lane``."""
-        return (
-            self._stored("untouched")
-            .withColumn("lane", F.lit("untouched"))
-            .unionByName(self._bulk_lane().withColumn("lane", F.lit("single")))
-            .unionByName(self._ordered_lane.table().withColumn("lane", F.lit("multiple")))
-        )
+        remains = "outcome IN ('inserted', 'updated') OR stored AND NOT updated_or_deleted"
+        ordered = self._ordered_lane.table().withColumn("lane", F.lit("multiple"))
+        return self._bulk_lane.where(remains).select(*USER_COLUMNS, "lane").unionByName(ordered)
 
     def delta(self) -> DataFrame:
-        removed = self._singles.where("outcome = 'deleted'").selectExpr("user_id", f"true AS {REMOVED}")
-        written = self._bulk_lane().withColumn(REMOVED, F.lit(False))
-        return self._ordered_lane.delta().unionByName(written).unionByName(removed, allowMissingColumns=True)
+        in_bulk = self._bulk_lane.where(CHANGES_TABLE).selectExpr(*USER_COLUMNS, f"outcome = 'deleted' AS {REMOVED}")
+        return in_bulk.unionByName(self._ordered_lane.delta())
 
     @cached_property
-    def _singles(self) -> DataFrame:
-        return with_outcomes(self.steps.where("lane = 'single' AND NOT stored")).rows
+    def _bulk_lane(self) -> DataFrame:
+        """The steps of users with at most one change. Each is a finished row: an update has its creation time."""
+        steps = with_outcomes(self.steps.where("changes <= 1")).rows
+        return steps.withColumn("created_timestamp", F.coalesce("stored_creation", "created_timestamp"))
 
     @cached_property
     def _ordered_lane(self) -> Replay:
-        return Replay.along(self.steps.where("lane = 'multiple'"), self.optional)
-
-    def _bulk_lane(self) -> DataFrame:
-        created = apply_creates(self._stored("single"), self._singles, self.steps.position)
-        return apply_deletes(apply_updates(created, self._singles, self.steps.position), self._singles)
-
-    def _stored(self, lane_name: str) -> DataFrame:
-        optional = (f"patch.`{name}`.value AS `{name}`" for name in self.optional)
-        return self.steps.where(f"stored AND lane = '{lane_name}'").rows.selectExpr(*USER_COLUMNS, *optional)
+        return Replay.along(self.steps.where("changes > 1"))
 
 
 def _writes(changes: DataFrame, op: str) -> DataFrame:
-    of_kind = changes.where(f"op = '{op}'")
-    return of_kind if "violation" in changes.columns else as_writes(of_kind)
+    return as_writes(changes.where(f"op = '{op}'"))
 
 
-def _inserts(table: DataFrame, changes: DataFrame, order: str) -> DataFrame:
+def _inserts(table: DataFrame, changes: DataFrame) -> DataFrame:
     return (
         _writes(changes, "c")
         .where("violation IS NULL")
         .groupBy("user_id")
-        .agg(F.min_by(F.struct(*USER_COLUMNS[1:]), F.expr(order)).alias("row"), F.expr(f"min({order}) AS position"))
+        .agg(F.min_by(F.struct(*USER_COLUMNS[1:]), "seq").alias("row"), F.min("seq").alias("seq"))
         .join(table, "user_id", "left_anti")
-        .select("user_id", "row.*", "position")
+        .select("user_id", "row.*", "seq")
     )

@@ -18,8 +18,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        # The JVM's optimizing compiler costs more than it saves on tables this small.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone that is off by 45 minutes shows any job that mistakes local hours for UTC.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -47,16 +45,20 @@ def folder(spark, tmp_path) -> Location:
     return Location(spark, str(tmp_path))
 
 
-@pytest.fixture
-def as_if_large(spark) -> Iterator[None]:
-    """Make a few hundred rows take the paths of large data: sliced keys, no broadcasts and several deliveries."""
-    settings = {
+@pytest.fixture(scope="session")
+def large_settings(spark) -> dict[str, str]:
+    """What makes a few hundred rows take the paths of large data: sliced keys, no broadcasts, several deliveries."""
+    return {
         SLICE_ROWS.key: "5",
         BROADCAST_ROWS.key: "0",
-        DELIVERY_ROWS_PER_CORE.key: str(max(1, 250 // spark.sparkContext.defaultParallelism)),
+        DELIVERY_ROWS_PER_CORE.key: str(max(1, 280 // spark.sparkContext.defaultParallelism)),
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    with configured(spark, settings):
+
+
+@pytest.fixture
+def as_if_large(spark, large_settings) -> Iterator[None]:
+    with configured(spark, large_settings):
         yield
 
 

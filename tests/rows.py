@@ -7,12 +7,13 @@ from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rowtide import schemas
-from rowtide.location import Location
+from rowtide.location import Location, scratch
 
 START = datetime(2025, 5, 12, 18, tzinfo=UTC)
 START_MS = int(START.timestamp()) * 1000
@@ -29,7 +30,12 @@ def ms(seconds: float) -> int:
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     struct = StructType.fromDDL(schema)
     table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct)
+    if table.num_rows < 1000:
+        return spark.createDataFrame(table, struct)
+    # Rows that are part of a plan slow down every step of planning.
+    stored = scratch(spark)
+    pq.write_table(table, f"{stored.local_path}/rows.parquet")
+    return stored.read(struct)
 
 
 def values(rows: DataFrame, *columns: str) -> list[tuple]:

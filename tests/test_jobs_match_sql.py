@@ -1,17 +1,61 @@
 """Every job whose result SQL can state, held to that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rowtide.plans import JOBS, sql
 from tests.compare import assert_matches_sql
 
+# The jobs whose second run must notice what the first has written.
+RESUMED = [
+    "ingest_change_files",
+    "initial_load",
+    "publish_in_timestamp_order",
+    "quarantine_bad_messages",
+    "redrive_enrichment_errors",
+    "repartition_topic",
+    "stage_changes",
+    "stream_reorder_changes",
+    "sync_users_from_files",
+    "write_changes_to_database",
+]
 
-@pytest.mark.parametrize("name", sql.stated_jobs())
-def test_on_the_shared_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(JOBS[name](spark, data_dir), sql.statement(name), data_dir)
+
+@pytest.fixture(scope="module")
+def checks(request, spark, large_settings, data_root, hard_dir, tmp_path_factory):
+    """Start the selected checks side by side, since one job on small tables leaves most cores idle."""
+    as_if_large = spark.newSession()
+    for key, value in large_settings.items():
+        as_if_large.conf.set(key, value)
+    setups = {
+        "shared tables": (spark, str(data_root / "sf0.01"), 1),
+        "hard cases with hot keys sliced": (as_if_large, hard_dir, 1),
+        "run twice": (spark, str(data_root / "sf0.001"), 2),
+    }
+
+    def check(name, setup, out_dir):
+        session, data_dir, runs = setups[setup]
+        for _ in range(runs):
+            result = JOBS[name](session, data_dir, *([str(out_dir)] if runs > 1 else []))
+            assert_matches_sql(result, sql.statement(name), data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["setup"]): pool.submit(check, **case, out_dir=tmp_path_factory.mktemp(case["name"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", sql.stated_jobs())
-def test_on_hard_cases_with_hot_keys_sliced(spark, hard_dir, as_if_large, name):
-    assert_matches_sql(JOBS[name](spark, hard_dir), sql.statement(name), hard_dir)
+@pytest.mark.parametrize("setup", ["shared tables", "hard cases with hot keys sliced"])
+def test_job_matches_sql(checks, setup, name):
+    checks[name, setup].result()
+
+
+@pytest.mark.parametrize("name", RESUMED)
+@pytest.mark.parametrize("setup", ["run twice"])
+def test_a_second_run_doubles_nothing(checks, setup, name):
+    checks[name, setup].result()
