@@ -7,7 +7,7 @@ import inspect
 import json
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -29,6 +29,14 @@ from rowtide.streaming.intake import FileIngest, TopicArchive
 from rowtide.streaming.job import EVERY_MINUTE, UNTIL_CAUGHT_UP, StreamingJob
 from rowtide.streaming.sync import StagedSync, TopicSync
 
+_FOLDERS = {
+    "files": "the JSON-lines exports",
+    "data": "the input tables",
+    "out": "where to write",
+    "checkpoint": "where the job keeps its progress",
+    "reports": "where refused records and metrics go",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
@@ -139,53 +147,54 @@ def _assignment(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    topic, jdbc, target, stream, reports, files, out, shown, publishing, syncing = (
-        argparse.ArgumentParser(add_help=False) for _ in range(10)
-    )
-    topic.add_argument("--topic", required=True, help="a folder, or with --kafka the topic's name")
-    topic.add_argument("--kafka", metavar="SERVERS", help="Kafka's bootstrap servers")
-    topic.add_argument("--kafka-properties", metavar="FILE", type=_json_file, default={}, help="client settings, as JSON")
-    topic.add_argument("--group", default="rowtide", help="the prefix of the Kafka consumer group")
-    topic.add_argument("--records-per-batch", type=int, help="the most Kafka records in one micro-batch")
-    jdbc.add_argument("--jdbc-properties", metavar="FILE", type=_json_file, default={}, help="credentials, as JSON")
-    target.add_argument("--target", required=True, help="a folder or a JDBC URL")
-    target.add_argument("--table", default="enriched_user", help="the table's name in a database")
-    stream.add_argument("--checkpoint", required=True, help="the folder for the job's progress")
-    stream.add_argument("--every", default=EVERY_MINUTE["processingTime"], help="the time between commits")
-    stream.add_argument("--catch-up", action="store_true", help="process what is there now, then stop")
-    reports.add_argument("--reports", required=True, help="the folder for refused records and metrics")
-    files.add_argument("--files", required=True, help="the folder of JSON-lines exports")
-    out.add_argument("--out", required=True, help="the folder to write to")
-    shown.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
-    publishing.add_argument("--partitions", type=int, default=24, help="the partitions of a new folder topic")
-    publishing.add_argument("--by-event-time", action="store_true", help="publish by event time, not in file order")
-    syncing.add_argument("--on-error", choices=("quarantine", "fail"), default="quarantine")
-    variant = syncing.add_mutually_exclusive_group()
-    variant.add_argument("--staging", metavar="FOLDER", help="apply each minute by event time, through this table")
-    variant.add_argument("--add-field", action="append", metavar="NAME", help="widen the target by an optional field")
-    variant.add_argument("--follow-schema", action="store_true", help="follow added, renamed and retyped fields")
-
     parser = argparse.ArgumentParser(prog="rowtide", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, action, summary: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=summary, description=summary, parents=parents)
+    def command(name: str, action: Callable, summary: str, *folders: str) -> argparse.ArgumentParser:
+        sub = commands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(command=action)
+        for folder in folders:
+            sub.add_argument(f"--{folder}", required=True, metavar="FOLDER", help=_FOLDERS[folder])
         return sub
 
-    consuming = (topic, target, jdbc, stream, reports, syncing)
-    command("publish", _publish, "publish exports to the topic", files, topic, reports, publishing)
-    command("sync", _sync, "keep the user table current from the topic", *consuming)
-    command("publish-and-sync", _publish_and_sync, "do both, as on a fresh install", files, publishing, *consuming)
-    command("archive", _archive, "archive the topic into hourly folders", topic, out, stream)
-    command("show", _show, "print rows of the user table", target, jdbc, shown)
+    publish = command("publish", _publish, "publish exports to the topic", "files", "reports")
+    sync = command("sync", _sync, "keep the user table current from the topic", "checkpoint", "reports")
+    both = command("publish-and-sync", _publish_and_sync, "do one after the other", "files", "checkpoint", "reports")
+    ingest = command("ingest", _ingest, "load exports into a typed table as they land", "files", "out", "checkpoint")
+    archive = command("archive", _archive, "archive the topic into hourly folders", "out", "checkpoint")
+    show = command("show", _show, "print rows of the user table")
+    run = command("run", _run, "run a job on stored tables", "data")
     command("jobs", _list_jobs, "list the jobs that run on stored tables")
-    ingest = command("ingest", _ingest, "load exports into a typed table as they land", files, out, stream)
+
+    for sub in (publish, sync, both, archive):
+        sub.add_argument("--topic", required=True, help="a folder, or with --kafka the topic's name")
+        sub.add_argument("--kafka", metavar="SERVERS", help="Kafka's bootstrap servers")
+        sub.add_argument("--kafka-properties", metavar="JSON_FILE", type=_json_file, default={}, help="client settings")
+        sub.add_argument("--group", default="rowtide", help="the prefix of the Kafka consumer group")
+        sub.add_argument("--records-per-batch", type=int, help="the most Kafka records in one micro-batch")
+    for sub in (publish, both):
+        sub.add_argument("--partitions", type=int, default=24, help="the partitions of a new folder topic")
+        sub.add_argument("--by-event-time", action="store_true", help="publish by event time, not in file order")
+    for sub in (sync, both, show):
+        sub.add_argument("--target", required=True, help="a folder or a JDBC URL")
+        sub.add_argument("--table", default="enriched_user", help="the table's name in a database")
+    for sub in (sync, both, show, run):
+        sub.add_argument("--jdbc-properties", metavar="JSON_FILE", type=_json_file, default={}, help="credentials")
+    for sub in (sync, both, ingest, archive):
+        sub.add_argument("--every", default=EVERY_MINUTE["processingTime"], help="the time between commits")
+        sub.add_argument("--catch-up", action="store_true", help="process what is there now, then stop")
+    for sub in (sync, both):
+        sub.add_argument("--on-error", choices=("quarantine", "fail"), default="quarantine", help="for refused changes")
+        variant = sub.add_mutually_exclusive_group()
+        variant.add_argument("--staging", metavar="FOLDER", help="apply each minute by event time, through this table")
+        variant.add_argument("--add-field", action="append", metavar="NAME", help="widen the target by this field")
+        variant.add_argument("--follow-schema", action="store_true", help="follow added, renamed and retyped fields")
+    for sub in (show, run):
+        sub.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
+
     ingest.add_argument("--files-per-batch", type=int, help="the most files in one micro-batch")
-    run = command("run", _run, "run a job on stored tables", jdbc, shown)
     run.add_argument("job", choices=sorted(JOBS), metavar="JOB")
-    run.add_argument("--data", required=True, help="the folder of input tables")
-    run.add_argument("--out", help="the folder for what the job writes; temporary if not given")
+    run.add_argument("--out", metavar="FOLDER", help="where the job writes; a temporary folder if not given")
     run.add_argument("--result", metavar="FOLDER", help="also store the job's result here")
-    run.add_argument("--set", action="append", default=[], type=_assignment, metavar="NAME=VALUE", help="a job's parameter")
+    run.add_argument("--set", action="append", default=[], type=_assignment, metavar="NAME=VALUE", help="a parameter")
     return parser

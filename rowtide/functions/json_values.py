@@ -50,5 +50,6 @@ def checked_text(spelling: str, parsed: str, path: str, text: str) -> str:
 
 def millis(spelling: str, iso: bool = False) -> str:
     """Read whole epoch milliseconds and, with ``iso``, an ISO-8601 instant cut to milliseconds; else null."""
+    number = f"WHEN {spelling} RLIKE {_WHOLE_NUMBER} THEN try_cast({spelling} AS bigint)"
     instant = f"WHEN {spelling} RLIKE {_ISO_INSTANT} THEN unix_millis(try_cast({spelling} AS timestamp_ltz))"
-    return f"CASE WHEN {spelling} RLIKE {_WHOLE_NUMBER} THEN try_cast({spelling} AS bigint) {instant if iso else ''} END"
+    return f"CASE {number} {instant if iso else ''} END"

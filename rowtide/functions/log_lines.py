@@ -18,16 +18,25 @@ class LogLine:
     def format(self, **values: object) -> str:
         return self.template.format(**values)
 
-    def parse(self, text: str) -> Column:
-        """The fields of the line in column ``text`` as a struct; null if it is another kind of line."""
-        names = re.findall(r"\{(\w+)\}", self.template)
-        groups = {name: "(SUCCESS|FAILED)" if name == "status" else "([0-9]{1,9})" for name in names}
-        pattern = rf"r'^{self.format(**groups)}\z'"
-        fields = (
-            f"{'string' if name == 'status' else 'bigint'}(regexp_extract({text}, {pattern}, {number})) AS {name}"
-            for number, name in enumerate(names, start=1)
+    def values(self, text: str) -> Column:
+        """The values in the line in column ``text`` as an array; null if it is another kind of line."""
+        groups = {name: "(SUCCESS|FAILED)" if name == "status" else "([0-9]{1,9})" for name in self._names}
+        pattern = rf"^{self.format(**groups)}\z"
+        listed = F.regexp_replace(text, pattern, " ".join(f"${group + 1}" for group in range(len(groups))))
+        return F.when(F.col(text).rlike(pattern), F.split(listed, " "))
+
+    def typed(self, values: str) -> Column:
+        """A column of :meth:`values` as a struct with the template's fields."""
+        return F.struct(
+            *(
+                F.get(values, place).cast("string" if name == "status" else "bigint").alias(name)
+                for place, name in enumerate(self._names)
+            )
         )
-        return F.expr(f"if({text} RLIKE {pattern}, struct({', '.join(fields)}), NULL)")
+
+    @property
+    def _names(self) -> list[str]:
+        return re.findall(r"\{(\w+)\}", self.template)
 
 
 PROGRESS_LINE = LogLine("runCount = {run_no} - Record processed user = {records} - durationMs = {apply_ms}")

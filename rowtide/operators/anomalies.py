@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rowtide.functions import rules
@@ -46,71 +46,74 @@ def flag_shifts(
 ) -> DataFrame:
     """Add to each batch its most unusual ``signal``, and whether a shift in it starts there (``flagged``).
 
-    A signal is the volume per batch or the share of a watched kind. What is normal is learned from the
-    ``baseline`` batches before, and compared with each of the ``spans`` of batches from here on, so that both
-    spikes and faint, lasting shifts show. The ``score`` is the root of a Poisson likelihood ratio, lowered by the
-    baseline's own burstiness, and reads like a z-score. A shift must also change the rate by ``least_factor``,
-    since on a large feed the daily rhythm alone is significant. It starts where its score peaks.
+    A signal is the volume per batch or the share of a watched kind. Its ``expected`` rate is learned from the
+    ``baseline`` batches before, and compared with the rate ``observed`` over each of the ``spans`` of batches from
+    here on, so that both spikes and faint, lasting shifts show. A shift needs a high ``score`` and must also
+    change the rate by ``least_factor``, since on a large feed the daily rhythm alone is significant. It starts
+    where its score peaks.
 
     The windows run over one row per batch, so their input grows with elapsed time and not with traffic.
     """
+    is_large = f"greatest(observed, expected) >= {least_factor} * least(observed, expected)"
+    comparison = f"struct(score >= {least_score} AND {is_large} AS shifted, score, span, expected, observed)"
+    strongest = (
+        _scores(_signals(profiles), baseline, spans)
+        .groupBy("signal", "batch_id")
+        .agg(F.expr(f"max({comparison}) AS best"))
+    )
+    peak = F.coalesce(
+        *(F.when(F.col("best.span") == span, F.max("best").over(_batches(-span, span))) for span in spans)
+    )
+    findings = (
+        strongest.withColumn("flagged", F.col("best.shifted") & (F.col("best") == peak))
+        .groupBy("batch_id")
+        .agg(F.expr("max(struct(flagged, best.score, signal, best.expected, best.observed)) AS finding"))
+        .select("batch_id", "finding.*")
+    )
+    return profiles.join(findings, "batch_id", "left").fillna({"flagged": False})
 
-    def total(value: str, first: int, last: int) -> str:
-        return f"sum({value}) OVER (PARTITION BY signal ORDER BY batch_id ROWS BETWEEN {_bound(first)} AND {_bound(last)})"
-
-    def surprise(events: str, exposure: str) -> str:
-        return f"if({events} = 0, 0, {events} * ln({events} / ({exposure} * pooled)))"
 
-    shares = (f"struct('{name}' AS signal, {name} AS events, changes AS exposure)" for name in WATCHED)
+def _signals(profiles: DataFrame) -> DataFrame:
+    """Every signal of every batch as a rate: ``events`` per unit of ``exposure``."""
+    shares = ", ".join(f"'{name}', {name}" for name in WATCHED)
     signals = profiles.selectExpr(
-        "batch_id", f"inline(array(struct('volume' AS signal, changes AS events, 1L AS exposure), {', '.join(shares)}))"
+        "batch_id", "changes", f"stack({len(WATCHED) + 1}, 'volume', changes, {shares}) AS (signal, events)"
     )
     # Empty batches have no row, so the next batch's volume is spread over them.
-    gap = "coalesce(batch_id - lag(batch_id) OVER (PARTITION BY signal ORDER BY batch_id), 1)"
-    signals = signals.withColumn("exposure", F.expr(f"if(signal = 'volume', {gap}, exposure)"))
+    elapsed = F.coalesce(F.col("batch_id") - F.max("batch_id").over(_batches(-1, -1)), F.lit(1))
+    return signals.withColumn("exposure", F.when(F.col("signal") == "volume", elapsed).otherwise(F.col("changes")))
 
-    ahead = (
-        f"struct({span} AS span, {total('events', 0, span - 1)} AS seen, {total('exposure', 0, span - 1)} AS among)"
-        for span in spans
-    )
-    burstiness = "greatest(1, try_divide(past_squares - past_events * expected, expected * (past_batches - 1)))"
-    ratio = f"2 * ({surprise('seen', 'among')} + {surprise('past_events', 'past_exposure')})"
-    scored = (
-        signals.selectExpr(
-            "batch_id",
-            "signal",
-            f"{total('1', -baseline, -1)} AS past_batches",
-            f"{total('events', -baseline, -1)} AS past_events",
-            f"{total('exposure', -baseline, -1)} AS past_exposure",
-            f"{total('events / exposure * events', -baseline, -1)} AS past_squares",
-            f"array({', '.join(ahead)}) AS spans",
-        )
-        .where(f"past_batches >= {max(2, baseline // 4)}")
-        .selectExpr("*", "inline(spans)")
+
+def _scores(signals: DataFrame, baseline: int, spans: Sequence[int]) -> DataFrame:
+    """Compare each span with the baseline before it.
+
+    The score is the root of a Poisson likelihood ratio, lowered by the baseline's own burstiness, and reads like a
+    z-score.
+    """
+
+    def totals(first: int, last: int) -> Column:
+        sums = {"batches": "1", "events": "events", "exposure": "exposure", "squares": "events / exposure * events"}
+        return F.struct(*(F.sum(F.expr(value)).over(_batches(first, last)).alias(name) for name, value in sums.items()))
+
+    def surprise(part: str) -> str:
+        return f"if({part}.events = 0, 0, {part}.events * ln({part}.events / ({part}.exposure * pooled)))"
+
+    futures = F.array(*(F.struct(F.lit(span).alias("span"), totals(0, span - 1).alias("future")) for span in spans))
+    likelihood_ratio = f"greatest(2 * ({surprise('future')} + {surprise('past')}), 0)"
+    burstiness = "greatest(try_divide(past.squares - past.events * expected, expected * (past.batches - 1)), 1)"
+    return (
+        signals.withColumns({"past": totals(-baseline, -1), "futures": futures})
+        .where(f"past.batches >= {max(2, baseline // 4)}")
+        .selectExpr("batch_id", "signal", "past", "inline(futures)")
         .selectExpr(
             "*",
-            "past_events / past_exposure AS expected",
-            "seen / among AS observed",
-            "(seen + past_events) / (among + past_exposure) AS pooled",
+            "past.events / past.exposure AS expected",
+            "future.events / future.exposure AS observed",
+            "(past.events + future.events) / (past.exposure + future.exposure) AS pooled",
         )
-        .selectExpr("*", f"sqrt(greatest({ratio}, 0) / {burstiness}) AS score")
-    )
-    shifted = f"score >= {least_score} AND greatest(observed, expected) >= {least_factor} * least(observed, expected)"
-    strongest = scored.groupBy("signal", "batch_id").agg(
-        F.expr(f"max(struct({shifted} AS shifted, score, span, expected, observed)) AS best")
+        .selectExpr("*", f"sqrt({likelihood_ratio} / {burstiness}) AS score")
     )
-    peak = " ".join(
-        f"WHEN {span} THEN max(best) OVER (PARTITION BY signal ORDER BY batch_id ROWS BETWEEN {span} PRECEDING AND {span} FOLLOWING)"
-        for span in spans
-    )
-    findings = (
-        strongest.selectExpr("batch_id", "signal", "best.*", f"best.shifted AND best = CASE best.span {peak} END AS flagged")
-        .groupBy("batch_id")
-        .agg(F.expr("max(struct(flagged, score, signal, expected, observed)) AS finding"))
-        .select("batch_id", "finding.*")
-    )
-    return profiles.join(findings, "batch_id", "left").fillna({"flagged": False})
 
 
-def _bound(offset: int) -> str:
-    return f"{abs(offset)} {'PRECEDING' if offset < 0 else 'FOLLOWING'}"
+def _batches(first: int, last: int) -> WindowSpec:
+    return Window.partitionBy("signal").orderBy("batch_id").rowsBetween(first, last)

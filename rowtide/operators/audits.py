@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowtide.functions.rules import VIOLATIONS
 from rowtide.operators.replay import CHANGES_TABLE, WRITES_ROW, Replay
@@ -50,7 +51,8 @@ def differing_names(by_arrival: Replay, by_event_time: Replay) -> DataFrame:
     """The users that two replays of one log leave with different names; a null name means absent."""
 
     def final_names(replay: Replay, column: str) -> DataFrame:
-        return replay.per_user(replay.row_after()["name"].alias(column))
+        name = F.expr(f"max_by(if(outcome = 'deleted', NULL, name), {replay.steps.position})")
+        return replay.per_user(name.alias(column))
 
     return (
         final_names(by_arrival, "arrival_name")

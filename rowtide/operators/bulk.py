@@ -13,9 +13,7 @@ from rowtide.operators.changes import as_writes
 from rowtide.operators.replay import CHANGES_TABLE, REMOVED, Replay, line_up, optional_columns, with_outcomes
 from rowtide.operators.skew import salted_join
 from rowtide.operators.timeline import Timeline, count, greatest
-from rowtide.schemas import USER_COLUMNS
-
-_UPDATED_COLUMNS = ("name", "enriched_data", "last_modified_timestamp")
+from rowtide.schemas import UPDATED_COLUMNS, USER_COLUMNS
 
 
 def apply_creates(table: DataFrame, changes: DataFrame) -> DataFrame:
@@ -29,9 +27,9 @@ def apply_updates(table: DataFrame, changes: DataFrame) -> DataFrame:
         _writes(changes, "u")
         .where("violation IS NULL")
         .groupBy("user_id")
-        .agg(F.max_by(F.struct(*_UPDATED_COLUMNS), "seq").alias("_update"))
+        .agg(F.max_by(F.struct(*UPDATED_COLUMNS), "seq").alias("_update"))
     )
-    updated = {column: F.coalesce(f"_update.{column}", column) for column in _UPDATED_COLUMNS}
+    updated = {column: F.coalesce(f"_update.{column}", column) for column in UPDATED_COLUMNS}
     return table.join(last_updates, "user_id", "left").withColumns(updated).drop("_update")
 
 
@@ -44,7 +42,7 @@ def refused_creates(table: DataFrame, changes: DataFrame) -> DataFrame:
     """The creates that :func:`apply_creates` does not insert, with the ``reason``."""
     inserted = _inserts(table, changes).select("seq")
     creates = _writes(changes, "c").selectExpr(*changes.columns, "coalesce(violation, 'duplicate_create') AS reason")
-    return creates.distinct().join(inserted, "seq", "left_anti")
+    return creates.dropDuplicates(["seq"]).join(inserted, "seq", "left_anti")
 
 
 def refused_updates(table: DataFrame, changes: DataFrame) -> DataFrame:

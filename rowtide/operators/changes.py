@@ -39,7 +39,8 @@ def keyed_changes(changes: DataFrame) -> DataFrame:
 
 def flatten_changes(changes: DataFrame) -> DataFrame:
     """Add the four fields of each change's image as columns."""
-    return changes.withColumns({field: image_field(field) for field in ("user_id", "name", "created_ms", "modified_ms")})
+    fields = ("user_id", "name", "created_ms", "modified_ms")
+    return changes.withColumns({field: image_field(field) for field in fields})
 
 
 def enrich_changes(flat: DataFrame, enrichment: Column | None = None) -> DataFrame:

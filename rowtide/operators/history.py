@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import instant
@@ -78,10 +78,10 @@ def net_changes(replay: Replay) -> DataFrame:
 def essential_changes(replay: Replay) -> DataFrame:
     """The ``seq`` of the at most three changes per user that rebuild the same table from the same start."""
 
-    def last(outcome: str) -> str:
-        return f"max(if(outcome = '{outcome}', seq, NULL)) AS {outcome}"
+    def last(outcome: str) -> Column:
+        return F.expr(f"max(if(outcome = '{outcome}', seq, NULL)) AS {outcome}")
 
-    users = replay.per_user(*map(F.expr, ("any(stored) AS existed", last("deleted"), last("inserted"), last("updated"))))
+    users = replay.per_user(F.expr("any(stored) AS existed"), last("deleted"), last("inserted"), last("updated"))
     remains = "(deleted IS NULL OR inserted > deleted)"
     kept = (
         "if(existed, deleted, NULL)",

@@ -21,10 +21,9 @@ def key_collisions(changes: DataFrame, table: DataFrame) -> DataFrame:
     ids = mentions.groupBy("user_id").agg(
         F.expr("any(seq IS NULL) AS in_target"), F.expr("count(DISTINCT seq) AS changes")
     )
+    ids, mentions = (rows.selectExpr("*", _FOLDED_ID) for rows in (ids, mentions))
     return (
-        Timeline.of(
-            ids.selectExpr("*", _FOLDED_ID), ["folded_id"], ["user_id"], sample_from=mentions.selectExpr("*", _FOLDED_ID)
-        )
+        Timeline.of(ids, ["folded_id"], ["user_id"], sample_from=mentions)
         .over_key(spellings=count())
         .where("spellings > 1")
         .rows.select("user_id", "folded_id", "spellings", "in_target", "changes")

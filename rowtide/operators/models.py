@@ -7,13 +7,12 @@ and predictions are column expressions again.
 from __future__ import annotations
 
 import itertools
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import DAY_US, HOUR_US, floor_to, micros
@@ -43,7 +42,8 @@ class LinearModel:
     weights: dict[str, float]
 
     def value(self) -> Column:
-        return sum((F.col(term).cast("double") * weight for term, weight in self.weights.items()), F.lit(self.intercept))
+        terms = (F.col(term).cast("double") * weight for term, weight in self.weights.items())
+        return sum(terms, start=F.lit(self.intercept))
 
     def probability(self) -> Column:
         return 1 / (1 + F.exp(-self.value()))
@@ -99,7 +99,7 @@ def commit_duration_fit(attempts: DataFrame) -> DataFrame:
 def with_warning_signs(attempts: DataFrame, size: int | None = None) -> DataFrame:
     """Every attempt but a writer's first, with whether it ``failed`` and the signs seen strictly before it."""
 
-    def earlier(window):
+    def earlier(window: WindowSpec) -> dict[str, Column]:
         report = F.expr(f"struct({FAILED} AS failed, sql_retries, commit_retries, commit_ms)")
         return {
             "last": F.lag(report).over(window),
@@ -135,11 +135,8 @@ def backtest_batch_sizes(hours: DataFrame, horizon: timedelta) -> DataFrame:
 
     The cycle is two harmonics of the day, which also bridges clock hours that the history has never seen.
     """
-    waves = {
-        f"{wave}_{harmonic}": F.expr(f"{wave}({math.tau * harmonic}D * pmod(unix_micros(hour_start), {DAY_US}) / {DAY_US})")
-        for harmonic in (1, 2)
-        for wave in ("sin", "cos")
-    }
+    angle = f"2 * pi() * pmod(unix_micros(hour_start), {DAY_US}) / {DAY_US}"
+    waves = {f"{wave}_{times}": F.expr(f"{wave}({times} * {angle})") for times in (1, 2) for wave in ("sin", "cos")}
     last_hour = hours.selectExpr("coalesce(max(unix_micros(hour_start)), 0)").first()[0]
     is_past = f"unix_micros(hour_start) <= {last_hour - micros(horizon)}"
     featured = hours.withColumns(waves)

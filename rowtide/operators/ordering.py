@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.rules import KNOWN_OP
-from rowtide.functions.times import micros
+from rowtide.functions.times import micros, millis_between
 from rowtide.operators.timeline import Timeline, count, greatest, least, nearest
 
 # The disorder that producers are allowed.
@@ -72,7 +72,8 @@ def lateness(changes: DataFrame, delays_s: Sequence[int]) -> DataFrame:
     # Each batch opens with a row that stands for all batches before it, so no window spans the whole feed.
     openers = event_time_by_batch(timed).selectExpr("batch_id", "bigint(NULL) AS seq", "newest_before AS event_ms")
     late_counts = ", ".join(
-        f"struct({delay} AS delay_s, count_if(event_ms < newest - {delay * 1000}) AS late_changes)" for delay in delays_s
+        f"struct({delay} AS delay_s, count_if(event_ms < newest - {delay * 1000}) AS late_changes)"
+        for delay in delays_s
     )
     return (
         Timeline.of(timed.union(openers), ["batch_id"], ["seq"], drop_copies=True, sample_from=timed)
@@ -125,14 +126,18 @@ def mark_resends(changes: DataFrame, within: timedelta, size: int | None = None)
     )
 
 
-def overtaking_candidates(changes: DataFrame, size: int | None = None) -> DataFrame:
+def overtaking_candidates(changes: DataFrame, within: timedelta, size: int | None = None) -> DataFrame:
     """Narrow timed changes to the input of :func:`first_overtaken_create`.
 
-    These are the updates and deletes that an older create of their user follows, and the creates that follow a
-    newer update or delete. Each row gets the number of its user's creates before it and after it.
+    Arrival time is cut into periods as long as ``within``, and a create also counts in the period before its own.
+    What remains of a user's period are the updates and deletes that an older create follows, and the creates that
+    follow a newer update or delete. Each row gets the number of the period's creates before it and after it.
     """
+    period = f"(unix_micros(arrived_at) div {micros(within)})"
+    periods = F.expr(f"explode(sequence({period} - if(op = 'c', 1, 0), {period}))")
+    rows = changes.where(KNOWN_OP).withColumn("period", periods)
     return (
-        Timeline.of(changes.where(KNOWN_OP), ["user_id"], ["seq"], drop_copies=True, size=size)
+        Timeline.of(rows, ["user_id", "period"], ["seq"], drop_copies=True, size=size)
         .look_both_ways(
             back={"newest_change": greatest("if(op <> 'c', event_ms, NULL)"), "creates_before": count("op = 'c'")},
             ahead={"oldest_create": least("if(op = 'c', event_ms, NULL)"), "creates_after": count("op = 'c'")},
@@ -142,8 +147,8 @@ def overtaking_candidates(changes: DataFrame, size: int | None = None) -> DataFr
     )
 
 
-def first_overtaken_create(candidates: DataFrame) -> DataFrame:
-    """For each update or delete, the first later create of its user with a lower event time.
+def first_overtaken_create(candidates: DataFrame, within: timedelta) -> DataFrame:
+    """For each update or delete, the first create of its user that is older but arrived up to ``within`` later.
 
     Joining changes to creates would be quadratic in a busy user. Instead: a create comes later than a change
     exactly if fewer creates follow it, and then there is one highest bit in which the two counts differ. Every
@@ -157,9 +162,12 @@ def first_overtaken_create(candidates: DataFrame) -> DataFrame:
         .withColumn("higher_bits", F.expr("shiftright(creates_after, bit + 1)"))
     )
     return (
-        Timeline.of(members, ["user_id", "bit", "higher_bits"], ["event_ms", "is_create", "seq"])
+        Timeline.of(members, ["user_id", "period", "bit", "higher_bits"], ["event_ms", "is_create", "seq"])
         .look_back(create_seq=least("if(is_create, seq, NULL)"), create_at=least("if(is_create, arrived_at, NULL)"))
-        .where("NOT is_create AND create_seq IS NOT NULL")
-        .rows.groupBy("seq", "user_id", "op", "arrived_at")
-        .agg(F.min("create_seq").alias("create_seq"), F.min("create_at").alias("create_arrived_at"))
+        .where(f"NOT is_create AND unix_micros(create_at) - unix_micros(arrived_at) <= {micros(within)}")
+        .rows.groupBy("seq")
+        .agg(
+            F.min("create_seq").alias("create_seq"),
+            F.min(millis_between("arrived_at", "create_at")).alias("waited_ms"),
+        )
     )

@@ -46,10 +46,11 @@ def line_up(
     """
     if "defect" not in changes.columns:
         changes = changes.withColumn("defect", F.expr("string(NULL)"))
-    carried = dict.fromkeys([*order, *keep, *({"patch"} & set(changes.columns)), *USER_COLUMNS, "violation", "defect"])
+    patch = ["patch"] if "patch" in changes.columns else []
+    carried = dict.fromkeys([*order, *keep, *patch, *USER_COLUMNS, "violation", "defect"])
     writes = as_writes(changes).selectExpr(*carried, "if(defect IS NULL, op, NULL) AS op", "false AS stored")
 
-    stored = [*USER_COLUMNS, "'c' AS op", "true AS stored"]
+    stored = [*(column for column in table.columns if column in USER_COLUMNS), "'c' AS op", "true AS stored"]
     if optional := optional_columns(table):
         stored.append(f"struct({', '.join(f'struct(`{name}` AS value) AS `{name}`' for name in optional)}) AS patch")
 
@@ -113,7 +114,8 @@ class Replay:
             "last_modified_timestamp": f"{latest}.last_modified_timestamp",
         }
         for name in self.optional:
-            fields[name] = last(f"patch.`{name}`.value", f"{CREATES_ROW} OR {WRITES_ROW} AND patch.`{name}` IS NOT NULL")
+            patch = f"patch.`{name}`"
+            fields[name] = last(f"{patch}.value", f"{CREATES_ROW} OR outcome = 'updated' AND {patch} IS NOT NULL")
         row = ", ".join(f"{value} AS `{name}`" for name, value in fields.items())
         return F.expr(f"if({latest}.outcome <> 'deleted', struct({row}), NULL)")
 

@@ -79,7 +79,7 @@ def new_fields(versions: DataFrame) -> DataFrame:
     return (
         envelopes.parse(versions, "example")
         .selectExpr("records", f"inline(array({places}))")
-        .selectExpr("*", "sort_array(array_intersect(known, map_keys(fields))) AS beside", "explode(fields) AS (name, value)")
+        .selectExpr("*", "array_intersect(known, map_keys(fields)) AS beside", "explode(fields) AS (name, value)")
         .where("NOT array_contains(known, name)")
         .groupBy("place", "name")
         .agg(
@@ -130,32 +130,39 @@ class FieldMapping:
 
         Agreed fields are read from any type that keeps their meaning, such as a row time sent as ISO text.
         """
-
-        def sent(place: str, agreed: str) -> Column:
-            names = [agreed, *(name for name, meaning in self.renamed[place].items() if meaning == agreed)]
-            return _first_sent(place, names)
-
-        def is_unreadable(raw: str, value: str) -> str:
-            return f"({raw} IS NOT NULL AND NOT is_variant_null({raw}) AND {value} IS NULL)"
-
         values = {"op": "string(_op)", "event_ms": js.millis("string(_event_ms)", iso=True)}
         for column in envelopes.IMAGE_FIELDS.values():
-            text = f"if(schema_of_variant(_{column}) LIKE '%>', NULL, string(_{column}))"
-            values[column] = js.millis(f"string(_{column})", iso=True) if column.endswith("_ms") else text
-        checked = [*values, *envelopes.SIDES]
-        malformed = " OR ".join(["envelope IS NULL", *(is_unreadable(f"_{name}", name) for name in checked)])
-        defect = f"CASE WHEN {malformed} THEN 'malformed' WHEN {KNOWN_OP} AND image IS NULL THEN 'no_image' END"
+            scalar = f"if(schema_of_variant(_{column}) RLIKE '^(OBJECT|ARRAY)', NULL, string(_{column}))"
+            values[column] = js.millis(f"string(_{column})", iso=True) if column.endswith("_ms") else scalar
 
+        unreadable = " OR ".join(
+            f"({name} IS NULL AND _{name} IS NOT NULL AND NOT is_variant_null(_{name}))"
+            for name in (*values, *envelopes.SIDES)
+        )
+        defect = f"""CASE WHEN envelope IS NULL OR {unreadable} THEN 'malformed'
+                          WHEN {KNOWN_OP} AND image IS NULL THEN 'no_image' END AS defect"""
+        typed = envelopes.computed_once(self._with_sent_values(records), values)
+        return typed.select(*records.columns, *values, F.expr(defect), *self._patch())
+
+    def _with_sent_values(self, records: DataFrame) -> DataFrame:
+        """Add the maps ``envelope`` and ``image``, and what was sent for each agreed field as a variant ``_<name>``."""
         whole = f"if({js.is_one_value('parsed', 'msg_value')}, {envelopes.fields_of('envelope')}, NULL)"
-        rows = envelopes.parse(records).withColumn("envelope", F.expr(whole))
-        rows = rows.withColumns({f"_{name}": sent("envelope", name) for name in ("op", *envelopes.SIDES)})
-        rows = envelopes.computed_once(rows, {side: js.fields_at(f"_{side}", "'$'") for side in envelopes.SIDES})
-        rows = rows.withColumns({"_event_ms": sent("envelope", "timestamp"), "image": F.coalesce("after", "before")})
-        rows = rows.withColumns({f"_{column}": sent("image", name) for name, column in envelopes.IMAGE_FIELDS.items()})
-        return envelopes.computed_once(rows, values).select(
-            *records.columns, *values, F.expr(defect).alias("defect"), *self._patch()
+        outer = {"_op": "op", "_before": "before", "_after": "after", "_event_ms": "timestamp"}
+        inner = {f"_{column}": name for name, column in envelopes.IMAGE_FIELDS.items()}
+        images = {side: js.fields_at(f"_{side}", "'$'") for side in envelopes.SIDES}
+        return (
+            envelopes.parse(records)
+            .withColumn("envelope", F.expr(whole))
+            .withColumns({column: self._sent("envelope", name) for column, name in outer.items()})
+            .transform(envelopes.computed_once, images)
+            .withColumn("image", F.coalesce("after", "before"))
+            .withColumns({column: self._sent("image", name) for column, name in inner.items()})
         )
 
+    def _sent(self, place: str, agreed: str) -> Column:
+        other_names = (name for name, meaning in self.renamed[place].items() if meaning == agreed)
+        return _first_sent(place, [agreed, *other_names])
+
     def _patch(self) -> list[Column]:
         def patch(column: str, column_type: str) -> Column:
             sent = _first_sent("image", [name for name, target in self.added.items() if target == column])

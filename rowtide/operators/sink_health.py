@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from rowtide.functions.log_lines import COMMIT_LINE, PROGRESS_LINE
@@ -30,13 +30,14 @@ def attempts_from_log(log: DataFrame) -> DataFrame:
         "writer",
         "line_no",
         "logged_at",
-        COMMIT_LINE.parse("line_text").alias("commit"),
-        PROGRESS_LINE.parse("line_text").alias("progress"),
+        COMMIT_LINE.values("line_text").alias("commit"),
+        PROGRESS_LINE.values("line_text").alias("progress"),
     )
     return (
         Timeline.of(lines, ["writer"], ["line_no"], drop_copies=True)
         .look_back(previous=nearest("struct(progress)"))
         .where("commit IS NOT NULL")
+        .with_columns(commit=COMMIT_LINE.typed("commit"), progress=PROGRESS_LINE.typed("previous.progress"))
         .rows.selectExpr(
             "xxhash64(writer, line_no, logged_at) AS attempt_id",
             "writer",
@@ -44,7 +45,7 @@ def attempts_from_log(log: DataFrame) -> DataFrame:
             "commit.run_no",
             "commit.status",
             "commit.records",
-            "if(previous.progress.run_no = commit.run_no, previous.progress.apply_ms, NULL) AS apply_ms",
+            "if(progress.run_no = commit.run_no, progress.apply_ms, NULL) AS apply_ms",
             "commit.commit_ms",
             "commit.total_ms",
             "int(commit.sql_retries) AS sql_retries",
@@ -64,7 +65,8 @@ def merge_attempts(history: DataFrame, logged: DataFrame) -> DataFrame:
 def hourly_trends(attempts: DataFrame) -> DataFrame:
     """Throughput, duration, retries and failures per UTC hour, with the failure share of the last 24 hours."""
     hours = (
-        attempts.selectExpr("attempt_id", "logged_at", "status", "records", "total_ms", "commit_ms", f"{RETRIES} AS retries")
+        attempts.withColumn("retries", F.expr(RETRIES))
+        .select("attempt_id", "logged_at", "status", "records", "total_ms", "commit_ms", "retries")
         .distinct()
         .groupBy(floor_to("logged_at", HOUR_US).alias("hour_start"))
         .agg(
@@ -153,7 +155,7 @@ def with_alert_state(attempts: DataFrame, now_us: int, failures: int, silence: t
         next_at=nearest("logged_at"), followers=count(), recoveries=count(f"NOT {FAILED}")
     )
 
-    def streak(window):
+    def streak(window: WindowSpec) -> dict[str, Column]:
         failed = F.expr(f"int({FAILED})")
         return {
             "recent_failures": F.sum(failed).over(window.rowsBetween(1 - failures, 0)),

@@ -33,9 +33,9 @@ def hourly_user_sketches(changes: DataFrame) -> DataFrame:
 def roll_up_user_sketches(hourly: DataFrame) -> DataFrame:
     """Changes and distinct users per hour, per day and in all, for each op and for 'any', from the sketches alone."""
     periods = {"hour": F.col("hour_start"), "day": floor_to("hour_start", DAY_US), "all": F.expr("timestamp_micros(0)")}
-    grains = F.array(*(F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in periods.items()))
+    grains = (F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in periods.items())
     return (
-        hourly.select("op", "changes", "users", F.inline(grains))
+        hourly.select("op", "changes", "users", F.inline(F.array(*grains)))
         .withColumn("op", F.expr("explode(array(op, 'any'))"))
         .groupBy("grain", "period_start", "op")
         .agg(F.expr("sum(changes) AS changes"), F.expr("hll_sketch_estimate(hll_union_agg(users)) AS users_estimate"))
@@ -55,7 +55,9 @@ def lag_percentiles(changes: DataFrame) -> DataFrame:
             F.expr(f"approx_percentile(lag_ms, array(0.5, 0.95, 0.99), {_PERCENTILE_ACCURACY}) AS lags"),
             F.expr("max(lag_ms) AS max_lag_ms"),
         )
-        .selectExpr("hour_start", "changes", "lags[0] AS p50_ms", "lags[1] AS p95_ms", "lags[2] AS p99_ms", "max_lag_ms")
+        .selectExpr(
+            "hour_start", "changes", "lags[0] AS p50_ms", "lags[1] AS p95_ms", "lags[2] AS p99_ms", "max_lag_ms"
+        )
     )
 
 
@@ -72,7 +74,8 @@ def hot_users(changes: DataFrame, share: float) -> DataFrame:
         .agg(F.expr(f"approx_top_k_accumulate(user_id, {tracked}) AS sketch"), F.expr("count(*) AS changes"))
         .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(changes) AS total_changes"))
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {candidates})) AS (user_id, changes_estimate)", "total_changes")
+        .withColumn("users", F.expr(f"approx_top_k_estimate(sketch, {candidates})"))
+        .selectExpr("inline(users) AS (user_id, changes_estimate)", "total_changes")
         .where(f"changes_estimate >= {share} * total_changes")
     )
 

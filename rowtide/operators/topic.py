@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rowtide.functions.routing import partition_for
@@ -47,7 +47,9 @@ def misrouted_records(records: DataFrame, partitions: int) -> DataFrame:
 
 def unknown_fields(records: DataFrame) -> DataFrame:
     """How often, and from when to when, well-formed envelopes carry each field outside the agreed schema."""
-    places = (f"struct('{place}' AS place, {envelopes.unknown_fields_of(place)} AS names)" for place in envelopes.KNOWN_FIELDS)
+    places = (
+        f"struct('{place}' AS place, {envelopes.unknown_fields_of(place)} AS names)" for place in envelopes.KNOWN_FIELDS
+    )
     return (
         envelopes.decode(records)
         .where("well_formed")
@@ -87,8 +89,8 @@ def partition_load(records: DataFrame, partitions: DataFrame) -> DataFrame:
 
 def consumer_lag(records: DataFrame, partitions: DataFrame) -> DataFrame:
     """What each partition holds at or above its ``committed_offset``, and how old the oldest of that is."""
-    # The list of partitions is set by the topic's configuration and does not grow with its records.
     pending = "FILTER (WHERE committed_offset IS NULL OR log_offset >= committed_offset)"
+    # The list of partitions is set by the topic's configuration and does not grow with its records.
     backlog = (
         records.join(F.broadcast(partitions), "partition_id", "left")
         .groupBy("partition_id")
@@ -102,9 +104,10 @@ def consumer_lag(records: DataFrame, partitions: DataFrame) -> DataFrame:
         .withColumn("lag_ms", millis_between("oldest_pending", "newest"))
         .drop("newest")
     )
-    return partitions.select("partition_id").join(backlog, "partition_id", "left").fillna(0, ["pending_records", "lag_ms"])
+    listed = partitions.select("partition_id").join(backlog, "partition_id", "left")
+    return listed.fillna(0, ["pending_records", "lag_ms"])
 
 
-def _all_partitions():
+def _all_partitions() -> WindowSpec:
     """A window over a summary that has one row per topic partition."""
     return Window.partitionBy()

@@ -54,7 +54,7 @@ def redrive_enrichment_errors(spark: SparkSession, data_dir: str, out_dir: str |
     runs = LoadLog(work.out / "redriven", partition_by=["outcome"])
     errors = work.table("enrichment_errors")
     if earlier_runs := len(runs.loads()):
-        errors = errors.distinct().join(runs.read().where(_SETTLED), "seq", "left_anti")
+        errors = errors.dropDuplicates(["seq"]).join(runs.read().where(_SETTLED), "seq", "left_anti")
 
     this_run = f"{earlier_runs:06d}"
     runs.append(this_run, enrichment.triage_errors(errors, work.table("user_lookup"), work.table("enriched_user")))

@@ -43,9 +43,11 @@ def sample_user_histories(
     is_sampled = sketches.is_sampled(fraction, seed)
     chosen = keyed_changes(work.table("user_changes")).where(is_sampled).drop("user_id").distinct()
     changes = with_user(work.save("user_changes", chosen))
-    starting = work.table("enriched_user").where(is_sampled).join(changes.select("user_id").distinct(), "user_id", "left_semi")
+    users = changes.select("user_id").distinct()
+    starting = work.table("enriched_user").where(is_sampled).join(users, "user_id", "left_semi")
     stored = work.save("enriched_user", starting).selectExpr("user_id", "true AS is_stored")
-    return salted_join(changes, stored, "user_id", ["seq"]).selectExpr("seq", "user_id", "op", "is_stored IS TRUE AS in_target")
+    marked = salted_join(changes, stored, "user_id", ["seq"])
+    return marked.selectExpr("seq", "user_id", "op", "is_stored IS TRUE AS in_target")
 
 
 @job
@@ -55,11 +57,13 @@ def fit_commit_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def predict_commit_failure(spark: SparkSession, data_dir: str, out_dir: str | None = None, test_hours: int = 48) -> DataFrame:
+def predict_commit_failure(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, test_hours: int = 48
+) -> DataFrame:
     """Learn how likely a writer's next commit is to fail, and score the attempts of the last ``test_hours``.
 
     The model sees only earlier attempts. It is stored in ``failure_models`` as JSON, from which
-    ``LinearModel(**weights)`` restores it for scoring the rows of ``with_warning_signs``.
+    ``LinearModel(**stored)`` restores it for scoring the rows of ``with_warning_signs``.
     """
     work = Workspace(spark, data_dir, out_dir)
     attempts = work.table("sink_metrics")

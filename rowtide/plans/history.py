@@ -59,5 +59,6 @@ def net_changes_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_change_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a change log of at most three changes per user that rebuilds the same table."""
     work = Workspace(spark, data_dir, out_dir)
-    kept = work.table("user_changes").distinct().join(history.essential_changes(replay_by_arrival(work)), "seq")
+    essential = history.essential_changes(replay_by_arrival(work))
+    kept = work.table("user_changes").dropDuplicates(["seq"]).join(essential, "seq")
     return with_user(work.save("user_changes", kept)).select("seq", "user_id", "op")

@@ -10,6 +10,8 @@ from rowtide.operators import ordering
 from rowtide.operators.changes import keyed_changes
 from rowtide.plans.workspace import Workspace, job
 
+DELAYS_S = (1, 5, 30, 60, 300, 1800)
+
 
 @job
 def sequence_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +27,7 @@ def find_out_of_order(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 @job
-def measure_lateness(spark: SparkSession, data_dir: str, delays_s: Sequence[int] = (1, 5, 30, 60, 300, 1800)) -> DataFrame:
+def measure_lateness(spark: SparkSession, data_dir: str, delays_s: Sequence[int] = DELAYS_S) -> DataFrame:
     """Show how many changes a watermark would call late, for each of several delays one might choose."""
     return ordering.lateness(Workspace(spark, data_dir).table("user_changes"), delays_s)
 

@@ -61,7 +61,9 @@ def publish_in_timestamp_order(spark: SparkSession, data_dir: str, out_dir: str
 
 
 @job
-def repartition_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None, partitions: int = 60) -> DataFrame:
+def repartition_topic(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, partitions: int = 60
+) -> DataFrame:
     """Copy the topic to one with more partitions, giving stray records their right key. Returns where each went."""
     work = Workspace(spark, data_dir, out_dir)
     larger = FolderTopic(work.out / "topic").create_if_missing(partitions)

@@ -1,6 +1,7 @@
 WITH RECURSIVE
     moves AS (SELECT m.*, later.seq AS next_seq
-              FROM {{id_changes}} m ASOF LEFT JOIN {{id_changes}} later ON m.new_id = later.old_id AND m.seq < later.seq),
+              FROM {{id_changes}} m
+              ASOF LEFT JOIN {{id_changes}} later ON m.new_id = later.old_id AND m.seq < later.seq),
     paths AS (
         SELECT seq, old_id, new_id, 1::BIGINT AS hops, next_seq FROM moves
         UNION ALL

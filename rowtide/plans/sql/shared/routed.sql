@@ -14,4 +14,5 @@ WITH images AS (
     FROM keyed
 )
 SELECT *, least(unsigned, 4294967296 - unsigned) AS key_hash
-FROM (SELECT *, list_reduce([0::BIGINT] || units, lambda h, unit: (31 * h + unit) % 4294967296) AS unsigned FROM encoded)
+FROM (SELECT *, list_reduce([0::BIGINT] || units, lambda h, unit: (31 * h + unit) % 4294967296) AS unsigned
+      FROM encoded)

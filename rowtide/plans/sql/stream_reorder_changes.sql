@@ -1,4 +1,5 @@
-WITH timed AS (SELECT seq, batch_id, user_id, coalesce(event_ms, 0) AS event_ms FROM {{changes}} WHERE user_id IS NOT NULL),
+WITH timed AS (SELECT seq, batch_id, user_id, coalesce(event_ms, 0) AS event_ms
+               FROM {{changes}} WHERE user_id IS NOT NULL),
      marked AS (
          SELECT seq, user_id, event_ms,
                 coalesce(max(event_ms) OVER (ORDER BY batch_id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)

@@ -30,6 +30,7 @@ ENRICHED_USER = """
     user_id string, name string, enriched_data string, created_timestamp timestamp, last_modified_timestamp timestamp
 """
 USER_COLUMNS = ("user_id", "name", "enriched_data", "created_timestamp", "last_modified_timestamp")
+UPDATED_COLUMNS = ("name", "enriched_data", "last_modified_timestamp")
 
 # A full dump of the source system.
 LEGACY_USERS = "user_id string, name string, created_ms bigint, modified_ms bigint"

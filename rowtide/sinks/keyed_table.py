@@ -12,7 +12,7 @@ holds numbered parts::
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -77,9 +77,9 @@ class KeyedTable:
         unchanged = snapshot.drop(REMOVED).join(changed_keys, self.key, "left_anti")
         return unchanged.unionByName(self._newest(deltas))
 
-    def rows_for(self, keys: DataFrame, at_most: int) -> DataFrame:
+    def rows_for(self, keys: DataFrame, at_most: int, without: Sequence[str] = ()) -> DataFrame:
         """The rows of some keys. Unless these are very many, the table is scanned but not shuffled."""
-        return self._newest([narrowed_to(part, keys, self.key, at_most) for part in self._read_parts()])
+        return self._newest([narrowed_to(part.drop(*without), keys, self.key, at_most) for part in self._read_parts()])
 
     @contextmanager
     def transaction(self, load_id: str) -> Iterator[_Transaction]:
@@ -158,8 +158,8 @@ class _Transaction:
     draft: Location
     destination: Location
 
-    def rows_for(self, keys: DataFrame, at_most: int) -> DataFrame:
-        return self.table.rows_for(keys, at_most)
+    def rows_for(self, keys: DataFrame, at_most: int, without: Sequence[str] = ()) -> DataFrame:
+        return self.table.rows_for(keys, at_most, without)
 
     def stage(self, delta: DataFrame) -> None:
         delta.select(*self.table.schema.names, REMOVED).write.parquet(self.draft.path)

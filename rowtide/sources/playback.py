@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.location import Location
-from rowtide.session import DELIVERY_ROWS_PER_CORE
+from rowtide.session import DELIVERY_ROWS_PER_CORE, configured
 from rowtide.sources.change_files import watch_files, write_files
 
 _MOST_DELIVERIES = 1_000
@@ -44,7 +44,9 @@ class Playback:
             yield 0
 
     def _store(self, rows: DataFrame) -> None:
-        self._waiting.publish(rows, ["delivery"])
+        # With a file open per delivery, tasks need not sort their rows.
+        with configured(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
+            self._waiting.publish(rows, ["delivery"])
 
 
 class FilePlayback(Playback):

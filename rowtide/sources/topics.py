@@ -27,7 +27,7 @@ class Topic(Protocol):
     def partition_count(self) -> int: ...
 
     def send(self, routed: DataFrame, order: Sequence[str]) -> None:
-        """Append rows with ``partition_id``, ``msg_key``, ``msg_value`` and ``origin`` to their partitions in ``order``."""
+        """Append rows with ``partition_id``, ``msg_key``, ``msg_value`` and ``origin``, in ``order``."""
 
     def read(self) -> DataFrame:
         """All records that the topic holds now."""
@@ -69,8 +69,8 @@ class FolderTopic:
     def read_stream(self) -> DataFrame:
         # Without a limit on files, a batch takes in whole sends, which keeps each partition in order.
         schema = self._log.schema
-        stream = self.location.spark.readStream.schema(self._log.schema.add("load", "string")).parquet(self.location.path)
-        return stream.select(*schema.names)
+        reader = self.location.spark.readStream.schema(StructType([*schema]).add("load", "string"))
+        return reader.parquet(self.location.path).select(*schema.names)
 
 
 @dataclass(frozen=True)

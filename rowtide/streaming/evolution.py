@@ -31,7 +31,8 @@ class WideningSync(TopicSync):
     def prepare(self, stream: DataFrame) -> DataFrame:
         defect = envelopes.defect(allow_unknown_fields=True).alias("defect")
         patch = schema_drift.text_patch(self._fields).alias("patch")
-        return with_event_time(self.enriched(envelopes.decode(stream)).select(*RECORD_COLUMNS, *FLAT_COLUMNS, defect, patch))
+        changes = self.enriched(envelopes.decode(stream))
+        return with_event_time(changes.select(*RECORD_COLUMNS, *FLAT_COLUMNS, defect, patch))
 
 
 class MigratingSync(TopicSync):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.caching import cached
-from rowtide.functions.times import micros, millis_between
+from rowtide.functions.times import micros
 from rowtide.location import Location
 from rowtide.operators import enrichment, ordering
 from rowtide.operators.changes import keyed_changes
@@ -59,13 +59,10 @@ class LateCreateMatcher(FeedJob):
         changes = rows.union(self._waiting.rows(step, like=rows))
         size, still_waiting = _size_and_recency(changes, self._patience)
         narrow = changes.select("seq", "user_id", "op", "event_ms", "arrived_at")
-        with cached(ordering.overtaking_candidates(narrow, size)) as candidates:
-            matches = (
-                ordering.first_overtaken_create(candidates)
-                .where(f"unix_micros(create_arrived_at) - unix_micros(arrived_at) <= {micros(self._patience)}")
-                .select("seq", "create_seq", millis_between("arrived_at", "create_arrived_at").alias("waited_ms"))
-            )
-            self.retries.append(step.load_id, changes.distinct().join(matches, "seq"))
+        with cached(ordering.overtaking_candidates(narrow, self._patience, size)) as candidates:
+            matches = ordering.first_overtaken_create(candidates, self._patience)
+            matched = changes.join(broadcast_if_few(matches, candidates.count()), "seq")
+            self.retries.append(step.load_id, matched.distinct())
 
         recent = changes.where(f"op IN ('u', 'd') AND {still_waiting}").distinct()
         self._waiting.keep(step, recent.join(self.retries.read(step.load_id), "seq", "left_anti"))

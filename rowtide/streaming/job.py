@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.caching import cached
-from rowtide.location import Location
+from rowtide.location import Location, runs_in_one_process
+from rowtide.session import configured
 from rowtide.sources.playback import Playback
 
 EVERY_MINUTE = {"processingTime": "60 seconds"}
@@ -93,6 +94,8 @@ class StreamingJob(ABC):
     """A streaming query that hands each micro-batch to :meth:`process`, perhaps again after a stop."""
 
     output_mode = "append"
+    # Spark settings for this query, where the session has none of its own.
+    settings: Mapping[str, str] = {}
 
     def __init__(self, checkpoint: Location):
         self.checkpoint = checkpoint
@@ -107,14 +110,19 @@ class StreamingJob(ABC):
         """Write the effects of a micro-batch, such that doing it again changes nothing."""
 
     def start(self, stream: DataFrame, trigger: Mapping[str, Any] = EVERY_MINUTE) -> StreamingQuery:
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.foreachBatch(lambda rows, number: self.process(rows, Step(self._query_id(), number)))
             .outputMode(self.output_mode)
             .option("checkpointLocation", self.progress.path)
             .trigger(**trigger)
-            .start()
         )
+        spark, settings = stream.sparkSession, dict(self.settings)
+        if runs_in_one_process(spark):
+            # Every partition costs a task and state files in every micro-batch; Spark's default suits a cluster.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        with configured(spark, settings):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process what the stream holds now, then stop."""
@@ -130,9 +138,7 @@ class StreamingJob(ABC):
 
     def flush_step(self) -> Step | None:
         """The step after the last micro-batch, for a stopped job to release what it holds; none before the first."""
-        planned, done = (
-            max(map(int, (self.progress / log).names()), default=None) for log in ("offsets", "commits")
-        )
+        planned, done = (max(map(int, (self.progress / log).names()), default=None) for log in ("offsets", "commits"))
         if planned != done:
             raise RuntimeError("the last batch is unfinished; let the job catch up before flushing it")
         return None if done is None else Step(self._query_id(), done, is_flush=True)

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import timedelta
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.caching import cached
 from rowtide.functions.rules import KNOWN_OP
@@ -17,10 +14,9 @@ from rowtide.location import Location
 from rowtide.operators import sink_health
 from rowtide.operators.changes import keyed_changes
 from rowtide.operators.replay import REMOVED
-from rowtide.session import configured
 from rowtide.sinks.keyed_table import KeyedTable
 from rowtide.sinks.tables import LoadLog
-from rowtide.streaming.job import EVERY_MINUTE, Step, StreamingJob
+from rowtide.streaming.job import Step, StreamingJob
 
 _RATES = "window_start timestamp, creates bigint, updates bigint, deletes bigint, other_ops bigint"
 _BURSTS = "user_id string, started_at timestamp, ended_at timestamp, changes bigint, created_and_deleted boolean"
@@ -43,6 +39,8 @@ class ChangeRates(StreamingJob):
     """
 
     output_mode = "update"
+    # Nothing here waits for the watermark, so a batch without data would have nothing to emit.
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
     def __init__(self, rates: Location, checkpoint: Location, length: str = "5 minutes", slide: str = "1 minute"):
         super().__init__(checkpoint)
@@ -78,17 +76,14 @@ class ChangeBursts(StreamingJob):
     A burst is appended to ``closed`` once it is over. Until then it is a session in the query's state.
     """
 
+    # Merging sessions before the shuffle keeps the changes of a busy user from piling up in one task.
+    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
     def __init__(self, closed: Location, checkpoint: Location, gap: timedelta = timedelta(seconds=60)):
         super().__init__(checkpoint)
         self.closed = LoadLog(closed, _BURSTS)
         self._gap = gap
 
-    def start(self, stream: DataFrame, trigger: Mapping[str, Any] = EVERY_MINUTE) -> StreamingQuery:
-        # Merging sessions before the shuffle keeps the changes of a busy user from piling up in one task.
-        merge_early = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-        with configured(stream.sparkSession, merge_early):
-            return super().start(stream, trigger)
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Spark also joins sessions that merely touch, hence the microsecond less.
         session = F.session_window("arrived_at", f"{micros(self._gap) - 1} microseconds")
@@ -110,8 +105,12 @@ class ChangeBursts(StreamingJob):
 
     def open_bursts(self) -> DataFrame:
         """The bursts that were still going on after the last micro-batch."""
+        if not self.closed.loads():
+            return self.closed.read()
         sessions = self.progress.spark.read.format("statestore").load(self.progress.path).select("value.*")
-        return self._bursts(sessions.withColumnsRenamed({"count": "changes", "min": "first_create", "max": "last_delete"}))
+        # In the state, each aggregate goes by the name of its function.
+        aggregates = {"count": "changes", "min": "first_create", "max": "last_delete"}
+        return self._bursts(sessions.withColumnsRenamed(aggregates))
 
     def _bursts(self, sessions: DataFrame) -> DataFrame:
         return sessions.where("changes > 1").selectExpr(
@@ -129,7 +128,9 @@ class CommitAlerts(StreamingJob):
     Time is that of the attempts, which come in order, so a backfill raises the alerts that the live job did.
     """
 
-    def __init__(self, alerts: Location, checkpoint: Location, failures: int = 3, silence: timedelta = timedelta(minutes=3)):
+    def __init__(
+        self, alerts: Location, checkpoint: Location, failures: int = 3, silence: timedelta = timedelta(minutes=3)
+    ):
         super().__init__(checkpoint)
         self.alerts = LoadLog(alerts, _ALERTS)
         self._failures = failures
@@ -138,7 +139,8 @@ class CommitAlerts(StreamingJob):
         self._read_mark = self.carried("read_mark")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.selectExpr("attempt_id", "writer", "logged_at", "status", "false AS was_failing", "false AS was_silent")
+        attempts = stream.select("attempt_id", "writer", "logged_at", "status")
+        return attempts.withColumns({"is_new": F.lit(True), "was_silent": F.lit(False)})
 
     def process(self, rows: DataFrame, step: Step) -> None:
         place = "array(unix_micros(logged_at), attempt_id)"
@@ -147,19 +149,20 @@ class CommitAlerts(StreamingJob):
         with cached(rows.union(self._last_attempts.rows(step, like=rows))) as attempts:
             size, mark = attempts.selectExpr("count(*)", f"max({place})").first()
             if size:
-                self._raise_alerts(sink_health.with_alert_state(attempts, mark[0], self._failures, self._silence, size), step)
+                states = sink_health.with_alert_state(attempts, mark[0], self._failures, self._silence, size)
+                self._raise_alerts(states, step)
                 self._read_mark.keep(step, mark)
 
     def _raise_alerts(self, states: DataFrame, step: Step) -> None:
         silent_since = f"timestamp_micros(unix_micros(logged_at) + {micros(self._silence)})"
         kinds = f"""inline(array(
-            struct('failing' AS alert, logged_at AS raised_at, failing AND NOT was_failing AS is_due),
+            struct('failing' AS alert, logged_at AS raised_at, failing AND is_new AS is_due),
             struct('silent' AS alert, {silent_since} AS raised_at, silent AND NOT was_silent AS is_due)))"""
         with cached(states):
             due = states.selectExpr("attempt_id", "writer", kinds).where("is_due")
             self.alerts.append(step.load_id, due.select("attempt_id", "alert", "writer", "raised_at"))
             last = states.where("still_matters").selectExpr(
-                "attempt_id", "writer", "logged_at", "status", "true AS was_failing", "silent AS was_silent"
+                "attempt_id", "writer", "logged_at", "status", "false AS is_new", "silent AS was_silent"
             )
             self._last_attempts.keep(step, last)
 

@@ -25,7 +25,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same columns, types and rows, in any order of rows."""
     actual, expected = _plain(result.toArrow()), _plain(run_sql(sql, data_dir))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema == expected.schema, f"{actual.schema}\nis not\n{expected.schema}"
     actual_rows, expected_rows = _rows(actual), _rows(expected)
     surplus, missing = list(actual_rows - expected_rows), list(expected_rows - actual_rows)
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:3]}; {len(missing)} missing: {missing[:3]}"
@@ -33,8 +33,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 def _plain(table: pa.Table) -> pa.Table:
     """Timestamps as UTC without a zone."""
-    fields = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
-    return table.cast(pa.schema(fields))
+    types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    return table.cast(pa.schema(zip(table.column_names, types)))
 
 
 def _rows(table: pa.Table) -> Counter:

@@ -89,7 +89,8 @@ class _Cases(random.Random):
         return self.choice([None, 0, START_MS - 1_000, START_MS - 1_000, START_MS - 999, -5])
 
     def image(self) -> dict:
-        return {"user_id": self.choice(IDS), "name": self.choice(NAMES), "created_ms": self.row_ms(), "modified_ms": self.row_ms()}
+        times = {"created_ms": self.row_ms(), "modified_ms": self.row_ms()}
+        return {"user_id": self.choice(IDS), "name": self.choice(NAMES), **times}
 
     def content(self, arrived: datetime) -> dict:
         op, before, after = self.choice(OPS), self.image(), self.image()
@@ -123,19 +124,22 @@ class _Cases(random.Random):
             "createdTimestamp": self.spelled_time(image["created_ms"]),
             "lastModifiedTimestamp": self.spelled_time(image["modified_ms"]),
         }
-        return self.mangled(fields, {"locale": self.choice(["fi", "", None, 3]), "tier": self.choice(["top", None]), "é": 1})
+        unknown = {"locale": self.choice(["fi", "", None, 3]), "tier": self.choice(["top", None]), "é": 1}
+        return self.mangled(fields, unknown)
 
     def spelled_time(self, millis: int | None, iso: bool = False) -> int | str | None:
         if millis is None:
             return None
         moment = datetime.fromtimestamp(0, UTC) + timedelta(milliseconds=millis, microseconds=999)
-        texts = [moment.isoformat().replace("+00:00", "Z"), moment.astimezone(timezone(timedelta(hours=-7.5))).isoformat()]
+        abroad = moment.astimezone(timezone(timedelta(hours=-7.5)))
+        texts = [moment.isoformat().replace("+00:00", "Z"), abroad.isoformat()]
         return self.choice([millis, millis, str(millis)] + (texts if iso else []))
 
     def mangled(self, fields: dict, unknown: dict) -> dict:
         """The fields in any order; now and then with one left out, one of the wrong type, or unknown ones."""
         pairs = [(name, self.choice(WRONG_VALUES) if self.random() < 0.01 else value) for name, value in fields.items()]
-        pairs = [pair for pair in pairs if self.random() < 0.98] + [pair for pair in unknown.items() if self.random() < 0.04]
+        pairs = [pair for pair in pairs if self.random() < 0.98]
+        pairs += [pair for pair in unknown.items() if self.random() < 0.04]
         self.shuffle(pairs)
         return dict(pairs)
 
@@ -198,11 +202,12 @@ class _Cases(random.Random):
 
     def user_lookup(self) -> Iterator[dict]:
         for lookup_id in range(self.size // 4):
+            delay = timedelta(minutes=15 * self.randrange(-4, 24), microseconds=self.choice([0, 0, 1]))
             yield {
                 "lookup_id": lookup_id,
                 "user_id": self.choice(IDS[:-4] + [None]),
                 "profile_data": self.choice(["gold", "silver", "bronze", "", None]),
-                "valid_from": START + timedelta(minutes=15 * self.randrange(-4, 24), microseconds=self.choice([0, 0, 1])),
+                "valid_from": START + delay,
             }
 
     def enrichment_errors(self) -> Iterator[dict]:
@@ -241,4 +246,5 @@ class _Cases(random.Random):
                 " - totalDurationMs =9 - commitDurationMs =8 - sqlRetries = 1 - commitRetries = 2"
             )
             lines = [progress, commit] * 4 + [commit + "\n", " " + commit, commit.lower(), commit[:-2], ""]
-            yield {"writer": self.choice("wwW"), "line_no": line_no, "logged_at": logged_at, "line_text": self.choice(lines)}
+            place = {"writer": self.choice("wwW"), "line_no": line_no}
+            yield {**place, "logged_at": logged_at, "line_text": self.choice(lines)}

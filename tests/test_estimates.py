@@ -47,7 +47,8 @@ def test_distinct_users_are_within_five_percent(spark, data_dir):
         "all": pd.Timestamp(0, tz="UTC"),
     }
     periods = pd.concat(changes.assign(grain=grain, start=start) for grain, start in starts.items())
-    truth = pd.concat([periods, periods.assign(op="any")]).groupby(["grain", "start", "op"]).user_id.agg(["size", "nunique"])
+    periods = pd.concat([periods, periods.assign(op="any")])
+    truth = periods.groupby(["grain", "start", "op"]).user_id.agg(["size", "nunique"])
 
     estimates = values(estimating.approx_changed_users(spark, data_dir))
     assert len(estimates) == len(truth)
@@ -72,7 +73,8 @@ def test_lag_percentiles_are_within_half_a_percent_of_their_rank(spark, data_dir
 
 
 def test_hot_users_are_found(spark, data_dir):
-    counts = exact("SELECT coalesce(after_image, before_image).user_id AS id FROM user_changes", data_dir).id.value_counts()
+    users = exact("SELECT coalesce(after_image, before_image).user_id AS user_id FROM user_changes", data_dir)
+    counts = users.user_id.value_counts()
     total = counts.sum()
     found = values(estimating.approx_hot_users(spark, data_dir))
     assert set(counts[counts >= 0.005 * total].index) <= {row[0] for row in found}
@@ -130,13 +132,15 @@ def test_failures_are_predicted_better_than_by_the_last_status(spark, tmp_path,
 
     stored = models.LinearModel(**json.loads((tmp_path / "failure_models" / "000000.json").read_text()))
     signs = models.with_warning_signs(Workspace(spark, large_dir).table("sink_metrics"))
-    assert set(values(signs.select("attempt_id", stored.probability()))) >= set(zip(both.attempt_id, both.failure_score))
+    rescored = values(signs.select("attempt_id", stored.probability()))
+    assert set(rescored) >= set(zip(both.attempt_id, both.failure_score))
 
 
 def test_warning_signs_use_nothing_of_the_attempt_itself(spark):
     calm = [(n, "w", at(n), n, "SUCCESS", 1, 5, 5, 10, 0, 0) for n in range(9)]
     troubled = [(n, "w", at(n), n, "FAILED", 1, 5, 900, 905, 5, 5) for n in (9, 10)]
-    signs = values(models.with_warning_signs(frame(spark, SINK_METRICS, calm + troubled)), "attempt_id", *models.WARNING_SIGNS)
+    attempts = frame(spark, SINK_METRICS, calm + troubled)
+    signs = values(models.with_warning_signs(attempts), "attempt_id", *models.WARNING_SIGNS)
     assert [row[0] for row in signs if any(row[1:])] == [10]
 
 
@@ -148,7 +152,8 @@ def test_the_forecast_beats_the_overall_mean(spark, data_root, scale, share_of_b
 
     _, actual, forecast = map(np.array, zip(*values(estimating.forecast_batch_size(spark, str(data_root / scale)))))
     assert actual == pytest.approx(attempts[~is_past].groupby("hour_start").records.mean().to_numpy())
-    assert np.abs(forecast - actual).mean() < share_of_baseline * np.abs(attempts[is_past].records.mean() - actual).mean()
+    baseline = attempts[is_past].records.mean()
+    assert np.abs(forecast - actual).mean() < share_of_baseline * np.abs(baseline - actual).mean()
 
 
 def test_the_onset_of_bad_changes_is_flagged(spark, large_dir):

@@ -53,7 +53,8 @@ def test_one_task_sends_each_kafka_partition_in_order(spark):
 
 
 def test_records_survive_the_way_through_kafka_rows(spark):
-    routed = frame(spark, "partition_id bigint, msg_key string, msg_value string, origin string", [(2, "ä", "{}", "f:1")])
+    schema = "partition_id bigint, msg_key string, msg_value string, origin string"
+    routed = frame(spark, schema, [(2, "ä", "{}", "f:1")])
     stored = to_kafka(routed, ["origin"], 3).select(
         F.col("key").cast("binary"),
         F.col("value").cast("binary"),

@@ -111,9 +111,9 @@ def test_an_absurd_time_does_not_fail_the_job(spark):
 
 
 def test_only_event_time_order_repairs_a_late_update(spark):
-    changes = [change(1, "c", "a"), change(2, "u", "a", "newer", happened=30), change(3, "u", "a", "older", happened=20)]
-    assert values(replay(spark, changes).table(), "name") == [("older",)]
-    assert values(replay(spark, changes, order=("event_ms", "seq")).table(), "name") == [("newer",)]
+    changes = [change(1, "c", "a"), change(2, "u", "a", "new", happened=30), change(3, "u", "a", "old", happened=20)]
+    assert values(replay(spark, changes).table(), "name") == [("old",)]
+    assert values(replay(spark, changes, order=("event_ms", "seq")).table(), "name") == [("new",)]
 
 
 def test_a_compacted_log_rebuilds_the_same_table(spark, all_short_histories):

@@ -1,5 +1,6 @@
 """What one job writes, another can take up."""
 
+import json
 import random
 
 import pytest
@@ -13,7 +14,27 @@ from rowtide.plans.workspace import Workspace
 from rowtide.schemas import ENRICHED_USER, ENRICHMENT_ERRORS, USER_CHANGES, USER_LOOKUP
 from rowtide.sinks.keyed_table import KeyedTable
 from rowtide.sinks.tables import LoadLog, VersionedTable
-from tests.rows import at, change, envelope, frame, values
+from tests.rows import at, change, frame, values
+
+
+def publish_and_sync(folder):
+    places = {"files": "exports", "topic": "topic", "target": "users", "checkpoint": "checkpoint", "reports": "reports"}
+    main(["publish-and-sync", "--catch-up", *(f"--{option}={(folder / name).path}" for option, name in places.items())])
+
+
+def test_exports_reach_the_table_run_after_run(folder, tmp_path):
+    def export(name, *changes):
+        lines = (
+            json.dumps({"op": op, side: {"userId": user_id, "name": text}, "timestamp": at(second).isoformat()})
+            for second, op, side, user_id, text in changes
+        )
+        (tmp_path / "exports" / name).write_text("\n".join(lines))
+        publish_and_sync(folder)
+
+    (tmp_path / "exports").mkdir()
+    export("1.jsonl", (1, "c", "after", "a", "Ada"), (2, "c", "after", "b", "Bo"), (3, "u", "after", "b", "Bo Lind"))
+    export("2.jsonl", (4, "u", "after", "a", "Ada Moss"), (5, "d", "before", "b", "Bo Lind"))
+    assert values(KeyedTable(folder / "users").read()) == [("a", "Ada Moss", "ENRICHED-a", at(1), at(4))]
 
 
 def test_published_repairs_bring_the_table_in_line_with_the_dump(spark, folder, hard_dir):
@@ -22,8 +43,7 @@ def test_published_repairs_bring_the_table_in_line_with_the_dump(spark, folder,
     target.create_if_missing(work.table("enriched_user"))
 
     main(["run", "snapshot_diff_to_changes", "--data", hard_dir, "--out", folder.path])
-    places = {"files": "exports", "topic": "topic", "target": "users", "checkpoint": "checkpoint", "reports": "reports"}
-    main(["publish-and-sync", "--catch-up", *(f"--{option}={(folder / name).path}" for option, name in places.items())])
+    publish_and_sync(folder)
 
     verdicts = source_dump.verdicts(work.table("legacy_users"), target.read())
     assert values(verdicts.select("verdict").distinct()) == [("equal",)]
@@ -31,17 +51,19 @@ def test_published_repairs_bring_the_table_in_line_with_the_dump(spark, folder,
 
 def test_a_held_back_change_is_released_once_when_its_data_comes(spark, folder):
     no_lookup, no_users = frame(spark, USER_LOOKUP, []), frame(spark, ENRICHED_USER, [])
-    changes = frame(spark, USER_CHANGES, [change(1, "c", "a", "Ada"), change(2, "u", "a", "Ada L."), change(3, "c", "b")])
+    rows = [change(1, "c", "a", "Ada"), change(2, "u", "a", "Ada L."), change(3, "c", "b")]
+    changes = frame(spark, USER_CHANGES, rows)
     errors = enrichment.as_error_rows(enrichment.enrich_or_hold_back(keyed_changes(changes), no_lookup))
-    for name, rows in {"enrichment_errors": errors, "user_lookup": no_lookup, "enriched_user": no_users}.items():
-        (folder / f"{name}.parquet").publish(rows)
+    for name, table in {"enrichment_errors": errors, "user_lookup": no_lookup, "enriched_user": no_users}.items():
+        (folder / f"{name}.parquet").publish(table)
     assert values((folder / "enrichment_errors.parquet").read(ENRICHMENT_ERRORS), "seq", "reason")[1] == (2, "skipped")
 
     def redrive():
         return values(JOBS["redrive_enrichment_errors"](spark, folder.path, folder.path), "seq", "outcome")
 
     assert redrive() == [(1, "waiting"), (2, "waiting"), (3, "waiting")]
-    frame(spark, USER_LOOKUP, [(1, "a", "gold", at(0))]).write.mode("append").parquet(f"{folder.path}/user_lookup.parquet")
+    late_data = frame(spark, USER_LOOKUP, [(1, "a", "gold", at(0))])
+    late_data.write.mode("append").parquet(f"{folder.path}/user_lookup.parquet")
     assert redrive() == redrive() == [(1, "released"), (2, "released"), (3, "waiting")]
 
     released = LoadLog(folder / "redriven").read().where("outcome = 'released'")
@@ -61,7 +83,8 @@ def test_a_long_chain_of_id_changes_takes_few_passes(spark, folder):
 
     chains = identity.follow_id_changes(moves, folder / "chains")
     assert values(chains, "seq", "final_user_id", "hops") == [(seq, ids[-1], 1499 - seq) for seq in range(1499)]
-    assert values(identity.linked_ids(moves, folder / "groups")) == [(user_id, "id-0000", 1500) for user_id in sorted(ids)]
+    groups = identity.linked_ids(moves, folder / "groups")
+    assert values(groups) == [(user_id, "id-0000", 1500) for user_id in sorted(ids)]
     assert all(len((folder / name).names()) <= 14 for name in ("chains", "groups"))
 
 

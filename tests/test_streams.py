@@ -1,6 +1,7 @@
 """The streaming jobs beside the sync: what they keep across restarts, and that a repeated batch does no harm."""
 
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -51,16 +52,20 @@ def test_a_change_waits_for_its_create_and_is_matched_once(folder, feed):
     assert values(job.retries.read(), "seq", "create_seq", "waited_ms") == [(10, 30, 20_000)]
 
 
-def test_overtaken_creates_equal_a_search_of_all_pairs(spark, either_size):
+@pytest.mark.parametrize("seconds", [10, 600])
+def test_overtaken_creates_equal_a_search_of_all_pairs(spark, either_size, seconds):
     generator = random.Random(5)
     rows = [(seq, "busy", generator.choice("cud"), seq + generator.randrange(60), at(seq)) for seq in range(700)]
     changes = frame(spark, "seq bigint, user_id string, op string, event_ms bigint, arrived_at timestamp", rows)
-    expected = [
-        (seq, min(overtaken))
-        for seq, _, op, event_ms, _ in rows
-        if op != "c" and (overtaken := [row[0] for row in rows if row[2] == "c" and row[0] > seq and row[3] < event_ms])
-    ]
-    assert values(ordering.first_overtaken_create(ordering.overtaking_candidates(changes)), "seq", "create_seq") == expected
+    creates = {seq: event_ms for seq, _, op, event_ms, _ in rows if op == "c"}
+    expected = []
+    for seq, _, op, event_ms, _ in rows:
+        overtaken = [later for later in creates if seq < later <= seq + seconds and creates[later] < event_ms]
+        if op != "c" and overtaken:
+            expected.append((seq, overtaken[0], 1000 * (overtaken[0] - seq)))
+
+    within = timedelta(seconds=seconds)
+    assert values(ordering.first_overtaken_create(ordering.overtaking_candidates(changes, within), within)) == expected
 
 
 def test_changes_are_held_until_the_watermark_passes_them(folder, feed):
@@ -96,7 +101,8 @@ def test_the_replica_does_not_depend_on_the_order_of_batches(spark, folder, feed
     start = frame(spark, ENRICHED_USER, [user("kept", "stored"), user("tied", "stored")])
     job = LatestWinsReplica(folder / "replica", folder / "checkpoint", start)
     catch_up_with_a_crash(job, feed.add(change(9, "d", "gone"), change(8, "u", "new", "Ada")))
-    job.catch_up(feed.add(change(1, "c", "gone"), change(2, "d", "kept", happened=-101), change(3, "u", "tied", happened=-100)))
+    older = [change(1, "c", "gone"), change(2, "d", "kept", happened=-101), change(3, "u", "tied", happened=-100)]
+    job.catch_up(feed.add(*older))
     assert values(job.replica.read(), "user_id", "name", "deleted") == [
         ("gone", None, True),
         ("kept", "stored", False),
@@ -107,8 +113,9 @@ def test_the_replica_does_not_depend_on_the_order_of_batches(spark, folder, feed
 
 def test_rates_count_late_changes_and_no_copies(folder, feed):
     job = ChangeRates(folder / "rates", folder / "checkpoint")
-    job.catch_up(feed.add(change(1, "c", "a"), change(9000, "r", "a")))
-    catch_up_with_a_crash(job, feed.add(change(1, "c", "a"), change(9000, "r", "a"), change(9001, "d", "a", happened=59)))
+    first = [change(1, "c", "a"), change(9000, "r", "a")]
+    job.catch_up(feed.add(*first))
+    catch_up_with_a_crash(job, feed.add(*first, change(9001, "d", "a", happened=59)))
     early = [(at(60 * minute), 1, 0, 1, 0) for minute in range(-4, 1)]
     assert values(job.rates.read()) == early + [(at(60 * minute), 0, 0, 0, 1) for minute in range(146, 151)]
 

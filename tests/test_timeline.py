@@ -37,7 +37,8 @@ def test_folds_equal_a_plain_loop(spark, either_size, entries, copies):
         known = [number for number in earlier if number is not None]
         last, following = (known or [None])[-1], (later or [None])[0]
         given = len(known) + len(later) + (value is not None)
-        expected.append((key, at, value, last, max(known, default=None), len(earlier), following, min(later, default=None), given))
+        high, low = max(known, default=None), min(later, default=None)
+        expected.append((key, at, value, last, high, len(earlier), following, low, given))
     assert Counter(values(result.rows)) == Counter(expected)
 
 
