@@ -31,7 +31,7 @@ from rowtide.streaming.sync import StagedSync, TopicSync
 
 _FOLDERS = {
     "files": "the JSON-lines exports",
-    "data": "the input tables",
+    "data": "the input tables; of several folders, separated by commas, the first that has a table counts",
     "out": "where to write",
     "checkpoint": "where the job keeps its progress",
     "reports": "where refused records and metrics go",
@@ -81,7 +81,7 @@ def _sync(args: argparse.Namespace) -> None:
         job = WideningSync(loader, checkpoint, args.add_field)
     else:
         job = (MigratingSync if args.follow_schema else TopicSync)(loader, checkpoint)
-    _stream(job, _topic(args).read_stream(), args)
+    _stream(job.in_offset_order() if args.kafka else job, _topic(args).read_stream(), args)
 
 
 def _publish_and_sync(args: argparse.Namespace) -> None:

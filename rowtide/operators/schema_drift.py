@@ -179,9 +179,13 @@ def _first_sent(fields: str, names: list[str]) -> Column:
 def _renamed_from(seen: Row, fields: list[Row]) -> str | None:
     """The agreed field that a new one replaces, if any.
 
-    The two must never come together and hold the same kind of value. Beyond that, either the new name contains
-    the old one, or the two are each other's only candidates over enough records.
+    Another spelling of the same name always does. Otherwise the two must never come together and must hold the
+    same kind of value, and either the new name contains the old one, or the two are each other's only candidates
+    over enough records.
     """
+    for name in _AGREED[seen.place]:
+        if _letters(name) == _letters(seen.name):
+            return name
 
     def candidates(row: Row) -> list[str]:
         agreed = _AGREED[row.place].items()

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.caching import cached
-from rowtide.operators import bulk
+from rowtide.operators import bulk, envelopes
 from rowtide.operators.changes import FLAT_COLUMNS, defect, flat_enriched, keyed_changes
 from rowtide.operators.replay import Replay
+from rowtide.operators.topic import ARRIVAL_ORDER
 from rowtide.plans.workspace import Workspace, job
+from rowtide.schemas import USER_COLUMNS
 from rowtide.sinks.database import Database, DatabaseTable
 from rowtide.sinks.loader import Load, Loader
 from rowtide.sinks.tables import VersionedTable
 
-_WRITE = ("op", "user_id", "name", "enriched_data", "created_timestamp", "last_modified_timestamp")
-
 
 def replay_by_arrival(work: Workspace, *keep: str) -> Replay:
     """The change log played against the user table in arrival order, carrying the columns ``keep``."""
@@ -27,6 +27,14 @@ def replay_by_event_time(work: Workspace) -> Replay:
     return Replay.of(changes, work.table("enriched_user"), ["event_ms", "seq"])
 
 
+def save_replay(work: Workspace, replay: Replay) -> DataFrame:
+    """Write the new ``enriched_user``, and the refused changes with their reasons to ``quarantine``."""
+    with cached(replay.shared):
+        rejected = replay.outcomes().where("outcome = 'rejected'")
+        work.save("quarantine", rejected.select(*replay.steps.order, "op", *USER_COLUMNS, "reason").hint("rebalance"))
+        return work.save("enriched_user", replay.table())
+
+
 @job
 def apply_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the whole change log into the user table in arrival order, as a backfill or rebuild.
@@ -34,11 +42,16 @@ def apply_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Writes the new ``enriched_user``, and the refused changes with their reasons to ``quarantine``.
     """
     work = Workspace(spark, data_dir, out_dir)
-    replay = replay_by_arrival(work, "batch_id")
-    with cached(replay.shared):
-        rejected = replay.outcomes().where("outcome = 'rejected'").select("seq", "batch_id", *_WRITE, "reason")
-        work.save("quarantine", rejected.hint("rebalance"))
-        return work.save("enriched_user", replay.table())
+    return save_replay(work, replay_by_arrival(work))
+
+
+@job
+def rebuild_users_from_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply stored topic records, such as the archive, in one pass. The table ends as the streaming job leaves it."""
+    work = Workspace(spark, data_dir, out_dir)
+    decoded = flat_enriched(envelopes.decode(work.table("change_topic")))
+    with cached(decoded.select(*ARRIVAL_ORDER, *FLAT_COLUMNS, envelopes.defect().alias("defect"))) as changes:
+        return save_replay(work, Replay.of(changes, work.table("enriched_user"), ARRIVAL_ORDER))
 
 
 @job

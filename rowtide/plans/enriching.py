@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rowtide.functions.times import happened_at
 from rowtide.operators import enrichment
 from rowtide.operators.changes import keyed_changes
+from rowtide.operators.replay import Replay
+from rowtide.plans.applying import save_replay
 from rowtide.plans.workspace import Workspace, job
 from rowtide.sinks.tables import LoadLog
 
@@ -50,16 +52,15 @@ def redrive_enrichment_errors(spark: SparkSession, data_dir: str, out_dir: str |
     changes that are ready to apply; the waiting and unusable ones are what remains of the error table. A run
     skips what earlier runs have settled, so nothing is released twice. Returns the latest outcome of every change.
     """
-    work = Workspace(spark, data_dir, out_dir)
-    runs = LoadLog(work.out / "redriven", partition_by=["outcome"])
-    errors = work.table("enrichment_errors")
-    if earlier_runs := len(runs.loads()):
-        errors = errors.dropDuplicates(["seq"]).join(runs.read().where(_SETTLED), "seq", "left_anti")
+    return _redrive(Workspace(spark, data_dir, out_dir)).select("seq", "user_id", "outcome", "enriched_data")
 
-    this_run = f"{earlier_runs:06d}"
-    runs.append(this_run, enrichment.triage_errors(errors, work.table("user_lookup"), work.table("enriched_user")))
-    latest = runs.read().where(_SETTLED).union(runs.read(this_run).where(f"NOT {_SETTLED}"))
-    return latest.select("seq", "user_id", "outcome", "enriched_data")
+
+@job
+def reapply_released_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Retry the error table, and apply the changes that this releases to the user table in their original order."""
+    work = Workspace(spark, data_dir, out_dir)
+    released = _redrive(work).where("outcome = 'released'")
+    return save_replay(work, Replay.of(released, work.table("enriched_user")))
 
 
 @job
@@ -74,3 +75,15 @@ def enrichment_error_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what waits in the error table by day and reason, and how many of its users still lack lookup data."""
     work = Workspace(spark, data_dir)
     return enrichment.error_backlog(work.table("enrichment_errors"), work.table("user_lookup"))
+
+
+def _redrive(work: Workspace) -> DataFrame:
+    """Retry the errors that no earlier run has settled, and return every error with its latest outcome."""
+    runs = LoadLog(work.out / "redriven", partition_by=["outcome"])
+    errors = work.table("enrichment_errors")
+    if earlier_runs := len(runs.loads()):
+        errors = errors.dropDuplicates(["seq"]).join(runs.read().where(_SETTLED), "seq", "left_anti")
+
+    this_run = f"{earlier_runs:06d}"
+    runs.append(this_run, enrichment.triage_errors(errors, work.table("user_lookup"), work.table("enriched_user")))
+    return runs.read().where(_SETTLED).union(runs.read(this_run).where(f"NOT {_SETTLED}"))

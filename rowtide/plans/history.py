@@ -12,6 +12,7 @@ from rowtide.operators.changes import with_user
 from rowtide.plans.applying import replay_by_arrival
 from rowtide.plans.workspace import Workspace, job
 
+# Defaults for the moments that the jobs take as parameters.
 RESTORE_POINTS = (
     datetime(2025, 5, 12, 21, tzinfo=UTC),
     datetime(2025, 5, 13, 0, tzinfo=UTC),

@@ -14,6 +14,7 @@ from rowtide.plans.workspace import Workspace, job
 from rowtide.sinks.keyed_table import KeyedTable
 from rowtide.sources.change_files import write_export
 
+# The default for ``taken_at``: a dump does not say when it was taken.
 DUMP_TAKEN_AT = datetime(2025, 5, 12, 18, tzinfo=UTC)
 
 

@@ -1,9 +1 @@
-WITH messages AS (SELECT DISTINCT seq, msg_value FROM enrichment_errors),
-     errors AS (SELECT seq, op, event_ms, CASE WHEN well_formed THEN user_id END AS user_id FROM {{decoded}})
-SELECT seq, user_id,
-       CASE WHEN user_id IS NULL OR op IS NULL OR op NOT IN ('c', 'u', 'd') THEN 'unusable'
-            WHEN epoch_us(last_modified_timestamp) >= 1000 * coalesce(event_ms, 0) THEN 'superseded'
-            WHEN profile_data IS NULL THEN 'waiting'
-            ELSE 'released' END AS outcome,
-       CASE WHEN outcome = 'released' THEN profile_data END AS enriched_data
-FROM errors LEFT JOIN enriched_user USING (user_id) LEFT JOIN {{current_versions}} USING (user_id)
+SELECT seq, user_id, verdict AS outcome, enriched_data FROM {{triaged_errors}}

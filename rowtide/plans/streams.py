@@ -27,7 +27,7 @@ def ingest_change_files(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_archive_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive the raw topic into hourly folders, and return what the archive holds per hour and partition."""
     work = Workspace(spark, data_dir, out_dir)
-    archive = TopicArchive(work.out / "archive", work.checkpoint)
+    archive = TopicArchive(work.out / "change_topic", work.checkpoint)
     archive.follow(work.playback("change_topic"))
     hour_start = F.expr("timestamp_seconds(unix_date(date) * 86400L + hour * 3600) AS hour_start")
     return (
@@ -73,7 +73,7 @@ def stream_commit_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_drop_resends(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Remove the changes that were sent again within ten minutes, before they break keys or undo newer values."""
     work = Workspace(spark, data_dir, out_dir)
-    resends = ResendFilter(work.out / "clean_changes", work.checkpoint)
+    resends = ResendFilter(work.out / "user_changes", work.checkpoint)
     resends.follow(work.playback("user_changes"))
     return with_user(resends.clean.read()).select("seq", "user_id", "op", "event_ms")
 
@@ -111,6 +111,6 @@ def stream_upsert_latest(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_enrich_from_prefetch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Enrich the feed from lookup data as of the last full hour, and show which changes got a stale value."""
     work = Workspace(spark, data_dir, out_dir)
-    enricher = PrefetchEnricher(work.location_of("user_lookup"), work.out / "enriched_changes", work.checkpoint)
+    enricher = PrefetchEnricher(lambda: work.table("user_lookup"), work.out / "enriched_changes", work.checkpoint)
     enricher.follow(work.playback("user_changes"))
     return enricher.enriched.read().select("seq", "user_id", "enriched_data", "stale")

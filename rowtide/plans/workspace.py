@@ -8,9 +8,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.location import Location, scratch
-from rowtide.schemas import TABLES
 from rowtide.sinks.tables import VersionedTable
 from rowtide.sources.playback import Playback
+from rowtide.sources.stored import open_table
 
 Job = Callable[..., DataFrame]
 
@@ -31,30 +31,28 @@ def job(function: Job) -> Job:
 
 
 class Workspace:
-    """Input tables in ``data_dir``, each as ``<name>.parquet``, and a folder ``out_dir`` for one job's output.
+    """Input tables in ``data_dir``, and a folder ``out_dir`` for one job's output.
 
-    Without ``out_dir``, output goes to a new folder under ``spark.checkpoint.dir`` and lasts only as long as the
-    Spark application.
+    ``data_dir`` may list several folders with commas, such as the output of an earlier job before the usual
+    tables. Without ``out_dir``, output goes to a new folder under ``spark.checkpoint.dir`` and lasts only as long
+    as the Spark application.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
-        self._data = Location(spark, data_dir)
+        self._spark = spark
+        self._data = [Location(spark, folder) for folder in str(data_dir).split(",")]
         self._out_dir = out_dir
 
     @cached_property
     def out(self) -> Location:
-        spark = self._data.spark
-        return scratch(spark) if self._out_dir is None else Location(spark, self._out_dir)
+        return scratch(self._spark) if self._out_dir is None else Location(self._spark, self._out_dir)
 
     @property
     def checkpoint(self) -> Location:
         return self.out / "checkpoint"
 
-    def location_of(self, table: str) -> Location:
-        return self._data / f"{table}.parquet"
-
     def table(self, name: str) -> DataFrame:
-        return self.location_of(name).read(TABLES[name])
+        return open_table(name, self._data)
 
     def playback(self, name: str) -> Playback:
         """A feed, ready to be read as a stream in its order of arrival."""

@@ -36,14 +36,15 @@ class Attempt:
 class AttemptLog:
     """A JSON table with the columns of the metrics history, so the sink reports can be run on it.
 
-    Rows are written without a Spark job, which lets a failure be recorded even while jobs are failing.
+    The writer is named after the Spark application. Rows are written without a Spark job, which lets a failure be
+    recorded even while jobs are failing.
     """
 
     SCHEMA = f"{SINK_METRICS}, load_id string, outcomes map<string, bigint>, error string, day date"
 
-    def __init__(self, location: Location, writer: str):
+    def __init__(self, location: Location):
         self.location = location
-        self._writer = writer
+        self._writer = location.spark.sparkContext.appName
 
     def record(self, attempt: Attempt) -> None:
         figures = asdict(attempt)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import asdict
 
@@ -12,6 +13,7 @@ from rowtide.caching import cached
 from rowtide.location import Location
 from rowtide.operators import envelopes, schema_drift
 from rowtide.operators.changes import FLAT_COLUMNS, enrich_changes
+from rowtide.schemas import USER_COLUMNS
 from rowtide.sinks.loader import Loader
 from rowtide.streaming.job import Step
 from rowtide.streaming.sync import RECORD_COLUMNS, TopicSync, with_event_time
@@ -24,6 +26,8 @@ class WideningSync(TopicSync):
     """
 
     def __init__(self, loader: Loader, checkpoint: Location, fields: Sequence[str]):
+        if unfit := [name for name in fields if not re.fullmatch(r"[A-Za-z]\w*", name) or name.lower() in USER_COLUMNS]:
+            raise ValueError(f"{unfit[0]!r} cannot be the name of a new column")
         super().__init__(loader, checkpoint)
         self._fields = list(fields)
         loader.target.widen(StructType([StructField(name, StringType()) for name in fields]))

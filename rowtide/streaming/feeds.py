@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from rowtide.operators.changes import keyed_changes
 from rowtide.operators.replay import REMOVED
 from rowtide.operators.skew import broadcast_if_few, narrowed_to
 from rowtide.operators.timeline import Timeline, count, greatest
-from rowtide.schemas import USER_CHANGES, USER_LOOKUP
+from rowtide.schemas import USER_CHANGES
 from rowtide.sinks.keyed_table import KeyedTable
 from rowtide.sinks.tables import LoadLog
 from rowtide.streaming.job import FeedJob, Step
@@ -140,16 +141,16 @@ class PrefetchEnricher(FeedJob):
     The lookup table is read anew for every micro-batch, so each hour's data is taken up without a restart.
     """
 
-    def __init__(self, lookup: Location, enriched: Location, checkpoint: Location):
+    def __init__(self, read_lookup: Callable[[], DataFrame], enriched: Location, checkpoint: Location):
         super().__init__(checkpoint)
         self.enriched = LoadLog(enriched, f"{_KEYED_CHANGES}, enriched_data string, stale boolean")
-        self._lookup = lookup
+        self._read_lookup = read_lookup
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return keyed_changes(stream)
 
     def process_new(self, rows: DataFrame, size: int, step: Step) -> None:
-        lookup = narrowed_to(self._lookup.read(USER_LOOKUP), rows, "user_id", size)
+        lookup = narrowed_to(self._read_lookup(), rows, "user_id", size)
         self.enriched.append(step.load_id, enrichment.enrich_from_prefetch(rows, lookup, size))
 
 

@@ -69,7 +69,7 @@ def record(offset: int, value: str | None, partition: int = 0, arrived: float |
 
 
 class Feed:
-    """A stream that a test adds to."""
+    """A table that a test adds to, and reads as it stands or as a stream."""
 
     def __init__(self, location: Location, schema: str = schemas.USER_CHANGES):
         self._location = location.make_folder()
@@ -81,5 +81,8 @@ class Feed:
         frame(spark, self._schema, rows).coalesce(1).write.mode("append").parquet(self._location.path)
         return self.stream()
 
+    def read(self) -> DataFrame:
+        return self._location.read(self._schema)
+
     def stream(self) -> DataFrame:
         return self._location.spark.readStream.schema(self._schema).parquet(self._location.path)

@@ -71,6 +71,26 @@ def test_a_held_back_change_is_released_once_when_its_data_comes(spark, folder):
     assert values(Replay.of(released, no_users).table()) == [("a", "Ada L.", "gold", at(1), at(2))]
 
 
+@pytest.mark.parametrize(("name", "mark"), [("refresh_enrichment", "refreshed"), ("load_metrics_history", "is_new")])
+def test_a_job_finds_nothing_to_do_on_its_own_output(spark, folder, hard_dir, name, mark):
+    first = JOBS[name](spark, hard_dir, folder.path)
+    second = JOBS[name](spark, f"{folder.path},{hard_dir}", folder.path)
+    assert not first.where(mark).isEmpty()
+    assert second.where(mark).isEmpty()
+    assert values(second.drop(mark)) == values(first.drop(mark))
+
+
+def test_the_output_of_streams_is_input_to_jobs(spark, folder, hard_dir):
+    archived, synced = folder / "archived", folder / "synced"
+    JOBS["stream_archive_topic"](spark, hard_dir, archived.path)
+    JOBS["sync_users_from_topic"](spark, hard_dir, synced.path)
+
+    rebuilt = JOBS["rebuild_users_from_topic"](spark, f"{archived.path},{hard_dir}")
+    assert "date=" in Workspace(spark, archived.path).table("change_topic").inputFiles()[0]
+    assert values(rebuilt) == values(Workspace(spark, synced.path).table("enriched_user"))
+    assert values(JOBS["find_writer_restarts"](spark, synced.path), "attempts", "last_status") == [(2, "SUCCESS")]
+
+
 def test_unattended_migration_agrees_with_the_planned_widening(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     planned = JOBS["sync_users_with_new_fields"](spark, data_dir)

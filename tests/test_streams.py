@@ -79,16 +79,14 @@ def test_changes_are_held_until_the_watermark_passes_them(folder, feed):
     assert values(job.late.read(), "seq") == [(62,)]
 
 
-def test_new_lookup_data_is_taken_up_without_a_restart(spark, folder, feed):
-    def add_lookup(*rows):
-        frame(spark, USER_LOOKUP, rows).write.mode("append").parquet((folder / "lookup").path)
-
-    add_lookup((1, "a", "bronze", at(0)))
-    job = PrefetchEnricher(folder / "lookup", folder / "enriched", folder / "checkpoint")
+def test_new_lookup_data_is_taken_up_without_a_restart(folder, feed):
+    lookup = Feed(folder / "lookup", USER_LOOKUP)
+    lookup.add((1, "a", "bronze", at(0)))
+    job = PrefetchEnricher(lookup.read, folder / "enriched", folder / "checkpoint")
     query = job.start(feed.add(change(1, "u", "a")), {"processingTime": "0 seconds"})
     try:
         query.processAllAvailable()
-        add_lookup((2, "a", "gold", at(2)))
+        lookup.add((2, "a", "gold", at(2)))
         feed.add(change(3599, "u", "a"), change(3600, "u", "a"))
         query.processAllAvailable()
     finally:
