@@ -42,7 +42,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rowtide").setLevel(logging.INFO)
-    args.command(args)
+    if args.command is not _list_jobs and SparkSession.getActiveSession() is None:
+        build_session(args.name)
+    try:
+        args.command(args)
+    except FileNotFoundError as missing:
+        raise SystemExit(f"not found: {missing}") from missing
 
 
 def _list_jobs(args: argparse.Namespace) -> None:
@@ -51,7 +56,7 @@ def _list_jobs(args: argparse.Namespace) -> None:
 
 
 def _run(args: argparse.Namespace) -> None:
-    spark, job = _spark(), JOBS[args.job]
+    spark, job = SparkSession.active(), JOBS[args.job]
     types = typing.get_type_hints(job)
     if unknown := sorted(set(dict(args.set)) - set(types)):
         raise SystemExit(f"{args.job} has no parameter {unknown[0]}")
@@ -74,6 +79,7 @@ def _publish(args: argparse.Namespace) -> None:
 def _sync(args: argparse.Namespace) -> None:
     if (args.add_field or args.follow_schema) and args.target.startswith("jdbc:"):
         raise SystemExit("only a Parquet target can be widened")
+    records = _topic(args).read_stream()
     loader, checkpoint = Loader(_target(args), _at(args.reports), on_error=args.on_error), _at(args.checkpoint)
     if args.staging:
         job = StagedSync(loader, checkpoint, _at(args.staging))
@@ -81,7 +87,7 @@ def _sync(args: argparse.Namespace) -> None:
         job = WideningSync(loader, checkpoint, args.add_field)
     else:
         job = (MigratingSync if args.follow_schema else TopicSync)(loader, checkpoint)
-    _stream(job.in_offset_order() if args.kafka else job, _topic(args).read_stream(), args)
+    _stream(job.in_offset_order() if args.kafka else job, records, args)
 
 
 def _publish_and_sync(args: argparse.Namespace) -> None:
@@ -105,23 +111,20 @@ def _stream(job: StreamingJob, stream: DataFrame, args: argparse.Namespace) -> N
     job.start(stream, UNTIL_CAUGHT_UP if args.catch_up else {"processingTime": args.every}).awaitTermination()
 
 
-def _spark() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
-
-
 def _at(path: str) -> Location:
-    return Location(_spark(), path)
+    return Location(SparkSession.active(), path)
 
 
 def _topic(args: argparse.Namespace) -> Topic:
     if not args.kafka:
         return FolderTopic(_at(args.topic))
-    return KafkaTopic(_spark(), args.kafka, args.topic, args.group, args.records_per_batch, args.kafka_properties)
+    spark = SparkSession.active()
+    return KafkaTopic(spark, args.kafka, args.topic, args.group, args.records_per_batch, args.kafka_properties)
 
 
 def _target(args: argparse.Namespace) -> Target:
     if args.target.startswith("jdbc:"):
-        return DatabaseTable(Database(_spark(), args.target, args.jdbc_properties), args.table)
+        return DatabaseTable(Database(SparkSession.active(), args.target, args.jdbc_properties), args.table)
     return KeyedTable(_at(args.target))
 
 
@@ -130,7 +133,7 @@ def _convert(text: str, kind: typing.Any, args: argparse.Namespace) -> object:
     if typing.get_origin(kind) is Sequence:
         return [_convert(item, typing.get_args(kind)[0], args) for item in text.split(",")]
     if Database in typing.get_args(kind):
-        return Database(_spark(), text, args.jdbc_properties)
+        return Database(SparkSession.active(), text, args.jdbc_properties)
     if kind is datetime:
         moment = datetime.fromisoformat(text)
         return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
@@ -148,6 +151,7 @@ def _assignment(text: str) -> tuple[str, str]:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rowtide", description=__doc__)
+    parser.add_argument("--name", default="rowtide", help="the application's name, and the writer's in the metrics")
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, action: Callable, summary: str, *folders: str) -> argparse.ArgumentParser:
