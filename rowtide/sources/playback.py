@@ -13,6 +13,7 @@ from rowtide.session import DELIVERY_ROWS_PER_CORE, configured
 from rowtide.sources.change_files import watch_files, write_files
 
 _MOST_DELIVERIES = 1_000
+_SAMPLED_ROWS = 20_000
 
 
 class Playback:
@@ -63,10 +64,11 @@ class FilePlayback(Playback):
 
 
 def _with_delivery(rows: DataFrame, by: str) -> DataFrame:
-    fractions = ", ".join(f"{step / _MOST_DELIVERIES}D" for step in range(_MOST_DELIVERIES))
-    size, quantiles = rows.selectExpr("count(*)", f"approx_percentile({by}, array({fractions}))").first()
-    per_delivery = DELIVERY_ROWS_PER_CORE.of(rows.sparkSession) * rows.sparkSession.sparkContext.defaultParallelism
+    spark, size = rows.sparkSession, rows.count()
+    per_delivery = DELIVERY_ROWS_PER_CORE.of(spark) * spark.sparkContext.defaultParallelism
     count = min(max(2, math.ceil(size / per_delivery)), _MOST_DELIVERIES)
-    cuts = sorted({quantiles[_MOST_DELIVERIES * step // count] for step in range(1, count)}) if size else [0]
+
+    sample = rows.selectExpr(f"{by} AS place").sample(min(1.0, _SAMPLED_ROWS / max(size, 1)), seed=0)
+    cuts = sample.select(F.approx_percentile("place", [step / count for step in range(1, count)])).first()[0] or [0]
     branches = " ".join(f"WHEN {by} <= {cut} THEN {number}" for number, cut in enumerate(cuts))
     return rows.withColumn("delivery", F.expr(f"CASE {branches} ELSE {len(cuts)} END"))

@@ -68,15 +68,23 @@ class TopicArchive(StreamingJob):
 
     def process(self, rows: DataFrame, step: Step) -> None:
         with cached(rows.distinct()) as records, self.archive.draft() as draft:
-            touched = [f"date={date}/hour={hour}" for date, hour in records.select("date", "hour").distinct().collect()]
-            if begun := [(self.archive / hour).path for hour in touched if (self.archive / hour).exists()]:
-                archived = records.sparkSession.read.schema(CHANGE_TOPIC).parquet(*begun, recursiveFileLookup=True)
-                records = records.join(archived, ["partition_id", "log_offset"], "left_anti")
-            records.hint("rebalance", "date", "hour").write.partitionBy("date", "hour").parquet(draft.path)
+            hours = records.groupBy("date", "hour").agg(F.unix_micros(F.min("appended_at"))).collect()
+            touched = {f"date={date}/hour={hour}": first_us for date, hour, first_us in hours}
+            new = self._not_yet_archived(records, touched)
+            new.hint("rebalance", "date", "hour").write.partitionBy("date", "hour").parquet(draft.path)
             for hour in touched:
                 if (draft / hour).exists():
                     (draft / hour).move_to(self.archive / hour / f"load={step.load_id}")
 
+    def _not_yet_archived(self, records: DataFrame, touched: dict[str, int]) -> DataFrame:
+        """``touched`` gives the time of the first of the ``records`` in each hour's folder."""
+        if not (begun := [hour for hour in touched if (self.archive / hour).exists()]):
+            return records
+        folders = [(self.archive / hour).path for hour in begun]
+        archived = records.sparkSession.read.schema(CHANGE_TOPIC).parquet(*folders, recursiveFileLookup=True)
+        overlap = archived.where(f"appended_at >= timestamp_micros({min(touched[hour] for hour in begun)})")
+        return records.join(overlap, ["partition_id", "log_offset"], "left_anti")
+
     def read(self) -> DataFrame:
         return self.archive.read(StructType.fromDDL(self._SCHEMA))
 
