@@ -9,9 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.session import BROADCAST_ROWS, SLICE_ROWS
+from rowtide.session import BROADCAST_ROWS, HOT_KEY_PERCENT, HOT_KEY_ROWS
 
-_SLICES_PER_TASK = 4
+# Slices are dealt to tasks by hash, so they are made small enough for several to share a task.
+_LEAST_SLICES = 4
 _SAMPLES_PER_SLICE = 20
 
 
@@ -19,8 +20,8 @@ _SAMPLES_PER_SLICE = 20
 class HotKeys:
     """The keys that are too large for one task, and the positions at which to cut each into slices.
 
-    ``cuts`` has the key columns and ``_cuts``, a sorted array of positions. There are about four cuts per task
-    of a shuffle at most, however large the data is, which is what makes them safe to broadcast.
+    ``cuts`` has the key columns and ``_cuts``, a sorted array of positions. There are only a few cuts per task
+    of a shuffle, however large the data is, which is what makes them safe to broadcast.
     """
 
     cuts: DataFrame
@@ -38,10 +39,11 @@ def find_hot_keys(
     spark = rows.sparkSession
     size = rows.count() if size is None else size
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    slice_rows = max(SLICE_ROWS.of(spark), math.ceil(size / (tasks * _SLICES_PER_TASK)))
-    if size <= slice_rows:
+    hot_rows = max(HOT_KEY_ROWS.of(spark), size / tasks * HOT_KEY_PERCENT.of(spark) / 100)
+    if size <= hot_rows:
         return None
 
+    slice_rows = math.ceil(hot_rows / _LEAST_SLICES)
     per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
     cuts = (
         rows.select(*keys, F.struct(*order).alias("_position"))
@@ -51,6 +53,7 @@ def find_hot_keys(
         .groupBy(*keys)
         .agg(F.expr("sort_array(collect_list(_position)) AS _cuts"), F.expr("size(collect_set(_position)) AS _unique"))
         .withColumn("_count", F.size("_cuts"))
+        .where(f"_count >= {_LEAST_SLICES}")
     )
     found = cuts.toArrow()
     if found.num_rows == 0:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rowtide.operators.skew import HotKeys, attach_bounded, find_hot_keys
-from rowtide.session import SLICE_ROWS
+from rowtide.session import HOT_KEY_ROWS
 
 
 @dataclass(frozen=True)
@@ -143,7 +143,7 @@ class Timeline:
         """
         if not self.sliced:
             return self.frame.withColumns(columns(_Reach.BACK.ordered(self.keys, self.order)))
-        block_rows = max(SLICE_ROWS.of(self._rows.sparkSession), reach)
+        block_rows = max(HOT_KEY_ROWS.of(self._rows.sparkSession), reach)
         blocks = F.expr(f"explode(sequence(_row div {block_rows}, (_row + {reach}) div {block_rows}))")
         return (
             self.look_back(_row=count())

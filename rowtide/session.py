@@ -20,8 +20,9 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A key with fewer rows than this is never spread over several tasks.
-SLICE_ROWS = Setting("spark.rowtide.sliceRows", 100_000)
+# A key is hot, and is spread over several tasks, if it has this many rows and this percentage of a task's share.
+HOT_KEY_ROWS = Setting("spark.rowtide.hotKeyRows", 100_000)
+HOT_KEY_PERCENT = Setting("spark.rowtide.hotKeyPercent", 100)
 # The most rows of fixed width (hashes, positions) that are broadcast; more are joined by a shuffle.
 BROADCAST_ROWS = Setting("spark.rowtide.broadcastRows", 2_000_000)
 # About how many rows per core one delivery holds when a stored table is played back as a stream.
@@ -30,7 +31,10 @@ DELIVERY_ROWS_PER_CORE = Setting("spark.rowtide.deliveryRowsPerCore", 2_000_000)
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the span of a block, except those for which the session has a value of its own."""
+    """Apply settings for the span of a block, except those for which the session has a value of its own.
+
+    Other threads see them come and go, so this is only for settings that a query takes a copy of when it starts.
+    """
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
@@ -48,6 +52,8 @@ def build_session(app_name: str = "rowtide", master: str | None = None, **conf:
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+            # Most partitioned outputs have a few folders only, and need no sort if a file can stay open for each.
+            "spark.sql.maxConcurrentOutputFileWriters": "4",
             # A micro-batch uses more generated classes than the default keeps, and would compile them all anew.
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",

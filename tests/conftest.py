@@ -8,7 +8,14 @@ import pytest
 from pyspark.sql import SparkSession
 
 from rowtide.location import Location
-from rowtide.session import BROADCAST_ROWS, DELIVERY_ROWS_PER_CORE, SLICE_ROWS, build_session, configured
+from rowtide.session import (
+    BROADCAST_ROWS,
+    DELIVERY_ROWS_PER_CORE,
+    HOT_KEY_PERCENT,
+    HOT_KEY_ROWS,
+    build_session,
+    configured,
+)
 from tests import hard_cases
 
 
@@ -49,7 +56,8 @@ def folder(spark, tmp_path) -> Location:
 def large_settings(spark) -> dict[str, str]:
     """What makes a few hundred rows take the paths of large data: sliced keys, no broadcasts, several deliveries."""
     return {
-        SLICE_ROWS.key: "5",
+        HOT_KEY_ROWS.key: "5",
+        HOT_KEY_PERCENT.key: "10",
         BROADCAST_ROWS.key: "0",
         DELIVERY_ROWS_PER_CORE.key: str(max(1, 280 // spark.sparkContext.defaultParallelism)),
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from rowtide.operators.skew import find_hot_keys, salted_join
 from rowtide.operators.timeline import Timeline, count, greatest, least, nearest
-from rowtide.session import SLICE_ROWS, configured
+from rowtide.session import HOT_KEY_ROWS, configured
 from tests.rows import frame, values
 
 SCHEMA = "key string, at bigint, value bigint"
@@ -57,7 +57,7 @@ def test_sliding_windows_reach_across_slices(spark, either_size):
 
 def test_no_slice_is_large_when_one_key_has_a_third_of_the_rows(spark):
     rows = spark.range(300_000).selectExpr("if(id % 3 = 0, 'hot', string(id % 5000)) AS key", "id * id AS at")
-    with configured(spark, {SLICE_ROWS.key: "1000"}):
+    with configured(spark, {HOT_KEY_ROWS.key: "1000"}):
         timeline = Timeline.of(rows, ["key"], ["at"])
     largest = timeline.frame.groupBy("key", "_slice").count().agg(F.max("count")).first()[0]
     assert largest < 300_000 / 15
@@ -65,7 +65,7 @@ def test_no_slice_is_large_when_one_key_has_a_third_of_the_rows(spark):
 
 def test_the_number_of_cuts_does_not_grow_with_the_data(spark):
     tasks = max(8, spark.sparkContext.defaultParallelism)
-    with configured(spark, {SLICE_ROWS.key: "100"}):
+    with configured(spark, {HOT_KEY_ROWS.key: "100"}):
         for size in (100_000, 3_000_000):
             hot = find_hot_keys(spark.range(size).selectExpr("'hot' AS key", "id"), ["key"], ["id"])
             assert 2 * tasks < hot.most_cuts < 6 * tasks
@@ -73,7 +73,7 @@ def test_the_number_of_cuts_does_not_grow_with_the_data(spark):
 
 def test_without_hot_keys_nothing_is_sliced(spark):
     rows = spark.range(50_000).selectExpr("id % 10000 AS key", "id AS at")
-    with configured(spark, {SLICE_ROWS.key: "1000"}):
+    with configured(spark, {HOT_KEY_ROWS.key: "1000"}):
         assert not Timeline.of(rows, ["key"], ["at"]).sliced
 
 
