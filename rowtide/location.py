@@ -95,10 +95,10 @@ class Location:
         finally:
             draft.discard()
 
-    def publish(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def publish(self, rows: DataFrame, partition_by: Sequence[str] = (), **options: Any) -> None:
         """Write ``rows`` as a Parquet folder that appears here whole."""
         with self.parent.draft() as draft:
-            rows.write.partitionBy(*partition_by).parquet(draft.path)
+            rows.write.options(**options).partitionBy(*partition_by).parquet(draft.path)
             draft.move_to(self)
 
     def read(self, schema: StructType | str) -> DataFrame:

@@ -87,6 +87,12 @@ def narrowed_to(rows: DataFrame, keys: DataFrame, key: str, at_most: int) -> Dat
     return rows.join(wanted, F.expr(f"xxhash64({key}) = _wanted"), "left_semi")
 
 
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """Before costly work per row, deal out a table of fewer files than cores. Larger tables are not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "left", size: int | None = None
 ) -> DataFrame:

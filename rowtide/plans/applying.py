@@ -49,7 +49,7 @@ def apply_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def rebuild_users_from_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply stored topic records, such as the archive, in one pass. The table ends as the streaming job leaves it."""
     work = Workspace(spark, data_dir, out_dir)
-    decoded = flat_enriched(envelopes.decode(work.table("change_topic")))
+    decoded = flat_enriched(envelopes.decode(work.texts("change_topic")))
     with cached(decoded.select(*ARRIVAL_ORDER, *FLAT_COLUMNS, envelopes.defect().alias("defect"))) as changes:
         return save_replay(work, Replay.of(changes, work.table("enriched_user"), ARRIVAL_ORDER))
 

@@ -74,7 +74,7 @@ def refresh_enrichment(spark: SparkSession, data_dir: str, out_dir: str | None =
 def enrichment_error_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what waits in the error table by day and reason, and how many of its users still lack lookup data."""
     work = Workspace(spark, data_dir)
-    return enrichment.error_backlog(work.table("enrichment_errors"), work.table("user_lookup"))
+    return enrichment.error_backlog(work.texts("enrichment_errors"), work.table("user_lookup"))
 
 
 def _redrive(work: Workspace) -> DataFrame:

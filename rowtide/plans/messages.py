@@ -20,11 +20,11 @@ def decode_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         return f"{f'nvl2({side}_image, coalesce({value}, 0), NULL)' if name in _TIMES else value} AS {side}_{name}"
 
     images = (column(side, name) for side in envelopes.SIDES for name in envelopes.IMAGE_FIELDS.values())
+    records = Workspace(spark, data_dir).table("change_topic").select("partition_id", "log_offset", "msg_value")
     return (
-        envelopes.decode(Workspace(spark, data_dir).table("change_topic"))
+        envelopes.decode(records.distinct())
         .where("well_formed")
         .selectExpr("partition_id", "log_offset", "op", *images, "coalesce(event_ms, 0) AS event_ms")
-        .distinct()
     )
 
 
@@ -45,7 +45,7 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str, out_dir: str | N
 @job
 def detect_unknown_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report schema drift: the fields that producers send beyond the agreed ones, how often and since when."""
-    return topic.unknown_fields(Workspace(spark, data_dir).table("change_topic"))
+    return topic.unknown_fields(Workspace(spark, data_dir).texts("change_topic"))
 
 
 @job

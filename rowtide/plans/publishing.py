@@ -36,7 +36,7 @@ def read_change_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 def route_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of publishing: the key and the partition that each exported line would get."""
     work = Workspace(spark, data_dir)
-    keyed = envelopes.with_routing_key(work.table("change_lines"), "line_text", "msg_key").where("msg_key IS NOT NULL")
+    keyed = envelopes.with_routing_key(work.texts("change_lines"), "line_text", "msg_key").where("msg_key IS NOT NULL")
     return topic.route_by_key(keyed, work.table("topic_partitions").count()).drop("line_text")
 
 
@@ -55,7 +55,7 @@ def publish_change_files(spark: SparkSession, data_dir: str, out_dir: str | None
 def publish_in_timestamp_order(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish exported lines sorted by event time, which repairs disorder before any consumer sees it."""
     work = Workspace(spark, data_dir, out_dir)
-    lines = work.table("change_lines")
+    lines = work.texts("change_lines")
     records = publisher.publish_lines(lines, output_topic(work), work.out / "set_aside", by_event_time=True)
     return envelopes.with_event_ms(records).select(*_RECORD, "event_ms").fillna(0, ["event_ms"])
 
@@ -80,7 +80,7 @@ def repartition_topic(
 def find_misrouted_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the records with the wrong partition or key, for which the order per user is not guaranteed."""
     work = Workspace(spark, data_dir)
-    return topic.misrouted_records(work.table("change_topic"), work.table("topic_partitions").count())
+    return topic.misrouted_records(work.texts("change_topic"), work.table("topic_partitions").count())
 
 
 @job

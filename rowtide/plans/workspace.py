@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.location import Location, scratch
+from rowtide.operators.skew import spread_over_cores
 from rowtide.sinks.tables import VersionedTable
 from rowtide.sources.playback import Playback
 from rowtide.sources.stored import open_table
@@ -54,6 +55,10 @@ class Workspace:
     def table(self, name: str) -> DataFrame:
         return open_table(name, self._data)
 
+    def texts(self, name: str) -> DataFrame:
+        """A table whose text is about to be parsed."""
+        return spread_over_cores(self.table(name))
+
     def playback(self, name: str) -> Playback:
         """A feed, ready to be read as a stream in its order of arrival."""
         return Playback(self.table(name), _ARRIVAL[name], self.out / "playback")

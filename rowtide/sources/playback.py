@@ -14,6 +14,7 @@ from rowtide.sources.change_files import watch_files, write_files
 
 _MOST_DELIVERIES = 1_000
 _SAMPLED_ROWS = 20_000
+_LEAST_FILE_ROWS = 4_000
 
 
 class Playback:
@@ -29,7 +30,9 @@ class Playback:
         self._waiting = folder / "waiting"
         self._landed = (folder / "landed").make_folder()
         if not self._waiting.exists():
-            self._store(_with_delivery(rows, by))
+            size, cores = rows.count(), folder.spark.sparkContext.defaultParallelism
+            count = min(max(2, math.ceil(size / cores / DELIVERY_ROWS_PER_CORE.of(folder.spark))), _MOST_DELIVERIES)
+            self._store(_with_delivery(rows, by, size, count), rows_per_core=math.ceil(size / count / cores))
 
     def stream(self) -> DataFrame:
         reader = self._landed.spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
@@ -44,8 +47,9 @@ class Playback:
         if not names:
             yield 0
 
-    def _store(self, rows: DataFrame) -> None:
-        self._waiting.publish(rows, ["delivery"])
+    def _store(self, rows: DataFrame, rows_per_core: int) -> None:
+        # However few files the table came in, all cores can share the reading of a delivery.
+        self._waiting.publish(rows, ["delivery"], maxRecordsPerFile=max(rows_per_core, _LEAST_FILE_ROWS))
 
 
 class FilePlayback(Playback):
@@ -57,15 +61,12 @@ class FilePlayback(Playback):
     def stream(self) -> DataFrame:
         return watch_files(self._landed)
 
-    def _store(self, rows: DataFrame) -> None:
+    def _store(self, rows: DataFrame, rows_per_core: int) -> None:
         write_files(rows, self._waiting, ["delivery"])
 
 
-def _with_delivery(rows: DataFrame, by: str) -> DataFrame:
-    spark, size = rows.sparkSession, rows.count()
-    per_delivery = DELIVERY_ROWS_PER_CORE.of(spark) * spark.sparkContext.defaultParallelism
-    count = min(max(2, math.ceil(size / per_delivery)), _MOST_DELIVERIES)
-
+def _with_delivery(rows: DataFrame, by: str, size: int, count: int) -> DataFrame:
+    """Number ``count`` deliveries of about equal size, whose bounds come from a sample of the ``size`` rows."""
     sample = rows.selectExpr(f"{by} AS place").sample(min(1.0, _SAMPLED_ROWS / max(size, 1)), seed=0)
     cuts = sample.select(F.approx_percentile("place", [step / count for step in range(1, count)])).first()[0] or [0]
     branches = " ".join(f"WHEN {by} <= {cut} THEN {number}" for number, cut in enumerate(cuts))

@@ -20,6 +20,7 @@ from rowtide.location import Location
 from rowtide.operators.skew import attach_bounded
 from rowtide.operators.topic import assign_offsets
 from rowtide.schemas import CHANGE_TOPIC
+from rowtide.session import HOT_KEY_ROWS
 from rowtide.sinks.tables import LoadLog
 
 
@@ -104,7 +105,12 @@ class KafkaTopic:
 
     def read_options(self) -> dict[str, str]:
         return self._options(
-            subscribe=self.name, startingOffsets="earliest", groupIdPrefix=self.group, includeHeaders="true"
+            subscribe=self.name,
+            startingOffsets="earliest",
+            groupIdPrefix=self.group,
+            includeHeaders="true",
+            # Records carry their offsets, so a hot partition can be read and decoded by many tasks.
+            maxRecordsPerPartition=str(HOT_KEY_ROWS.of(self.spark)),
         )
 
     def write_options(self) -> dict[str, str]:

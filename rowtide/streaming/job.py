@@ -7,6 +7,7 @@ small tables inside their checkpoint folder.
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from rowtide.location import Location, runs_in_one_process
 from rowtide.session import configured
 from rowtide.sources.playback import Playback
 
+logger = logging.getLogger(__name__)
+
 EVERY_MINUTE = {"processingTime": "60 seconds"}
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
@@ -168,12 +171,17 @@ class FeedJob(StreamingJob):
 
     def process(self, rows: DataFrame, step: Step) -> None:
         marks = dict(self._read_marks.value(step, []))
-        if marks:
-            known = ", ".join(f"{partition}L, {offset}L" for partition, offset in marks.items())
-            rows = rows.where(f"({self.offset} <= map({known})[{self.partition}]) IS NOT TRUE")
+        known = ", ".join(f"{partition}L, {offset}L" for partition, offset in marks.items())
+        is_new = F.expr(f"({self.offset} <= map({known})[{self.partition}]) IS NOT TRUE" if marks else "true")
         with cached(rows):
-            partitions = rows.groupBy(F.expr(self.partition)).agg(F.count("*"), F.max(self.offset)).collect()
-            if partitions:
-                self.process_new(rows, sum(size for _, size, _ in partitions), step)
-                marks.update((partition, offset) for partition, _, offset in partitions)
+            partitions = (
+                rows.groupBy(F.expr(self.partition).alias("id"))
+                .agg(F.count_if(is_new).alias("new"), F.count_if(~is_new).alias("old"), F.max(self.offset).alias("end"))
+                .collect()
+            )
+            if copies := sum(partition.old for partition in partitions):
+                logger.warning("load %s: dropped %d rows at offsets that have been passed", step.load_id, copies)
+            if size := sum(partition.new for partition in partitions):
+                self.process_new(rows.where(is_new) if copies else rows, size, step)
+                marks.update((partition.id, partition.end) for partition in partitions if partition.new)
                 self._read_marks.keep(step, sorted(marks.items()))
