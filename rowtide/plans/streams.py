@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators.changes import with_user
+from rowtide.operators.skew import find_hot_keys
 from rowtide.plans.workspace import Workspace, job
 from rowtide.sources.playback import FilePlayback
 from rowtide.streaming.feeds import LateCreateMatcher, PrefetchEnricher, Reorderer, ResendFilter
@@ -46,7 +47,7 @@ def stream_archive_topic(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_change_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep count of creates, updates and deletes in five-minute windows of event time, one starting each minute."""
     work = Workspace(spark, data_dir, out_dir)
-    monitor = ChangeRates(work.out / "rates", work.checkpoint)
+    monitor = ChangeRates(work.out / "rates", work.checkpoint, floods=_has_flood_of_copies(work))
     monitor.follow(work.playback("user_changes"))
     return monitor.rates.read()
 
@@ -55,7 +56,7 @@ def stream_change_rates(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_change_bursts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Spot bursts of changes to one user. Returns those that are over and those still open at the feed's end."""
     work = Workspace(spark, data_dir, out_dir)
-    monitor = ChangeBursts(work.out / "bursts", work.checkpoint)
+    monitor = ChangeBursts(work.out / "bursts", work.checkpoint, floods=_has_flood_of_copies(work))
     monitor.follow(work.playback("user_changes"))
     return monitor.closed.read().union(monitor.open_bursts())
 
@@ -114,3 +115,11 @@ def stream_enrich_from_prefetch(spark: SparkSession, data_dir: str, out_dir: str
     enricher = PrefetchEnricher(lambda: work.table("user_lookup"), work.out / "enriched_changes", work.checkpoint)
     enricher.follow(work.playback("user_changes"))
     return enricher.enriched.read().select("seq", "user_id", "enriched_data", "stale")
+
+
+def _has_flood_of_copies(work: Workspace) -> bool:
+    """Whether one change is repeated too often for one task. The answer is kept, as a checkpoint depends on it."""
+    answer = work.checkpoint / "floods.json"
+    if not answer.exists():
+        answer.publish_json(find_hot_keys(work.table("user_changes"), ["seq"], ["seq"]) is not None)
+    return answer.read_json()

@@ -23,13 +23,18 @@ _BURSTS = "user_id string, started_at timestamp, ended_at timestamp, changes big
 _ALERTS = "attempt_id bigint, alert string, writer string, raised_at timestamp"
 
 
-def without_copies(changes: DataFrame) -> DataFrame:
+def without_copies(changes: DataFrame, floods: bool) -> DataFrame:
     """Drop the rows of a stream that are delivered again.
 
     ``arrived_at`` never falls along the feed, so a row behind the watermark can only be a copy, and the state
-    need not reach back further.
+    need not reach back further. Spark sends all copies of a row to one task. If they can come in ``floods``, a
+    salted first pass thins them out, at the price of twice the state; a checkpoint is tied to that choice.
     """
-    return changes.withWatermark("arrived_at", "1 second").dropDuplicates(["seq", "arrived_at"])
+    changes = changes.withWatermark("arrived_at", "1 second")
+    if floods:
+        salted = changes.withColumn("salt", F.spark_partition_id())
+        changes = salted.dropDuplicates(["seq", "arrived_at", "salt"]).drop("salt")
+    return changes.dropDuplicates(["seq", "arrived_at"])
 
 
 class ChangeRates(StreamingJob):
@@ -42,15 +47,23 @@ class ChangeRates(StreamingJob):
     # Nothing here waits for the watermark, so a batch without data would have nothing to emit.
     settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
-    def __init__(self, rates: Location, checkpoint: Location, length: str = "5 minutes", slide: str = "1 minute"):
+    def __init__(
+        self,
+        rates: Location,
+        checkpoint: Location,
+        length: str = "5 minutes",
+        slide: str = "1 minute",
+        floods: bool = False,
+    ):
         super().__init__(checkpoint)
         self.rates = KeyedTable(rates, key="window_start", schema=_RATES)
         self.rates.create_if_missing()
         self._window = F.window("happened_at", length, slide)
+        self._floods = floods
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
-            without_copies(stream.select("seq", "op", "arrived_at", happened_at().alias("happened_at")))
+            without_copies(stream.select("seq", "op", "arrived_at", happened_at().alias("happened_at")), self._floods)
             .groupBy(self._window)
             .agg(
                 F.expr("count_if(op = 'c') AS creates"),
@@ -79,16 +92,19 @@ class ChangeBursts(StreamingJob):
     # Merging sessions before the shuffle keeps the changes of a busy user from piling up in one task.
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
-    def __init__(self, closed: Location, checkpoint: Location, gap: timedelta = timedelta(seconds=60)):
+    def __init__(
+        self, closed: Location, checkpoint: Location, gap: timedelta = timedelta(seconds=60), floods: bool = False
+    ):
         super().__init__(checkpoint)
         self.closed = LoadLog(closed, _BURSTS)
         self._gap = gap
+        self._floods = floods
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Spark also joins sessions that merely touch, hence the microsecond less.
         session = F.session_window("arrived_at", f"{micros(self._gap) - 1} microseconds")
         return (
-            without_copies(keyed_changes(stream).select("seq", "user_id", "op", "arrived_at"))
+            without_copies(keyed_changes(stream).select("seq", "user_id", "op", "arrived_at"), self._floods)
             .groupBy("user_id", session)
             .agg(
                 F.expr("count(*) AS changes"),

@@ -109,8 +109,9 @@ def test_the_replica_does_not_depend_on_the_order_of_batches(spark, folder, feed
     ]
 
 
-def test_rates_count_late_changes_and_no_copies(folder, feed):
-    job = ChangeRates(folder / "rates", folder / "checkpoint")
+@pytest.mark.parametrize("floods", [False, True])
+def test_rates_count_late_changes_and_no_copies(folder, feed, floods):
+    job = ChangeRates(folder / "rates", folder / "checkpoint", floods=floods)
     first = [change(1, "c", "a"), change(9000, "r", "a")]
     job.catch_up(feed.add(*first))
     catch_up_with_a_crash(job, feed.add(*first, change(9001, "d", "a", happened=59)))
@@ -118,8 +119,9 @@ def test_rates_count_late_changes_and_no_copies(folder, feed):
     assert values(job.rates.read()) == early + [(at(60 * minute), 0, 0, 0, 1) for minute in range(146, 151)]
 
 
-def test_open_bursts_survive_a_restart(folder, feed):
-    job = ChangeBursts(folder / "bursts", folder / "checkpoint")
+@pytest.mark.parametrize("floods", [False, True])
+def test_open_bursts_survive_a_restart(folder, feed, floods):
+    job = ChangeBursts(folder / "bursts", folder / "checkpoint", floods=floods)
     job.catch_up(feed.add(change(0, "c", "a")))
     catch_up_with_a_crash(job, feed.add(change(59, "d", "a"), change(119, "d", "a"), change(125, "c", "a")))
     assert values(job.closed.read()) == [("a", at(0), at(59), 2, True)]
