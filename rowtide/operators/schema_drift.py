@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowtide.functions import json_values as js
 from rowtide.functions.rules import KNOWN_OP
@@ -103,6 +104,13 @@ class FieldMapping:
     added: dict[str, str] = field(default_factory=dict)
     kinds: dict[str, list[str]] = field(default_factory=dict)
 
+    @classmethod
+    def for_table(cls, schema: StructType) -> FieldMapping:
+        """A first mapping for a table that may have been widened before, so that no column gets a narrower type."""
+        added = (column for column in schema if column.name not in USER_COLUMNS)
+        types = {column.name: column.dataType.simpleString() for column in added}
+        return cls(kinds={name: sorted(_COLUMN_TYPES.get(kind, {"text"})) for name, kind in types.items()})
+
     @property
     def column_types(self) -> dict[str, str]:
         """The narrowest type for each added column that has had a value."""
@@ -168,7 +176,7 @@ class FieldMapping:
             sent = _first_sent("image", [name for name, target in self.added.items() if target == column])
             return F.when(sent.isNotNull(), F.struct(sent.try_cast(column_type).alias("value"))).alias(column)
 
-        patches = [patch(column, column_type) for column, column_type in self.column_types.items()]
+        patches = [patch(column, kind) for column, kind in self.column_types.items() if column in self.added.values()]
         return [F.struct(*patches).alias("patch")] if patches else []
 
 

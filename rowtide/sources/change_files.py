@@ -1,7 +1,7 @@
 """Exported JSON-lines files, read in parallel without losing the order of their lines.
 
-An export is a text file, or a folder ``file_name=<name>`` of parts that follow each other in the order of their
-names. Its name identifies it, wherever in the folder it lies.
+An export is a text file, or a folder ``file_name=<name>`` of numbered parts. Its name identifies it, wherever
+in the folder it lies.
 """
 
 from __future__ import annotations
@@ -46,7 +46,8 @@ def numbered_lines(raw: DataFrame) -> Iterator[DataFrame]:
     themselves are not shuffled.
     """
     with cached(raw.withColumn("row_id", F.monotonically_increasing_id())) as lines:
-        earlier = Window.partitionBy("file_name").orderBy("path", "block").rowsBetween(Window.unboundedPreceding, -1)
+        in_order = Window.partitionBy("file_name").orderBy(F.length("path"), "path", "block")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         blocks = (
             lines.groupBy("path", "block")
             .agg(F.count("*").alias("lines"), F.min("row_id").alias("first_id"))

@@ -13,6 +13,7 @@ from rowtide.caching import cached
 from rowtide.location import Location
 from rowtide.operators import envelopes, schema_drift
 from rowtide.operators.changes import FLAT_COLUMNS, enrich_changes
+from rowtide.operators.schema_drift import FieldMapping
 from rowtide.schemas import USER_COLUMNS
 from rowtide.sinks.loader import Loader
 from rowtide.streaming.job import Step
@@ -56,7 +57,8 @@ class MigratingSync(TopicSync):
 
     def process_new(self, rows: DataFrame, size: int, step: Step) -> None:
         self.versions.append(step.load_id, schema_drift.envelope_versions(rows))
-        mapping = schema_drift.FieldMapping(**self._mapping.value(step, {}))
+        learned = self._mapping.value(step)
+        mapping = FieldMapping(**learned) if learned else FieldMapping.for_table(self.loader.target.schema)
         mapping.learn(schema_drift.new_fields(self.versions.read(step.load_id)).take(schema_drift.MOST_MAPPED_FIELDS))
         self._mapping.keep(step, asdict(mapping))
 

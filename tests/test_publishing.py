@@ -27,6 +27,14 @@ def test_lines_keep_their_order_when_a_file_is_split(spark, folder, tmp_path, ei
         ]
 
 
+def test_the_parts_of_an_export_follow_their_numbers(folder, tmp_path):
+    (tmp_path / "file_name=big").mkdir()
+    for part in (9, 10):
+        (tmp_path / "file_name=big" / f"part-{part}").write_text(f"from {part}\n")
+    with numbered_lines(scan_files(folder)) as lines:
+        assert values(lines) == [("big", 1, "from 9"), ("big", 2, "from 10")]
+
+
 def test_publishing_again_sends_only_new_lines(folder, tmp_path):
     create, update = envelope("c", "u1", "Ada", 1), envelope("u", "u1", "Bo", 2)
     topic = FolderTopic(folder / "topic").create_if_missing(3)
