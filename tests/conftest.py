@@ -1,3 +1,5 @@
+"""The session and the switches that all tests share."""
+
 from __future__ import annotations
 
 import os

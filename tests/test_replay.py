@@ -1,3 +1,5 @@
+"""What changes do to the table, against applying them one at a time."""
+
 import itertools
 import random
 

@@ -1,3 +1,5 @@
+"""The Parquet tables: written whole, written once, and never removing what others wrote."""
+
 import pytest
 from pyspark.sql.types import StructType
 

@@ -1,3 +1,5 @@
+"""Windows and joins on hot keys give what the plain ones give, in pieces of bounded size."""
+
 import random
 from collections import Counter
 
