@@ -123,9 +123,9 @@ class Replay:
         """Aggregate each user's steps that took effect."""
         return self.steps.where(EFFECTIVE).rows.groupBy("user_id").agg(*aggregates)
 
-    def table(self, condition: str = "true") -> DataFrame:
-        """The resulting table. A ``condition`` that holds for the start of the log gives the table at that point."""
-        return self.per_user(self.row_after(condition).alias("row")).where("row IS NOT NULL").select("user_id", "row.*")
+    def table(self) -> DataFrame:
+        """The table after all changes."""
+        return self.per_user(self.row_after().alias("row")).where("row IS NOT NULL").select("user_id", "row.*")
 
     def delta(self) -> DataFrame:
         """The net effect: the final row of each user that changed, or a mark that it is removed."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.caching import cached
@@ -17,9 +17,13 @@ from rowtide.sinks.loader import Load, Loader
 from rowtide.sinks.tables import VersionedTable
 
 
-def replay_by_arrival(work: Workspace, *keep: str) -> Replay:
-    """The change log played against the user table in arrival order, carrying the columns ``keep``."""
-    return Replay.of(flat_enriched(work.table("user_changes")), work.table("enriched_user"), ["seq"], keep)
+def replay_by_arrival(work: Workspace, *keep: str, relevant: Column | str = "true") -> Replay:
+    """The change log played against the user table in arrival order, carrying the columns ``keep``.
+
+    Spark cannot push a filter through the replay, so a job says here which changes can affect its result.
+    """
+    changes = flat_enriched(work.table("user_changes")).where(relevant)
+    return Replay.of(changes, work.table("enriched_user"), ["seq"], keep)
 
 
 def replay_by_event_time(work: Workspace) -> Replay:
@@ -69,12 +73,11 @@ def sync_users_until_error(spark: SparkSession, data_dir: str, out_dir: str | No
     The change goes to ``failure``, and every row of the result names the ``failed_batch_id``.
     """
     work = Workspace(spark, data_dir, out_dir)
-    replay = replay_by_arrival(work, "batch_id")
-    rejected = replay.outcomes().where("outcome = 'rejected'")
+    rejected = replay_by_arrival(work, "batch_id").outcomes().where("outcome = 'rejected'")
     first = rejected.selectExpr("min(struct(batch_id, seq, op, user_id, reason)) AS first").where("first IS NOT NULL")
     failure = work.save("failure", first.select("first.*")).first()
 
-    table = replay.table(f"batch_id < {failure.batch_id}" if failure else "true")
+    table = replay_by_arrival(work, relevant=f"batch_id < {failure.batch_id}" if failure else "true").table()
     failed_batch_id = F.lit(failure.batch_id if failure else None).cast("bigint")
     return work.save("enriched_user", table).withColumn("failed_batch_id", failed_batch_id)
 

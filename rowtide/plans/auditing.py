@@ -5,24 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.functions import rules
 from rowtide.operators import audits
 from rowtide.operators.changes import flat_enriched
 from rowtide.operators.replay import Replay, count_outcomes
 from rowtide.plans.applying import replay_by_arrival, replay_by_event_time
 from rowtide.plans.workspace import Workspace, job
 
+_AFFECTS_PRESENCE = "op IN ('c', 'd')"
+
 
 @job
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the writes that the table's not-null and length limits would refuse."""
-    return audits.constraint_violations(replay_by_arrival(Workspace(spark, data_dir)))
+    relevant = F.expr(_AFFECTS_PRESENCE) | rules.violation().isNotNull()
+    return audits.constraint_violations(replay_by_arrival(Workspace(spark, data_dir), relevant=relevant))
 
 
 @job
 def find_duplicate_creates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the creates that would break the primary key, and the insert that each collides with."""
-    duplicates = audits.duplicate_creates(replay_by_arrival(Workspace(spark, data_dir), "batch_id"))
-    return duplicates.select("seq", "batch_id", "user_id", "created_by_seq")
+    replay = replay_by_arrival(Workspace(spark, data_dir), "batch_id", relevant=_AFFECTS_PRESENCE)
+    return audits.duplicate_creates(replay).select("seq", "batch_id", "user_id", "created_by_seq")
 
 
 @job

@@ -48,6 +48,10 @@ def test_only_the_needed_fields_of_the_images_are_read(spark, hard_dir, plan_of)
     assert "after_image:struct<user_id:string>" in plan_of(JOBS["lifecycle_patterns"](spark, hard_dir))
 
 
+def test_updates_are_not_read_to_find_duplicate_creates(spark, hard_dir, plan_of):
+    assert "PushedFilters: [In(op, [c,d])]" in plan_of(JOBS["find_duplicate_creates"](spark, hard_dir))
+
+
 @pytest.mark.parametrize("name", ["decode_changes", "detect_unknown_fields", "find_misrouted_records"])
 def test_each_message_is_parsed_once(spark, hard_dir, plan_of, name):
     assert plan_of(JOBS[name](spark, hard_dir)).count("parseJson") == 1
