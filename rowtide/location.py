@@ -7,7 +7,6 @@ Structured Streaming checkpoints ask of it: atomic renames.
 from __future__ import annotations
 
 import json
-import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -127,14 +126,9 @@ class Location:
 
 
 def scratch(spark: SparkSession) -> Location:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the Spark application."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not runs_in_one_process(spark):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rowtide-"))
-        root = context.getCheckpointDir()
+    """A new folder that lasts as long as the application: under ``spark.checkpoint.dir``, or else in the warehouse."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = root or spark.conf.get("spark.sql.warehouse.dir")
     folder = (Location(spark, root) / f"rowtide-{uuid.uuid4().hex}").make_folder()
     folder._fs.deleteOnExit(folder._path)
     return folder
