@@ -50,7 +50,7 @@ def flag_shifts(
     ``baseline`` batches before, and compared with the rate ``observed`` over each of the ``spans`` of batches from
     here on, so that both spikes and faint, lasting shifts show. A shift needs a high ``score`` and must also
     change the rate by ``least_factor``, since on a large feed the daily rhythm alone is significant. It starts
-    where its score peaks.
+    where its score peaks. A batch with too few before it to learn from is not ``judged``, and its ``flagged`` is null.
 
     The windows run over one row per batch, so their input grows with elapsed time and not with traffic.
     """
@@ -70,7 +70,7 @@ def flag_shifts(
         .agg(F.expr("max(struct(flagged, best.score, signal, best.expected, best.observed)) AS finding"))
         .select("batch_id", "finding.*")
     )
-    return profiles.join(findings, "batch_id", "left").fillna({"flagged": False})
+    return profiles.join(findings, "batch_id", "left").withColumn("judged", F.isnotnull("flagged"))
 
 
 def _signals(profiles: DataFrame) -> DataFrame:

@@ -171,5 +171,6 @@ def test_a_spike_and_a_lasting_shift_are_flagged_but_not_the_daily_rhythm(spark)
         shares["late"] = 0.1 if batch >= 450 else 0.02
         rows.append((batch, size, *(generator.binomialvariate(size, shares[name]) for name in anomalies.WATCHED)))
     schema = ", ".join(f"{column} bigint" for column in ("batch_id", "changes", *anomalies.WATCHED))
-    flagged = anomalies.flag_shifts(frame(spark, schema, rows)).where("flagged")
-    assert values(flagged, "batch_id", "signal") == [(200, "deletes"), (450, "late")]
+    found = anomalies.flag_shifts(frame(spark, schema, rows))
+    assert values(found.where("flagged"), "batch_id", "signal") == [(200, "deletes"), (450, "late")]
+    assert values(found.where("NOT judged"), "batch_id", "flagged") == [(batch, None) for batch in range(30)]
