@@ -13,6 +13,8 @@ be an ISO-8601 instant. Other fields are *unknown* but do no harm; anything else
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,13 +46,18 @@ def fields_of(place: str) -> str:
     return js.fields_at("parsed", path() if place == "envelope" else path(place))
 
 
-def unknown_fields_of(place: str) -> str:
+def unknown_fields_of(place: str, known: Sequence[str] | None = None) -> str:
     """SQL for the names of the unknown fields of the envelope or of one image; null if there is no such image."""
-    return f"array_except(map_keys({fields_of(place)}), array{KNOWN_FIELDS[place]})"
+    names = ", ".join(map(repr, known or KNOWN_FIELDS[place]))
+    return f"array_except(map_keys({fields_of(place)}), array({names}))"
 
 
 def parse(messages: DataFrame, text: str = "msg_value") -> DataFrame:
-    """Add ``parsed``, the JSON in column ``text`` as a variant."""
+    """Add ``parsed``, the JSON in column ``text`` as a variant. Of a key that an object repeats, the last value counts.
+
+    Spark has only a session-wide switch for repeated keys, which it reads when a query runs. So this turns it on.
+    """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return computed_once(messages, {"parsed": js.parse_enclosed(text)})
 
 
@@ -68,6 +75,7 @@ def decode(messages: DataFrame, text: str = "msg_value") -> DataFrame:
         js.is_one_value("parsed", text),
         f"(_spelled.op IS NULL OR {js.type_at('parsed', path('op'))} = 'STRING')",
         "(_spelled.timestamp IS NULL OR event_ms IS NOT NULL)",
+        f"NOT {_has_decimal_time(text)}",
     ]
     typed = spelled.selectExpr("*", "_spelled.op AS op", f"{js.millis('_spelled.timestamp', iso=True)} AS event_ms")
     for side in SIDES:
@@ -118,6 +126,13 @@ def encode() -> Column:
     return F.to_json(envelope, {"ignoreNullFields": "false"})
 
 
+def _has_decimal_time(text: str) -> str:
+    """A variant spells ``5.0`` as ``5``, so only its type shows it. That is costly, and looked at only if it may."""
+    times = [path("timestamp"), *(path(side, name) for side in SIDES for name in IMAGE_FIELDS if "Timestamp" in name)]
+    is_decimal = " OR ".join(f"{js.type_at('parsed', time)} LIKE 'DECIMAL%'" for time in times)
+    return f"(contains({text}, '.0') AND ({is_decimal})) IS TRUE"
+
+
 def _typed_image(side: str, text: str) -> str:
     def typed(field: str, column: str) -> str:
         spelling = f"_spelled.{side}.{field}"

@@ -8,7 +8,7 @@ from tests.rows import change, frame, values
 
 def column_of(spark, transform, cases: dict, column: str) -> dict:
     """What ``transform`` puts into a column for each message that is a key of ``cases``."""
-    messages = frame(spark, "msg_value string", [(text,) for text in cases])
+    messages = frame(spark.newSession(), "msg_value string", [(text,) for text in cases])
     return dict(values(transform(messages).selectExpr("msg_value", column)))
 
 
@@ -38,6 +38,11 @@ def test_defects(spark):
         '{"op":"c","after":{"userId":"a","createdTimestamp":"2025-05-12T18:00:00Z"}}': "malformed",
         f'{{"op":"x",{after},"Timestamp":null}}': "unknown_field",
         f'{{"op":"c",{after},"before":{{"tier":null}}}}': "unknown_field",
+        f'{{"op":"c",{after},"meta":{{"k":1,"k":2}}}}': "unknown_field",
+        f'{{"op":"c",{after},"timestamp":1700000000000.0}}': "malformed",
+        f'{{"op":"c",{after},"timestamp":1.7e12}}': "malformed",
+        '{"op":"c","after":{"userId":"a","createdTimestamp":5.0}}': "malformed",
+        f'{{"op":"c",{after},"timestamp":"2025-05-12T18:00:00.000Z"}}': None,
         f'{{"op":"C",{after}}}': "bad_op",
         "{}": "bad_op",
         '{"op":"c"}': "no_image",
@@ -66,6 +71,7 @@ def test_the_routing_key_asks_nothing_of_the_rest(spark):
         '{"after":null,"before":{"userId":"old"}}': "old",
         '{"before":{"userId":""},"op":7}': "",
         '{"after":{"userId":-42}}': "-42",
+        '{"after":{"userId":"a"},"meta":{"k":1,"k":2}}': "a",
         f'{{"after":{{"userId":{"1234567890" * 5}}}}}': "1234567890" * 5,
         '{"after":{"userId":"\\ud83d\\ude00\\n"}}': "😀\n",
         '{"after":{},"before":{"userId":"old"}}': None,
