@@ -9,14 +9,18 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.location import Location
+from rowtide.operators.layout import TableLayout
 from rowtide.plans import JOBS
+from rowtide.schemas import USER_LOOKUP
 from rowtide.session import build_session
 from rowtide.sinks.database import Database, DatabaseTable
+from rowtide.sinks.database_loader import DatabaseLoader
 from rowtide.sinks.keyed_table import KeyedTable
 from rowtide.sinks.loader import Loader
 from rowtide.sinks.publisher import publish_files
@@ -27,6 +31,7 @@ from rowtide.sources.topics import FolderTopic, KafkaTopic, Topic
 from rowtide.streaming.evolution import MigratingSync, WideningSync
 from rowtide.streaming.intake import FileIngest, TopicArchive
 from rowtide.streaming.job import EVERY_MINUTE, UNTIL_CAUGHT_UP, StreamingJob
+from rowtide.streaming.lookups import TopicLookupSync
 from rowtide.streaming.sync import StagedSync, TopicSync
 
 _FOLDERS = {
@@ -77,17 +82,30 @@ def _publish(args: argparse.Namespace) -> None:
 
 
 def _sync(args: argparse.Namespace) -> None:
-    if (args.add_field or args.follow_schema) and args.target.startswith("jdbc:"):
-        raise SystemExit("only a Parquet target can be widened")
-    records = _topic(args).read_stream()
-    loader, checkpoint = Loader(_target(args), _at(args.reports), on_error=args.on_error), _at(args.checkpoint)
+    if (args.add_field or args.follow_schema or args.schema) and args.target.startswith("jdbc:"):
+        raise SystemExit("only a Parquet target can have other columns than the user table's")
+    if bool(args.schema) != bool(args.key):
+        raise SystemExit("--schema and --key go together")
+    topic, loader, checkpoint = _topic(args), _loader(args), _at(args.checkpoint)
     if args.staging:
-        job = StagedSync(loader, checkpoint, _at(args.staging))
+        job = StagedSync(loader, checkpoint, _at(args.staging), partitions=topic.partition_count())
+    elif args.lookup:
+        job = TopicLookupSync(loader, checkpoint, partial(_at(args.lookup).read, USER_LOOKUP))
     elif args.add_field:
         job = WideningSync(loader, checkpoint, args.add_field)
     else:
         job = (MigratingSync if args.follow_schema else TopicSync)(loader, checkpoint)
-    _stream(job.in_offset_order() if args.kafka else job, records, args)
+    _stream(job.in_offset_order() if args.offset_order else job, topic.read_stream(), args)
+
+
+def _loader(args: argparse.Namespace) -> Loader:
+    if args.schema:
+        layout = TableLayout(args.schema, args.key, args.insert_only, args.event_time)
+        target = KeyedTable(_at(args.target), layout.key, layout.schema)
+        return Loader(target, _at(args.reports), layout=layout, on_error=args.on_error)
+    target = _target(args)
+    kind = DatabaseLoader if isinstance(target, DatabaseTable) else Loader
+    return kind(target, _at(args.reports), on_error=args.on_error)
 
 
 def _publish_and_sync(args: argparse.Namespace) -> None:
@@ -108,7 +126,7 @@ def _show(args: argparse.Namespace) -> None:
 
 
 def _stream(job: StreamingJob, stream: DataFrame, args: argparse.Namespace) -> None:
-    job.start(stream, UNTIL_CAUGHT_UP if args.catch_up else {"processingTime": args.every}).awaitTermination()
+    job.run(stream, UNTIL_CAUGHT_UP if args.catch_up else {"processingTime": args.every})
 
 
 def _at(path: str) -> Location:
@@ -189,7 +207,13 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--catch-up", action="store_true", help="process what is there now, then stop")
     for sub in (sync, both):
         sub.add_argument("--on-error", choices=("quarantine", "fail"), default="quarantine", help="for refused changes")
+        sub.add_argument("--offset-order", action="store_true", help="go by offsets alone, not by record times")
+        sub.add_argument("--key", action="append", metavar="COLUMN", help="with --schema: a column of the key")
+        sub.add_argument("--insert-only", action="append", default=[], metavar="COLUMN", help="one that updates keep")
+        sub.add_argument("--event-time", metavar="COLUMN", help="the one that says when a change happened")
         variant = sub.add_mutually_exclusive_group()
+        variant.add_argument("--schema", metavar="COLUMNS", help="sync a table of these typed columns, not users")
+        variant.add_argument("--lookup", metavar="FOLDER", help="enrich from this Parquet table of profile versions")
         variant.add_argument("--staging", metavar="FOLDER", help="apply each minute by event time, through this table")
         variant.add_argument("--add-field", action="append", metavar="NAME", help="widen the target by this field")
         variant.add_argument("--follow-schema", action="store_true", help="follow added, renamed and retyped fields")

@@ -31,14 +31,14 @@ def violation() -> Column:
     )
 
 
-def rejection() -> Column:
+def rejection(lacks_key: str) -> Column:
     """Why the table refuses a change, given its ``violation`` and whether its user is ``present``.
 
     A bad update of an absent user writes nothing, so it is no error.
     """
     return F.expr(
         f"""CASE WHEN NOT {KNOWN_OP} THEN 'bad_op'
-                 WHEN user_id IS NULL THEN 'null_key'
+                 WHEN {lacks_key} THEN 'null_key'
                  WHEN op = 'c' AND present THEN 'duplicate_create'
                  WHEN op = 'c' OR (op = 'u' AND present) THEN violation END"""
     )

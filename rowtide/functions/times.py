@@ -13,10 +13,16 @@ DAY_US = 24 * HOUR_US
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 _GREATEST_MS = (2**63 - 1) // 1000 - DAY_US
+# The epoch milliseconds that a timestamp can hold.
+STORABLE_MS = range(-_GREATEST_MS, _GREATEST_MS + 1)
 
 
 def from_millis(millis: str) -> Column:
-    """Epoch milliseconds as a timestamp. Absurd values saturate, so that one bad message cannot halt a stream."""
+    """Epoch milliseconds as a timestamp.
+
+    Values beyond ``STORABLE_MS`` saturate, so that one bad message cannot halt a stream. A change that would write
+    such a value is refused as ``time_out_of_range``.
+    """
     clamped = f"least(greatest({millis}, -{_GREATEST_MS}), {_GREATEST_MS})"
     return F.expr(f"timestamp_millis(if(({millis}) IS NULL, NULL, {clamped}))")
 

@@ -39,6 +39,11 @@ class Location:
     def parent(self) -> Location:
         return Location(self.spark, self._fs.makeQualified(self._path).getParent().toString())
 
+    @property
+    def full_path(self) -> str:
+        """The absolute path with its file system, which means the same wherever it is resolved."""
+        return self._fs.makeQualified(self._path).toString()
+
     @property
     def local_path(self) -> str:
         """This location as a plain path, for tools that know only the local file system."""
@@ -58,6 +63,15 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    @property
+    def depth(self) -> int:
+        """How many names lead from the file system's root to here."""
+        return self._fs.makeQualified(self._path).depth()
+
+    def size(self) -> int:
+        """The bytes of all files here."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> Location:
         self._fs.mkdirs(self._path)
         return self

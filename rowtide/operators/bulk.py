@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.changes import as_writes
+from rowtide.operators.layout import USERS, TableLayout
 from rowtide.operators.replay import CHANGES_TABLE, REMOVED, Replay, line_up, optional_columns, with_outcomes
 from rowtide.operators.skew import salted_join
 from rowtide.operators.timeline import Timeline, count, greatest
@@ -80,10 +81,11 @@ class HybridReplay:
         order: Sequence[str],
         keep: Sequence[str] = (),
         size: int | None = None,
+        layout: TableLayout = USERS,
     ) -> HybridReplay:
         if optional_columns(table):
-            raise ValueError("the bulk lane cannot maintain a widened table; use Replay")
-        users = line_up(changes, table, order, keep, size).over_key(
+            raise ValueError("the bulk lane maintains only the plain user table; use Replay")
+        users = line_up(changes, table, order, keep, size, layout).over_key(
             changes=count("NOT stored"),
             stored_creation=greatest("if(stored, created_timestamp, NULL)"),
             updated_or_deleted=greatest("(op = 'd' OR op = 'u' AND violation IS NULL) IS TRUE"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions import rules
-from rowtide.functions.times import from_millis, sent_or
+from rowtide.functions.times import STORABLE_MS, from_millis, sent_or
 
 FLAT_COLUMNS = ("op", "user_id", "name", "enriched_data", "created_ms", "modified_ms", "event_ms")
 
@@ -53,15 +53,18 @@ def flat_enriched(changes: DataFrame) -> DataFrame:
     return enrich_changes(flatten_changes(changes))
 
 
-def as_writes(flat: DataFrame) -> DataFrame:
+def as_writes(flat: DataFrame, storable_ms: range = STORABLE_MS) -> DataFrame:
     """Add the timestamps that an enriched change would write, and the ``violation`` that would stop it.
 
     A row time that was not sent becomes the event time rather than the clock's, so a replay gives the same table.
     """
+    created, modified = (sent_or(time, "coalesce(event_ms, 0)") for time in ("created_ms", "modified_ms"))
+    in_range = f"BETWEEN {storable_ms[0]} AND {storable_ms[-1]}"
+    unstorable = f"if({modified} {in_range} AND (op = 'u' OR {created} {in_range}), NULL, 'time_out_of_range')"
     return flat.withColumns(
         {
-            "created_timestamp": from_millis(sent_or("created_ms", "coalesce(event_ms, 0)")),
-            "last_modified_timestamp": from_millis(sent_or("modified_ms", "coalesce(event_ms, 0)")),
-            "violation": rules.violation(),
+            "created_timestamp": from_millis(created),
+            "last_modified_timestamp": from_millis(modified),
+            "violation": F.coalesce(rules.violation(), F.expr(unstorable)),
         }
     )

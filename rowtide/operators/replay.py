@@ -1,4 +1,4 @@
-"""Applying an ordered log of creates, updates and deletes to the user table.
+"""Applying an ordered log of creates, updates and deletes to a keyed table, by default the user table.
 
 This is not "the latest row wins": an update never inserts and keeps the creation time, and a create of a present
 user is refused. Still, no loop is needed. A user is present exactly if the nearest earlier valid create or
@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions import rules
-from rowtide.operators.changes import as_writes
+from rowtide.operators.layout import USERS, TableLayout
 from rowtide.operators.timeline import Timeline, nearest
-from rowtide.schemas import USER_COLUMNS
 
 # Conditions on a step's outcome. A user's row in the starting table is a first step with the outcome 'stored'.
 CREATES_ROW = "outcome IN ('stored', 'inserted')"
@@ -30,13 +29,18 @@ OUTCOMES = ("inserted", "updated", "deleted", "ignored", "rejected")
 REMOVED = "_removed"
 
 
-def optional_columns(table: DataFrame) -> tuple[str, ...]:
-    """The columns by which the user table has been widened."""
-    return tuple(column for column in table.columns if column not in USER_COLUMNS)
+def optional_columns(table: DataFrame, layout: TableLayout = USERS) -> tuple[str, ...]:
+    """The columns by which the table has been widened."""
+    return tuple(column for column in table.columns if column not in layout.columns)
 
 
 def line_up(
-    changes: DataFrame, table: DataFrame, order: Sequence[str], keep: Sequence[str] = (), size: int | None = None
+    changes: DataFrame,
+    table: DataFrame,
+    order: Sequence[str],
+    keep: Sequence[str] = (),
+    size: int | None = None,
+    layout: TableLayout = USERS,
 ) -> Timeline:
     """Each user's stored row, then its changes in ``order``, without copies.
 
@@ -47,21 +51,21 @@ def line_up(
     if "defect" not in changes.columns:
         changes = changes.withColumn("defect", F.expr("string(NULL)"))
     patch = ["patch"] if "patch" in changes.columns else []
-    carried = dict.fromkeys([*order, *keep, *patch, *USER_COLUMNS, "violation", "defect"])
-    writes = as_writes(changes).selectExpr(*carried, "if(defect IS NULL, op, NULL) AS op", "false AS stored")
+    carried = dict.fromkeys([*order, *keep, *patch, *layout.columns, "violation", "defect"])
+    writes = layout.as_writes(changes).selectExpr(*carried, "if(defect IS NULL, op, NULL) AS op", "false AS stored")
 
-    stored = [*(column for column in table.columns if column in USER_COLUMNS), "'c' AS op", "true AS stored"]
-    if optional := optional_columns(table):
+    stored = [*(column for column in table.columns if column in layout.columns), "'c' AS op", "true AS stored"]
+    if optional := optional_columns(table, layout):
         stored.append(f"struct({', '.join(f'struct(`{name}` AS value) AS `{name}`' for name in optional)}) AS patch")
 
     # Stored rows are null in the order columns, which sorts them first.
     steps = writes.unionByName(table.selectExpr(*stored), allowMissingColumns=True)
-    return Timeline.of(steps, ["user_id"], order, drop_copies=True, sample_from=changes, size=size)
+    return Timeline.of(steps, layout.key, order, drop_copies=True, sample_from=changes, size=size)
 
 
-def with_outcomes(steps: Timeline) -> Timeline:
+def with_outcomes(steps: Timeline, layout: TableLayout = USERS) -> Timeline:
     """Add ``reason`` and ``outcome`` to steps that know whether their user is ``present``."""
-    return steps.with_columns(reason=F.coalesce("defect", rules.rejection())).with_columns(
+    return steps.with_columns(reason=F.coalesce("defect", rules.rejection(layout.lacks_key))).with_columns(
         outcome=F.when(F.col("stored"), "stored").otherwise(rules.outcome())
     )
 
@@ -72,6 +76,7 @@ class Replay:
 
     steps: Timeline
     optional: tuple[str, ...] = ()
+    layout: TableLayout = USERS
 
     @classmethod
     def of(
@@ -81,15 +86,16 @@ class Replay:
         order: Sequence[str] = ("seq",),
         keep: Sequence[str] = (),
         size: int | None = None,
+        layout: TableLayout = USERS,
     ) -> Replay:
         """Play ``changes`` against ``table``. The arguments are those of :func:`line_up`."""
-        return cls.along(line_up(changes, table, order, keep, size), optional_columns(table))
+        return cls.along(line_up(changes, table, order, keep, size, layout), optional_columns(table, layout), layout)
 
     @classmethod
-    def along(cls, lined_up: Timeline, optional: tuple[str, ...] = ()) -> Replay:
+    def along(cls, lined_up: Timeline, optional: tuple[str, ...] = (), layout: TableLayout = USERS) -> Replay:
         leaves_present = "CASE WHEN op = 'd' THEN false WHEN op = 'c' AND violation IS NULL THEN true END"
         steps = lined_up.look_back(present=nearest(leaves_present)).with_columns(present=F.expr("present IS TRUE"))
-        return cls(with_outcomes(steps), optional)
+        return cls(with_outcomes(steps, layout), optional, layout)
 
     @property
     def shared(self) -> DataFrame:
@@ -106,12 +112,11 @@ class Replay:
         def last(value: str, among: str) -> str:
             return f"max_by({value}, if(({among}) AND (stored OR {condition}), {self.steps.position}, NULL))"
 
-        latest = last("struct(outcome, name, enriched_data, last_modified_timestamp)", EFFECTIVE)
+        latest = last(f"struct({', '.join(('outcome', *self.layout.updated))})", EFFECTIVE)
         fields = {
-            "name": f"{latest}.name",
-            "enriched_data": f"{latest}.enriched_data",
-            "created_timestamp": last("created_timestamp", CREATES_ROW),
-            "last_modified_timestamp": f"{latest}.last_modified_timestamp",
+            name: last(name, CREATES_ROW) if name in self.layout.insert_only else f"{latest}.{name}"
+            for name in self.layout.columns
+            if name not in self.layout.key
         }
         for name in self.optional:
             patch = f"patch.`{name}`"
@@ -121,11 +126,11 @@ class Replay:
 
     def per_user(self, *aggregates: Column) -> DataFrame:
         """Aggregate each user's steps that took effect."""
-        return self.steps.where(EFFECTIVE).rows.groupBy("user_id").agg(*aggregates)
+        return self.steps.where(EFFECTIVE).rows.groupBy(*self.layout.key).agg(*aggregates)
 
     def table(self) -> DataFrame:
         """The table after all changes."""
-        return self.per_user(self.row_after().alias("row")).where("row IS NOT NULL").select("user_id", "row.*")
+        return self.per_user(self.row_after().alias("row")).where("row IS NOT NULL").select(*self.layout.key, "row.*")
 
     def delta(self) -> DataFrame:
         """The net effect: the final row of each user that changed, or a mark that it is removed."""
@@ -133,7 +138,7 @@ class Replay:
             self.row_after().alias("row"), F.expr(f"any({CHANGES_TABLE}) AS changed"), F.expr("any(stored) AS existed")
         )
         return users.where("changed AND (existed OR row IS NOT NULL)").selectExpr(
-            "user_id", "row.*", f"row IS NULL AS {REMOVED}"
+            *self.layout.key, "row.*", f"row IS NULL AS {REMOVED}"
         )
 
 

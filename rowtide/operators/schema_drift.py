@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Row
@@ -12,23 +13,16 @@ from pyspark.sql.types import StructType
 from rowtide.functions import json_values as js
 from rowtide.functions.rules import KNOWN_OP
 from rowtide.operators import envelopes
+from rowtide.operators.replay import CREATES_ROW, WRITES_ROW, Replay
 from rowtide.schemas import USER_COLUMNS
 
-# The agreed fields of each place, and the kinds of value from which each can be read.
-_TEXT = {"text", "time", "whole", "decimal", "boolean"}
-_TIME = {"time", "whole"}
-_AGREED = {
-    "envelope": {"op": {"text"}, "before": {"nested"}, "after": {"nested"}, "timestamp": _TIME},
-    "image": {"userId": _TEXT, "name": _TEXT, "createdTimestamp": _TIME, "lastModifiedTimestamp": _TIME},
-}
-
 # Column types from narrow to wide, with the kinds of value that each holds. Anything else takes a string.
 _COLUMN_TYPES = {"boolean": {"boolean"}, "bigint": {"whole"}, "double": {"whole", "decimal"}}
 
-# A producer that sends data as field names must not widen the table without end.
-MOST_MAPPED_FIELDS = 200
-# How often a field must have stood in for a missing one before that alone counts as a rename.
-_RENAME_EVIDENCE = 20
+# A producer that sends data as field names must not widen the table without end. Beyond this many added fields,
+# values are kept by name in one map column.
+MOST_ADDED_COLUMNS = 200
+OTHER_FIELDS = "other_fields"
 
 
 def text_patch(fields: list[str]) -> Column:
@@ -59,37 +53,10 @@ def envelope_versions(records: DataFrame) -> DataFrame:
     )
 
 
-def new_fields(versions: DataFrame) -> DataFrame:
-    """The fields of some envelope versions that are not agreed, most frequent first.
-
-    Each comes with the ``kinds`` of its values and the agreed fields that it has been seen ``beside``.
-    """
-    places = ", ".join(
-        f"struct('{place if place in _AGREED else 'image'}' AS place, {envelopes.fields_of(place)} AS fields,"
-        f" array{known} AS known)"
-        for place, known in envelopes.KNOWN_FIELDS.items()
-    )
-    kind = f"""CASE regexp_extract(schema_of_variant(value), '^[A-Z]+', 0)
-                    WHEN 'VOID' THEN NULL
-                    WHEN 'STRING' THEN if({js.millis("string(value)", iso=True)} IS NULL, 'text', 'time')
-                    WHEN 'BIGINT' THEN 'whole'
-                    WHEN 'BOOLEAN' THEN 'boolean'
-                    WHEN 'DECIMAL' THEN 'decimal'
-                    WHEN 'DOUBLE' THEN 'decimal'
-                    ELSE 'nested' END"""
-    return (
-        envelopes.parse(versions, "example")
-        .selectExpr("records", f"inline(array({places}))")
-        .selectExpr("*", "array_intersect(known, map_keys(fields)) AS beside", "explode(fields) AS (name, value)")
-        .where("NOT array_contains(known, name)")
-        .groupBy("place", "name")
-        .agg(
-            F.expr("sum(records) AS records"),
-            F.expr(f"collect_set({kind}) AS kinds"),
-            F.expr("array_distinct(flatten(collect_set(beside))) AS beside"),
-        )
-        .orderBy(F.desc("records"), "place", "name")
-    )
+def merged_versions(versions: DataFrame) -> DataFrame:
+    """The envelope versions of several batches as if they were one."""
+    totals = ("sum(records)", "min(first_seen)", "max(last_seen)", "min(example)")
+    return versions.groupBy("shape").agg(*map(F.expr, totals)).toDF(*versions.columns)
 
 
 @dataclass
@@ -97,41 +64,47 @@ class FieldMapping:
     """How the fields that producers send map to the agreed fields and to added columns.
 
     ``renamed`` gives, per place, the agreed field for a name in use. ``added`` gives the column for a new image
-    field, and ``kinds`` the kinds of value that each such column has held.
+    field, and ``kinds`` the kinds of value that each such column has held. With ``keeps_others``, all other image
+    fields go to the map column ``other_fields`` as text.
     """
 
-    renamed: dict[str, dict[str, str]] = field(default_factory=lambda: {place: {} for place in _AGREED})
+    renamed: dict[str, dict[str, str]] = field(default_factory=dict)
     added: dict[str, str] = field(default_factory=dict)
     kinds: dict[str, list[str]] = field(default_factory=dict)
+    keeps_others: bool = False
 
     @classmethod
     def for_table(cls, schema: StructType) -> FieldMapping:
         """A first mapping for a table that may have been widened before, so that no column gets a narrower type."""
-        added = (column for column in schema if column.name not in USER_COLUMNS)
+        added = (column for column in schema if column.name not in (*USER_COLUMNS, OTHER_FIELDS))
         types = {column.name: column.dataType.simpleString() for column in added}
-        return cls(kinds={name: sorted(_COLUMN_TYPES.get(kind, {"text"})) for name, kind in types.items()})
+        kinds = {name: sorted(_COLUMN_TYPES.get(kind, {"text"})) for name, kind in types.items()}
+        return cls(kinds=kinds, keeps_others=OTHER_FIELDS in schema.names)
 
     @property
     def column_types(self) -> dict[str, str]:
         """The narrowest type for each added column that has had a value."""
-        return {
+        types = {
             column: next((name for name, holds in _COLUMN_TYPES.items() if holds >= set(kinds)), "string")
             for column, kinds in self.kinds.items()
             if kinds
         }
+        return types | ({OTHER_FIELDS: "map<string, string>"} if self.keeps_others else {})
 
-    def learn(self, fields: list[Row]) -> None:
-        """Take in rows of :func:`new_fields`. What has been decided for a name is never reversed."""
+    def rename(self, fields: Iterable[Row]) -> None:
+        """Read these fields, and only these, as the agreed ones that they stand in for."""
+        self.renamed = {"envelope": {}, "image": {}}
         for seen in fields:
-            is_image = seen.place == "image"
-            undecided = seen.name not in self.renamed[seen.place] and not (is_image and seen.name in self.added)
-            if undecided and sum(map(len, (self.added, *self.renamed.values()))) < MOST_MAPPED_FIELDS:
-                if agreed := _renamed_from(seen, fields):
-                    self.renamed[seen.place][seen.name] = agreed
-                elif is_image:
-                    self.added[seen.name] = _column_name(seen.name)
-            if is_image and (column := self.added.get(seen.name)):
+            self.renamed[seen.place][seen.name] = seen.agreed
+
+    def add(self, fields: Iterable[Row]) -> None:
+        """Give image fields a column each while there is room, and take in the kinds of their values."""
+        for seen in fields:
+            if seen.name in self.added or len(self.added) < MOST_ADDED_COLUMNS:
+                column = self.added.setdefault(seen.name, _column_name(seen.name))
                 self.kinds[column] = sorted({*self.kinds.get(column, ()), *seen.kinds})
+            else:
+                self.keeps_others = True
 
     def read(self, records: DataFrame) -> DataFrame:
         """Read envelopes of any version as flat changes, with a ``defect`` and a ``patch`` of the added columns.
@@ -148,9 +121,15 @@ class FieldMapping:
             for name in (*values, *envelopes.SIDES)
         )
         defect = f"""CASE WHEN envelope IS NULL OR {unreadable} THEN 'malformed'
-                          WHEN {KNOWN_OP} AND image IS NULL THEN 'no_image' END AS defect"""
+                          WHEN {KNOWN_OP} AND image IS NULL THEN 'no_image' ELSE defect END AS defect"""
         typed = envelopes.computed_once(self._with_sent_values(records), values)
-        return typed.select(*records.columns, *values, F.expr(defect), *self._patch())
+        return typed.select(*records.drop("defect").columns, *values, F.expr(defect), *self._patch())
+
+    def uses(self, records: DataFrame, fields: Iterable[Row]) -> DataFrame:
+        """Add each record's ``user_id``, and whether it ``uses`` one of the fields."""
+        has_field = [F.try_element_at(seen.place, F.lit(seen.name)).isNotNull() for seen in fields]
+        user_id, uses = F.expr("string(_user_id) AS user_id"), F.array_max(F.array(*has_field)).alias("uses")
+        return self._with_sent_values(records).select(*records.columns, user_id, uses)
 
     def _with_sent_values(self, records: DataFrame) -> DataFrame:
         """Add the maps ``envelope`` and ``image``, and what was sent for each agreed field as a variant ``_<name>``."""
@@ -177,41 +156,35 @@ class FieldMapping:
             return F.when(sent.isNotNull(), F.struct(sent.try_cast(column_type).alias("value"))).alias(column)
 
         patches = [patch(column, kind) for column, kind in self.column_types.items() if column in self.added.values()]
+        if self.keeps_others:
+            mapped = [*envelopes.IMAGE_FIELDS, *self.renamed["image"], *self.added]
+            others = F.map_filter("image", lambda name, _: ~name.isin(mapped)).cast("map<string, string>")
+            patches.append(F.struct(others.alias("value")).alias(OTHER_FIELDS))
         return [F.struct(*patches).alias("patch")] if patches else []
 
 
-def _first_sent(fields: str, names: list[str]) -> Column:
-    return F.coalesce(*(F.try_element_at(fields, F.lit(name)) for name in names))
-
-
-def _renamed_from(seen: Row, fields: list[Row]) -> str | None:
-    """The agreed field that a new one replaces, if any.
-
-    Another spelling of the same name always does. Otherwise the two must never come together and must hold the
-    same kind of value, and either the new name contains the old one, or the two are each other's only candidates
-    over enough records.
-    """
-    for name in _AGREED[seen.place]:
-        if _letters(name) == _letters(seen.name):
-            return name
-
-    def candidates(row: Row) -> list[str]:
-        agreed = _AGREED[row.place].items()
-        return [name for name, kinds in agreed if name not in row.beside and row.kinds and kinds >= set(row.kinds)]
+class ReplayWithOtherFields(Replay):
+    """Patches the map of other fields name by name, as if each were a column of its own."""
 
-    replaced = candidates(seen)
-    if alike := [name for name in replaced if _letters(name) in _letters(seen.name)]:
-        return alike[0]
-    rivals = [row for row in fields if row.place == seen.place and set(replaced) & set(candidates(row))]
-    return replaced[0] if len(replaced) == len(rivals) == 1 and seen.records >= _RENAME_EVIDENCE else None
+    def delta(self) -> DataFrame:
+        writes = self.steps.where(WRITES_ROW).rows.withColumn("place", F.expr(self.steps.position))
+        entries = (
+            writes.selectExpr("user_id", "place", f"explode(patch.{OTHER_FIELDS}.value)")
+            .groupBy("user_id", "key")
+            .agg(F.expr("max_by(value, place) AS value"), F.expr("max(place) AS place"))
+            .join(writes.where(CREATES_ROW).groupBy("user_id").agg(F.expr("max(place) AS created")), "user_id")
+            .where("place >= created AND value IS NOT NULL")
+        )
+        others = F.map_from_entries(F.sort_array(F.collect_list(F.struct("key", "value")))).alias(OTHER_FIELDS)
+        return super().delta().drop(OTHER_FIELDS).join(entries.groupBy("user_id").agg(others), "user_id", "left")
 
 
-def _letters(name: str) -> str:
-    return re.sub(r"[^a-z0-9]", "", name.lower())
+def _first_sent(fields: str, names: list[str]) -> Column:
+    return F.coalesce(*(F.try_element_at(fields, F.lit(name)) for name in names))
 
 
 def _column_name(name: str) -> str:
     """A field's name in snake case, which different spellings of it share. It never takes a built-in column."""
     spaced = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", " ", name).encode("ascii", "backslashreplace").decode()
     column = "_".join(re.findall(r"[a-z0-9]+", spaced.lower()))
-    return column if column[:1].isalpha() and column not in USER_COLUMNS else f"field_{column}"
+    return column if column[:1].isalpha() and column not in (*USER_COLUMNS, OTHER_FIELDS) else f"field_{column}"

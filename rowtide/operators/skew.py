@@ -78,13 +78,13 @@ def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(rows) if at_most <= BROADCAST_ROWS.of(rows.sparkSession) else rows
 
 
-def narrowed_to(rows: DataFrame, keys: DataFrame, key: str, at_most: int) -> DataFrame:
+def narrowed_to(rows: DataFrame, keys: DataFrame, key: Sequence[str], at_most: int) -> DataFrame:
     """The rows whose ``key`` is among the ``at_most`` given ones, and the rare others that share a hash with one.
 
     Hashes have a fixed width, so their number bounds the broadcast that spares ``rows`` a shuffle.
     """
-    wanted = broadcast_if_few(keys.select(F.xxhash64(key).alias("_wanted")).distinct(), at_most)
-    return rows.join(wanted, F.expr(f"xxhash64({key}) = _wanted"), "left_semi")
+    wanted = broadcast_if_few(keys.select(F.xxhash64(*key).alias("_wanted")).distinct(), at_most)
+    return rows.join(wanted, F.xxhash64(*key) == F.col("_wanted"), "left_semi")
 
 
 def spread_over_cores(rows: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def source_rows(dump: DataFrame) -> DataFrame:
 def initial_rows(dump: DataFrame, loaded_at: datetime) -> DataFrame:
     """The user table that the dump stands for. Times that are not known become ``loaded_at``."""
     users = enrich_changes(source_rows(dump)).withColumn("event_ms", F.expr(f"unix_millis({instant(loaded_at)})"))
-    return as_writes(users).select(*USER_COLUMNS)
+    return as_writes(users.withColumn("op", F.lit("c"))).select(*USER_COLUMNS)
 
 
 def verdicts(dump: DataFrame, table: DataFrame) -> DataFrame:

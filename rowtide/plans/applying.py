@@ -13,7 +13,8 @@ from rowtide.operators.topic import ARRIVAL_ORDER
 from rowtide.plans.workspace import Workspace, job
 from rowtide.schemas import USER_COLUMNS
 from rowtide.sinks.database import Database, DatabaseTable
-from rowtide.sinks.loader import Load, Loader
+from rowtide.sinks.database_loader import DatabaseLoader
+from rowtide.sinks.loader import Load
 from rowtide.sinks.tables import VersionedTable
 
 
@@ -31,12 +32,12 @@ def replay_by_event_time(work: Workspace) -> Replay:
     return Replay.of(changes, work.table("enriched_user"), ["event_ms", "seq"])
 
 
-def save_replay(work: Workspace, replay: Replay) -> DataFrame:
-    """Write the new ``enriched_user``, and the refused changes with their reasons to ``quarantine``."""
+def save_replay(work: Workspace, replay: Replay, note: dict | None = None) -> DataFrame:
+    """Write the new ``enriched_user`` with its ``note``, and the refused changes with reasons to ``quarantine``."""
     with cached(replay.shared):
         rejected = replay.outcomes().where("outcome = 'rejected'")
         work.save("quarantine", rejected.select(*replay.steps.order, "op", *USER_COLUMNS, "reason").hint("rebalance"))
-        return work.save("enriched_user", replay.table())
+        return VersionedTable(work.out / "enriched_user").replace(replay.table(), note)
 
 
 @job
@@ -159,5 +160,5 @@ def write_changes_to_database(
     work = Workspace(spark, data_dir, out_dir)
     target = DatabaseTable(database or Database.embedded(work.out / "database"))
     target.create_if_missing(work.table("enriched_user"))
-    Loader(target, work.out).apply(Load.named_by_contents(work.table("staged_changes"), ["seq"]))
+    DatabaseLoader(target, work.out).apply(Load.named_by_contents(work.table("staged_changes"), ["seq"]))
     return target.read()

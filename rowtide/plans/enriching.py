@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from rowtide.functions.times import happened_at
 from rowtide.operators import enrichment
 from rowtide.operators.changes import keyed_changes
+from rowtide.operators.fingerprint import fingerprint
 from rowtide.operators.replay import Replay
 from rowtide.plans.applying import save_replay
 from rowtide.plans.workspace import Workspace, job
-from rowtide.sinks.tables import LoadLog
+from rowtide.sinks.tables import LoadLog, VersionedTable
 
 _SETTLED = "outcome IN ('released', 'superseded')"
 
@@ -48,8 +49,8 @@ def quarantine_failed_keys(spark: SparkSession, data_dir: str, out_dir: str | No
 def redrive_enrichment_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Retry the changes in the error table against the newest lookup data, without overwriting newer rows.
 
-    Each run adds one load to ``redriven``, partitioned by outcome. The released partition has flat, enriched
-    changes that are ready to apply; the waiting and unusable ones are what remains of the error table. A run
+    Each run adds the changes that it settles to ``redriven``, partitioned by outcome; the released ones are flat,
+    enriched and ready to apply. The waiting and unusable ones are written as the new ``enrichment_errors``. A run
     skips what earlier runs have settled, so nothing is released twice. Returns the latest outcome of every change.
     """
     return _redrive(Workspace(spark, data_dir, out_dir)).select("seq", "user_id", "outcome", "enriched_data")
@@ -57,10 +58,20 @@ def redrive_enrichment_errors(spark: SparkSession, data_dir: str, out_dir: str |
 
 @job
 def reapply_released_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Retry the error table, and apply the changes that this releases to the user table in their original order."""
+    """Retry the error table, and apply the changes that this releases to the user table in their original order.
+
+    The new table is written together with a note of the loads of ``redriven`` that it has taken, so none is applied
+    twice. A later run builds on that table, unless the given one has moved on since.
+    """
     work = Workspace(spark, data_dir, out_dir)
-    released = _redrive(work).where("outcome = 'released'")
-    return save_replay(work, Replay.of(released, work.table("enriched_user")))
+    _redrive(work)
+    runs, output = LoadLog(work.out / "redriven"), VersionedTable(work.out / "enriched_user")
+    table = work.table("enriched_user")
+    before, now = output.last_note({"loads": [], "given": None}), {"loads": runs.loads(), "given": fingerprint(table)}
+    if before["given"] == now["given"]:
+        table = output.read().select(*table.columns)
+    released = runs.read_except(before["loads"]).where("outcome = 'released'")
+    return save_replay(work, Replay.of(enrichment.not_superseded(released, table), table), now)
 
 
 @job
@@ -84,6 +95,10 @@ def _redrive(work: Workspace) -> DataFrame:
     if earlier_runs := len(runs.loads()):
         errors = errors.dropDuplicates(["seq"]).join(runs.read().where(_SETTLED), "seq", "left_anti")
 
-    this_run = f"{earlier_runs:06d}"
-    runs.append(this_run, enrichment.triage_errors(errors, work.table("user_lookup"), work.table("enriched_user")))
-    return runs.read().where(_SETTLED).union(runs.read(this_run).where(f"NOT {_SETTLED}"))
+    triaged = enrichment.triage_errors(errors, work.table("user_lookup"), work.table("enriched_user"))
+    triaged = work.save("last_triage", triaged)
+    runs.append(f"{earlier_runs:06d}", triaged.where(_SETTLED))
+    remaining = triaged.where(f"NOT {_SETTLED}")
+    as_stored = remaining.selectExpr("seq", "batch_id", "noted_user_id AS user_id", "msg_value", "reason")
+    work.save("enrichment_errors", as_stored)
+    return runs.read().where(_SETTLED).unionByName(remaining)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.location import Location
 from rowtide.operators import envelopes, topic
+from rowtide.operators.fingerprint import fingerprint
 from rowtide.plans.workspace import Workspace, job
 from rowtide.sinks import publisher
 from rowtide.sources.change_files import numbered_lines, scan_files, write_files
@@ -15,9 +16,11 @@ _RECORD = ("partition_id", "log_offset", "msg_key", "msg_value")
 
 
 def restored_exports(work: Workspace) -> Location:
-    """The folder of JSON-lines files that the table ``change_lines`` holds the lines of."""
-    write_files(work.table("change_lines"), work.out / "exports")
-    return work.out / "exports"
+    """The folder of JSON-lines files that the table ``change_lines`` now holds the lines of."""
+    lines = work.table("change_lines")
+    if not (folder := work.out / "exports" / fingerprint(lines)).exists():
+        write_files(lines, folder)
+    return folder
 
 
 def output_topic(work: Workspace) -> FolderTopic:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rowtide.caching import cached
 from rowtide.operators import envelopes, source_dump
+from rowtide.operators.fingerprint import fingerprint
 from rowtide.operators.replay import REMOVED
 from rowtide.plans.workspace import Workspace, job
 from rowtide.sinks.keyed_table import KeyedTable
@@ -24,15 +25,17 @@ def initial_load(
 ) -> DataFrame:
     """Create the user table and fill it from the dump, before change capture starts.
 
-    Rows that break a limit go to ``quarantine``. Loading the same dump again changes nothing.
+    Rows that break a limit go to ``quarantine``. Loading a dump again changes nothing; another replaces the rows.
     """
     work = Workspace(spark, data_dir, out_dir)
     dump, target = work.table("legacy_users"), KeyedTable(work.out / "enriched_user")
     work.save("quarantine", source_dump.unloadable_rows(dump))
     target.create_if_missing()
-    if not target.has_load(load_id := f"dump-{_stamp(taken_at)}"):
+    if not target.has_load(load_id := f"dump-{_stamp(taken_at)}-{fingerprint(dump)}"):
+        rows = source_dump.initial_rows(dump, taken_at).withColumn(REMOVED, F.lit(False))
+        left_over = target.read().join(rows, "user_id", "left_anti").withColumn(REMOVED, F.lit(True))
         with target.transaction(load_id) as transaction:
-            transaction.stage(source_dump.initial_rows(dump, taken_at).withColumn(REMOVED, F.lit(False)))
+            transaction.stage(rows.unionByName(left_over))
             transaction.commit()
     return target.read()
 
@@ -54,7 +57,7 @@ def snapshot_diff_to_changes(
     work = Workspace(spark, data_dir, out_dir)
     repairs = source_dump.repairs(work.table("legacy_users"), work.table("enriched_user"), taken_at)
     # A user's steps come out of one row, so they stay next to each other and in order without a sort.
-    write_export(repairs.select(envelopes.encode()), work.out / "exports", f"repairs-{_stamp(taken_at)}.jsonl")
+    write_export(repairs.select(envelopes.encode()), work.out / "exports", f"repairs-{_stamp(taken_at)}")
     return repairs.selectExpr(
         "user_id", "step_no", "op", "before_image.name AS before_name", "after_image.name AS after_name"
     )

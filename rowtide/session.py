@@ -25,6 +25,8 @@ HOT_KEY_ROWS = Setting("spark.rowtide.hotKeyRows", 100_000)
 HOT_KEY_PERCENT = Setting("spark.rowtide.hotKeyPercent", 100)
 # The most rows of fixed width (hashes, positions) that are broadcast; more are joined by a shuffle.
 BROADCAST_ROWS = Setting("spark.rowtide.broadcastRows", 2_000_000)
+# About how many rows one bucket of a keyed Parquet table holds.
+BUCKET_ROWS = Setting("spark.rowtide.bucketRows", 2_000_000)
 # About how many rows per core one delivery holds when a stored table is played back as a stream.
 DELIVERY_ROWS_PER_CORE = Setting("spark.rowtide.deliveryRowsPerCore", 2_000_000)
 

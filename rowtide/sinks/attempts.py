@@ -31,6 +31,7 @@ class Attempt:
     commit_retries: int = 0
     outcomes: dict[str, int] = field(default_factory=dict)
     error: str | None = None
+    attempt_id: int = field(default_factory=time.time_ns)
 
 
 class AttemptLog:
@@ -44,7 +45,7 @@ class AttemptLog:
 
     def __init__(self, location: Location):
         self.location = location
-        self._writer = location.spark.sparkContext.appName
+        self.writer = location.spark.sparkContext.appName
 
     def record(self, attempt: Attempt) -> None:
         figures = asdict(attempt)
@@ -53,9 +54,9 @@ class AttemptLog:
         level = logging.INFO if attempt.status == "SUCCESS" else logging.ERROR
         logger.log(level, COMMIT_LINE.format(**{**figures, "commit_ms": attempt.commit_ms or 0}))
 
-        attempt_id, now = time.time_ns(), datetime.now(UTC)
-        row = {"attempt_id": attempt_id, "writer": self._writer, "logged_at": now.isoformat(), **figures}
-        (self.location / f"day={now.date()}" / f"{attempt_id}.json").publish_json(row)
+        now = datetime.now(UTC)
+        row = {"writer": self.writer, "logged_at": now.isoformat(), **figures}
+        (self.location / f"day={now.date()}" / f"{attempt.attempt_id}.json").publish_json(row)
 
     def read(self) -> DataFrame:
         return self.location.spark.read.schema(self.SCHEMA).json(self.location.make_folder().path)

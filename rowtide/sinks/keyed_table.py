@@ -1,44 +1,59 @@
 """A keyed table in Parquet.
 
 Parquet files cannot be updated, and rewriting a large table every minute is out of the question. So a load adds
-only its net changes, a *delta*, and every so often the deltas are folded into a new *snapshot*. The table's folder
-holds numbered parts::
+only its net changes, a *delta*. Every so often the deltas are merged with each other, and only once they have grown
+to a good part of the table are they folded into a new *snapshot*. The table's folder holds numbered parts::
 
     0000000000-schema.json        the columns of the parts that follow
-    0000000001-snapshot/          the whole table
+    0000000001-snapshot/          the whole table; a large one in Spark's buckets, sorted by key
     0000000002-delta-<load id>/   the rows that one load wrote or removed
+    0000000019-merged/            all deltas since the snapshot in one
     _retired/<load id>            loads whose deltas have been cleared away
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from rowtide.functions.times import STORABLE_MS
 from rowtide.location import Location
 from rowtide.operators.replay import REMOVED
 from rowtide.operators.skew import narrowed_to
 from rowtide.schemas import ENRICHED_USER
+from rowtide.session import BROADCAST_ROWS
+from rowtide.sinks import buckets
 
 _SCHEMA = "-schema.json"
 _SNAPSHOT = "-snapshot"
 _DELTA = "-delta-"
+_MERGED = "-merged"
 _DIGITS = 10
+# The snapshot is rewritten when the deltas have reached this share of its bytes.
+_REWRITE_SHARE = 0.25
 
 
 class KeyedTable:
     """A :class:`~rowtide.sinks.target.Target` in a folder, for one writer at a time."""
 
-    def __init__(self, location: Location, key: str = "user_id", schema: str = ENRICHED_USER, most_deltas: int = 16):
+    storable_ms = STORABLE_MS
+
+    def __init__(
+        self,
+        location: Location,
+        key: str | Sequence[str] = "user_id",
+        schema: str = ENRICHED_USER,
+        most_deltas: int = 16,
+    ):
         self.location = location
-        self.key = key
+        self.key = [key] if isinstance(key, str) else list(key)
         self._initial_schema = schema
         self._most_deltas = most_deltas
         self._schemas: dict[str, StructType] = {}
@@ -52,7 +67,7 @@ class KeyedTable:
         if rows is None:
             self._next_part(_SNAPSHOT).make_folder()
         else:
-            self._next_part(_SNAPSHOT).publish(_conformed(rows, schema))
+            buckets.publish(_conformed(rows, schema), rows.count(), self.key, self._next_part(_SNAPSHOT))
 
     @property
     def schema(self) -> StructType:
@@ -75,32 +90,52 @@ class KeyedTable:
             return snapshot.drop(REMOVED)
         changed_keys = reduce(DataFrame.union, (delta.select(self.key) for delta in deltas))
         unchanged = snapshot.drop(REMOVED).join(changed_keys, self.key, "left_anti")
-        return unchanged.unionByName(self._newest(deltas))
+        return unchanged.unionByName(_present(self._newest(deltas)))
 
     def rows_for(self, keys: DataFrame, at_most: int, without: Sequence[str] = ()) -> DataFrame:
-        """The rows of some keys. Unless these are very many, the table is scanned but not shuffled."""
-        return self._newest([narrowed_to(part.drop(*without), keys, self.key, at_most) for part in self._read_parts()])
+        """The rows of some keys. These are broadcast, or sent to the snapshot's buckets; its rows stay put."""
+        snapshot, *deltas = self._read_parts()
+        if at_most <= BROADCAST_ROWS.of(self.location.spark):
+            snapshot = narrowed_to(snapshot, keys, self.key, at_most)
+        else:
+            matching = partial(buckets.read_matching, keys=keys.select(self.key))
+            snapshot = self._read_part(self._current_parts()[0], self._parts(_SCHEMA), matching)
+        parts = [snapshot, *(narrowed_to(delta, keys, self.key, at_most) for delta in deltas)]
+        return _present(self._newest([part.drop(*without) for part in parts]))
 
     @contextmanager
     def transaction(self, load_id: str) -> Iterator[_Transaction]:
-        if len(self._current_parts()) > self._most_deltas:
-            self.compact()
+        """Any tidying up follows the commit, so readers never wait for it and its failure loses no load."""
         delta = self._next_part(_DELTA + quote(load_id, safe=""))
         with self.location.draft() as draft:
             yield _Transaction(self, draft, delta)
         if delta.exists():
             self._written.append(delta)
+            if len(self._current_parts()) > self._most_deltas:
+                self._tidy_up()
 
     def compact(self) -> None:
-        """Fold the deltas into a new snapshot.
-
-        The parts that it replaces stay for readers that are still at work. Older ones go if this run wrote them.
-        """
-        oldest_replaced, snapshot = self._current_parts()[0], self._next_part(_SNAPSHOT)
-        snapshot.publish(self.read())
-        self._written.append(snapshot)
-        while self._written[0].name < oldest_replaced:
-            part = self._written.pop(0)
+        """Fold the deltas into a new snapshot."""
+        size = reduce(DataFrame.union, self._read_parts()).count()
+        with self._replacing_parts(_SNAPSHOT) as snapshot:
+            buckets.publish(self.read(), size, self.key, snapshot)
+
+    def _tidy_up(self) -> None:
+        snapshot_bytes, *delta_bytes = ((self.location / part).size() for part in self._current_parts())
+        if sum(delta_bytes) >= _REWRITE_SHARE * snapshot_bytes:
+            self.compact()
+        else:
+            with self._replacing_parts(_MERGED) as merged:
+                merged.publish(self._newest(self._read_parts()[1:]))
+
+    @contextmanager
+    def _replacing_parts(self, kind: str) -> Iterator[Location]:
+        """The place for a new part. Those that it replaces stay for readers at work; this run's older ones go."""
+        in_use, new = self._current_parts(), self._next_part(kind)
+        yield new
+        unused = [part for part in self._written if part.name not in in_use]
+        self._written = [*(part for part in self._written if part.name in in_use), new]
+        for part in unused:
             if load := part.name.partition(_DELTA)[2]:
                 (self.location / "_retired" / load).make_folder()
             part.discard()
@@ -113,11 +148,13 @@ class KeyedTable:
         return self.location / f"{number:0{_DIGITS}d}{kind}"
 
     def _current_parts(self) -> list[str]:
-        """The names of the newest snapshot and of the deltas after it."""
+        """The names of the newest snapshot and of the deltas after it, merged ones in place of those they hold."""
         names = [name for name in self.location.names() if name[_DIGITS:] != _SCHEMA]
         if not names:
             raise FileNotFoundError(f"no table has been created at {self.location.path}")
-        return names[max(place for place, name in enumerate(names) if name[_DIGITS:] == _SNAPSHOT) :]
+        snapshot = max(name for name in names if name[_DIGITS:] == _SNAPSHOT)
+        merged = max((name for name in names if name[_DIGITS:] == _MERGED), default="")
+        return [snapshot, *(name for name in names if name > snapshot and name >= merged)]
 
     def _schema_in(self, name: str) -> StructType:
         if name not in self._schemas:
@@ -126,30 +163,30 @@ class KeyedTable:
 
     def _read_parts(self) -> list[DataFrame]:
         """The current parts in the current schema, with the mark of removal."""
-        parts, schemas = self._current_parts(), self._parts(_SCHEMA)
+        schemas = self._parts(_SCHEMA)
+        return [self._read_part(part, schemas) for part in self._current_parts()]
 
+    def _read_part(
+        self, part: str, schemas: list[str], read: Callable[[Location, StructType], DataFrame] = Location.read
+    ) -> DataFrame:
         def marked(schema_name: str) -> StructType:
             return StructType([*self._schema_in(schema_name), StructField(REMOVED, BooleanType())])
 
-        def read(part: str) -> DataFrame:
-            written_with = max(name for name in schemas if name < part)
-            rows = (self.location / part).read(marked(written_with))
-            return rows if written_with == schemas[-1] else _conformed(rows, marked(schemas[-1]))
-
-        return [read(part) for part in parts]
+        written_with = max(name for name in schemas if name < part)
+        rows = read(self.location / part, marked(written_with))
+        return rows if written_with == schemas[-1] else _conformed(rows, marked(schemas[-1]))
 
     def _newest(self, parts: list[DataFrame]) -> DataFrame:
-        """Each key's row in the last part that has the key, unless it is removed there."""
-        rows = parts[0]
-        if len(parts) > 1:
-            values = F.struct(*(column for column in rows.columns if column != self.key))
-            rows = (
-                reduce(DataFrame.union, (part.withColumn("_part", F.lit(place)) for place, part in enumerate(parts)))
-                .groupBy(self.key)
-                .agg(F.max_by(values, "_part").alias("_row"))
-                .select(self.key, "_row.*")
-            )
-        return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED)
+        """Each key's row, or mark of removal, in the last part that has the key."""
+        if len(parts) == 1:
+            return parts[0]
+        columns = parts[0].columns
+        return (
+            reduce(DataFrame.union, (part.withColumn("_part", F.lit(place)) for place, part in enumerate(parts)))
+            .groupBy(self.key)
+            .agg(F.max_by(F.struct(*(column for column in columns if column not in self.key)), "_part").alias("_row"))
+            .select(*(column if column in self.key else f"_row.{column}" for column in columns))
+        )
 
 
 @dataclass(frozen=True)
@@ -168,6 +205,10 @@ class _Transaction:
         self.draft.move_to(self.destination)
 
 
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED)
+
+
 def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     """``rows`` with the columns and types of ``schema``; columns that they lack are null."""
     values = {name: F.col(name) if name in rows.columns else F.lit(None) for name in schema.names}

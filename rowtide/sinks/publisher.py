@@ -12,6 +12,7 @@ from rowtide.location import Location
 from rowtide.operators import envelopes
 from rowtide.operators.changes import with_user
 from rowtide.operators.topic import ARRIVAL_ORDER, route_by_key
+from rowtide.sinks.manifest import Manifest
 from rowtide.sinks.tables import VersionedTable
 from rowtide.sources.change_files import numbered_lines, scan_files
 from rowtide.sources.topics import Topic
@@ -24,6 +25,9 @@ def publish_files(folder: Location, topic: Topic, set_aside: Location, by_event_
 
     Lines go in file order, and only their key is read; those without one are set aside. With ``by_event_time`` they
     go in the order in which their changes happened, and malformed ones are set aside too.
+
+    No line is sent twice. Of an export that has grown only the new lines go, and a different one of a known name goes
+    in full. A manifest tells which is which, so old records are read only to recover from a stop.
     """
     with numbered_lines(_routed_lines(scan_files(folder), topic, by_event_time)) as lines:
         return _send_lines(lines, topic, set_aside, by_event_time)
@@ -66,12 +70,26 @@ def _routed_lines(lines: DataFrame, topic: Topic, by_event_time: bool) -> DataFr
 
 def _send_lines(lines: DataFrame, topic: Topic, set_aside: Location, by_event_time: bool) -> DataFrame:
     order = ("event_ms", *_FILE_ORDER) if by_event_time else _FILE_ORDER
-    return _send(lines.withColumn("origin", F.concat_ws(":", *_FILE_ORDER)), order, topic, set_aside)
+    with Manifest(topic.manifest_folder(set_aside.parent)).publishing(lines) as (new_lines, unsure):
+        return _send(new_lines, order, topic, set_aside, check_topic=unsure)
+
 
+def _send(
+    messages: DataFrame, order: Sequence[str], topic: Topic, set_aside: Location, check_topic: bool = True
+) -> DataFrame:
+    """Send the messages that have no ``reason`` against them and add the others to those set aside.
 
-def _send(messages: DataFrame, order: Sequence[str], topic: Topic, set_aside: Location) -> DataFrame:
-    """Send the messages that have no ``reason`` against them and whose ``origin`` the topic does not hold yet."""
-    refused = messages.where("reason IS NOT NULL").select("origin", "msg_value", "reason")
-    VersionedTable(set_aside).replace(refused.hint("rebalance"))
-    topic.send(messages.where("reason IS NULL").join(topic.read().select("origin"), "origin", "left_anti"), order)
+    With ``check_topic``, those that the topic holds already under their ``origin`` are left out.
+    """
+    table, refused = VersionedTable(set_aside), messages.where("reason IS NOT NULL")
+    refused = refused.select("origin", "msg_value", "reason")
+    if not table.versions():
+        table.replace(refused.hint("rebalance"))
+    elif not refused.isEmpty():
+        table.replace(refused.union(table.read()).distinct())
+
+    accepted = messages.where("reason IS NULL")
+    if check_topic:
+        accepted = accepted.join(topic.read(), ["origin", "msg_value"], "left_anti")
+    topic.send(accepted, order)
     return topic.read()

@@ -6,7 +6,8 @@ time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from typing import Any
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from rowtide.location import Location
 
+_NOTE = "_note.json"
+
 
 class LoadLog:
     """An append-only table with a folder per load. Any Parquet reader sees it as a table partitioned by ``load``.
@@ -52,6 +55,11 @@ class LoadLog:
         """The rows of all loads, or of one."""
         return (self.location if load_id is None else self._folder(load_id)).read(self.schema)
 
+    def read_except(self, load_ids: Collection[str]) -> DataFrame:
+        """The rows of all other loads."""
+        rows = self.location.read(StructType([*self.schema]).add("load", "string"))
+        return rows.where(~rows["load"].isin(list(load_ids))).drop("load")
+
     def _folder(self, load_id: str) -> Location:
         return self.location / f"load={quote(load_id, safe='')}"
 
@@ -67,13 +75,17 @@ class VersionedTable:
     def versions(self) -> list[int]:
         return sorted(int(name.removeprefix("version=")) for name in self.location.names())
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's contents and return them as stored.
+    def replace(self, rows: DataFrame, note: Any = None) -> DataFrame:
+        """Make ``rows`` the table's contents and return them as stored. A small JSON ``note`` appears with them.
 
         The version before stays for readers that are still at work. Older ones go if this run wrote them.
         """
         folder = self._folder(max(self.versions(), default=-1) + 1)
-        folder.publish(rows, self._partition_by)
+        with self.location.draft() as draft:
+            rows.write.partitionBy(*self._partition_by).parquet(draft.path)
+            if note is not None:
+                (draft / _NOTE).publish_json(note)
+            draft.move_to(folder)
         self._written.append(folder)
         if len(self._written) > 2:
             self._written.pop(0).discard()
@@ -84,5 +96,9 @@ class VersionedTable:
             raise FileNotFoundError(f"no table has been written to {self.location.path}")
         return self.location.spark.read.parquet(self._folder(versions[-1]).path)
 
+    def last_note(self, default: Any = None) -> Any:
+        notes = (self._folder(version) / _NOTE for version in reversed(self.versions()))
+        return next((note.read_json() for note in notes if note.exists()), default)
+
     def _folder(self, version: int) -> Location:
         return self.location / f"version={version}"

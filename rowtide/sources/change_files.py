@@ -1,7 +1,7 @@
 """Exported JSON-lines files, read in parallel without losing the order of their lines.
 
-An export is a text file, or a folder ``file_name=<name>`` of numbered parts. Its name identifies it, wherever
-in the folder it lies.
+An export is a text file, named by its path within the folder that is read, or a folder ``file_name=<name>`` of
+numbered parts, wherever that lies.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rowtide.caching import cached
 from rowtide.location import Location
+from rowtide.operators.fingerprint import fingerprint
 from rowtide.operators.skew import broadcast_if_few
 
 # A file stream forgets files that are much older than its newest; exports may land in any order.
@@ -23,7 +24,7 @@ _NEVER_TOO_OLD = "36500d"
 
 def scan_files(folder: Location) -> DataFrame:
     """The raw lines of all exports in a folder, for :func:`numbered_lines`."""
-    return _with_place(folder.spark.read.option("recursiveFileLookup", True).text(folder.path))
+    return _with_place(folder.spark.read.option("recursiveFileLookup", True).text(folder.path), folder)
 
 
 def watch_files(folder: Location, files_per_batch: int | None = None) -> DataFrame:
@@ -34,7 +35,7 @@ def watch_files(folder: Location, files_per_batch: int | None = None) -> DataFra
     reader = folder.spark.readStream.options(recursiveFileLookup=True, maxFileAge=_NEVER_TOO_OLD)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_place(reader.text(folder.make_folder().path))
+    return _with_place(reader.text(folder.make_folder().path), folder)
 
 
 @contextmanager
@@ -61,9 +62,7 @@ def numbered_lines(raw: DataFrame) -> Iterator[DataFrame]:
 
 
 def write_files(lines: DataFrame, folder: Location, partition_by: Sequence[str] = ()) -> None:
-    """Restore a table of lines to exports, unless ``folder`` exists. A large export is written in parts."""
-    if folder.exists():
-        return
+    """Restore a table of lines to exports in a new folder. A large export is written in parts."""
     with folder.parent.draft() as draft:
         folders = [*partition_by, "file_name"]
         ordered = lines.repartitionByRange("file_name", "line_no").sortWithinPartitions(*folders, "line_no")
@@ -71,17 +70,22 @@ def write_files(lines: DataFrame, folder: Location, partition_by: Sequence[str]
         draft.move_to(folder)
 
 
-def write_export(texts: DataFrame, folder: Location, name: str) -> None:
-    """Write one column of text as an export with a part per task, unless the folder has an export of this name."""
-    export = folder / f"file_name={quote(name, safe='')}"
-    if not export.exists():
+def write_export(texts: DataFrame, folder: Location, stem: str) -> None:
+    """Write one column of text as the folder's next export, with a part per task, unless it equals the last one.
+
+    Its name is the ``stem``, a running number and a fingerprint of its lines.
+    """
+    prefix, suffix = f"file_name={quote(stem, safe='')}-", f"-{fingerprint(texts)}.jsonl"
+    earlier = [name for name in folder.names() if name.startswith(prefix)]
+    if not (earlier and earlier[-1].endswith(suffix)):
         with folder.draft() as draft:
             texts.write.text(draft.path)
-            draft.move_to(export)
+            draft.move_to(folder / f"{prefix}{len(earlier):04d}{suffix}")
 
 
-def _with_place(text: DataFrame) -> DataFrame:
-    return text.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS block", "value AS line_text")
+def _with_place(text: DataFrame, folder: Location) -> DataFrame:
+    within = f"regexp_replace(_metadata.file_path, '^[^/]*+(//[^/]*+)?+(/[^/]++){{{folder.depth}}}', '') AS path"
+    return text.selectExpr(within, "_metadata.file_block_start AS block", "value AS line_text")
 
 
 def _export_name(path: str) -> str:
@@ -91,6 +95,6 @@ def _export_name(path: str) -> str:
         return f"url_decode(replace({text}, '+', '%2B'))"
 
     folder = f"regexp_extract({path}, '/file_name=([^/]+)/[^/]+$')"
-    return f"""CASE {folder} WHEN '' THEN {unescape(f"substring_index({path}, '/', -1)")}
+    return f"""CASE {folder} WHEN '' THEN {unescape(f"substring({path}, 2)")}
                     WHEN '__HIVE_DEFAULT_PARTITION__' THEN ''
                     ELSE {unescape(unescape(folder))} END"""

@@ -15,24 +15,29 @@ from rowtide.sources.change_files import watch_files, write_files
 _MOST_DELIVERIES = 1_000
 _SAMPLED_ROWS = 20_000
 _LEAST_FILE_ROWS = 4_000
+_FILE_LIST = "_taken/files"
 
 
 class Playback:
     """A table cut into deliveries that land in a watched folder one after the other.
 
     Deliveries follow the whole-number SQL expression ``by``, and rows that are equal in it stay together. There
-    are at least two, and more for large tables, so that no batch outgrows the cluster. An interrupted playback
-    goes on where it stopped when it is opened again on the same ``folder``.
+    are at least two, and more for large tables, so that no batch outgrows the cluster. Opened again on the same
+    ``folder``, a playback goes on where it stopped, and then delivers the rows that the table has gained.
     """
 
     def __init__(self, rows: DataFrame, by: str, folder: Location):
         self._schema = rows.schema
+        self._folder = folder
         self._waiting = folder / "waiting"
         self._landed = (folder / "landed").make_folder()
-        if not self._waiting.exists():
-            size, cores = rows.count(), folder.spark.sparkContext.defaultParallelism
+        if lots := self._waiting.names():
+            rows = self._not_yet_taken(rows)
+        if size := rows.count():
+            cores = folder.spark.sparkContext.defaultParallelism
             count = min(max(2, math.ceil(size / cores / DELIVERY_ROWS_PER_CORE.of(folder.spark))), _MOST_DELIVERIES)
-            self._store(_with_delivery(rows, by, size, count), rows_per_core=math.ceil(size / count / cores))
+            lot = self._waiting / f"{len(lots):06d}"
+            self._store(_with_delivery(rows, by, size, count), lot, rows_per_core=math.ceil(size / count / cores))
 
     def stream(self) -> DataFrame:
         reader = self._landed.spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
@@ -40,20 +45,31 @@ class Playback:
 
     def deliveries(self) -> Iterator[int]:
         """Land the next delivery at each step, and tell how many are left. There is always at least one step."""
-        names = sorted(self._waiting.names(), key=lambda name: int(name.removeprefix("delivery=")))
-        for landed, name in enumerate(names, start=1):
-            (self._waiting / name).move_to(self._landed / name)
-            yield len(names) - landed
-        if not names:
+        waiting = [
+            (lot, name)
+            for lot in self._waiting.names()
+            for name in sorted((self._waiting / lot).names(), key=lambda name: int(name.removeprefix("delivery=")))
+        ]
+        for landed, (lot, name) in enumerate(waiting, start=1):
+            (self._waiting / lot / name).move_to(self._landed / lot / name)
+            yield len(waiting) - landed
+        if not waiting:
             yield 0
 
-    def _store(self, rows: DataFrame, rows_per_core: int) -> None:
+    def _not_yet_taken(self, rows: DataFrame) -> DataFrame:
+        reader = self._folder.spark.read.schema(self._schema)
+        return rows.subtract(reader.parquet(self._folder.path, recursiveFileLookup=True))
+
+    def _store(self, rows: DataFrame, lot: Location, rows_per_core: int) -> None:
         # However few files the table came in, all cores can share the reading of a delivery.
-        self._waiting.publish(rows, ["delivery"], maxRecordsPerFile=max(rows_per_core, _LEAST_FILE_ROWS))
+        lot.publish(rows, ["delivery"], maxRecordsPerFile=max(rows_per_core, _LEAST_FILE_ROWS))
 
 
 class FilePlayback(Playback):
-    """A table of lines played back as the files that they came from. Whole files land, in no particular order."""
+    """A table of lines played back as the files that they came from.
+
+    Whole files land, in no particular order. One whose lines have changed since it landed lands again.
+    """
 
     def __init__(self, lines: DataFrame, folder: Location):
         super().__init__(lines, "hash(file_name)", folder)
@@ -61,8 +77,19 @@ class FilePlayback(Playback):
     def stream(self) -> DataFrame:
         return watch_files(self._landed)
 
-    def _store(self, rows: DataFrame, rows_per_core: int) -> None:
-        write_files(rows, self._waiting, ["delivery"])
+    def _not_yet_taken(self, rows: DataFrame) -> DataFrame:
+        lists = [(self._waiting / lot / _FILE_LIST).path for lot in self._waiting.names()]
+        return rows.join(_file_list(rows).subtract(rows.sparkSession.read.parquet(*lists)), "file_name", "left_semi")
+
+    def _store(self, rows: DataFrame, lot: Location, rows_per_core: int) -> None:
+        with self._waiting.draft() as draft:
+            write_files(rows, draft, ["delivery"])
+            (draft / _FILE_LIST).publish(_file_list(rows))
+            draft.move_to(lot)
+
+
+def _file_list(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("file_name").agg(F.expr("bit_xor(xxhash64(line_no, line_text)) AS fingerprint"))
 
 
 def _with_delivery(rows: DataFrame, by: str, size: int, count: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """A partitioned topic of keyed records: Kafka, or a folder that stands in for it.
 
 Either gives records with the columns of ``schemas.CHANGE_TOPIC`` plus ``origin``, which says where a record was
-published from. That lets a publisher see what it has sent already.
+published from. That lets a publisher that was stopped midway see what it has sent already.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from typing import Protocol
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,6 @@ from pyspark.sql.types import StructType
 
 from rowtide.functions.times import instant
 from rowtide.location import Location
-from rowtide.operators.skew import attach_bounded
 from rowtide.operators.topic import assign_offsets
 from rowtide.schemas import CHANGE_TOPIC
 from rowtide.session import HOT_KEY_ROWS
@@ -36,6 +36,9 @@ class Topic(Protocol):
     def read_stream(self) -> DataFrame:
         """The records as a stream, from the earliest offset."""
 
+    def manifest_folder(self, reports: Location) -> Location:
+        """Where a publisher notes what it has sent to this topic: with the topic if it can, else among its reports."""
+
 
 class FolderTopic:
     """A topic kept as Parquet files, with a folder per send and partition. A send appears whole or not at all."""
@@ -58,11 +61,23 @@ class FolderTopic:
         records = assign_offsets(routed, order).withColumns(
             {"topic": F.lit(self._settings.read_json()["name"]), "appended_at": F.expr(instant(datetime.now(UTC)))}
         )
-        if sends := len(self._log.loads()):
-            ends = self.read().groupBy("partition_id").agg(F.expr("max(log_offset) + 1 AS end_offset"))
-            records = attach_bounded(records, ends, ["partition_id"])
-            records = records.withColumn("log_offset", F.expr("log_offset + coalesce(end_offset, 0)"))
+        sends = len(self._log.loads())
+        if ends := ", ".join(f"{partition}L, {end}L" for partition, end in self._end_offsets(sends).items()):
+            records = records.withColumn("log_offset", F.expr(f"log_offset + coalesce(map({ends})[partition_id], 0)"))
         self._log.append(f"{sends:010d}", records.select(*self._log.schema.names))
+        self._end_offsets(sends + 1)
+
+    def manifest_folder(self, reports: Location) -> Location:
+        return self.location / "_manifest"
+
+    def _end_offsets(self, sends: int) -> dict[int, int]:
+        """Where each partition ends after so many sends. That is worked out once, from the last of them alone."""
+        if not sends:
+            return {}
+        if not (stored := self.location / "_end_offsets" / f"{sends:010d}.json").exists():
+            last = self._log.read(f"{sends - 1:010d}").groupBy("partition_id").agg(F.expr("max(log_offset) + 1"))
+            stored.publish_json(sorted((self._end_offsets(sends - 1) | dict(last.collect())).items()))
+        return dict(stored.read_json())
 
     def read(self) -> DataFrame:
         return self._log.read()
@@ -103,6 +118,9 @@ class KafkaTopic:
         limit = {"maxOffsetsPerTrigger": str(self.records_per_batch)} if self.records_per_batch else {}
         return from_kafka(self.spark.readStream.format("kafka").options(**self.read_options(), **limit).load())
 
+    def manifest_folder(self, reports: Location) -> Location:
+        return reports / "manifests" / quote(f"{self.name}@{self.servers}", safe="")
+
     def read_options(self) -> dict[str, str]:
         return self._options(
             subscribe=self.name,

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from types import SimpleNamespace
 from typing import Literal
 
 from pyspark.errors import StreamingQueryException
@@ -45,10 +44,18 @@ class _StoppingTarget:
     @contextmanager
     def transaction(self, load_id: str) -> Iterator[Transaction]:
         with self.target.transaction(load_id) as transaction:
+            yield _StoppingTransaction(transaction, self.moment)
 
-            def commit() -> None:
-                if self.moment == "after commit":
-                    transaction.commit()
-                raise PlannedStop(self.moment)
 
-            yield SimpleNamespace(rows_for=transaction.rows_for, stage=transaction.stage, commit=commit)
+@dataclass(frozen=True)
+class _StoppingTransaction:
+    transaction: Transaction
+    moment: Moment
+
+    def __getattr__(self, name: str):
+        return getattr(self.transaction, name)
+
+    def commit(self) -> None:
+        if self.moment == "after commit":
+            self.transaction.commit()
+        raise PlannedStop(self.moment)

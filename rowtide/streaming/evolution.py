@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from rowtide.caching import cached
+from rowtide.functions.times import micros
 from rowtide.location import Location
-from rowtide.operators import envelopes, schema_drift
+from rowtide.operators import envelopes, renames, schema_drift
 from rowtide.operators.changes import FLAT_COLUMNS, enrich_changes
-from rowtide.operators.schema_drift import FieldMapping
+from rowtide.operators.replay import Replay
+from rowtide.operators.schema_drift import MOST_ADDED_COLUMNS, FieldMapping, ReplayWithOtherFields
+from rowtide.operators.timeline import Timeline, greatest
 from rowtide.schemas import USER_COLUMNS
 from rowtide.sinks.loader import Loader
 from rowtide.streaming.job import Step
@@ -44,25 +49,83 @@ class MigratingSync(TopicSync):
     """Follows schema changes unattended, without a restart.
 
     Before each micro-batch is applied, the shapes of its envelopes are added to the table ``envelope_versions``.
-    From them the job learns which fields were renamed, added or retyped, and widens the Parquet target to match.
+    From all shapes so far the job learns which fields were renamed, added or retyped, and widens the Parquet target to
+    match. No value of an added field is lost: those that find no room as a column are kept in a map.
+
+    While it is open whether a field is a new name, the records that have it wait, and so do their users' later ones.
+    They are applied in order once that is decided, when the topic is ``patience`` further, or on :meth:`flush`.
     """
 
-    def __init__(self, loader: Loader, checkpoint: Location):
+    def __init__(self, loader: Loader, checkpoint: Location, patience: timedelta = timedelta(hours=1)):
         super().__init__(loader, checkpoint)
+        self.subject = "msg_key"
         self.versions = loader.report("envelope_versions")
+        self._patience = patience
+        self._all_versions = self.carried("all_versions")
         self._mapping = self.carried("field_mapping")
+        self._waiting = self.carried("waiting")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*RECORD_COLUMNS)
+        return stream.selectExpr(*RECORD_COLUMNS, "string(NULL) AS defect")
 
     def process_new(self, rows: DataFrame, size: int, step: Step) -> None:
         self.versions.append(step.load_id, schema_drift.envelope_versions(rows))
+        versions = self.versions.read(step.load_id)
+        versions = schema_drift.merged_versions(versions.union(self._all_versions.rows(step, like=versions)))
         learned = self._mapping.value(step)
         mapping = FieldMapping(**learned) if learned else FieldMapping.for_table(self.loader.target.schema)
-        mapping.learn(schema_drift.new_fields(self.versions.read(step.load_id)).take(schema_drift.MOST_MAPPED_FIELDS))
+        undecided = _learn(mapping, renames.new_fields(self._all_versions.settle(step, versions)))
+
+        records = rows.union(self._waiting.rows(step, like=rows))
+        if undecided:
+            with cached(self._mark_waiting(records, mapping, undecided)) as marked:
+                self._waiting.keep(step, marked.where("waits").select(*rows.columns))
+                mapping.keeps_others |= not marked.where("uses AND NOT waits").isEmpty()
+                self._apply(marked.where("NOT waits").select(*rows.columns), mapping, step)
+        else:
+            self._waiting.keep(step, rows.limit(0))
+            self._apply(records, mapping, step)
+
+    def flush(self) -> None:
+        """Apply the waiting records as if their undecided fields were added ones."""
+        if (step := self.flush_step()) and (waiting := self._waiting.stored_rows(step)) and not waiting.isEmpty():
+            self._apply(waiting, FieldMapping(**self._mapping.value(step) | {"keeps_others": True}), step)
+            self._waiting.keep(step, waiting.limit(0))
+
+    def _mark_waiting(self, records: DataFrame, mapping: FieldMapping, undecided: list[Row]) -> DataFrame:
+        """Add whether each record ``uses`` an undecided field, and whether it ``waits``."""
+        # The undecided field may be the key, so users are told apart as if it were decided.
+        presumed = {place: dict(names) for place, names in mapping.renamed.items()}
+        for seen in undecided:
+            presumed[seen.place][seen.name] = seen.agreed
+        size, now_us = records.selectExpr("count(*)", "max(unix_micros(appended_at))").first()
+        blocks = f"uses AND unix_micros(appended_at) > {now_us - micros(self._patience)}"
+        keyed = replace(mapping, renamed=presumed).uses(records, undecided)
+        users = Timeline.of(keyed, ["user_id"], self.order, drop_copies=True, size=size)
+        marked = users.look_back(blocked=greatest(blocks)).rows
+        return marked.withColumn("waits", F.expr(f"{blocks} OR blocked IS TRUE"))
+
+    def _apply(self, records: DataFrame, mapping: FieldMapping, step: Step) -> None:
         self._mapping.keep(step, asdict(mapping))
-
         columns = [StructField(name, DataType.fromDDL(kind)) for name, kind in mapping.column_types.items()]
         self.loader.target.widen(StructType(columns))
-        with cached(enrich_changes(mapping.read(rows))) as changes:
-            super().process_new(changes, size, step)
+        with cached(enrich_changes(mapping.read(records))) as changes:
+            method = ReplayWithOtherFields if mapping.keeps_others else Replay
+            self.loader.apply(self.load(changes, changes.count(), step), method)
+
+
+def _learn(mapping: FieldMapping, fields: DataFrame) -> list[Row]:
+    """Bring the mapping up to date with the rows of ``renames.new_fields``, and return the undecided ones.
+
+    Only as many names are collected as a table can have added columns. A stand-in beyond that number counts as an
+    added field, so a record that depends on it is quarantined for what it lacks.
+    """
+    with cached(fields):
+        commonest = (F.desc("records"), "place", "name")
+        likeliest = fields.where("agreed IS NOT NULL").orderBy(F.desc("is_settled"), *commonest)
+        stand_ins = likeliest.take(MOST_ADDED_COLUMNS)
+        mapping.rename(seen for seen in stand_ins if seen.is_settled)
+        taken = [seen.name for seen in stand_ins if seen.place == "image"]
+        added = fields.where((F.col("place") == "image") & ~F.col("name").isin(taken))
+        mapping.add(added.orderBy(~F.col("name").isin(list(mapping.added)), *commonest).take(MOST_ADDED_COLUMNS + 1))
+    return [seen for seen in stand_ins if not seen.is_settled]

@@ -1,4 +1,7 @@
-"""Jobs that turn the feed of decoded changes into cleaner feeds."""
+"""Jobs that turn the feed of decoded changes into cleaner feeds.
+
+Those that depend on the order of delivery set rows that break it aside in a table ``overtaken`` beside their output.
+"""
 
 from __future__ import annotations
 
@@ -14,11 +17,12 @@ from rowtide.location import Location
 from rowtide.operators import enrichment, ordering
 from rowtide.operators.changes import keyed_changes
 from rowtide.operators.replay import REMOVED
-from rowtide.operators.skew import broadcast_if_few, narrowed_to
+from rowtide.operators.skew import broadcast_if_few
 from rowtide.operators.timeline import Timeline, count, greatest
 from rowtide.schemas import USER_CHANGES
 from rowtide.sinks.keyed_table import KeyedTable
 from rowtide.sinks.tables import LoadLog
+from rowtide.sources.prefetch import PrefetchedLookup
 from rowtide.streaming.job import FeedJob, Step
 
 TEN_MINUTES = timedelta(minutes=10)
@@ -30,7 +34,7 @@ class ResendFilter(FeedJob):
     """Appends to ``clean`` every change whose content did not come shortly before under another position."""
 
     def __init__(self, clean: Location, checkpoint: Location, within: timedelta = TEN_MINUTES):
-        super().__init__(checkpoint)
+        super().__init__(checkpoint, clean.parent / "overtaken")
         self.clean = LoadLog(clean, USER_CHANGES)
         self._within = within
         self._recent = self.carried("recent")
@@ -48,7 +52,7 @@ class LateCreateMatcher(FeedJob):
     """Appends to ``retries`` the updates and deletes that overtook their user's create, once it has arrived."""
 
     def __init__(self, retries: Location, checkpoint: Location, patience: timedelta = TEN_MINUTES):
-        super().__init__(checkpoint)
+        super().__init__(checkpoint, retries.parent / "overtaken")
         self.retries = LoadLog(retries, f"{_KEYED_CHANGES}, create_seq bigint, waited_ms bigint")
         self._patience = patience
         self._waiting = self.carried("waiting")
@@ -80,7 +84,7 @@ class Reorderer(FeedJob):
     def __init__(
         self, ordered: Location, late: Location, checkpoint: Location, disorder_ms: int = ordering.ALLOWED_DISORDER_MS
     ):
-        super().__init__(checkpoint)
+        super().__init__(checkpoint, late.parent / "overtaken")
         self.ordered = LoadLog(ordered, f"{_KEYED_CHANGES}, release_pos bigint")
         self.late = LoadLog(late, _KEYED_CHANGES)
         self._disorder_ms = disorder_ms
@@ -138,20 +142,20 @@ class Reorderer(FeedJob):
 class PrefetchEnricher(FeedJob):
     """Appends changes to ``enriched`` with the lookup data of the last full hour, and whether that was stale.
 
-    The lookup table is read anew for every micro-batch, so each hour's data is taken up without a restart.
+    Each hour's data is taken up without a restart. The order in which changes are delivered does not matter.
     """
 
     def __init__(self, read_lookup: Callable[[], DataFrame], enriched: Location, checkpoint: Location):
         super().__init__(checkpoint)
         self.enriched = LoadLog(enriched, f"{_KEYED_CHANGES}, enriched_data string, stale boolean")
-        self._read_lookup = read_lookup
+        self._lookup = PrefetchedLookup(read_lookup, checkpoint / "lookup")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return keyed_changes(stream)
 
     def process_new(self, rows: DataFrame, size: int, step: Step) -> None:
-        lookup = narrowed_to(self._read_lookup(), rows, "user_id", size)
-        self.enriched.append(step.load_id, enrichment.enrich_from_prefetch(rows, lookup, size))
+        with self._lookup.versions_for(rows, size) as versions:
+            self.enriched.append(step.load_id, enrichment.enrich_from_prefetch(rows, versions, size))
 
 
 def _size_and_recency(changes: DataFrame, span: timedelta) -> tuple[int, str]:

@@ -19,7 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.caching import cached
 from rowtide.location import Location, runs_in_one_process
+from rowtide.operators.skew import broadcast_if_few
 from rowtide.session import configured
+from rowtide.sinks.tables import LoadLog
 from rowtide.sources.playback import Playback
 
 logger = logging.getLogger(__name__)
@@ -27,6 +29,8 @@ logger = logging.getLogger(__name__)
 EVERY_MINUTE = {"processingTime": "60 seconds"}
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
+_SEEN = ["_partition", "_offset", "_identity", "_subject"]
+
 
 @dataclass(frozen=True)
 class Step:
@@ -96,10 +100,6 @@ class Carried:
 class StreamingJob(ABC):
     """A streaming query that hands each micro-batch to :meth:`process`, perhaps again after a stop."""
 
-    output_mode = "append"
-    # Spark settings for this query, where the session has none of its own.
-    settings: Mapping[str, str] = {}
-
     def __init__(self, checkpoint: Location):
         self.checkpoint = checkpoint
         self.progress = checkpoint / "progress"
@@ -116,17 +116,24 @@ class StreamingJob(ABC):
         writer = (
             self.prepare(stream)
             .writeStream.foreachBatch(lambda rows, number: self.process(rows, Step(self._query_id(), number)))
-            .outputMode(self.output_mode)
             .option("checkpointLocation", self.progress.path)
             .trigger(**trigger)
         )
-        spark, settings = stream.sparkSession, dict(self.settings)
+        spark, settings = stream.sparkSession, {}
         if runs_in_one_process(spark):
-            # Every partition costs a task and state files in every micro-batch; Spark's default suits a cluster.
+            # Every partition costs a task in every micro-batch; Spark's default suits a cluster.
             settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         with configured(spark, settings):
             return writer.start()
 
+    def run(self, stream: DataFrame, trigger: Mapping[str, Any] = EVERY_MINUTE) -> None:
+        """Process the stream until the trigger ends it, and then release whatever is still held."""
+        self.start(stream, trigger).awaitTermination()
+        self.flush()
+
+    def flush(self) -> None:
+        """Release what the job holds back for later input, if anything. Call it on the stopped job."""
+
     def catch_up(self, stream: DataFrame) -> None:
         """Process what the stream holds now, then stop."""
         self.start(stream, UNTIL_CAUGHT_UP).awaitTermination()
@@ -151,37 +158,82 @@ class StreamingJob(ABC):
 
 
 class FeedJob(StreamingJob):
-    """A job on a feed whose ``offset`` rises within each ``partition``, but whose rows may be delivered again.
+    """A job on a feed whose ``offset`` rises within each ``partition``, but whose rows may come again or late.
 
-    Remembering one offset per partition is enough to drop the copies of rows from earlier micro-batches, however
-    late they come. Copies within a micro-batch are left to the operators, which drop them in a shuffle they need
-    anyway.
+    A row is dropped only if its identity has been stored by an earlier micro-batch. That is looked up just for rows
+    that are not beyond their partition's greatest offset so far, and just in the batches that reached as far. Copies
+    within a micro-batch are left to the operators, which drop them in a shuffle they need anyway.
+
+    A new row is *overtaken* if a later one with the same ``subject`` has been processed already. A job that depends
+    on order names a table for these, where they are set aside. Any other job processes them like the rest.
     """
 
     offset = "seq"
     partition = "0L"
+    # What tells rows of one offset apart, and what rows must have in common for their order to matter.
+    identity = "0L"
+    subject = "0L"
 
-    def __init__(self, checkpoint: Location):
+    def __init__(self, checkpoint: Location, overtaken: Location | None = None):
         super().__init__(checkpoint)
+        self.overtaken = overtaken and LoadLog(overtaken)
         self._read_marks = self.carried("read_marks")
+        self._seen = checkpoint / "seen"
 
     @abstractmethod
     def process_new(self, rows: DataFrame, size: int, step: Step) -> None:
         """Like :meth:`process`, for the ``size`` cached rows that are new. Never called without rows."""
 
+    def admit_overtaken(self, rows: DataFrame, step: Step) -> DataFrame:
+        """Deal with overtaken rows, and return those that are to be processed."""
+        if self.overtaken is None:
+            return rows
+        self.overtaken.append(step.load_id, rows.distinct().withColumn("reason", F.lit("overtaken")))
+        return rows.limit(0)
+
     def process(self, rows: DataFrame, step: Step) -> None:
         marks = dict(self._read_marks.value(step, []))
-        known = ", ".join(f"{partition}L, {offset}L" for partition, offset in marks.items())
-        is_new = F.expr(f"({self.offset} <= map({known})[{self.partition}]) IS NOT TRUE" if marks else "true")
         with cached(rows):
-            partitions = (
-                rows.groupBy(F.expr(self.partition).alias("id"))
-                .agg(F.count_if(is_new).alias("new"), F.count_if(~is_new).alias("old"), F.max(self.offset).alias("end"))
-                .collect()
-            )
-            if copies := sum(partition.old for partition in partitions):
-                logger.warning("load %s: dropped %d rows at offsets that have been passed", step.load_id, copies)
-            if size := sum(partition.new for partition in partitions):
-                self.process_new(rows.where(is_new) if copies else rows, size, step)
-                marks.update((partition.id, partition.end) for partition in partitions if partition.new)
-                self._read_marks.keep(step, sorted(marks.items()))
+            bounds = (F.expr(f"min({self.offset}) AS start"), F.expr(f"max({self.offset}) AS end"))
+            parts = rows.groupBy(F.expr(f"{self.partition} AS id")).agg(F.expr("count(*) AS size"), *bounds).collect()
+            if not parts:
+                return
+            size = sum(part.size for part in parts)
+            if behind := [part.start for part in parts if part.id in marks and part.start <= marks[part.id]]:
+                self._process_unseen(rows, size, self._seen_from(min(behind), step), step)
+            else:
+                self.process_new(rows, size, step)
+
+            if not (seen := self._seen / f"{step.number:012d}_{max(part.end for part in parts)}").exists():
+                seen.publish(rows.selectExpr(*self._identities()))
+            marks.update((part.id, max(part.end, marks.get(part.id, part.end))) for part in parts)
+            self._read_marks.keep(step, sorted(marks.items()))
+
+    def _identities(self) -> list[str]:
+        values = (self.partition, self.offset, self.identity, f"xxhash64({self.subject})")
+        return [f"{value} AS {name}" for value, name in zip(values, _SEEN)]
+
+    def _seen_from(self, offset: int, step: Step) -> DataFrame:
+        """The identities from ``offset`` on that earlier steps have stored."""
+        batches = {name: [int(number) for number in name.split("_")] for name in self._seen.names()}
+        wanted = [name for name, (number, end) in batches.items() if number < step.number and end >= offset]
+        reader = self._seen.spark.read.schema(", ".join(f"{name} bigint" for name in _SEEN))
+        return reader.parquet(*((self._seen / name).path for name in wanted)).where(F.col("_offset") >= offset)
+
+    def _process_unseen(self, rows: DataFrame, size: int, seen: DataFrame, step: Step) -> None:
+        reached = seen.groupBy("_partition", "_subject").agg(F.max("_offset").alias("_reached"))
+        unseen = (
+            rows.selectExpr("*", *self._identities())
+            .dropDuplicates(_SEEN[:3])
+            .join(seen, _SEEN[:3], "left_anti")
+            .join(broadcast_if_few(reached, reached.count()), ["_partition", "_subject"], "left")
+            .selectExpr(*rows.columns, "(_offset < _reached) IS TRUE AS _overtaken")
+        )
+        with cached(unseen):
+            n_unseen, n_overtaken = unseen.selectExpr("count(*)", "count_if(_overtaken)").first()
+            logger.warning("%s: dropped %d rows as copies; %d overtaken", step.load_id, size - n_unseen, n_overtaken)
+            new = unseen.where("NOT _overtaken").drop("_overtaken")
+            if n_overtaken:
+                new = new.unionByName(self.admit_overtaken(unseen.where("_overtaken").drop("_overtaken"), step))
+            if size := new.count():
+                self.process_new(new, size, step)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.caching import cached
@@ -16,158 +16,125 @@ from rowtide.operators.changes import keyed_changes
 from rowtide.operators.replay import REMOVED
 from rowtide.sinks.keyed_table import KeyedTable
 from rowtide.sinks.tables import LoadLog
-from rowtide.streaming.job import Step, StreamingJob
+from rowtide.streaming.job import FeedJob, Step
 
 _RATES = "window_start timestamp, creates bigint, updates bigint, deletes bigint, other_ops bigint"
+_OPS = {"creates": "op = 'c'", "updates": "op = 'u'", "deletes": "op = 'd'", "other_ops": f"NOT {KNOWN_OP}"}
 _BURSTS = "user_id string, started_at timestamp, ended_at timestamp, changes bigint, created_and_deleted boolean"
 _ALERTS = "attempt_id bigint, alert string, writer string, raised_at timestamp"
 
 
-def without_copies(changes: DataFrame, floods: bool) -> DataFrame:
-    """Drop the rows of a stream that are delivered again.
-
-    ``arrived_at`` never falls along the feed, so a row behind the watermark can only be a copy, and the state
-    need not reach back further. Spark sends all copies of a row to one task. If they can come in ``floods``, a
-    salted first pass thins them out, at the price of twice the state; a checkpoint is tied to that choice.
-    """
-    changes = changes.withWatermark("arrived_at", "1 second")
-    if floods:
-        salted = changes.withColumn("salt", F.spark_partition_id())
-        changes = salted.dropDuplicates(["seq", "arrived_at", "salt"]).drop("salt")
-    return changes.dropDuplicates(["seq", "arrived_at"])
-
-
-class ChangeRates(StreamingJob):
+class ChangeRates(FeedJob):
     """Keeps a table of how many changes of each kind happened in each sliding window of event time.
 
-    Event time has no watermark here, so a change counts however late it is. The state has one row per window.
+    Each micro-batch adds its counts to the stored ones, so a change counts however late or out of order it comes.
     """
 
-    output_mode = "update"
-    # Nothing here waits for the watermark, so a batch without data would have nothing to emit.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
-    def __init__(
-        self,
-        rates: Location,
-        checkpoint: Location,
-        length: str = "5 minutes",
-        slide: str = "1 minute",
-        floods: bool = False,
-    ):
+    def __init__(self, rates: Location, checkpoint: Location, length: str = "5 minutes", slide: str = "1 minute"):
         super().__init__(checkpoint)
         self.rates = KeyedTable(rates, key="window_start", schema=_RATES)
         self.rates.create_if_missing()
         self._window = F.window("happened_at", length, slide)
-        self._floods = floods
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            without_copies(stream.select("seq", "op", "arrived_at", happened_at().alias("happened_at")), self._floods)
-            .groupBy(self._window)
-            .agg(
-                F.expr("count_if(op = 'c') AS creates"),
-                F.expr("count_if(op = 'u') AS updates"),
-                F.expr("count_if(op = 'd') AS deletes"),
-                F.expr(f"count_if(NOT {KNOWN_OP}) AS other_ops"),
-            )
-            .selectExpr("window.start AS window_start", "* EXCEPT (window)", f"false AS {REMOVED}")
-        )
+        return stream.select("seq", "op", happened_at().alias("happened_at"))
 
-    def process(self, rows: DataFrame, step: Step) -> None:
+    def process_new(self, rows: DataFrame, size: int, step: Step) -> None:
         if self.rates.has_load(step.load_id):
-            _advance_state(rows)
             return
-        with self.rates.transaction(step.load_id) as transaction:
-            transaction.stage(rows)
+        counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in _OPS.items())
+        added = rows.distinct().groupBy(self._window).agg(*counts).selectExpr("window.start AS window_start", *_OPS)
+        with cached(added), self.rates.transaction(step.load_id) as transaction:
+            stored = transaction.rows_for(added.select("window_start"), added.count())
+            totals = added.unionByName(stored).groupBy("window_start").agg(*(F.sum(name).alias(name) for name in _OPS))
+            transaction.stage(totals.withColumn(REMOVED, F.lit(False)))
             transaction.commit()
 
 
-class ChangeBursts(StreamingJob):
+class ChangeBursts(FeedJob):
     """Finds bursts: two or more changes to one user, each arriving less than ``gap`` after the one before.
 
-    A burst is appended to ``closed`` once it is over. Until then it is a session in the query's state.
+    A burst is appended to ``closed`` once it is over, and carried along until then. Changes that are delivered out of
+    order could belong to a closed one, so they are set aside in the table ``overtaken`` beside it.
     """
 
-    # Merging sessions before the shuffle keeps the changes of a busy user from piling up in one task.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-
-    def __init__(
-        self, closed: Location, checkpoint: Location, gap: timedelta = timedelta(seconds=60), floods: bool = False
-    ):
-        super().__init__(checkpoint)
+    def __init__(self, closed: Location, checkpoint: Location, gap: timedelta = timedelta(seconds=60)):
+        super().__init__(checkpoint, closed.parent / "overtaken")
         self.closed = LoadLog(closed, _BURSTS)
-        self._gap = gap
-        self._floods = floods
+        self._gap_us = micros(gap)
+        self._open_runs = self.carried("open_runs")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # Spark also joins sessions that merely touch, hence the microsecond less.
-        session = F.session_window("arrived_at", f"{micros(self._gap) - 1} microseconds")
-        return (
-            without_copies(keyed_changes(stream).select("seq", "user_id", "op", "arrived_at"), self._floods)
-            .groupBy("user_id", session)
-            .agg(
-                F.expr("count(*) AS changes"),
-                F.expr("min(if(op = 'c', seq, NULL)) AS first_create"),
-                F.expr("max(if(op = 'd', seq, NULL)) AS last_delete"),
-            )
-        )
-
-    def process(self, rows: DataFrame, step: Step) -> None:
-        if self.closed.has_load(step.load_id):
-            _advance_state(rows)
-        else:
-            self.closed.append(step.load_id, self._bursts(rows))
+        return keyed_changes(stream).select("seq", "user_id", "op", "arrived_at")
 
-    def open_bursts(self) -> DataFrame:
-        """The bursts that were still going on after the last micro-batch."""
-        if not self.closed.loads():
-            return self.closed.read()
-        sessions = self.progress.spark.read.format("statestore").load(self.progress.path).select("value.*")
-        # In the state, each aggregate goes by the name of its function.
-        aggregates = {"count": "changes", "min": "first_create", "max": "last_delete"}
-        return self._bursts(sessions.withColumnsRenamed(aggregates))
-
-    def _bursts(self, sessions: DataFrame) -> DataFrame:
-        return sessions.where("changes > 1").selectExpr(
+    def process_new(self, rows: DataFrame, size: int, step: Step) -> None:
+        runs = rows.distinct().selectExpr(
             "user_id",
-            "session_window.start AS started_at",
-            f"timestamp_micros(unix_micros(session_window.end) - {micros(self._gap) - 1}) AS ended_at",
-            "changes",
-            "(first_create < last_delete) IS TRUE AS created_and_deleted",
+            "arrived_at AS started_at",
+            "arrived_at AS ended_at",
+            "1L AS changes",
+            "if(op = 'c', seq, NULL) AS first_create",
+            "if(op = 'd', seq, NULL) AS last_delete",
         )
+        # What ends within one period as long as the gap belongs together. That leaves even a busy user few rows.
+        period = F.expr(f"unix_micros(ended_at) - pmod(unix_micros(ended_at), {self._gap_us})")
+        runs = _joined_runs(runs.union(self._open_runs.rows(step, like=runs)).withColumn("run", period))
+        in_order = Window.partitionBy("user_id").orderBy("ended_at")
+        pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
+        marked = runs.withColumn("starts_run", pause >= self._gap_us)
+        numbered = marked.withColumn("run", F.count_if("starts_run").over(in_order))
+
+        now_us = rows.selectExpr("max(unix_micros(arrived_at))").first()[0]
+        is_over = F.unix_micros("ended_at") <= now_us - self._gap_us
+        with cached(_joined_runs(numbered)) as runs:
+            self.closed.append(step.load_id, _bursts(runs.where(is_over)))
+            self._open_runs.keep(step, runs.where(~is_over))
+
+    def open_bursts(self) -> DataFrame:
+        """The bursts that were still going on after the last micro-batch of the stopped job."""
+        runs = (step := self.flush_step()) and self._open_runs.stored_rows(step)
+        return _bursts(runs) if runs else self.closed.read().limit(0)
+
+
+def _joined_runs(runs: DataFrame) -> DataFrame:
+    totals = ("min(started_at)", "max(ended_at)", "sum(changes)", "min(first_create)", "max(last_delete)")
+    joined = runs.groupBy("user_id", "run").agg(*map(F.expr, totals)).drop("run")
+    return joined.toDF("user_id", "started_at", "ended_at", "changes", "first_create", "last_delete")
 
 
-class CommitAlerts(StreamingJob):
+def _bursts(runs: DataFrame) -> DataFrame:
+    return runs.where("changes > 1").selectExpr(
+        "user_id", "started_at", "ended_at", "changes", "(first_create < last_delete) IS TRUE AS created_and_deleted"
+    )
+
+
+class CommitAlerts(FeedJob):
     """Appends an alert when a writer fails ``failures`` times in a row, or makes no attempt for over ``silence``.
 
-    Time is that of the attempts, which come in order, so a backfill raises the alerts that the live job did.
+    Time is that of the attempts, which come in order, so a backfill raises the alerts that the live job did. One
+    that comes after a later one is set aside in the table ``overtaken`` beside the alerts.
     """
 
+    offset = "unix_micros(logged_at)"
+    identity = "attempt_id"
+
     def __init__(
         self, alerts: Location, checkpoint: Location, failures: int = 3, silence: timedelta = timedelta(minutes=3)
     ):
-        super().__init__(checkpoint)
+        super().__init__(checkpoint, alerts.parent / "overtaken")
         self.alerts = LoadLog(alerts, _ALERTS)
         self._failures = failures
         self._silence = silence
         self._last_attempts = self.carried("last_attempts")
-        self._read_mark = self.carried("read_mark")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         attempts = stream.select("attempt_id", "writer", "logged_at", "status")
         return attempts.withColumns({"is_new": F.lit(True), "was_silent": F.lit(False)})
 
-    def process(self, rows: DataFrame, step: Step) -> None:
-        place = "array(unix_micros(logged_at), attempt_id)"
-        if mark := self._read_mark.value(step):
-            rows = rows.where(f"{place} > array({mark[0]}L, {mark[1]}L)")
-        with cached(rows.union(self._last_attempts.rows(step, like=rows))) as attempts:
-            size, mark = attempts.selectExpr("count(*)", f"max({place})").first()
-            if size:
-                states = sink_health.with_alert_state(attempts, mark[0], self._failures, self._silence, size)
-                self._raise_alerts(states, step)
-                self._read_mark.keep(step, mark)
+    def process_new(self, rows: DataFrame, size: int, step: Step) -> None:
+        attempts = rows.union(self._last_attempts.rows(step, like=rows))
+        size, now_us = attempts.selectExpr("count(*)", "max(unix_micros(logged_at))").first()
+        self._raise_alerts(sink_health.with_alert_state(attempts, now_us, self._failures, self._silence, size), step)
 
     def _raise_alerts(self, states: DataFrame, step: Step) -> None:
         silent_since = f"timestamp_micros(unix_micros(logged_at) + {micros(self._silence)})"
@@ -181,8 +148,3 @@ class CommitAlerts(StreamingJob):
                 "attempt_id", "writer", "logged_at", "status", "false AS is_new", "silent AS was_silent"
             )
             self._last_attempts.keep(step, last)
-
-
-def _advance_state(rows: DataFrame) -> None:
-    """Run a micro-batch whose output is stored already. Spark saves its state only if every row is consumed."""
-    rows.write.format("noop").mode("append").save()

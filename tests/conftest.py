@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from rowtide.location import Location
 from rowtide.session import (
     BROADCAST_ROWS,
+    BUCKET_ROWS,
     DELIVERY_ROWS_PER_CORE,
     HOT_KEY_PERCENT,
     HOT_KEY_ROWS,
@@ -19,6 +20,7 @@ from rowtide.session import (
     configured,
 )
 from tests import hard_cases
+from tests.rows import GivenTables
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +41,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -54,6 +58,11 @@ def folder(spark, tmp_path) -> Location:
     return Location(spark, str(tmp_path))
 
 
+@pytest.fixture
+def given(folder) -> GivenTables:
+    return GivenTables(folder)
+
+
 @pytest.fixture(scope="session")
 def large_settings(spark) -> dict[str, str]:
     """What makes a few hundred rows take the paths of large data: sliced keys, no broadcasts, several deliveries."""
@@ -61,6 +70,7 @@ def large_settings(spark) -> dict[str, str]:
         HOT_KEY_ROWS.key: "5",
         HOT_KEY_PERCENT.key: "10",
         BROADCAST_ROWS.key: "0",
+        BUCKET_ROWS.key: "20",
         DELIVERY_ROWS_PER_CORE.key: str(max(1, 280 // spark.sparkContext.defaultParallelism)),
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }

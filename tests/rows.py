@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from rowtide import schemas
 from rowtide.location import Location, scratch
+from rowtide.plans import JOBS
+from rowtide.sinks.tables import VersionedTable
 
 START = datetime(2025, 5, 12, 18, tzinfo=UTC)
 START_MS = int(START.timestamp()) * 1000
@@ -86,3 +88,27 @@ class Feed:
 
     def stream(self) -> DataFrame:
         return self._location.spark.readStream.schema(self._schema).parquet(self._location.path)
+
+
+class GivenTables:
+    """Input tables that a test fills, and jobs run on them that all write to the folder ``out``."""
+
+    def __init__(self, folder: Location):
+        self._folder = folder
+        self._data = [folder / "data-0"]
+        self.out = folder / "out"
+
+    def add(self, **tables: Iterable[Sequence]) -> None:
+        for name, rows in tables.items():
+            Feed(self._data[0] / f"{name}.parquet", schemas.TABLES[name]).add(*rows)
+
+    def replace(self, **tables: Iterable[Sequence]) -> None:
+        self._data.insert(0, self._folder / f"data-{len(self._data)}")
+        self.add(**tables)
+
+    def run(self, job: str, *earlier_output: Location) -> DataFrame:
+        options = {"out_dir": self.out.path} if "out_dir" in JOBS[job].__annotations__ else {}
+        return JOBS[job](self.out.spark, ",".join(data.path for data in (*earlier_output, *self._data)), **options)
+
+    def written(self, table: str) -> DataFrame:
+        return VersionedTable(self.out / table).read()

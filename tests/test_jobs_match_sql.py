@@ -13,11 +13,13 @@ RESUMED = [
     "initial_load",
     "publish_in_timestamp_order",
     "quarantine_bad_messages",
+    "reapply_released_changes",
     "redrive_enrichment_errors",
     "repartition_topic",
     "stage_changes",
     "stream_reorder_changes",
     "sync_users_from_files",
+    "sync_users_to_database",
     "write_changes_to_database",
 ]
 

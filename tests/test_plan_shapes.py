@@ -8,7 +8,7 @@ from rowtide.plans import JOBS
 from rowtide.plans.applying import replay_by_arrival
 from rowtide.plans.workspace import Workspace
 from rowtide.schemas import UPDATED_COLUMNS
-from rowtide.session import BROADCAST_ROWS, configured
+from rowtide.session import BROADCAST_ROWS, BUCKET_ROWS, configured
 from rowtide.sinks.keyed_table import KeyedTable
 
 
@@ -67,3 +67,14 @@ def test_the_target_is_not_shuffled_for_a_load_of_checked_size(spark, hard_dir,
     assert operators(few, "BroadcastHashJoin") == 1
     assert "enriched_data" not in few
     assert operators(many, "BroadcastHashJoin") == 0
+
+
+def test_a_load_too_large_to_broadcast_goes_to_the_targets_buckets(spark, folder, plan_of):
+    target, keys = KeyedTable(folder / "it's", "id", "id bigint, size bigint"), spark.range(990, 1010)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", BUCKET_ROWS.key: "400"}):
+        target.create_if_missing(spark.range(1000).selectExpr("id", "id AS size"))
+        found = target.rows_for(keys, BROADCAST_ROWS.default + 1)
+        plan = plan_of(found)
+        assert sorted(found.collect()) == [(key, key) for key in range(990, 1000)]
+    assert "Bucketed: true" in plan
+    assert not any("size#" in shuffled for shuffled in re.findall(r"\) Exchange\n(Input.*)", plan))

@@ -2,6 +2,7 @@
 
 import gzip
 
+import pytest
 from pyspark.sql import functions as F
 
 from rowtide.session import configured
@@ -53,6 +54,54 @@ def test_publishing_again_sends_only_new_lines(folder, tmp_path):
     assert values(VersionedTable(folder / "set_aside").read()) == [("1.jsonl:2", "junk", "no_key")]
 
 
+@pytest.fixture
+def publish(folder, tmp_path):
+    """Write a file with a create for each user, or junk for a "?", and publish its top folder."""
+    topic = FolderTopic(folder / "topic").create_if_missing(1)
+
+    def publish(path, users):
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        lines = ("junk" if user == "?" else envelope("c", user, "name", 1) for user in users)
+        (tmp_path / path).write_text("\n".join(lines))
+        return publish_files(folder / path.partition("/")[0], topic, folder / "set_aside")
+
+    return publish
+
+
+def keys_in(records):
+    return "".join(key for _, key in values(records, "log_offset", "msg_key"))
+
+
+def test_files_are_known_by_name_and_contents(folder, publish):
+    publish("d1/changes.jsonl", "ab?")
+    assert keys_in(publish("d2/changes.jsonl", "ay?z")) == "abayz"
+    assert keys_in(publish("d1/changes.jsonl", "ab?c")) == "abayzc"
+    assert keys_in(publish("d2/below/changes.jsonl", "w")) == "abayzcw"
+    origins = values(VersionedTable(folder / "set_aside").read(), "origin")
+    assert origins == [("changes.jsonl#1:3",), ("changes.jsonl:3",)]
+
+
+def test_old_records_are_read_only_to_recover_from_a_stop(tmp_path, publish, monkeypatch):
+    def send_and_stop(topic, routed, order):
+        monkeypatch.undo()
+        topic.send(routed, order)
+        raise InterruptedError
+
+    publish("in/1.jsonl", "a")
+    monkeypatch.setattr(FolderTopic, "send", send_and_stop)
+    with pytest.raises(InterruptedError):
+        publish("in/2.jsonl", "bc")
+    assert keys_in(publish("in/2.jsonl", "bcd")) == "abcd"
+
+    stored = {part: part.read_bytes() for part in (tmp_path / "topic").glob("load=*/*/*.parquet")}
+    for part in stored:
+        part.write_text("damaged on purpose, so that reading it would fail")
+    records = publish("in/3.jsonl", "e")
+    for part, contents in stored.items():
+        part.write_bytes(contents)
+    assert keys_in(records.sparkSession.read.parquet(str(tmp_path / "topic"))) == "abcde"
+
+
 def test_one_task_sends_each_kafka_partition_in_order(spark):
     schema = "partition_id bigint, msg_key string, msg_value string, origin string, line_no bigint"
     routed = frame(spark, schema, [(number % 3, "k", f"{number:02}", "f", number) for number in reversed(range(30))])

@@ -14,12 +14,21 @@ from rowtide.plans.workspace import Workspace
 from rowtide.schemas import ENRICHED_USER, ENRICHMENT_ERRORS, USER_CHANGES, USER_LOOKUP
 from rowtide.sinks.keyed_table import KeyedTable
 from rowtide.sinks.tables import LoadLog, VersionedTable
-from tests.rows import at, change, frame, values
+from tests.rows import at, change, envelope, frame, values
 
 
-def publish_and_sync(folder):
+def publish_and_sync(folder, *options):
     places = {"files": "exports", "topic": "topic", "target": "users", "checkpoint": "checkpoint", "reports": "reports"}
-    main(["publish-and-sync", "--catch-up", *(f"--{option}={(folder / name).path}" for option, name in places.items())])
+    folders = (f"--{option}={(folder / name).path}" for option, name in places.items())
+    main(["publish-and-sync", "--catch-up", *folders, *options])
+
+
+def test_a_catch_up_through_staging_applies_everything(folder, tmp_path):
+    (tmp_path / "exports").mkdir()
+    for user_id in "ab":
+        (tmp_path / "exports" / f"{user_id}.jsonl").write_text(envelope("c", user_id, "name", 1))
+        publish_and_sync(folder, f"--staging={tmp_path / 'staging'}")
+    assert values(KeyedTable(folder / "users").read(), "user_id") == [("a",), ("b",)]
 
 
 def test_exports_reach_the_table_run_after_run(folder, tmp_path):

@@ -109,9 +109,8 @@ def test_the_replica_does_not_depend_on_the_order_of_batches(spark, folder, feed
     ]
 
 
-@pytest.mark.parametrize("floods", [False, True])
-def test_rates_count_late_changes_and_no_copies(folder, feed, floods):
-    job = ChangeRates(folder / "rates", folder / "checkpoint", floods=floods)
+def test_rates_count_late_changes_and_no_copies(folder, feed):
+    job = ChangeRates(folder / "rates", folder / "checkpoint")
     first = [change(1, "c", "a"), change(9000, "r", "a")]
     job.catch_up(feed.add(*first))
     catch_up_with_a_crash(job, feed.add(*first, change(9001, "d", "a", happened=59)))
@@ -119,9 +118,35 @@ def test_rates_count_late_changes_and_no_copies(folder, feed, floods):
     assert values(job.rates.read()) == early + [(at(60 * minute), 0, 0, 0, 1) for minute in range(146, 151)]
 
 
-@pytest.mark.parametrize("floods", [False, True])
-def test_open_bursts_survive_a_restart(folder, feed, floods):
-    job = ChangeBursts(folder / "bursts", folder / "checkpoint", floods=floods)
+def test_an_unseen_earlier_change_counts_where_order_does_not_matter(folder, feed):
+    rates = ChangeRates(folder / "rates", folder / "rates-checkpoint")
+    enricher = PrefetchEnricher(Feed(folder / "lookup", USER_LOOKUP).read, folder / "enriched", folder / "checkpoint")
+    for delivery in ([100], [50, 100, 50], [50]):
+        stream = feed.add(*(change(seq, "u", "a") for seq in delivery))
+        rates.catch_up(stream)
+        enricher.catch_up(stream)
+    assert values(rates.rates.read().selectExpr("sum(updates)")) == [(10,)]
+    assert values(enricher.enriched.read(), "seq") == [(50,), (100,)]
+
+
+def test_an_unseen_earlier_change_is_set_aside_where_order_matters(folder, feed):
+    job = LateCreateMatcher(folder / "retries", folder / "checkpoint")
+    job.catch_up(feed.add(change(100, "c", "a", happened=1)))
+    catch_up_with_a_crash(job, feed.add(change(50, "u", "a"), change(100, "c", "a", happened=1)))
+    assert values(job.overtaken.read(), "seq", "reason") == [(50, "overtaken")]
+
+
+def test_the_lookup_history_is_read_once_an_hour(folder, feed):
+    lookups = [Feed(folder / name, USER_LOOKUP) for name in ("with history", "without")]
+    lookups[0].add((1, "a", "bronze", at(-9000)), (2, "a", "silver", at(-10)))
+    job = PrefetchEnricher(lambda: lookups.pop(0).read(), folder / "enriched", folder / "checkpoint")
+    job.catch_up(feed.add(change(1, "u", "b")))
+    job.catch_up(feed.add(change(2, "u", "a")))
+    assert values(job.enriched.read(), "seq", "enriched_data") == [(1, None), (2, "silver")]
+
+
+def test_open_bursts_survive_a_restart(folder, feed):
+    job = ChangeBursts(folder / "bursts", folder / "checkpoint")
     job.catch_up(feed.add(change(0, "c", "a")))
     catch_up_with_a_crash(job, feed.add(change(59, "d", "a"), change(119, "d", "a"), change(125, "c", "a")))
     assert values(job.closed.read()) == [("a", at(0), at(59), 2, True)]

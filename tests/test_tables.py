@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql.types import StructType
 
-from rowtide.location import Location, scratch
+from rowtide.location import scratch
 from rowtide.sinks.keyed_table import KeyedTable
 from rowtide.sinks.tables import LoadLog, VersionedTable
 from tests.rows import frame, values
@@ -34,10 +34,14 @@ def test_only_what_a_location_wrote_itself_can_be_discarded(spark, folder):
     assert not written.exists()
 
 
-def test_scratch_folders_lie_under_the_shared_checkpoint_folder(spark):
-    made = scratch(spark)
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert made.parent.local_path == Location(spark, root).local_path
+def test_scratch_folders_lie_under_the_shared_checkpoint_folder_or_else_the_warehouse(spark, folder, monkeypatch):
+    # A running session refuses to have these settings changed.
+    settings = {"spark.checkpoint.dir": (folder / "shared").path, "spark.sql.warehouse.dir": (folder / "store").path}
+    monkeypatch.setattr(spark.conf, "get", settings.get)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert scratch(spark).parent.name == "shared"
+    del settings["spark.checkpoint.dir"]
+    assert scratch(spark).parent.name == "store"
 
 
 def test_a_log_takes_each_load_once(spark, folder):
@@ -82,6 +86,18 @@ def test_compaction_keeps_the_rows_and_the_memory_of_loads(spark, folder):
     assert len(folder.names()) < 9
 
 
+def test_small_loads_never_rewrite_a_large_table(spark, folder):
+    table = KeyedTable(folder, "id", SCHEMA, most_deltas=2)
+    table.create_if_missing(spark.range(50_000).selectExpr("string(id) AS id", "xxhash64(id) AS size"))
+    for step in range(6):
+        commit(table, f"load-{step}", ("always", step, False), (str(step), None, True))
+
+    assert [name for name in folder.names() if "snapshot" in name] == ["0000000001-snapshot"]
+    assert len(table.read().inputFiles()) < 20 and table.read().count() == 50_000 - 6 + 1
+    assert values(table.rows_for(frame(spark, "id string", [("0",), ("always",)]), 2)) == [("always", 5)]
+    assert all(table.has_load(f"load-{step}") for step in range(6))
+
+
 def test_widening_converts_stored_rows(spark, folder):
     table = KeyedTable(folder, "id", SCHEMA)
     table.create_if_missing(frame(spark, SCHEMA, [("old", 1)]))
