@@ -3,7 +3,10 @@
 A plain window sends all rows of a key to one task. A :class:`Timeline` cuts the rows of hot keys into
 consecutive slices, runs the window inside each slice, and adds what the other slices contribute from a summary
 with one row per slice. Other keys are not cut, and without hot keys the plan is the plain window. Either way the
-rows are shuffled once, however many windows follow; a summary reads only hot keys and the columns that it needs.
+rows are shuffled once, however many windows follow.
+
+The first summary reads just the hot keys and the columns that it needs from the input. If more are wanted, the hot
+rows are stored once, and all summaries are taken from that table.
 """
 
 from __future__ import annotations
@@ -11,11 +14,12 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum, auto
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rowtide.location import scratch
 from rowtide.operators.skew import HotKeys, attach_bounded, find_hot_keys
 from rowtide.session import HOT_KEY_ROWS
 
@@ -65,6 +69,16 @@ class _Reach(Enum):
         return self.ordered(partition, order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+@dataclass(frozen=True)
+class _HotRows:
+    """The ``rows`` of the hot keys after the ``steps`` since a timeline's ``start``, of which ``folds`` were folds."""
+
+    rows: DataFrame
+    start: Timeline | None
+    steps: tuple[Callable[[Timeline], Timeline], ...] = ()
+    folds: int = 0
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows in ascending ``order`` within their ``keys``. Build one with :meth:`of`; methods return new ones.
@@ -76,7 +90,7 @@ class Timeline:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     position: str
-    sliced: bool
+    _hot: _HotRows | None
     _has_copies: bool
 
     @classmethod
@@ -92,7 +106,8 @@ class Timeline:
     ) -> Timeline:
         """Order ``rows``. Rows of a key that tie in ``order`` must be copies; ``drop_copies`` keeps one of them.
 
-        Hot keys are sought in ``sample_from``, of ``size`` rows, where that is cheaper to read than ``rows``.
+        Hot keys are sought in ``sample_from``, of ``size`` rows, where that is cheaper to read than ``rows``. Input
+        whose size is given is taken to be cached, so its hot rows are not stored again.
         """
         is_one_number = len(order) == 1 and dict(rows.dtypes)[order[0]] == "bigint"
         position = f"coalesce({order[0]}, {-(2**63)}L)" if is_one_number else f"struct({', '.join(order)})"
@@ -101,24 +116,30 @@ class Timeline:
         if hot and drop_copies and hot.heavy_copies:
             # Copies cannot be cut apart, so a flood of them is thinned out before the shuffle.
             rows, drop_copies = rows.dropDuplicates([*keys, *order]), False
-        if hot:
-            rows = _slice(rows, keys, order, hot)
-        return cls(rows, tuple(keys), tuple(order), position, hot is not None, drop_copies)
+        timeline = cls(rows, tuple(keys), tuple(order), position, None, drop_copies)
+        if not hot:
+            return timeline
+        start = replace(timeline, _rows=_slice(rows, keys, order, hot))
+        return replace(start, _hot=_HotRows(start._rows.where("_hot"), start if size is None else None))
+
+    @property
+    def sliced(self) -> bool:
+        return self._hot is not None
 
     @cached_property
     def frame(self) -> DataFrame:
         """The rows, with the columns that tell their slices. Cache this to share the work done so far."""
-        return self._with_windows({}, _Reach.BACK)
+        return self._with_windows(self._rows, {}, _Reach.BACK)
 
     @property
     def rows(self) -> DataFrame:
         return self.frame.drop("_hot", "_slice") if self.sliced else self.frame
 
     def with_columns(self, **columns: Column) -> Timeline:
-        return replace(self, _rows=self._rows.withColumns(columns))
+        return self._step(lambda rows: rows.withColumns(columns))
 
     def where(self, condition: str) -> Timeline:
-        return replace(self, _rows=self._rows.where(condition))
+        return self._step(lambda rows: rows.where(condition))
 
     def look_back(self, **folds: Fold) -> Timeline:
         """Add a column per fold, taken over the key's earlier rows."""
@@ -158,18 +179,36 @@ class Timeline:
         # With _hot among these columns, Spark pushes a filter on it below the windows.
         return (*self.keys, "_hot", "_slice") if self.sliced else self.keys
 
-    def _with_windows(self, columns: dict[str, Column], reach: _Reach) -> DataFrame:
+    def _step(self, change: Callable[[DataFrame], DataFrame], drops_copies: bool = False) -> Timeline:
+        """Make the same change to all rows and to the hot ones."""
+        hot = self._hot and replace(
+            self._hot,
+            rows=change(self._hot.rows),
+            steps=(*self._hot.steps, lambda timeline: timeline._step(change, drops_copies)),
+        )
+        return replace(self, _rows=change(self._rows), _hot=hot, _has_copies=self._has_copies and not drops_copies)
+
+    def _on_stored_hot_rows(self) -> Timeline:
+        """The same timeline, built again on a table of its hot rows."""
+        start, table = self._hot.start, scratch(self._rows.sparkSession) / "hot_rows"
+        table.publish(start._rows.where("_hot"))
+        timeline = replace(start, _hot=_HotRows(table.read(start._rows.schema), None))
+        return reduce(lambda so_far, step: step(so_far), self._hot.steps, timeline)
+
+    def _with_windows(self, rows: DataFrame, columns: dict[str, Column], reach: _Reach) -> DataFrame:
         """Add window columns, dropping any copies in the same pass over the sorted rows."""
         if not self._has_copies:
-            return self._rows.withColumns(columns) if columns else self._rows
+            return rows.withColumns(columns) if columns else rows
         previous = F.lag(F.expr(self.position)).over(reach.ordered(self._partition, self.order))
-        marked = self._rows.withColumns({"_previous": previous, **columns})
+        marked = rows.withColumns({"_previous": previous, **columns})
         return marked.where(f"NOT _previous <=> {self.position}").drop("_previous")
 
     def _fold(self, by_reach: dict[_Reach, Mapping[str, Fold]]) -> Timeline:
         folds = [(name, fold, reach) for reach, named in by_reach.items() for name, fold in named.items()]
         if self._has_copies and (len(by_reach) > 1 or any(fold.counts_copies for _, fold, _ in folds)):
-            return replace(self, _rows=self.frame, _has_copies=False)._fold(by_reach)
+            return self._step(lambda rows: self._with_windows(rows, {}, _Reach.BACK), drops_copies=True)._fold(by_reach)
+        if self.sliced and self._hot.start and self._hot.folds:
+            return self._on_stored_hot_rows()._fold(by_reach)
 
         in_slice, summaries, carries, merged = {}, [], [], {}
         for name, fold, reach in folds:
@@ -181,13 +220,22 @@ class Timeline:
                 carry = F.col(f"_carry.{name}")
             merged[name] = F.coalesce(carry, name) if reach is _Reach.ALL else fold.merge(F.col(name), carry)
 
-        rows = self._with_windows(in_slice, next(iter(by_reach)))
-        if self.sliced:
-            # One row per slice of a hot key, so their number is bounded like that of the cuts.
-            slices = self._rows.where("_hot").groupBy(*self.keys, "_slice").agg(*summaries)
-            carried = slices.select(*self.keys, "_slice", F.struct(*carries).alias("_carry"))
-            rows = attach_bounded(rows, carried, [*self.keys, "_slice"])
-        return replace(self, _rows=rows.withColumns(merged).drop("_carry"), _has_copies=False)
+        def folded(rows: DataFrame) -> DataFrame:
+            rows = self._with_windows(rows, in_slice, next(iter(by_reach)))
+            if self.sliced:
+                # One row per slice of a hot key, so their number is bounded like that of the cuts.
+                slices = self._hot.rows.groupBy(*self.keys, "_slice").agg(*summaries)
+                carried = slices.select(*self.keys, "_slice", F.struct(*carries).alias("_carry"))
+                rows = attach_bounded(rows, carried, [*self.keys, "_slice"])
+            return rows.withColumns(merged).drop("_carry")
+
+        hot = self._hot and replace(
+            self._hot,
+            rows=folded(self._hot.rows),
+            steps=(*self._hot.steps, lambda timeline: timeline._fold(by_reach)),
+            folds=self._hot.folds + 1,
+        )
+        return replace(self, _rows=folded(self._rows), _hot=hot, _has_copies=False)
 
     def _summary(self, fold: Fold, reach: _Reach) -> Column:
         """The fold over a whole slice, as seen from the slices that it reaches into."""

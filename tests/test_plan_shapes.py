@@ -44,6 +44,13 @@ def test_further_windows_share_the_shuffle(spark, hard_dir, plan_of, name):
     assert operators(plan_of(JOBS[name](spark, hard_dir)), "Exchange") == 1
 
 
+@pytest.mark.parametrize("name", ["find_ignored_changes", "net_changes_per_batch"])
+def test_several_folds_over_hot_keys_scan_each_input_once(spark, hard_dir, plan_of, as_if_large, name):
+    scanned = re.findall(r"Location: .*/([\w.]+)]", plan_of(JOBS[name](spark, hard_dir)))
+    assert set(scanned) == {"hot_rows", "enriched_user.parquet", "user_changes.parquet"}
+    assert scanned.count("enriched_user.parquet") == scanned.count("user_changes.parquet") == 1
+
+
 def test_only_the_needed_fields_of_the_images_are_read(spark, hard_dir, plan_of):
     assert "after_image:struct<user_id:string>" in plan_of(JOBS["lifecycle_patterns"](spark, hard_dir))
 
