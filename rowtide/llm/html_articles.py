@@ -60,7 +60,7 @@ def extract_articles(
 def article_text(page: Page, template: Template) -> str:
     """The contents of the slots in the article's container, less the menus and labelled boxes among them."""
     marked, fixed = _marked_regions(page), template.tokens_on(page.tokens)
-    content = _outside(page, _furniture(page, marked), range(len(page.blocks)))
+    content = _outside(page, _furniture(page, marked, fixed), range(len(page.blocks)))
     in_marked = [block for block in content.values() if block.element in marked]
     # If a host's pages all have the same headline in their article, they are versions of one, and its text is data.
     if any(block.token in fixed and block.element.tag == "h1" for block in in_marked):
@@ -69,13 +69,13 @@ def article_text(page: Page, template: Template) -> str:
     if not any(block.prose or block.element in marked for block in slots.values()):
         return ""
 
-    headline = next((place for place, block in slots.items() if block.element.tag == "h1"), None)
+    headline = next((place for place, block in slots.items() if _is_headline(block)), None)
     core = _likeliest_container(slots, headline, marked, template)
     region = marked[core] if core in marked and marked[core].hint is Hint.ARTICLE else _with_its_like(core, page)
     inside = {place for place in slots if region.start <= place < region.end}
     if headline is not None and headline < region.start and all(slots[place].element.tag != "h1" for place in inside):
         inside.update(_lead(slots, headline, region))
-    boxes = (box for box in _boxes(page, fixed) if region.contains(box) and not box.contains(core))
+    boxes = (box for box in _boxes(page, fixed, core) if region.contains(box) and not box.contains(core))
     kept = _outside(page, (box for box in boxes if headline is None or not box.start <= headline < box.end), inside)
     return "\n".join(block.text for block in kept.values())
 
@@ -102,21 +102,33 @@ def _marked_regions(page: Page) -> dict[Element, Element]:
     return regions
 
 
-def _furniture(page: Page, marked: dict[Element, Element]) -> Iterator[Element]:
-    """What the markup says is no part of the article, unless it wraps most of the page and the article's start."""
+def _is_headline(block: Block) -> bool:
+    """A first-level heading, unless it is a mere link, as the name of a site is."""
+    return block.element.tag == "h1" and block.prose > 0
+
+
+def _furniture(page: Page, marked: dict[Element, Element], fixed: set[int]) -> Iterator[Element]:
+    """What the markup says is no part of the article.
+
+    Names can mislead, so two things are spared: a header whose headline is a slot of the template, and what wraps the
+    article's start if it also holds most of the page, or is an article with a headline itself.
+    """
     prose = [0, *accumulate(block.prose for block in page.blocks)]
+    headlines = [0, *accumulate(_is_headline(block) and block.token not in fixed for block in page.blocks)]
     filled = [element for element in page.elements if element.start < element.end]
-    landmark = next((element for element in filled if element in marked or element.tag == "h1"), None)
+    start = next((element for element in filled if element in marked or element.tag == "h1"), None)
     for element in filled:
-        around = marked.get(element.parent)
-        in_article = around is not None and around.hint is Hint.ARTICLE
-        is_reply = in_article and element.tag == around.tag == "article"
-        if element.hint is Hint.SILENT:
-            yield element
-        elif element.hint is Hint.FURNITURE or is_reply or (element.hint is Hint.HEADER and not around):
+        around, has_headline = marked.get(element.parent), headlines[element.end] > headlines[element.start]
+        if element.hint is Hint.HEADER:
+            is_furniture = not around and not (has_headline and element.role in fixed)
+        elif element.hint is Hint.FURNITURE or (around and element.tag == around.tag == "article"):
             holds_most = 2 * (prose[element.end] - prose[element.start]) > prose[-1]
-            if not (holds_most and landmark and element.contains(landmark) and element.hint is not Hint.HEADER):
-                yield element
+            may_wrap = holds_most or (has_headline and element.tag in ("article", "main"))
+            is_furniture = not (may_wrap and start and element.contains(start))
+        else:
+            is_furniture = element.hint is Hint.SILENT
+        if is_furniture:
+            yield element
 
 
 def _likeliest_container(
@@ -153,13 +165,21 @@ def _lead(slots: dict[int, Block], headline: int, region: Element) -> list[int]:
     return [place for place in between if slots[place].element.holder is holder]
 
 
-def _boxes(page: Page, fixed: set[int]) -> Iterator[Element]:
-    """The parts of the template that are lists of links, or that open with a fixed label such as "Read more"."""
+def _boxes(page: Page, fixed: set[int], core: Element) -> Iterator[Element]:
+    """What can lie within an article without belonging to it.
+
+    These are parts of the template that are lists of links or open with a fixed label, such as "Read more", and lists
+    of records, such as comments, that follow the last of the article's own text.
+    """
     prose = [0, *accumulate(block.prose for block in page.blocks)]
     chars = [0, *accumulate(len(block.text) for block in page.blocks)]
+    own_blocks = Counter(block.element.holder for block in page.blocks)
+    last_own = max(place for place, block in enumerate(page.blocks) if block.element.holder.role == core.role)
+    have_records = {element.parent for element in page.elements if element.tag == "div"}
     for element in page.elements:
         start, end = element.start, element.end
-        if start < end and element.role in fixed and (element.holder is element or element.tag in ("ol", "ul")):
+        if start < end and (element.holder is element or element.tag in ("ol", "ul")):
             is_menu = prose[end] - prose[start] < _LEAST_PROSE_SHARE * (chars[end] - chars[start])
-            if is_menu or page.blocks[start].token in fixed:
+            is_trailer = start > last_own and element in have_records and own_blocks[element] <= 1
+            if is_trailer or (element.role in fixed and (is_menu or page.blocks[start].token in fixed)):
                 yield element

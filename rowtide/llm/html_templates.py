@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from rowtide.llm import ragged
-from rowtide.llm.frames import stored
+from rowtide.llm.frames import stored, stored_lookup
 from rowtide.llm.html_pages import Page, read_page
 
 # A template token is on at least this share of its host's pages, which bounds a template at twenty pages' tokens.
@@ -53,9 +53,9 @@ def deduce_templates(pages: DataFrame, min_pages: int) -> DataFrame:
     # Each distinct text counts once, so that what a template repeats hardly adds to its element's average.
     prose = tokens.groupBy("host", F.col("holder").alias("token")).agg(F.sum("prose").alias("held_prose"))
     hosts = tokens.where("token = 0").select("host", F.col("support").alias("n_pages"))
-    frequent = (
+    frequent = stored(
         tokens.where("class IS NOT NULL AND pages_differ")
-        .join(hosts, "host")
+        .join(stored_lookup(hosts), "host")
         .where(F.col("support") >= _LEAST_SHARE_OF_HOST * F.col("n_pages"))
     )
     of_role, of_class = Window.partitionBy("host", "role"), Window.partitionBy("host", "class")

@@ -22,6 +22,8 @@ from tests.llm.prose import prose
         ("<header><h1>Site</h1></header><article><header><h1>Title</h1></header><p>Body</article>", "Title\nBody"),
         ("<article><p>Body<div class=ad>Buy</div><ul><li>x<li>y</ul><article>A long reply</article>", "Body\nx\ny"),
         ("<article>Hi</article><div id=comments><article>A much longer comment</article></div>", "Hi"),
+        ("<main><h1>Title</h1><p>Body<div><h3>2 say</h3><div>Yes</div><div>No</div></div>", "Title\nBody"),
+        ("<article class='comments-open'><h1>Hi</h1></article><aside>Much more text</aside>", "Hi"),
         ("<form><div class='sidebar-layout'><h1>Title</h1><p>Body text</p><aside>x</aside></div>", "Title\nBody text"),
         ("<div><h1>Title</h1><p>Lead</p><div><p>The body text</div></div><div>x</div>", "Title\nLead\nThe body text"),
         ("<div><section><p>One part</section><section><p>Two</section></div><div>x</div>", "One part\nTwo"),
@@ -72,6 +74,8 @@ def test_a_hosts_template_tells_the_article_from_the_rest(spark, either_size):
 
     same = "<div>{}</div><article><h1>One</h1><p>story</article>"
     pages += [("https://mirror.example/", same.format(place), "One\nstory") for place in range(5)]
+    blog = "<header><h1>My blog</h1></header><div><header><h1>Day {0}</h1></header><p>The text {0}</p></div>"
+    pages += [("https://blog.example/", blog.format(day), f"Day {day}\nThe text {day}") for day in range(3)]
     pages += [("https://once.example/", "<p>repeated row</p>", "repeated row")] * 4
     pages += [(None, "<p>no address</p>", "no address"), (hosts[0], None, ""), ("::", "", "")]
     rows = spark.createDataFrame(pages, "url string, html string, host string").withColumn("text", F.lit(1))
