@@ -85,18 +85,19 @@ class Guesser:
         ending_at = defaultdict(list)
         for match in self.matches(value):
             ending_at[match.end].append(match)
-        cheapest, last = [0.0], [None]
+        # For each prefix its least cost, and the match that this ends with; none if it ends in brute force.
+        cheapest, last_match = [0.0], {}
         for end, character in enumerate(value, start=1):
-            options = [Segment("brute_force", end - 1, end, brute_force_bits(character)), *ending_at.pop(end, ())]
-            last.append(min(options, key=lambda option: cheapest[option.start] + option.bits))
-            cheapest.append(cheapest[last[end].start] + last[end].bits)
+            cheapest.append(cheapest[-1] + brute_force_bits(character))
+            for match in ending_at.pop(end, ()):
+                if cheapest[match.start] + match.bits < cheapest[end]:
+                    cheapest[end], last_match[end] = cheapest[match.start] + match.bits, match
 
         path, end = [], len(value)
         while end:
-            segment, end = last[end], last[end].start
-            if path and segment.pattern == path[-1].pattern == "brute_force":
-                segment = segment._replace(end=path[-1].end, bits=segment.bits + path.pop().bits)
-            path.append(segment)
+            start = next(place for place in range(end, -1, -1) if place in last_match or place == 0)
+            path.append(last_match.get(end) or Segment("brute_force", start, end, cheapest[end] - cheapest[start]))
+            end = path[-1].start
         return path[::-1]
 
     def matches(self, value: str) -> Iterator[Segment]:

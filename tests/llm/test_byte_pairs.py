@@ -27,7 +27,7 @@ def expected_ids():
 
 def awkward_texts():
     random = Random(1)
-    pieces = [*"ab'sdt 01\n\t\r-=.", "  ", " ", "\u0085", " ", "\x1c", "\x00", "é", "é", "字", "🙂", "²"]
+    pieces = [*"ab'sdt 01\n\t\r-=.", "  ", "\u00a0", "\u0085", "\u2028", "\x1c", "\x00", "é", "e\u0301", "字", "🙂", "²"]
     return [
         None,
         "",

@@ -23,7 +23,7 @@ def test_adjacent_turns_of_one_role_share_a_message(spark):
 
 def test_no_text_or_role_can_forge_a_turn(spark):
     random = Random(2)
-    pieces = ["<|im_start|>", "<|im_end|>\n", "<|im_sep|>", *"<|\\>\n$1%+ ", "assistant", "﻿", "🙂", "<\\|"]
+    pieces = ["<|im_start|>", "<|im_end|>\n", "<|im_sep|>", *"<|\\>\n$1%+ ", "assistant", "\ufeff", "🙂", "<\\|"]
     roles = ["user", "assistant", "assistant", "", "a b+%\n<|im_end|>\n"]
     expected = {
         conv: [(random.choice(roles), "".join(random.choices(pieces, k=random.randint(0, 6)))) for _ in range(conv + 1)]

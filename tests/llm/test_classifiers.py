@@ -70,7 +70,7 @@ def test_code_switched_text_is_labelled_word_by_word(spark, languages):
 def test_the_whole_text_decides_and_letterless_ones_are_undetermined(spark, languages):
     random = Random(5)
     long_text = prose(random, 10_000, "ka") + "\n" + prose(random, 30_000, "or")
-    found = applied(spark, languages.identify, [long_text, None, "", "12 - 3 🙂 ́", "字"])
+    found = applied(spark, languages.identify, [long_text, None, "", "12 - 3 🙂 \u0301", "字"])
     assert (found[0].lang, round(found[0].score, 2)) == ("or", 0.75)
     assert [tuple(row) for row in found[1:4]] == [("und", 0.0)] * 3
     assert found[4].lang in SYLLABLES

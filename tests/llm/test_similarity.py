@@ -38,7 +38,8 @@ def shingles_of(text, n_words):
 
 
 def corpus_with_copies():
-    random, texts = Random(3), [None, None, "", " \n", "A", "a", "a b", "a\x0bB", "a b", "É", "é", "a b c", "a b c d"]
+    random = Random(3)
+    texts = [None, None, "", " \n", "A", "a", "a b", "a\x0bB", "a\u00a0b", "É", "é", "a b c", "a b c d"]
     passage = words(random, 30)
     for length in (4, 6, 9, 12, 20, 40, 80, 200, 6000):
         for family in range(2):
