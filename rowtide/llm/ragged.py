@@ -75,9 +75,14 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
 
 
 def portions(offsets: np.ndarray, size: int) -> Iterator[slice]:
-    """Runs of whole lists with about ``size`` values each."""
+    """Runs of whole lists with about ``size`` values each.
+
+    Arrow's allocator keeps what it frees, on top of what numpy and DuckDB then take, so each run ends by returning it.
+    """
     starts = np.unique(offsets[:-1] // size, return_index=True)[1].tolist()
-    return (slice(start, stop) for start, stop in pairwise([*starts, len(offsets) - 1]))
+    for start, stop in pairwise([*starts, len(offsets) - 1]):
+        yield slice(start, stop)
+        pa.default_memory_pool().release_unused()
 
 
 def text_offsets(texts: pa.Array) -> np.ndarray:
