@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm import jobs, secrets
-from rowtide.llm.frames import stored
+from rowtide.llm.frames import in_small_batches, stored
 from rowtide.llm.jaccard_join import drop_near_copies
 from rowtide.llm.language import LanguageModel
 from rowtide.llm.mixing import mix
-from rowtide.operators.skew import spread_over_cores
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -34,7 +33,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     # A filter on the function's result would make Spark run it twice.
-    found = spread_over_cores(docs).withColumn("found", F.explode(F.array(model.identify("text"))))
+    found = in_small_batches(docs).withColumn("found", F.explode(F.array(model.identify("text"))))
     accepted = found.where(F.col("found.score") >= LEAST_LANGUAGE_SHARE)
     return accepted.withColumn("lang", F.col("found.lang")).select(*COLUMNS)
 
@@ -49,7 +48,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put ``[SECRET]`` in place of every secret and count ``n_chars`` anew. Every row stays, and a null text null."""
-    docs = spread_over_cores(docs.select(*COLUMNS))
+    docs = in_small_batches(docs.select(*COLUMNS))
     redacted = docs.withColumn("text", secrets.redact("text", secrets.common_words(docs)))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -64,7 +63,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row with its ``token_ids`` in place of its text, and whether they decode to it. A null text has none."""
-    coded = spread_over_cores(docs.select(*COLUMNS)).withColumn("coded", jobs.load_codec().round_trip("text"))
+    coded = in_small_batches(docs.select(*COLUMNS)).withColumn("coded", jobs.load_codec().round_trip("text"))
     return coded.selectExpr(
         "doc_id",
         "lang",

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.location import scratch
-from rowtide.operators.skew import broadcast_if_few
+from rowtide.operators.skew import broadcast_if_few, spread_over_cores
 
 _DRAWS = 1 << 52
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def as_text(column: Column | str) -> Column:
@@ -16,6 +17,17 @@ def as_text(column: Column | str) -> Column:
     return (F.col(column) if isinstance(column, str) else column).cast("string")
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """Prepare long texts for a Python function: on all cores, and 8 MB at a time unless the session says otherwise.
+
+    A batch is held several times over outside the JVM's heap, so Spark's default costs a task some hundred megabytes.
+    The setting is read when a query runs, and therefore stays on the session.
+    """
+    if texts.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        texts.sparkSession.conf.set(_BATCH_BYTES, "8m")
+    return spread_over_cores(texts)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table under ``spark.checkpoint.dir``, which outlives any executor.
 

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from rowtide.llm import secrets
 from rowtide.llm.byte_pairs import BytePairCodec
 from rowtide.llm.embedding_dedup import similar_vectors
+from rowtide.llm.frames import in_small_batches
 from rowtide.llm.html_articles import extract_articles
 from rowtide.llm.jaccard_join import similar_documents
 from rowtide.llm.language import LanguageModel
 from rowtide.llm.mixing import Level, mix
 from rowtide.llm.pivot_search import PivotTable, fixed_point
 from rowtide.llm.toxicity import ToxicityModel
-from rowtide.operators.skew import broadcast_if_few, spread_over_cores
+from rowtide.operators.skew import broadcast_if_few
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -50,7 +51,7 @@ def training_mix() -> list[Level]:
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page and its length in code points."""
-    pages = spread_over_cores(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    pages = in_small_batches(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return extract_articles(pages).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -124,7 +125,7 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_over_cores(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return in_small_batches(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def _fold(folds: int) -> Column:
