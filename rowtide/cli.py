@@ -143,7 +143,7 @@ def _topic(args: argparse.Namespace) -> Topic:
 def _target(args: argparse.Namespace) -> Target:
     if args.target.startswith("jdbc:"):
         return DatabaseTable(Database(SparkSession.active(), args.target, args.jdbc_properties), args.table)
-    return KeyedTable(_at(args.target))
+    return KeyedTable(_at(args.target), args.key or "user_id")
 
 
 def _convert(text: str, kind: typing.Any, args: argparse.Namespace) -> object:
@@ -200,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (sync, both, show):
         sub.add_argument("--target", required=True, help="a folder or a JDBC URL")
         sub.add_argument("--table", default="enriched_user", help="the table's name in a database")
+        sub.add_argument("--key", action="append", metavar="COLUMN", help="a key column of a table other than users")
     for sub in (sync, both, show, run):
         sub.add_argument("--jdbc-properties", metavar="JSON_FILE", type=_json_file, default={}, help="credentials")
     for sub in (sync, both, ingest, archive):
@@ -208,9 +209,8 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (sync, both):
         sub.add_argument("--on-error", choices=("quarantine", "fail"), default="quarantine", help="for refused changes")
         sub.add_argument("--offset-order", action="store_true", help="go by offsets alone, not by record times")
-        sub.add_argument("--key", action="append", metavar="COLUMN", help="with --schema: a column of the key")
-        sub.add_argument("--insert-only", action="append", default=[], metavar="COLUMN", help="one that updates keep")
-        sub.add_argument("--event-time", metavar="COLUMN", help="the one that says when a change happened")
+        sub.add_argument("--insert-only", action="append", default=[], metavar="COLUMN", help="kept by updates")
+        sub.add_argument("--event-time", metavar="COLUMN", help="says when a change happened")
         variant = sub.add_mutually_exclusive_group()
         variant.add_argument("--schema", metavar="COLUMNS", help="sync a table of these typed columns, not users")
         variant.add_argument("--lookup", metavar="FOLDER", help="enrich from this Parquet table of profile versions")

@@ -7,29 +7,26 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions import rules
-from rowtide.functions.times import from_millis, instant, sent_or, utc_date
+from rowtide.functions.times import EPOCH, from_millis, instant, sent_or, utc_date
 from rowtide.operators.changes import as_writes, enrich_changes
 from rowtide.schemas import USER_COLUMNS
 
 
 def unloadable_rows(dump: DataFrame) -> DataFrame:
     """The dump's rows that break a limit of the table, with the ``reason``."""
-    checked = enrich_changes(dump).select(*dump.columns, rules.violation().alias("reason"))
-    return checked.where("reason IS NOT NULL").distinct()
+    return _as_creates(dump).where("violation IS NOT NULL").selectExpr(*dump.columns, "violation AS reason").distinct()
 
 
 def source_rows(dump: DataFrame) -> DataFrame:
     """The newest loadable version of each user. Times that are not known are 0."""
     version = "struct(coalesce(modified_ms, 0) AS modified_ms, coalesce(created_ms, 0) AS created_ms, name)"
-    loadable = enrich_changes(dump).where(rules.violation().isNull())
+    loadable = _as_creates(dump).where("violation IS NULL")
     return loadable.groupBy("user_id").agg(F.expr(f"max({version}) AS newest")).select("user_id", "newest.*")
 
 
 def initial_rows(dump: DataFrame, loaded_at: datetime) -> DataFrame:
     """The user table that the dump stands for. Times that are not known become ``loaded_at``."""
-    users = enrich_changes(source_rows(dump)).withColumn("event_ms", F.expr(f"unix_millis({instant(loaded_at)})"))
-    return as_writes(users.withColumn("op", F.lit("c"))).select(*USER_COLUMNS)
+    return _as_creates(source_rows(dump), loaded_at).select(*USER_COLUMNS)
 
 
 def verdicts(dump: DataFrame, table: DataFrame) -> DataFrame:
@@ -85,3 +82,7 @@ def _side_by_side(dump: DataFrame, table: DataFrame) -> DataFrame:
 
 def _differs(time: str) -> str:
     return f"(source.{time} NOT IN (0, stored.{time}))"
+
+
+def _as_creates(users: DataFrame, made_at: datetime = EPOCH) -> DataFrame:
+    return as_writes(enrich_changes(users).selectExpr("*", "'c' AS op", f"unix_millis({instant(made_at)}) AS event_ms"))

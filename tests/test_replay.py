@@ -106,10 +106,11 @@ def test_times_that_were_not_sent_become_the_event_time(spark):
     assert values(replay(spark, [change(9, "c", "a", after=image)]).table())[0][3:] == (at(9), at(9))
 
 
-def test_an_absurd_time_does_not_fail_the_job(spark):
+def test_an_absurd_time_is_refused_and_does_not_fail_the_job(spark):
     image = {"user_id": "a", "name": "Ada", "created_ms": 2**63 - 1, "modified_ms": -(2**63)}
-    table = replay(spark, [change(1, "c", "a", after=image)]).table()
-    assert table.where("created_timestamp > last_modified_timestamp").count() == 1
+    played = replay(spark, [change(1, "c", "a", after=image), change(2, "c", "b")])
+    assert values(played.table(), "user_id") == [("b",)]
+    assert values(played.outcomes(), "seq", "reason") == [(1, "time_out_of_range"), (2, None)]
 
 
 def test_only_event_time_order_repairs_a_late_update(spark):

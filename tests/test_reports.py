@@ -31,9 +31,10 @@ def test_bulk_loads_set_aside_what_they_refuse(given):
 def test_a_dump_leaves_its_unloadable_rows_and_its_differences(given):
     dump = [("same", "n", ms(-200), 0), ("renamed", "new", 0, 0), ("retimed", "n", 5, 0), ("new", "n", 0, 0)]
     stored = [user(user_id, "n") for user_id in ("same", "renamed", "retimed", "gone")]
-    given.add(legacy_users=[*dump, ("x" * 65, "n", 0, 0), ("nameless", None, 0, 0)], enriched_user=stored)
+    unloadable = [("x" * 65, "n", 0, 0), ("nameless", None, 0, 0), ("ageless", "n", 2**62, 0)]
+    given.add(legacy_users=dump + unloadable, enriched_user=stored)
     given.run("initial_load")
-    assert values(given.written("quarantine"), "name", "reason") == [(None, "null_name"), ("n", "long_user_id")]
+    assert values(given.written("quarantine"), "reason") == [("long_user_id",), ("null_name",), ("time_out_of_range",)]
     given.run("reconcile_with_source")
     assert values(given.written("differences"), "user_id", "verdict") == [
         ("gone", "missing_in_source"),

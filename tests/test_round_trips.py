@@ -14,6 +14,7 @@ from rowtide.plans.workspace import Workspace
 from rowtide.schemas import ENRICHED_USER, ENRICHMENT_ERRORS, USER_CHANGES, USER_LOOKUP
 from rowtide.sinks.keyed_table import KeyedTable
 from rowtide.sinks.tables import LoadLog, VersionedTable
+from rowtide.sources.topics import FolderTopic
 from tests.rows import at, change, envelope, frame, values
 
 
@@ -31,6 +32,27 @@ def test_a_catch_up_through_staging_applies_everything(folder, tmp_path):
     assert values(KeyedTable(folder / "users").read(), "user_id") == [("a",), ("b",)]
 
 
+def test_the_command_line_syncs_with_a_lookup(spark, folder, tmp_path):
+    (tmp_path / "exports").mkdir()
+    (tmp_path / "exports" / "1.jsonl").write_text(f"{envelope('c', 'a', 'Ada', 1)}\n{envelope('c', 'b', 'Bo', 2)}")
+    (folder / "lookup").publish(frame(spark, USER_LOOKUP, [(1, "a", "gold", at(0))]))
+    publish_and_sync(folder, f"--lookup={tmp_path / 'lookup'}")
+    assert values(KeyedTable(folder / "users").read(), "user_id", "enriched_data") == [("a", "gold")]
+    assert values(LoadLog(folder / "reports" / "enrichment_errors").read(), "user_id") == [("b",)]
+
+
+def test_the_command_line_syncs_another_table(folder, tmp_path, capsys):
+    changes = [{"op": op, "after": {"item": 7, "first": count, "count": count}} for op, count in (("c", 1), ("u", 2))]
+    rows = [(0, None, json.dumps(change), str(place)) for place, change in enumerate(changes)]
+    routed = frame(folder.spark, "partition_id bigint, msg_key string, msg_value string, origin string", rows)
+    FolderTopic(folder / "topic").create_if_missing(1).send(routed, ["origin"])
+    folders = (f"--{name}={tmp_path / name}" for name in ("topic", "target", "checkpoint", "reports"))
+    layout = ("--schema=item int, first int, count int", "--key=item", "--insert-only=first")
+    main(["sync", "--catch-up", *folders, *layout])
+    main(["show", f"--target={tmp_path / 'target'}", "--key=item"])
+    assert "|7   |1    |2    |" in capsys.readouterr().out
+
+
 def test_exports_reach_the_table_run_after_run(folder, tmp_path):
     def export(name, *changes):
         lines = (
