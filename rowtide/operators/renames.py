@@ -1,8 +1,9 @@
 """Telling from the shapes of envelopes which new fields stand in for agreed ones.
 
-A field can be a new name only as long as it has never come together with the agreed one. Another spelling of the
-agreed name then is one. Any other must hold the right kind of value, and be the only likely stand-in where the agreed
-field is missed. If its words resemble the agreed name, once is enough; otherwise it takes ``ENOUGH_RECORDS``.
+A field can be a new name only as long as it has never come together with the agreed one or with a likelier stand-in.
+Another spelling of the agreed name then is one. Any other must hold the right kind of value, and be the only candidate
+where the agreed field is missed. If its words resemble the agreed name, or it mostly holds the record's key in place of
+the user's id, once is enough; otherwise it takes ``ENOUGH_RECORDS``.
 
 The verdicts depend only on all the shapes seen so far, and so not on how the feed was cut into batches.
 """
@@ -55,7 +56,7 @@ _WORDS = r"lower(regexp_replace(name, r'(?<=[a-z0-9])(?=[A-Z])|[^\p{L}\p{N}]+',
 _LIKENESS = f"""CASE WHEN replace({_WORDS}, ' ') = lower(agreed) THEN 2
                      WHEN NOT array_contains(missing, part) OR size(array_except(kinds, holds)) > 0 THEN NULL
                      WHEN size(kinds) = 0 THEN NULL
-                     WHEN {_WORDS} RLIKE alike THEN 1
+                     WHEN {_WORDS} RLIKE alike OR agreed = 'userId' AND holds_key THEN 1
                      WHEN is_required THEN 0 END"""
 
 
@@ -69,29 +70,37 @@ def new_fields(versions: DataFrame) -> DataFrame:
     fields = occurrences.groupBy("place", "name").agg(
         F.expr("sum(records) AS records"),
         F.expr("collect_set(kind) AS kinds"),
+        F.expr("sum(if(is_key, records, -records)) > 0 AS holds_key"),
         F.expr("array_distinct(flatten(collect_set(beside))) AS beside"),
     )
     rules = [F.struct(*(F.lit(value).alias(key) for key, value in rule._asdict().items())) for rule in _AGREED]
-    of_field, rivals = Window.partitionBy("shape", "part", "name"), Window.partitionBy("shape", "part", "agreed")
-    enough = f"likeness = 2 OR evidence >= if(likeness = 1, 1, {ENOUGH_RECORDS})"
-    verdicts = (
+    field, claim, where = ["place", "name"], ["place", "name", "agreed"], ["shape", "part", "agreed"]
+    candidates = (
         occurrences.drop("beside")
-        .join(fields.drop("records"), ["place", "name"])
+        .join(fields.drop("records"), field)
         .select("*", F.inline(F.array(*rules)))
         .where("at = place AND NOT array_contains(beside, agreed)")
         .withColumn("likeness", F.expr(_LIKENESS))
-        .withColumn("fits_best", F.col("likeness") == F.max("likeness").over(of_field))
+        .withColumn("fits_best", F.col("likeness") == F.max("likeness").over(Window.partitionBy(field)))
         .where("fits_best")
-        .withColumn("is_likeliest", F.col("likeness") == F.max("likeness").over(rivals))
-        .where("is_likeliest")
-        .withColumn("is_alone", F.count("*").over(rivals) == 1)
-        .groupBy("place", "name", "agreed")
-        .agg(F.expr("max(likeness) AS likeness"), F.expr("sum(if(is_alone, records, 0)) AS evidence"))
-        .groupBy("place", "name")
-        .agg(F.expr(f"max(struct(likeness, evidence, agreed, {enough} AS is_settled)) AS best"))
-        .select("place", "name", "best.agreed", "best.is_settled")
+        .transform(_never_outranked, "likeness", claim, where)
+    )
+    verdicts = (
+        candidates.withColumn("is_alone", F.count("*").over(Window.partitionBy(where)) == 1)
+        .withColumn("evidence", F.sum(F.expr("if(is_alone, records, 0)")).over(Window.partitionBy(claim)))
+        .withColumn("is_settled", F.expr(f"likeness = 2 OR evidence >= if(likeness = 1, 1, {ENOUGH_RECORDS})"))
+        .transform(_never_outranked, "is_settled", claim, where)
+        .groupBy(field)
+        .agg(F.expr("max(struct(evidence, agreed, is_settled)) AS best"))
+        .select(*field, "best.agreed", "best.is_settled")
     )
-    return fields.drop("beside").join(verdicts, ["place", "name"], "left")
+    return fields.drop("beside", "holds_key").join(verdicts, field, "left")
+
+
+def _never_outranked(candidates: DataFrame, rank: str, claim: list[str], where: list[str]) -> DataFrame:
+    """The candidates whose ``claim`` nowhere meets a rival of higher ``rank``."""
+    ranked = candidates.withColumn("is_first", F.col(rank) == F.max(rank).over(Window.partitionBy(where)))
+    return ranked.withColumn("is_first", F.bool_and("is_first").over(Window.partitionBy(claim))).where("is_first")
 
 
 def _occurrences(versions: DataFrame) -> DataFrame:
@@ -101,10 +110,10 @@ def _occurrences(versions: DataFrame) -> DataFrame:
         for part, known in envelopes.KNOWN_FIELDS.items()
     )
     return (
-        envelopes.parse(versions, "example")
-        .selectExpr("xxhash64(shape) AS shape", "records", f"inline(array({parts}))")
+        envelopes.parse(versions.select("shape", "records", "example.*"))
+        .selectExpr("xxhash64(shape) AS shape", "records", "msg_key", f"inline(array({parts}))")
         .selectExpr("*", "array_intersect(known, map_keys(fields)) AS beside", "explode(fields) AS (name, value)")
         .where("NOT array_contains(known, name)")
         .withColumns({"place": F.expr("if(part = 'envelope', part, 'image')"), "kind": F.expr(_KIND)})
-        .select("shape", "part", "place", "name", "kind", "beside", "records")
+        .selectExpr("shape", "part", "place", "name", "kind", "beside", "records", "string(value) = msg_key AS is_key")
     )

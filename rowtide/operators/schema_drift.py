@@ -23,6 +23,8 @@ _COLUMN_TYPES = {"boolean": {"boolean"}, "bigint": {"whole"}, "double": {"whole"
 # values are kept by name in one map column.
 MOST_ADDED_COLUMNS = 200
 OTHER_FIELDS = "other_fields"
+# Only a name in camel or snake case gets a column. Others, which may differ in just a dot or a capital, go to the map.
+PLAIN_NAME = r"\A[a-z]([A-Za-z0-9]*|[a-z0-9_]*)(?![\s\S])"
 
 
 def text_patch(fields: list[str]) -> Column:
@@ -47,7 +49,7 @@ def envelope_versions(records: DataFrame) -> DataFrame:
             F.expr("count(DISTINCT partition_id, log_offset) AS records"),
             F.expr("min(appended_at) AS first_seen"),
             F.expr("max(appended_at) AS last_seen"),
-            F.expr("min(msg_value) AS example"),
+            F.expr("min(struct(msg_value, msg_key)) AS example"),
         )
         .where("shape LIKE 'OBJECT%'")
     )
@@ -100,7 +102,7 @@ class FieldMapping:
     def add(self, fields: Iterable[Row]) -> None:
         """Give image fields a column each while there is room, and take in the kinds of their values."""
         for seen in fields:
-            if seen.name in self.added or len(self.added) < MOST_ADDED_COLUMNS:
+            if seen.name in self.added or (len(self.added) < MOST_ADDED_COLUMNS and re.match(PLAIN_NAME, seen.name)):
                 column = self.added.setdefault(seen.name, _column_name(seen.name))
                 self.kinds[column] = sorted({*self.kinds.get(column, ()), *seen.kinds})
             else:
@@ -184,7 +186,6 @@ def _first_sent(fields: str, names: list[str]) -> Column:
 
 
 def _column_name(name: str) -> str:
-    """A field's name in snake case, which different spellings of it share. It never takes a built-in column."""
-    spaced = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", " ", name).encode("ascii", "backslashreplace").decode()
-    column = "_".join(re.findall(r"[a-z0-9]+", spaced.lower()))
-    return column if column[:1].isalpha() and column not in (*USER_COLUMNS, OTHER_FIELDS) else f"field_{column}"
+    """A plain name in snake case, so that both its spellings share a column. It never takes a built-in one."""
+    column = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name).lower()
+    return f"field_{column}" if column in (*USER_COLUMNS, OTHER_FIELDS) else column

@@ -21,6 +21,7 @@ JOBS: dict[str, Job] = {}
 _ARRIVAL = {
     "user_changes": "seq",
     "change_topic": "unix_micros(appended_at)",
+    "evolving_topic": "delivery_no",
     "sink_metrics": "unix_micros(logged_at)",
 }
 

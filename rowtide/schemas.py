@@ -13,6 +13,11 @@ CHANGE_TOPIC = """
     log_offset bigint, partition_id bigint, topic string, msg_key string, msg_value string, appended_at timestamp
 """
 
+# Deliveries, repeated ones included, from a topic whose producers keep changing the image's schema.
+EVOLVING_TOPIC = """
+    delivery_no bigint, partition_id bigint, log_offset bigint, msg_key string, msg_value string, appended_at timestamp
+"""
+
 # The topic's partitions and how far the consumer has read each.
 TOPIC_PARTITIONS = "partition_id bigint, committed_offset bigint"
 
@@ -53,6 +58,7 @@ SINK_LOG = "writer string, line_no bigint, logged_at timestamp, line_text string
 TABLES = {
     "user_changes": USER_CHANGES,
     "change_topic": CHANGE_TOPIC,
+    "evolving_topic": EVOLVING_TOPIC,
     "topic_partitions": TOPIC_PARTITIONS,
     "change_lines": CHANGE_LINES,
     "staged_changes": STAGED_CHANGES,

@@ -50,7 +50,7 @@ class MigratingSync(TopicSync):
 
     Before each micro-batch is applied, the shapes of its envelopes are added to the table ``envelope_versions``.
     From all shapes so far the job learns which fields were renamed, added or retyped, and widens the Parquet target to
-    match. No value of an added field is lost: those that find no room as a column are kept in a map.
+    match. No value of an added field is lost: those that get no column are kept in a map.
 
     While it is open whether a field is a new name, the records that have it wait, and so do their users' later ones.
     They are applied in order once that is decided, when the topic is ``patience`` further, or on :meth:`flush`.
@@ -127,5 +127,6 @@ def _learn(mapping: FieldMapping, fields: DataFrame) -> list[Row]:
         mapping.rename(seen for seen in stand_ins if seen.is_settled)
         taken = [seen.name for seen in stand_ins if seen.place == "image"]
         added = fields.where((F.col("place") == "image") & ~F.col("name").isin(taken))
-        mapping.add(added.orderBy(~F.col("name").isin(list(mapping.added)), *commonest).take(MOST_ADDED_COLUMNS + 1))
+        has_column, may_get_one = F.col("name").isin(list(mapping.added)), F.col("name").rlike(schema_drift.PLAIN_NAME)
+        mapping.add(added.orderBy(~has_column, ~may_get_one, *commonest).take(MOST_ADDED_COLUMNS + 1))
     return [seen for seen in stand_ins if not seen.is_settled]
