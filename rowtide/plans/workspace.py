@@ -36,8 +36,7 @@ class Workspace:
     """Input tables in ``data_dir``, and a folder ``out_dir`` for one job's output.
 
     ``data_dir`` may list several folders with commas, such as the output of an earlier job before the usual
-    tables. Without ``out_dir``, output goes to a new folder under ``spark.checkpoint.dir`` and lasts only as long
-    as the Spark application.
+    tables. Without ``out_dir``, output goes to a new scratch folder and lasts only as long as the Spark application.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
