@@ -48,10 +48,13 @@ def least(value: str) -> Fold:
     return Fold(F.expr(value), F.min, F.least)
 
 
+def total(value: str) -> Fold:
+    return Fold(F.expr(value), F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far), counts_copies=True)
+
+
 def count(condition: str = "true") -> Fold:
     """How many rows meet the condition."""
-    ones = F.expr(f"if({condition}, 1L, 0L)")
-    return Fold(ones, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far), counts_copies=True)
+    return total(f"if({condition}, 1L, 0L)")
 
 
 class _Reach(Enum):
