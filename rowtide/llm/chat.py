@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.frames import as_text, stored_lookup
+from rowtide.llm.frames import as_text, stored, stored_lookup
+from rowtide.operators.timeline import Timeline, total
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
+_TURN_BYTES = f"bigint(octet_length(text)) + octet_length(role) + {len(START + END) + 1}"
+
 
 def format_conversations(
     turns: DataFrame,
@@ -23,27 +26,30 @@ def format_conversations(
     role_column: str = "role",
     text_column: str = "text",
     trained_role: str = "assistant",
-    turns_per_part: int = 4096,
+    part_bytes: int = 4 << 20,
 ) -> DataFrame:
     """A row per conversation: ``conv_id``, ``part``, the ``formatted`` text and its ``loss_spans``.
 
     Each span is the ``start`` and exclusive ``end``, in code points, of one text of ``trained_role``. So that no task
-    gathers an unbounded group, each further ``turns_per_part`` turn numbers continue in a row with the next ``part``.
+    gathers an unbounded group, a conversation continues in a row with a higher ``part`` after every ``part_bytes`` of
+    turns and markers. Parts count from 0, end between turns and do not depend on how the turns are numbered.
 
     Every input row is a turn, even a repeated one, and texts are kept whole. Turns are ordered by number, with null
-    first in part 0, and then by role and text. A null role or text is empty, and the rows with a null id make one
-    conversation. No rows give no rows, and other columns are ignored.
+    first, and then by role and text. A null role or text is empty, and the rows with a null id make one conversation.
+    No rows give no rows, and other columns are ignored.
     """
-    number = F.col(turn_column).cast("long")
-    role, text = (F.nvl(as_text(column), F.lit("")) for column in (role_column, text_column))
+    if part_bytes < 1:
+        raise ValueError("a part must have room for at least one byte")
+    rows = turns.select(
+        F.col(id_column).alias("conv_id"),
+        F.col(turn_column).cast("long").alias("number"),
+        F.nvl(as_text(role_column), F.lit("")).alias("role"),
+        F.nvl(as_text(text_column), F.lit("")).alias("text"),
+    )
     messages = (
-        turns.select(
-            F.col(id_column).alias("conv_id"),
-            F.floor(F.greatest(number, F.lit(0)) / turns_per_part).alias("part"),
-            F.struct(number.alias("number"), role.alias("role"), text.alias("text")).alias("turn"),
-        )
+        _with_parts(rows, part_bytes)
         .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        .agg(F.sort_array(F.collect_list(F.struct("number", "role", "text"))).alias("turns"))
         .withColumn("starts", _message_starts(F.col("turns")))
         .select("conv_id", "part", _merged(F.col("turns"), F.col("starts")).alias("messages"))
     )
@@ -85,42 +91,6 @@ def read_back(conversations: DataFrame) -> DataFrame:
     return conversations.withColumns({"turns": parse_turns("formatted"), "trained": trained})
 
 
-def conversation_digests(conversations: DataFrame) -> DataFrame:
-    """Counts and SHA-256 digests of what can be read back from each conversation, to audit a formatted data set.
-
-    A digest needs its whole input, so the parts of the few conversations that have several are put together again.
-    """
-    transcript = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    parts = read_back(conversations).select(
-        "conv_id",
-        "part",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-        F.array_join(transcript, "").alias("transcript"),
-        F.array_join("trained", "").alias("trained"),
-    )
-    continued = stored_lookup(conversations.where("part > 0").select(F.xxhash64("conv_id").alias("hash")).distinct())
-    is_continued = F.xxhash64("conv_id") == F.col("hash")
-    in_order = F.sort_array(F.collect_list(F.struct("part", "transcript", "trained")))
-    joined_up = (
-        parts.join(continued, is_continued, "left_semi")
-        .groupBy("conv_id")
-        .agg(
-            *(F.sum(count).alias(count) for count in ("n_turns", "formatted_chars")),
-            *(F.array_join(in_order[text], "").alias(text) for text in ("transcript", "trained")),
-        )
-    )
-    whole = parts.join(continued, is_continued, "left_anti").drop("part").unionByName(joined_up)
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        F.sha2("transcript", 256).alias("turns_sha256"),
-        F.length("trained").cast("long").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
-
-
 def escape(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*+)\|", r"<\\$1|")
 
@@ -129,6 +99,20 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", "<$1|")
 
 
+def _with_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """Give each turn its ``part``. Only oversized conversations are sorted for that, the largest in several slices."""
+    sizes = turns.groupBy(F.xxhash64("conv_id").alias("hash")).agg(F.sum(F.expr(_TURN_BYTES)).alias("bytes"))
+    oversized = stored_lookup(sizes.where(F.col("bytes") > part_bytes).select("hash"))
+    if oversized.isEmpty():
+        return turns.selectExpr("*", "0L AS part")
+    is_oversized = F.xxhash64("conv_id") == F.col("hash")
+    # A stored number tells repeated rows apart, so that even a flood of them can be sliced.
+    long = stored(turns.join(oversized, is_oversized, "left_semi").withColumn("copy", F.monotonically_increasing_id()))
+    placed = Timeline.of(long, ["conv_id"], ["number", "role", "text", "copy"]).look_back(before=total(_TURN_BYTES))
+    short = turns.join(oversized, is_oversized, "left_anti").selectExpr("*", "0L AS part")
+    return short.union(placed.rows.selectExpr(*turns.columns, f"before div {part_bytes} AS part"))
+
+
 def _message_starts(turns: Column) -> Column:
     """The places, from 0, of the turns whose role differs from the one before."""
     changes = F.transform(turns, lambda turn, i: F.when(~turn["role"].eqNullSafe(F.get(turns, i - 1)["role"]), i))

@@ -3,9 +3,11 @@
 from hashlib import sha256
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
-from rowtide.llm.chat import conversation_digests, format_conversations, read_back
+from rowtide.llm.chat import format_conversations, read_back
+from rowtide.llm.chat_audit import conversation_digests
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -59,7 +61,7 @@ def test_a_huge_conversation_is_split_but_digested_whole(spark):
     turns = [("assistant" if place % 3 else "user", f"turn {place} " * 9) for place in range(10_000)]
     turns[5] = ("assistant", "long " * 200_000)
     rows = [(7, place, *turn) for place, turn in enumerate(turns)] + [(8, 0, "user", "short")]
-    formatted = format_conversations(spark.createDataFrame(rows, TURNS))
+    formatted = format_conversations(spark.createDataFrame(rows, TURNS), part_bytes=1 << 20)
     assert formatted.where("conv_id = 7").count() == 3
 
     short, huge = conversation_digests(formatted).orderBy("n_turns").collect()
@@ -67,3 +69,23 @@ def test_a_huge_conversation_is_split_but_digested_whole(spark):
     assert (short.n_turns, short.loss_chars, huge.n_turns, huge.loss_chars) == (1, 0, len(turns), len(trained))
     assert huge.turns_sha256 == sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode()).hexdigest()
     assert huge.loss_sha256 == sha256(trained.encode()).hexdigest()
+
+
+def test_gaps_between_turn_numbers_do_not_split_a_conversation(spark):
+    rows = [(1, -5, "user", "a"), (1, 10_000, "user", "b"), (1, 2**62, "assistant", "c")]
+    [row] = format_conversations(spark.createDataFrame(rows, TURNS)).collect()
+    assert row.formatted == "<|im_start|>user\na<|im_sep|>b<|im_end|>\n<|im_start|>assistant\nc<|im_end|>\n"
+
+
+@pytest.mark.parametrize("conv_id, number", [(1, 0), (None, None)])
+def test_a_flood_of_turns_with_one_number_is_split_by_size(spark, either_size, conv_id, number):
+    texts = [f"{place:04}" for place in range(100)] + ["same"] * 100
+    rows = [(conv_id, number, "user", text) for text in reversed(texts)] + [(2, 0, "user", "short")]
+    formatted = format_conversations(spark.createDataFrame(rows, TURNS), part_bytes=320)
+    flood = F.col("conv_id").eqNullSafe(conv_id)
+    parts = read_back(formatted).where(flood).orderBy("part").collect()
+    assert [[turn.text for turn in row.turns] for row in parts] == [texts[at : at + 10] for at in range(0, 200, 10)]
+
+    [digests] = conversation_digests(formatted).where(flood).collect()
+    assert digests.turns_sha256 == sha256("".join(f"user\n{text}\n" for text in texts).encode()).hexdigest()
+    assert (digests.n_turns, digests.loss_chars, digests.loss_sha256) == (200, 0, sha256().hexdigest())
