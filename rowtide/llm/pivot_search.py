@@ -4,6 +4,10 @@ By the triangle inequality, a query and a candidate are at least as far apart as
 As ``2 * q·x = |q|² + |x|² - distance²``, the greatest such lower bound caps their score. Candidates are scored in the
 order of their caps, until the next cap is below the k-th best score.
 
+A large table is searched in blocks, and a block far from a query has no good k-th score of its own. So rows and queries
+are sorted together by their nearest pivots. Each query first searches the block that it falls into, and takes the k-th
+score from there as a floor to all blocks. Most can then be ruled out whole, by their ranges of distances.
+
 How much that saves depends on the data: nearly everything for clustered vectors, nothing for uniformly random ones.
 """
 
@@ -26,6 +30,8 @@ _ROUNDING = 1e-9
 _FIRST_STEP = 32
 # Null if the vector or a component is. The product of two vectors that pass fits in 64 bits.
 _IS_USABLE = "aggregate(vector, 0D, (total, x) -> total + double(x) * x) < 9.2e18"
+_NEAREST_PIVOTS = "slice(sort_array(transform(distances, (distance, i) -> struct(distance, i AS pivot))), 1, 8).pivot"
+_NO_FLOOR = -(2**63)
 
 
 def fixed_point(vector: Column | str, scale: int) -> Column:
@@ -87,10 +93,21 @@ class PivotTable:
         if k < 1:
             raise ValueError("k must be at least 1")
         asked = stored(_with_distances(_usable(queries, id_column, vector_column), self.pivots))
-        n_blocks = max(1, math.ceil(self.size / block_rows))
-        n_query_blocks = max(1, math.ceil(asked.count() / query_block_rows))
-        query_tiles = asked.selectExpr("*", _own("query_block", n_query_blocks), _every("block", n_blocks))
-        table_tiles = self.rows.selectExpr("*", _every("query_block", n_query_blocks), _own("block", n_blocks))
+        n_queries = asked.count()
+        blocks = stored(
+            self.rows.withColumn("is_query", F.lit(False))
+            .union(asked.withColumn("is_query", F.lit(True)))
+            .withColumn("nearest", F.expr(_NEAREST_PIVOTS))
+            .repartitionByRange(max(1, math.ceil((self.size + n_queries) / block_rows)), "nearest", F.xxhash64("id"))
+            .select("id", "vector", "distances", "is_query", F.spark_partition_id().alias("block"))
+        )
+        with_floors = blocks.groupBy("block").applyInArrow(
+            lambda rows: _with_floors(rows, k + skip_own_id), asked.selectExpr("*", "bigint(NULL) AS floor").schema
+        )
+        n_blocks = (blocks.agg(F.max("block")).first()[0] or 0) + 1
+        n_query_blocks = max(1, math.ceil(n_queries / query_block_rows))
+        query_tiles = with_floors.selectExpr("*", _own("query_block", n_query_blocks), _every("block", n_blocks))
+        table_tiles = blocks.where("NOT is_query").selectExpr("*", _every("query_block", n_query_blocks))
         best_of_tiles = (
             query_tiles.groupBy("query_block", "block")
             .cogroup(table_tiles.groupBy("query_block", "block"))
@@ -110,35 +127,65 @@ class Block:
         self._squares = np.square(self.vectors, dtype=np.float64).sum(axis=1)
         self._farthest = self.distances.max(initial=0)
 
+    def may_reach(self, queries: Block, floors: np.ndarray) -> np.ndarray:
+        """For each query whether any row could score its floor, going by the range of distances to each pivot."""
+        nearest, farthest = self.distances.min(axis=1, keepdims=True), self.distances.max(axis=1, keepdims=True)
+        apart = np.maximum(nearest - queries.distances, queries.distances - farthest).max(axis=0, initial=0)
+        return _ceiling(self._squares.max() + queries._squares, apart, self._farthest + queries._farthest) >= floors
+
     def score_ceilings(self, query: np.ndarray, distances: np.ndarray) -> np.ndarray:
         """The most that each row can score for a query that has these distances to the pivots."""
         apart = np.abs(self.distances - distances[:, None]).max(axis=0, initial=0)
-        apart = np.maximum(apart - _ROUNDING * (self._farthest + distances.max(initial=0)), 0)
-        return ((self._squares + np.square(query, dtype=np.float64).sum()) * (1 + _ROUNDING) - apart**2) / 2
+        squares = self._squares + np.square(query, dtype=np.float64).sum()
+        return _ceiling(squares, apart, self._farthest + distances.max(initial=0))
 
-    def best(self, query: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the ``k`` best rows, and how many rows had to be scored to be sure of them."""
+    def best(
+        self, query: np.ndarray, distances: np.ndarray, k: int, floor: int = _NO_FLOOR
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """The ids and scores of the ``k`` best rows that reach ``floor``, and how many had to be scored to be sure."""
         ceilings = self.score_ceilings(query, distances)
-        order = np.argsort(-ceilings)
+        hopeful = np.flatnonzero(ceilings >= floor)
+        order = hopeful[np.argsort(-ceilings[hopeful])]
         ids = scores = np.empty(0, np.int64)
         scored = 0
         while scored < len(order) and (len(scores) < k or ceilings[order[scored]] >= scores[-1]):
             step = order[scored : scored + max(_FIRST_STEP, scored // 2)]
             found = self.vectors[step] @ query
-            contends = found >= scores[-1] if len(scores) == k else slice(None)
+            contends = found >= (scores[-1] if len(scores) == k else floor)
             ids, scores = np.append(ids, self.ids[step][contends]), np.append(scores, found[contends])
             top = np.lexsort((ids, -scores))[:k]
             ids, scores, scored = ids[top], scores[top], scored + len(step)
         return ids, scores, scored
 
 
+def _ceiling(squares: np.ndarray, apart: np.ndarray, scale: float) -> np.ndarray:
+    """The most that two vectors score, from their summed ``squares`` and a difference of distances up to ``scale``."""
+    return (squares * (1 + _ROUNDING) - np.maximum(apart - _ROUNDING * scale, 0) ** 2) / 2
+
+
+def _of_one_width(*tables: pa.Table) -> list[Block]:
+    width = max(np.diff(ragged.list_offsets(rows["vector"])).max() for rows in tables)
+    return [Block(rows, width) for rows in tables]
+
+
+def _with_floors(rows: pa.Table, k: int) -> pa.Table:
+    """The queries of a block, each with its k-th best score among the block's other rows, if there are that many."""
+    is_query = rows["is_query"].to_numpy()
+    query_rows, table_rows = rows.filter(is_query), rows.filter(~is_query)
+    floors = np.full(query_rows.num_rows, _NO_FLOOR)
+    if query_rows.num_rows and table_rows.num_rows >= k:
+        queries, block = _of_one_width(query_rows, table_rows)
+        floors[:] = [block.best(*query, k)[1][-1] for query in zip(queries.vectors, queries.distances.T)]
+    return query_rows.select(["id", "vector", "distances"]).append_column("floor", pa.array(floors))
+
+
 def _search_tile(query_rows: pa.Table, table_rows: pa.Table, *, k: int, skip_own_id: bool) -> pa.Table:
     hits = [np.empty((3, 0), np.int64)]
     if query_rows.num_rows and table_rows.num_rows:
-        width = max(np.diff(ragged.list_offsets(rows["vector"])).max() for rows in (query_rows, table_rows))
-        queries, block = Block(query_rows, width), Block(table_rows, width)
-        for query_id, query, distances in zip(queries.ids, queries.vectors, queries.distances.T):
-            ids, scores, _ = block.best(query, distances, k + skip_own_id)
+        (queries, block), floors = _of_one_width(query_rows, table_rows), query_rows["floor"].to_numpy()
+        for row in np.flatnonzero(block.may_reach(queries, floors)):
+            query_id = queries.ids[row]
+            ids, scores, _ = block.best(queries.vectors[row], queries.distances[:, row], k + skip_own_id, floors[row])
             found = np.stack([np.full_like(ids, query_id), ids, scores])
             hits.append(found[:, ids != query_id][:, :k] if skip_own_id else found)
     return pa.table(list(np.hstack(hits)), names=["query_id", "vec_id", "score"])

@@ -1,6 +1,7 @@
 """Exact top-k search against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +38,28 @@ def test_clustered_vectors_are_mostly_never_scored(spark):
         assert scored < 300
 
 
+def test_a_floor_rules_out_far_rows_and_blocks_but_keeps_ties():
+    def block_of(*vectors):
+        distances = np.linalg.norm(np.array(vectors)[:, None] - [[100, 0], [0, 100]], axis=2)
+        return Block(pa.table({"id": range(len(vectors)), "vector": vectors, "distances": distances.tolist()}), 2)
+
+    queries, far = block_of([100, 1], [1, 100]), block_of([0, 100], [1, 99], [2, 100])
+    assert far.may_reach(queries, np.array([9000, 10_002])).tolist() == [False, True]
+    assert far.best(queries.vectors[0], queries.distances[:, 0], 2, floor=9000)[2] == 0
+    assert far.best(queries.vectors[1], queries.distances[:, 1], 2, floor=10_002)[1].tolist() == [10_002]
+
+
+def test_clusters_and_a_flood_of_copies_over_many_blocks(spark):
+    random = np.random.default_rng(3)
+    vectors = random.integers(-99, 99, (40, 16))[random.integers(40, size=1500)] + random.integers(-3, 4, (1500, 16))
+    vectors[::3] = vectors[0]
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
+    found = PivotTable.build(rows).search(rows.where("vec_id % 50 = 0"), block_rows=100).collect()
+    for query in range(0, 1500, 50):
+        best = [other for other in np.argsort(-vectors @ vectors[query], kind="stable") if other != query][:10]
+        assert [row.vec_id for row in sorted(found) if row.query_id == query] == best
+
+
 def test_fewer_candidates_than_asked_for(spark):
     rows = spark.createDataFrame([(1, [2]), (2, [-3])], VECTORS)
     found = PivotTable.build(rows).search(rows.where("vec_id = 1"), skip_own_id=False)
