@@ -8,8 +8,10 @@ Decoding joins ids to the vocabulary and aggregates their bytes in order.
 from __future__ import annotations
 
 import base64
+import sys
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -96,8 +98,8 @@ class BytePairCodec:
     """Column functions that encode and decode with a trained vocabulary, given as ``ranks`` of byte strings.
 
     Each match of ``pattern`` is encoded on its own, and there are no special tokens. The pattern runs in the JVM, with
-    its Unicode tables. Texts and words of any length are encoded whole; a null text is empty and has no ids. Every row
-    is treated on its own, so repeated rows get equal results and no other column matters.
+    Arrow's letters and numbers. Texts and words of any length are encoded whole; a null text is empty and has no ids.
+    Every row is treated on its own, so repeated rows get equal results and no other column matters.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
@@ -151,7 +153,20 @@ class BytePairCodec:
         return round_trip(self._words(text))
 
     def _words(self, text: Column | str) -> Column:
-        return F.regexp_extract_all(as_text(text), F.lit(f"(?U){self._pattern}"), 0)
+        return F.regexp_extract_all(as_text(text), F.lit(f"(?U){_with_recent_characters(self._pattern)}"), 0)
+
+
+@cache
+def _with_recent_characters(pattern: str) -> str:
+    """Widen a pattern's classes of letters and numbers by those that are too recent for the JVM's Unicode tables."""
+    points = np.r_[0:0xD800, 0xE000 : sys.maxunicode + 1]
+    characters = pa.array(map(chr, points), pa.string(), size=len(points))
+    for name, is_member in ((r"\p{L}", pc.utf8_is_alpha), (r"\p{N}", pc.utf8_is_numeric)):
+        members = points[is_member(characters).to_numpy(zero_copy_only=False)]
+        runs = np.split(members, np.flatnonzero(np.diff(members) > 1) + 1)
+        ranges = "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+        pattern = pattern.replace(name, rf"[{name}[\p{{Cn}}&&[{ranges}]]]")
+    return pattern
 
 
 class _Coder:

@@ -50,6 +50,14 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, codec, expected_ids):
         assert coded.decoded == (text or "").encode()
 
 
+def test_letters_and_digits_of_recent_unicode_versions_end_a_word(spark, codec, expected_ids):
+    # Vithkuqi, Chinese and Garay letters, Kawi and Garay digits, a recent emoji and an unassigned code point.
+    recent = "\U00010570\U00031350\U00010d50\U00011f50\U00010d40\U0001fae9\u0378"
+    texts = [f"a{character}'s 1{character}'ll ({character})." for character in recent]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string").coalesce(1)
+    assert [row[0] for row in rows.select(codec.encode("text")).collect()] == list(map(expected_ids, texts))
+
+
 def test_encoding_and_decoding_work_apart(spark, codec, expected_ids):
     text = "Señor 🙂 says hello"
     assert spark.createDataFrame([(text,)], "t string").select(codec.encode("t")).first()[0] == expected_ids(text)
