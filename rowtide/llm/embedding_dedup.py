@@ -23,6 +23,7 @@ _EXACT_WIDTH = 1024
 # Far more than the screen's own few single-precision roundings can amount to.
 _ROUNDING = 1e-5
 _VALUES_AT_ONCE = 1 << 20
+_BLOCK_VALUES = 4 << 20
 
 _IS_USABLE = """
     label IS NOT NULL AND exists(vector, x -> x <> 0) AND forall(vector, x -> nvl(abs(x) < double('inf'), false))
@@ -36,13 +37,14 @@ def similar_vectors(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     label_column: str | None = None,
-    block_rows: int = 2048,
+    block_rows: int = 32_768,
 ) -> DataFrame:
     """Link all vectors of equal label whose cosine is ``threshold`` or more; without ``label_column``, of any label.
 
     Returns a row per vector: its id, ``n_links`` (the vectors that it links with directly), ``component_id`` (the
     smallest id that it reaches by links, its own included) and ``kept`` (whether that is its own). The work grows
-    with the square of a label's distinct vectors, and is done in tiles of about ``block_rows`` by ``block_rows``.
+    with the square of a label's distinct vectors. It is done in tiles of about ``block_rows`` by ``block_rows``, fewer
+    for long vectors, and each vector is shuffled once for each block of its label.
 
     A vector links with nothing if its label is null, or if it is null, empty or zero or has a null or non-finite
     component. Vectors of unequal length do not link, and equal ones always do. Rows that share an id are one vector,
@@ -65,7 +67,7 @@ def similar_vectors(
 
     cell = F.to_json(F.struct("label", F.size("vector"))).alias("cell")
     members = originals.select(cell, "id", "copies", "vector", "quantised.*")
-    shares = members.select("cell", F.lit(1 / block_rows).alias("share"))
+    shares = members.select("cell", F.greatest(F.lit(1 / block_rows), F.size("codes") / _BLOCK_VALUES).alias("share"))
     found = links.link_in_tiles(members, shares, partial(_compare, threshold=threshold))
     classes = links.with_classes(rows.select("id", "digest"), originals, found)
     return classes.select(F.col("id").alias(id_column), "n_links", "component_id", F.expr("id = component_id AS kept"))

@@ -7,7 +7,8 @@ the links in it and reports one row per linked member. Connected components then
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,9 @@ from rowtide.llm.frames import stored, stored_lookup
 # Tells for each row of one block and each row of another whether they link.
 Comparison = Callable[[pa.Table, pa.Table], np.ndarray]
 
+# A tile is compared in squares of this side, so large blocks, which save shuffling, need no large matrices.
+_SQUARE_ROWS = 1024
+
 
 def originals_of(rows: DataFrame, alike: Sequence[str]) -> DataFrame:
     """For each non-null ``digest`` its smallest ``id``, its number of ``copies``, and the columns they have alike."""
@@ -36,15 +40,14 @@ def link_in_tiles(members: DataFrame, shares: DataFrame, compare: Comparison) ->
     def link_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("id")
         ids, copies, block = (tile[column].to_numpy() for column in ("id", "copies", "block"))
-        low, high = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
-        left = right = np.empty(0, np.int64)
-        if len(low) and len(high):
-            linked = compare(tile.take(low), tile.take(high))
-            rows, columns = np.nonzero(np.triu(linked, 1) if low[0] == high[0] else linked)
-            left, right = low[rows], high[columns]
-        n_links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
-        anchors = ids[_smallest_reachable(len(ids), left, right)]
-        return pa.table({"id": ids, "anchor": anchors, "n_links": n_links.astype(np.int64)}).filter(n_links > 0)
+        n_links, roots = np.zeros(len(ids)), np.arange(len(ids))
+        for rows, columns in _squares(block, tile["low"][0].as_py(), tile["high"][0].as_py()):
+            linked = compare(tile.take(rows), tile.take(columns))
+            row, column = np.nonzero(np.triu(linked, 1) if rows[0] == columns[0] else linked)
+            left, right = rows[row], columns[column]
+            n_links += np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
+            roots = _smallest_reachable(roots, roots[left], roots[right])
+        return pa.table({"id": ids, "anchor": ids[roots], "n_links": n_links.astype(np.int64)}).filter(n_links > 0)
 
     sizes = shares.groupBy(F.xxhash64("cell").alias("cell_hash")).agg(F.ceil(F.sum("share")).alias("blocks"))
     tiles = (
@@ -94,9 +97,18 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         edges = lowered.join(smallest, "high").selectExpr("if(low = smallest, high, low) AS high", "smallest AS low")
 
 
-def _smallest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The components within one tile, as each member's smallest fellow."""
-    roots = np.arange(size)
+def _squares(block: np.ndarray, low: int, high: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of the rows and columns of squares that cover each pair from the blocks ``low`` and ``high`` once."""
+
+    def strips(number: int) -> list[np.ndarray]:
+        places = np.flatnonzero(block == number)
+        return [places[start : start + _SQUARE_ROWS] for start in range(0, len(places), _SQUARE_ROWS)]
+
+    return combinations_with_replacement(strips(low), 2) if low == high else product(strips(low), strips(high))
+
+
+def _smallest_reachable(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The components within one tile, as each member's smallest fellow, after linking these of its ``roots`` so far."""
     while (apart := left != right).any():
         left, right = left[apart], right[apart]
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))

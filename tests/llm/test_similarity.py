@@ -134,3 +134,15 @@ def test_components_of_a_chain_and_a_hub(spark):
     pairs = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(500, 600)), (700, 700)]
     found = dict(connected_components(spark.createDataFrame(pairs, "a long, b long")).collect())
     assert found == dict.fromkeys(range(1, 100), 0) | dict.fromkeys([*range(501, 600), 999], 500)
+
+
+@pytest.mark.parametrize("block_rows", [1300, 5000])
+def test_chains_are_followed_through_the_squares_of_a_large_tile(spark, block_rows):
+    # Points on an arc with one gap, each linked to just its neighbours, in an order that has nothing to do with ids.
+    places = np.random.default_rng(5).permutation(np.r_[0:1000, 1001:2501])
+    vectors = np.stack([np.cos(places / 1000), np.sin(places / 1000)], axis=1)
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = sorted(similar_vectors(rows, threshold=float(np.cos(0.0015)), block_rows=block_rows).collect())
+    is_early = places < 1000
+    assert [row.n_links for row in found] == np.where(np.isin(places, [0, 999, 1001, 2500]), 1, 2).tolist()
+    assert [row.component_id for row in found] == np.where(is_early, is_early.argmax(), is_early.argmin()).tolist()
