@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.rules import KNOWN_OP
 from rowtide.functions.times import micros, millis_between
+from rowtide.operators.skew import set_hot_keys_apart
 from rowtide.operators.timeline import Timeline, count, greatest, least, nearest
 
 # The disorder that producers are allowed.
@@ -25,11 +26,17 @@ CONTENT = ("op", "before_image", "after_image", "event_ms")
 def sequence_by_key(changes: DataFrame) -> DataFrame:
     """Number each user's changes as they arrived and as they happened, and link each to the one before it."""
     rows = changes.selectExpr("seq", "user_id", "coalesce(event_ms, 0) AS event_ms")
-    size = rows.count()
-    arrived = Timeline.of(rows, ["user_id"], ["seq"], drop_copies=True, size=size).look_back(
+    others, hot = set_hot_keys_apart(rows, ["user_id"], ["seq"])
+    # The two orders slice a hot user differently. Without hot users, both numberings share one shuffle.
+    numbered = _numbered(others, hot_rows=0)
+    return numbered if hot is None else numbered.union(_numbered(hot, hot.count()))
+
+
+def _numbered(rows: DataFrame, hot_rows: int) -> DataFrame:
+    arrived = Timeline.of(rows, ["user_id"], ["seq"], drop_copies=True, size=hot_rows).look_back(
         arrived_before=count(), previous_seq=greatest("seq")
     )
-    happened = Timeline.of(arrived.rows, ["user_id"], ["event_ms", "seq"], sample_from=rows, size=size)
+    happened = Timeline.of(arrived.rows, ["user_id"], ["event_ms", "seq"], sample_from=rows, size=hot_rows)
     return happened.look_back(happened_before=count()).rows.selectExpr(
         "seq", "user_id", "arrived_before + 1 AS arrival_pos", "happened_before + 1 AS time_pos", "previous_seq"
     )

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowtide.location import scratch
 from rowtide.session import BROADCAST_ROWS, HOT_KEY_PERCENT, HOT_KEY_ROWS
 
 # Slices are dealt to tasks by hash, so they are made small enough for several to share a task.
@@ -66,6 +67,19 @@ def find_hot_keys(
     )
 
 
+def set_hot_keys_apart(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of hot keys as a stored table; ``None`` for it if there are none."""
+    hot = find_hot_keys(rows, keys, order)
+    if hot is None:
+        return rows, None
+    marked = attach_bounded(rows, hot.cuts.selectExpr(*keys, "true AS _hot"), keys)
+    table = scratch(rows.sparkSession) / "hot_rows"
+    table.publish(marked.where("_hot").drop("_hot"))
+    return marked.where("_hot IS NULL").drop("_hot"), table.read(rows.schema)
+
+
 def attach_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a table whose size does not grow with the data, by broadcast. Null keys match each other."""
     renamed = {key: f"_same_{key}" for key in keys}

@@ -51,6 +51,12 @@ def test_several_folds_over_hot_keys_scan_each_input_once(spark, hard_dir, plan_
     assert scanned.count("enriched_user.parquet") == scanned.count("user_changes.parquet") == 1
 
 
+def test_two_orders_over_hot_keys_scan_the_feed_once(spark, hard_dir, plan_of, as_if_large):
+    scanned = re.findall(r"Location: .*/([\w.]+)]", plan_of(JOBS["sequence_by_key"](spark, hard_dir)))
+    assert [table for table in scanned if table != "hot_rows"] == ["user_changes.parquet"]
+    assert "hot_rows" in scanned
+
+
 def test_only_the_needed_fields_of_the_images_are_read(spark, hard_dir, plan_of):
     assert "after_image:struct<user_id:string>" in plan_of(JOBS["lifecycle_patterns"](spark, hard_dir))
 
