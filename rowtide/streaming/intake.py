@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +25,7 @@ _MANIFEST = """
     file_name string, lines bigint, malformed bigint, creates bigint, updates bigint, deletes bigint, other_ops bigint,
     first_event_ms bigint, last_event_ms bigint
 """
+_FILED_US = "nvl(unix_micros(appended_at), 0)"
 
 
 class FileIngest(StreamingJob):
@@ -52,37 +55,53 @@ class TopicArchive(StreamingJob):
     """Archives topic records unchanged, in folders by UTC date and hour, so that they outlive the broker's retention.
 
     A copy belongs to the same hour as its original. So each micro-batch is checked against only the hours that it
-    touches, which drops copies however late they come, needs no state, and completes a half-written batch.
+    touches, which drops copies however late they come, needs no state, and completes a half-written batch. A backlog
+    is worked off ``hours_at_once`` folders at a time. A record without a time is filed under the first hour of 1970.
     """
 
     _SCHEMA = f"{CHANGE_TOPIC}, date date, hour int"
 
-    def __init__(self, archive: Location, checkpoint: Location):
+    def __init__(self, archive: Location, checkpoint: Location, hours_at_once: int = 1000):
+        if hours_at_once < 1:
+            raise ValueError("at least one hour must be archived at a time")
         super().__init__(checkpoint)
         self.archive = archive.make_folder()
+        self._hours_at_once = hours_at_once
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        hour = F.expr(f"int(pmod(unix_micros(appended_at), {DAY_US}) div {HOUR_US})")
-        dated = stream.withColumns({"date": utc_date("appended_at"), "hour": hour})
+        hour = F.expr(f"int(pmod({_FILED_US}, {DAY_US}) div {HOUR_US})")
+        dated = stream.withColumns({"date": utc_date(f"timestamp_micros({_FILED_US})"), "hour": hour})
         return dated.select(*StructType.fromDDL(self._SCHEMA).names)
 
     def process(self, rows: DataFrame, step: Step) -> None:
-        with cached(rows.distinct()) as records, self.archive.draft() as draft:
-            hours = records.groupBy("date", "hour").agg(F.unix_micros(F.min("appended_at"))).collect()
-            touched = {f"date={date}/hour={hour}": first_us for date, hour, first_us in hours}
-            new = self._not_yet_archived(records, touched)
-            new.hint("rebalance", "date", "hour").write.partitionBy("date", "hour").parquet(draft.path)
-            for hour in touched:
-                if (draft / hour).exists():
-                    (draft / hour).move_to(self.archive / hour / f"load={step.load_id}")
-
-    def _not_yet_archived(self, records: DataFrame, touched: dict[str, int]) -> DataFrame:
-        """``touched`` gives the time of the first of the ``records`` in each hour's folder."""
-        if not (begun := [hour for hour in touched if (self.archive / hour).exists()]):
+        with cached(rows.distinct()) as records:
+            for hours in self._touched_hours(records):
+                of_hours = records.where(f"{_FILED_US} BETWEEN {hours[0].first_us} AND {hours[-1].last_us}")
+                new = self._not_yet_archived(of_hours, hours)
+                with self.archive.draft() as draft:
+                    new.hint("rebalance", "date", "hour").write.partitionBy("date", "hour").parquet(draft.path)
+                    for hour in hours:
+                        if (written := draft / hour.folder).exists():
+                            written.move_to(self.archive / hour.folder / f"load={step.load_id}")
+
+    def _touched_hours(self, records: DataFrame) -> Iterator[list[Row]]:
+        """Runs of hours in order of time, each hour with its ``folder`` and the times of its first and last record."""
+        hours = records.groupBy(F.expr("concat('date=', date, '/hour=', hour) AS folder")).agg(
+            F.expr(f"min({_FILED_US}) AS first_us"), F.expr(f"max({_FILED_US}) AS last_us")
+        )
+        later = hours
+        while run := later.orderBy("first_us").take(self._hours_at_once):
+            yield run
+            if len(run) < self._hours_at_once:
+                return
+            later = hours.where(F.col("first_us") > run[-1].last_us)
+
+    def _not_yet_archived(self, records: DataFrame, hours: list[Row]) -> DataFrame:
+        if not (begun := [hour for hour in hours if (self.archive / hour.folder).exists()]):
             return records
-        folders = [(self.archive / hour).path for hour in begun]
+        folders = [(self.archive / hour.folder).path for hour in begun]
         archived = records.sparkSession.read.schema(CHANGE_TOPIC).parquet(*folders, recursiveFileLookup=True)
-        overlap = archived.where(f"appended_at >= timestamp_micros({min(touched[hour] for hour in begun)})")
+        overlap = archived.where(f"appended_at IS NULL OR appended_at >= timestamp_micros({begun[0].first_us})")
         return records.join(overlap, ["partition_id", "log_offset"], "left_anti")
 
     def read(self) -> DataFrame:

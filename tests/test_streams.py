@@ -174,6 +174,17 @@ def test_the_archive_holds_each_record_once(folder):
     assert (folder / "archive" / "date=2025-05-13").names() == ["hour=2"]
 
 
+@pytest.mark.parametrize("hours_at_once", [2, 1000])
+def test_a_backlog_of_many_hours_is_archived_whole(folder, hours_at_once):
+    job = TopicArchive(folder / "archive", folder / "checkpoint", hours_at_once)
+    topic, timeless = Feed(folder / "topic", CHANGE_TOPIC), (*record(0, "{}")[:-1], None)
+    records = [timeless, *(record(offset, "{}") for offset in range(1, 5 * 3600, 1800))]
+    job.catch_up(topic.add(*records[::3]))
+    catch_up_with_a_crash(job, topic.add(*records))
+    assert values(job.read().drop("date", "hour")) == records
+    assert (folder / "archive" / "date=1970-01-01").names() == ["hour=0"]
+
+
 def test_each_file_is_ingested_once(folder, tmp_path):
     job, stream = FileIngest(folder / "tables", folder / "checkpoint"), watch_files(folder / "in")
     # The second line is made-up junk.
