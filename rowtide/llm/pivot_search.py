@@ -14,6 +14,7 @@ How much that saves depends on the data: nearly everything for clustered vectors
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -32,6 +33,7 @@ _FIRST_STEP = 32
 _IS_USABLE = "aggregate(vector, 0D, (total, x) -> total + double(x) * x) < 9.2e18"
 _NEAREST_PIVOTS = "slice(sort_array(transform(distances, (distance, i) -> struct(distance, i AS pivot))), 1, 8).pivot"
 _NO_FLOOR = -(2**63)
+_ROW = ("id", "vector", "distances")
 
 
 def fixed_point(vector: Column | str, scale: int) -> Column:
@@ -71,7 +73,7 @@ class PivotTable:
         usable = _usable(vectors, id_column, vector_column)
         sample = usable.orderBy(F.xxhash64("id")).limit(sample_rows).toArrow()["vector"]
         pivots = _far_apart(ragged.to_matrix(sample, np.float64), n_pivots)
-        rows = stored(_with_distances(usable, pivots))
+        rows = stored(_with_distances(_one_per_id(usable), pivots))
         return cls(rows, rows.count(), pivots)
 
     def search(
@@ -92,22 +94,22 @@ class PivotTable:
         """
         if k < 1:
             raise ValueError("k must be at least 1")
-        asked = stored(_with_distances(_usable(queries, id_column, vector_column), self.pivots))
+        asked = stored(_with_distances(_one_per_id(_usable(queries, id_column, vector_column)), self.pivots))
         n_queries = asked.count()
-        blocks = stored(
+        sorted_together = (
             self.rows.withColumn("is_query", F.lit(False))
             .union(asked.withColumn("is_query", F.lit(True)))
             .withColumn("nearest", F.expr(_NEAREST_PIVOTS))
             .repartitionByRange(max(1, math.ceil((self.size + n_queries) / block_rows)), "nearest", F.xxhash64("id"))
-            .select("id", "vector", "distances", "is_query", F.spark_partition_id().alias("block"))
-        )
-        with_floors = blocks.groupBy("block").applyInArrow(
-            lambda rows: _with_floors(rows, k + skip_own_id), asked.selectExpr("*", "bigint(NULL) AS floor").schema
+            .select(*_ROW, "is_query", F.spark_partition_id().alias("block"))
         )
+        with_floor = sorted_together.selectExpr("*", "bigint(NULL) AS floor").schema
+        blocks = stored(sorted_together.mapInArrow(partial(_with_floors, k=k + skip_own_id), with_floor))
         n_blocks = (blocks.agg(F.max("block")).first()[0] or 0) + 1
         n_query_blocks = max(1, math.ceil(n_queries / query_block_rows))
+        with_floors = blocks.where("is_query").select(*_ROW, "floor")
         query_tiles = with_floors.selectExpr("*", _own("query_block", n_query_blocks), _every("block", n_blocks))
-        table_tiles = blocks.where("NOT is_query").selectExpr("*", _every("query_block", n_query_blocks))
+        table_tiles = blocks.where("NOT is_query").selectExpr(*_ROW, "block", _every("query_block", n_query_blocks))
         best_of_tiles = (
             query_tiles.groupBy("query_block", "block")
             .cogroup(table_tiles.groupBy("query_block", "block"))
@@ -168,15 +170,18 @@ def _of_one_width(*tables: pa.Table) -> list[Block]:
     return [Block(rows, width) for rows in tables]
 
 
-def _with_floors(rows: pa.Table, k: int) -> pa.Table:
-    """The queries of a block, each with its k-th best score among the block's other rows, if there are that many."""
+def _with_floors(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Give each query in a partition, which is one block, its k-th best score there, if it has that many rows."""
+    if not (held := list(batches)):
+        return
+    rows = pa.Table.from_batches(held)
     is_query = rows["is_query"].to_numpy()
     query_rows, table_rows = rows.filter(is_query), rows.filter(~is_query)
-    floors = np.full(query_rows.num_rows, _NO_FLOOR)
+    floors = np.full(rows.num_rows, _NO_FLOOR)
     if query_rows.num_rows and table_rows.num_rows >= k:
         queries, block = _of_one_width(query_rows, table_rows)
-        floors[:] = [block.best(*query, k)[1][-1] for query in zip(queries.vectors, queries.distances.T)]
-    return query_rows.select(["id", "vector", "distances"]).append_column("floor", pa.array(floors))
+        floors[is_query] = [block.best(*query, k)[1][-1] for query in zip(queries.vectors, queries.distances.T)]
+    yield from rows.append_column("floor", pa.array(floors)).to_batches()
 
 
 def _search_tile(query_rows: pa.Table, table_rows: pa.Table, *, k: int, skip_own_id: bool) -> pa.Table:
@@ -195,7 +200,11 @@ def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
     if not rows.schema["vector"].dataType.simpleString().endswith("int>"):
         raise TypeError(f"{vector_column} must hold integers; convert it with fixed_point()")
-    return rows.where(f"id IS NOT NULL AND {_IS_USABLE}").groupBy("id").agg(F.max("vector").alias("vector"))
+    return rows.where(f"id IS NOT NULL AND {_IS_USABLE}")
+
+
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("id").agg(F.max("vector").alias("vector"))
 
 
 def _far_apart(sample: np.ndarray, count: int) -> np.ndarray:
