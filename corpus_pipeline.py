@@ -19,14 +19,18 @@ from rowtide.llm.mixing import mix
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 LEAST_LANGUAGE_SHARE = 0.6
+# A text in two languages is as clean as any other. Its words are labelled with confidence, about half of them alike.
+LEAST_BILINGUAL_CONFIDENCE = 0.8
+LEAST_BILINGUAL_SHARE = 0.4
 MIXED_SHARE_OF_TOKENS = 0.7
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` from the text, with a model learned from the labelled documents, and drop those of no one language.
+    """Set ``lang`` from the text, with a model learned from the labelled documents, and drop those it cannot place.
 
-    These are null texts, texts without a letter, and texts in which no language has ``LEAST_LANGUAGE_SHARE`` of the
-    words. If no document is labelled, nothing can be learned, and only the first two go. Repeated rows stay repeated.
+    A text stays if one language has ``LEAST_LANGUAGE_SHARE`` of its words, or if it plainly switches between languages
+    of which one leads. Null texts and those without a letter go, and so do even blends of three or more languages. If
+    no document is labelled, nothing can be learned, and only the first two go. Repeated rows stay repeated.
     """
     docs = docs.select(*COLUMNS)
     model = LanguageModel.fit(docs)
@@ -34,7 +38,9 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
         return docs.where(F.col("text").rlike(r"\p{L}"))
     # A filter on the function's result would make Spark run it twice.
     found = in_small_batches(docs).withColumn("found", F.explode(F.array(model.identify("text"))))
-    accepted = found.where(F.col("found.score") >= LEAST_LANGUAGE_SHARE)
+    share, confidence = F.col("found.score"), F.col("found.confidence")
+    is_bilingual = (confidence >= LEAST_BILINGUAL_CONFIDENCE) & (share >= LEAST_BILINGUAL_SHARE)
+    accepted = found.where((share >= LEAST_LANGUAGE_SHARE) | is_bilingual)
     return accepted.withColumn("lang", F.col("found.lang")).select(*COLUMNS)
 
 

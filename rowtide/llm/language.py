@@ -89,18 +89,20 @@ class LanguageModel:
     def identify(self, text: Column | str) -> Column:
         """A struct of ``lang``, the language expected for the most words, and ``score``, its share of the words.
 
-        A tie goes to the first language in the alphabet. A null text or one without a letter is ``und`` with score 0,
-        and so is every text if no language has been learned.
+        ``confidence`` is the mean probability of each word's likeliest language. Unlike the score, it stays high in a
+        text that switches between known languages. A tie goes to the first language in the alphabet. A null text or one
+        without a letter is ``und`` with score and confidence 0, and so is every text if no language has been learned.
         """
 
-        @F.arrow_udf("lang string, score double")
+        @F.arrow_udf("lang string, score double, confidence double")
         def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             names = pa.array([UNDETERMINED, *self.languages])
             for words, marginals in self._labelled(batches):
                 n_words = np.maximum(np.diff(words.offsets), 1)[:, None]
                 shares = np.pad(ragged.sums(marginals.astype(np.float64), words.offsets) / n_words, ((0, 0), (1, 0)))
                 best = {"lang": names.take(shares.argmax(axis=1)), "score": shares.max(axis=1).round(5)}
-                yield pa.record_batch(best).to_struct_array()
+                confidence = ragged.sums(marginals.max(axis=1, initial=0).astype(np.float64), words.offsets)
+                yield pa.record_batch({**best, "confidence": (confidence / n_words[:, 0]).round(5)}).to_struct_array()
 
         return identify(as_text(text))
 

@@ -72,7 +72,7 @@ def test_the_whole_text_decides_and_letterless_ones_are_undetermined(spark, lang
     long_text = prose(random, 10_000, "ka") + "\n" + prose(random, 30_000, "or")
     found = applied(spark, languages.identify, [long_text, None, "", "12 - 3 🙂 \u0301", "字"])
     assert (found[0].lang, round(found[0].score, 2)) == ("or", 0.75)
-    assert [tuple(row) for row in found[1:4]] == [("und", 0.0)] * 3
+    assert [tuple(row) for row in found[1:4]] == [("und", 0.0, 0.0)] * 3
     assert found[4].lang in SYLLABLES
 
 
@@ -101,6 +101,6 @@ def test_held_out_insults_and_their_misspellings_are_caught(spark, toxicity):
 
 def test_models_learn_what_they_can_from_no_rows_or_one_class(spark):
     one = spark.createDataFrame([("kaki", "ka", 0)], "text string, lang string, toxic int")
-    for rows, language in ((one.limit(0), ("und", 0.0)), (one, ("ka", 1.0))):
+    for rows, language in ((one.limit(0), ("und", 0.0, 0.0)), (one, ("ka", 1.0, 1.0))):
         assert [tuple(row) for row in applied(spark, LanguageModel.fit(rows).identify, ["mog"])] == [language]
         assert applied(spark, ToxicityModel.fit(rows).score, ["mog"])[0] < 0.01

@@ -122,6 +122,17 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
     assert all(row.decodes_to_text and row.n_tokens == len(row.token_ids) > 0 for row in encoded)
 
 
+def test_the_language_stage_keeps_bilingual_texts_and_drops_an_unknown_script(spark):
+    random = Random(2)
+    known = [(prose(random, 80, language), language) for language in SYLLABLES for _ in range(20)]
+    bilingual = f"{prose(random, 42, 'or')} {prose(random, 38, 'ka')}"
+    # Random Cyrillic letters, made up for the test.
+    unknown = " ".join("".join(random.choices("абвгдежзиклмн", k=4)) for _ in range(8))
+    rows = [(doc, *row, "src", None) for doc, row in enumerate([*known, (bilingual, None), (unknown, None)])]
+    kept = corpus_pipeline.identify_languages(spark, spark.createDataFrame(rows, DOCUMENTS), "")
+    assert dict(kept.select("doc_id", "lang").collect()) == dict(enumerate([*(lang for _, lang in known), "or"]))
+
+
 def test_an_empty_corpus_passes_through_the_pipeline(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
