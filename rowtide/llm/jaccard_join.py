@@ -41,6 +41,7 @@ def similar_documents(
     threshold: float = 0.8,
     id_column: str = "doc_id",
     text_column: str = "text",
+    count_links: bool = True,
     boundary: int | None = None,
     block_rows: int = 512,
 ) -> DataFrame:
@@ -50,6 +51,9 @@ def similar_documents(
     own included), ``n_links`` (the documents that it links with directly) and ``n_rows``. ``boundary``, the least size
     of a large set, and ``block_rows`` change only how the work is done.
 
+    To count links, every two near copies in a group must be compared. Without ``count_links`` there is no ``n_links``,
+    and the same classes are found with work that grows in proportion to the size of such a group.
+
     Words are what stands between ASCII white space, with A to Z in lower case. A text of fewer words than a shingle
     is one shingle; a null or blank one has none and links with nothing. Texts are read whole, and a similarity of
     exactly the threshold links. Rows that share an id are one document, with the greatest of their texts, and
@@ -64,17 +68,17 @@ def similar_documents(
 
     cells = _cells(_postings(originals, cheapest_boundary(originals) if boundary is None else boundary, ratio))
     share = F.greatest(F.lit(1 / block_rows), F.col("size") / _BLOCK_SHINGLES)
-    shares = cells.select(F.explode("cells").alias("cell"), share.alias("share"))
+    shares = cells.select("id", F.explode("cells").alias("cell"), share.alias("share"))
     members = (
         cells.join(sets.where("digest IS NOT NULL").select("id", "shingles"), "id")
         .withColumn("cell", F.explode("cells"))
         .selectExpr("cell", "id", "copies", "size", "shingles", "filter(cells, other -> other < cell) AS earlier_cells")
     )
-    found = links.link_in_tiles(members, shares, partial(_compare, threshold=ratio))
+    link = links.link_in_tiles if count_links else links.connect_in_tiles
+    found = link(members, shares, partial(_compare, threshold=ratio))
     classes = links.with_classes(sets.select("id", "digest", "size", "n_rows"), originals, found)
-    return classes.select(
-        F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id", "n_links", "n_rows"
-    )
+    counts = ("n_links", "n_rows") if count_links else ("n_rows",)
+    return classes.select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id", *counts)
 
 
 def drop_near_copies(
@@ -85,7 +89,7 @@ def drop_near_copies(
     Rows without an id are in no class and stay.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.struct("*").alias("row"))
-    classes = similar_documents(rows, n_words=n_words, threshold=threshold, id_column="id")
+    classes = similar_documents(rows, n_words=n_words, threshold=threshold, id_column="id", count_links=False)
     affected = classes.where("id <> component_id OR n_rows > 1").selectExpr("id", "id = component_id AS stays")
     affected = stored_lookup(affected)
     kept = rows.join(affected, "id", "left_anti").select("row")

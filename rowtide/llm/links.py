@@ -36,28 +36,24 @@ def link_in_tiles(members: DataFrame, shares: DataFrame, compare: Comparison) ->
     ``shares`` has, for each member, its ``cell`` and the ``share`` of a block that it fills. The result has a row for
     each tile and linked ``id`` in it: ``n_links``, which counts copies, and ``anchor``, the smallest id it reaches.
     """
+    return _link(_in_blocks(members, _large_cells(shares)), compare)
 
-    def link_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("id")
-        ids, copies, block = (tile[column].to_numpy() for column in ("id", "copies", "block"))
-        n_links, roots = np.zeros(len(ids)), np.arange(len(ids))
-        for rows, columns in _squares(block, tile["low"][0].as_py(), tile["high"][0].as_py()):
-            linked = compare(tile.take(rows), tile.take(columns))
-            row, column = np.nonzero(np.triu(linked, 1) if rows[0] == columns[0] else linked)
-            left, right = rows[row], columns[column]
-            n_links += np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
-            roots = _smallest_reachable(roots, roots[left], roots[right])
-        return pa.table({"id": ids, "anchor": ids[roots], "n_links": n_links.astype(np.int64)}).filter(n_links > 0)
 
-    sizes = shares.groupBy(F.xxhash64("cell").alias("cell_hash")).agg(F.ceil(F.sum("share")).alias("blocks"))
-    tiles = (
-        members.withColumn("cell_hash", F.xxhash64("cell"))
-        .join(stored_lookup(sizes.where("blocks > 1")), "cell_hash", "left")
-        .fillna(1, ["blocks"])
-        .selectExpr("*", "pmod(xxhash64(id), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
-        .selectExpr(*members.columns, "block", "least(block, other) AS low", "greatest(block, other) AS high")
-    )
-    return stored(tiles.groupBy("cell", "low", "high").applyInArrow(link_tile, "id long, anchor long, n_links long"))
+def connect_in_tiles(members: DataFrame, shares: DataFrame, compare: Comparison) -> DataFrame:
+    """Find enough of the links of :func:`link_in_tiles` to give the same classes, though not the same ``n_links``.
+
+    Each block first meets only its cell's first block, which joins up most of a group of near copies. A further link
+    within the cell's largest class would change nothing, so only the members outside it go on to meet all blocks. The
+    work for such a group thus grows with its size, not with the square. ``shares`` must have each member's ``id`` too.
+    """
+    large_cells = _large_cells(shares)
+    with_first_block = _in_blocks(members, large_cells).withColumn("meets", F.expr("if(block = 0, meets, 1)"))
+    classes = connected_components(_link(with_first_block, compare).select("id", "anchor"))
+    found = classes.selectExpr("id", "component_id AS anchor", "0L AS n_links")
+
+    others = _in_blocks(shares, large_cells).where("block > 0").join(classes, "id", "left")
+    places = _largest_class_last(stored(others.selectExpr("cell", "id", "share", "nvl(component_id, id) AS class")))
+    return found if places.isEmpty() else found.union(_link(members.join(places, ["cell", "id"]), compare))
 
 
 def with_classes(rows: DataFrame, originals: DataFrame, links: DataFrame) -> DataFrame:
@@ -97,6 +93,68 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         edges = lowered.join(smallest, "high").selectExpr("if(low = smallest, high, low) AS high", "smallest AS low")
 
 
+def _large_cells(shares: DataFrame) -> DataFrame:
+    """The number of ``blocks`` of each cell that fills more than one."""
+    sizes = shares.groupBy(F.xxhash64("cell").alias("cell_hash")).agg(F.ceil(F.sum("share")).alias("blocks"))
+    return stored_lookup(sizes.where("blocks > 1"))
+
+
+def _in_blocks(members: DataFrame, large_cells: DataFrame) -> DataFrame:
+    """Deal each member into a ``block``, which ``meets`` all blocks of its cell."""
+    sized = members.withColumn("cell_hash", F.xxhash64("cell")).join(large_cells, "cell_hash", "left")
+    dealt = ("pmod(xxhash64(id), blocks) AS block", "blocks AS meets")
+    return sized.fillna(1, ["blocks"]).selectExpr(*members.columns, *dealt)
+
+
+def _largest_class_last(members: DataFrame) -> DataFrame:
+    """New blocks for the cells of more than one ``class``. Those of the largest come last and meet only the others."""
+    cells = stored_lookup(
+        members.groupBy("cell", "class")
+        .agg(F.sum("share").alias("share"))
+        .groupBy("cell")
+        .agg(*map(F.expr, ("max(struct(share, class)) AS largest", "sum(share) AS total", "count(*) AS n_classes")))
+        .where("n_classes > 1")
+        .selectExpr(
+            "cell",
+            "largest.class AS largest",
+            "ceil(largest.share) AS its_blocks",
+            "greatest(ceil(total - largest.share), 1) AS other_blocks",
+        )
+    )
+    draw = "xxhash64(cell, id)"
+    return stored_lookup(
+        members.join(cells, "cell").selectExpr(
+            "cell",
+            "id",
+            f"if(class = largest, other_blocks + pmod({draw}, its_blocks), pmod({draw}, other_blocks)) AS block",
+            "if(class = largest, other_blocks, other_blocks + its_blocks) AS meets",
+        )
+    )
+
+
+def _link(members: DataFrame, compare: Comparison) -> DataFrame:
+    """Compare each member's ``block`` with as many of its cell's blocks as it ``meets``, counted from the first."""
+
+    def link_tile(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("id")
+        ids, copies, block = (tile[column].to_numpy() for column in ("id", "copies", "block"))
+        n_links, roots = np.zeros(len(ids)), np.arange(len(ids))
+        for rows, columns in _squares(block, tile["low"][0].as_py(), tile["high"][0].as_py()):
+            linked = compare(tile.take(rows), tile.take(columns))
+            row, column = np.nonzero(np.triu(linked, 1) if rows[0] == columns[0] else linked)
+            left, right = rows[row], columns[column]
+            n_links += np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
+            roots = _smallest_reachable(roots, roots[left], roots[right])
+        return pa.table({"id": ids, "anchor": ids[roots], "n_links": n_links.astype(np.int64)}).filter(n_links > 0)
+
+    tiles = (
+        members.selectExpr("*", "explode(sequence(0, meets - 1)) AS other")
+        .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
+        .drop("meets", "other")
+    )
+    return stored(tiles.groupBy("cell", "low", "high").applyInArrow(link_tile, "id long, anchor long, n_links long"))
+
+
 def _squares(block: np.ndarray, low: int, high: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The places of the rows and columns of squares that cover each pair from the blocks ``low`` and ``high`` once."""
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.embedding_dedup import cosine_ceilings, quantise, similar_vectors
 from rowtide.llm.jaccard_join import cheapest_boundary, drop_near_copies, similar_documents
-from rowtide.llm.links import connected_components
+from rowtide.llm.links import connect_in_tiles, connected_components
 from tests.llm.prose import words
 
 
@@ -54,6 +54,14 @@ def corpus_with_copies():
     return dict(zip(random.sample(range(-500, 500), len(texts)), texts))
 
 
+def similar_pairs(sets, threshold):
+    return [
+        (a, b)
+        for (a, of_a), (b, of_b) in combinations(sets.items(), 2)
+        if (common := len(of_a & of_b)) and Fraction(common, len(of_a) + len(of_b) - common) >= Fraction(threshold)
+    ]
+
+
 @pytest.mark.parametrize(
     ("n_words", "threshold", "plan"),
     [(3, "0.9", {}), (5, "0.8", {"boundary": 76, "block_rows": 8}), (2, "0.5", {"boundary": 3})],
@@ -61,17 +69,44 @@ def corpus_with_copies():
 def test_the_jaccard_join_finds_every_link_once(spark, n_words, threshold, plan):
     texts = corpus_with_copies()
     sets = {doc: shingles_of(text, n_words) for doc, text in texts.items()}
-    pairs = [
-        (a, b)
-        for (a, of_a), (b, of_b) in combinations(sets.items(), 2)
-        if (common := len(of_a & of_b)) and Fraction(common, len(of_a) + len(of_b) - common) >= Fraction(threshold)
-    ]
+    pairs = similar_pairs(sets, threshold)
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").withColumn("size", F.lit("x"))
     found = similar_documents(docs, n_words=n_words, threshold=float(threshold), **plan).collect()
     assert {row.doc_id: (row.component_id, row.n_links) for row in found} == classes_of(texts, pairs)
     assert sorted((row.doc_id, row.n_shingles) for row in found) == sorted((doc, len(s)) for doc, s in sets.items())
 
 
+@pytest.mark.parametrize(("n_words", "threshold", "block_rows"), [(3, "0.9", 3), (5, "0.8", 8)])
+def test_the_classes_are_the_same_when_links_are_not_counted(spark, n_words, threshold, block_rows):
+    texts = corpus_with_copies()
+    pairs = similar_pairs({doc: shingles_of(text, n_words) for doc, text in texts.items()}, threshold)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = similar_documents(
+        docs, n_words=n_words, threshold=float(threshold), count_links=False, block_rows=block_rows
+    )
+    assert "n_links" not in found.columns
+    expected = sorted((doc, smallest) for doc, (smallest, _) in classes_of(texts, pairs).items())
+    assert sorted((row.doc_id, row.component_id) for row in found.collect()) == expected
+
+
+def test_a_flood_of_near_copies_is_connected_without_comparing_all_its_pairs(spark, as_if_large):
+    # Neighbouring places link. A chain hangs on one member of the flood, and a pair and a loner stand apart.
+    places = [*[0] * 3000, 1, 2, 3, 4, 10, 11, 20]
+    members = spark.createDataFrame(list(enumerate(places)), "id long, place long").selectExpr(
+        "*", "7L AS cell", "1L AS copies", "0.02D AS share"
+    )
+    compared = spark.sparkContext.accumulator(0)
+
+    def neighbours(left, right):
+        compared.add(left.num_rows * right.num_rows)
+        return abs(left["place"].to_numpy()[:, None] - right["place"].to_numpy()) <= 1
+
+    links = connect_in_tiles(members, members.select("cell", "id", "share"), neighbours)
+    found = dict(connected_components(links.select("id", "anchor")).collect())
+    assert found == dict.fromkeys(range(1, 3004), 0) | {3005: 3004}
+    assert len(places) < compared.value < 100 * len(places)
+
+
 def test_the_boundary_follows_the_length_of_the_lists(spark):
     def boundary(frequency, copies=1):
         rows = [(size, list(range(size // 10 + 2)), frequency, copies) for size in range(10, 1000, 10)]
@@ -127,6 +162,7 @@ def test_a_cosine_of_exactly_the_threshold_links(spark):
 def test_empty_tables_give_no_classes(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, vec_id long, embedding array<float>")
     assert similar_documents(empty).collect() == similar_vectors(empty).collect() == []
+    assert drop_near_copies(empty).collect() == []
 
 
 def test_components_of_a_chain_and_a_hub(spark):
