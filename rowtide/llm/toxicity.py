@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm import ragged
-from rowtide.llm.frames import as_text, balanced_sample
+from rowtide.llm.frames import as_text, balanced_sample, stored
 from rowtide.llm.words import Subwords, Words
 
 _BUCKET_BITS = 21
@@ -47,7 +47,6 @@ class ToxicityModel:
         text_column: str = "text",
         label_column: str = "toxic",
         max_rows: int = 10_000,
-        max_subwords: int = 4096,
         min_evidence: float = 6.6,
         dimensions: int = 16,
         steps: int = 400,
@@ -55,14 +54,14 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from documents whose label is 1 (toxic) or 0. Others, and null texts, are passed over.
 
-        Subwords are counted in all of them, and the ``max_subwords`` with the greatest G statistic, if that is at
-        least ``min_evidence``, get vectors. These are trained on a class-balanced sample of at most ``max_rows``
-        distinct texts. Only the sample's bags are collected, so its size is bounded however long the texts are. With
-        no labelled text at all, every score is 0.
+        Subwords are counted in all distinct texts, so copies add no evidence. Every subword with a G statistic of at
+        least ``min_evidence`` gets a vector; the hash buckets bound their number. The vectors are trained on a
+        class-balanced sample of at most ``max_rows`` distinct texts, of which only the bags are collected. With no
+        labelled text at all, every score is 0.
         """
         labelled = docs.select(as_text(text_column).alias("text"), F.col(label_column).cast("int").alias("label"))
-        labelled = labelled.where("text IS NOT NULL AND label IN (0, 1)")
-        subwords, evidence = _telling_subwords(labelled, max_subwords, min_evidence)
+        labelled = stored(labelled.where("text IS NOT NULL AND label IN (0, 1)").distinct())
+        subwords, evidence = _telling_subwords(labelled, min_evidence)
 
         random = np.random.default_rng(seed)
         vectors = random.uniform(-1, 1, (len(subwords), dimensions)) / dimensions
@@ -76,28 +75,31 @@ class ToxicityModel:
 
         Every row is treated on its own, so repeated rows get equal scores and no other column matters.
         """
+        # The model is linear up to the softmax, so each vector can be projected first and averaged afterwards.
+        known, projected = self.subwords, self.vectors @ (self.output[:, 1] - self.output[:, 0])
+        bias = self.bias[1] - self.bias[0]
 
         @F.arrow_udf("double")
         def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            # The model is linear up to the softmax, so each vector can be projected first and averaged afterwards.
             margins = np.zeros(_SUBWORDS.buckets)
-            margins[self.subwords] = self.vectors @ (self.output[:, 1] - self.output[:, 0])
+            margins[known] = projected
             for texts in ragged.text_portions(batches):
                 words = Words.of_prose(texts)
                 subwords, offsets = _SUBWORDS.of(words)
                 total = ragged.sums(ragged.sums(margins[subwords], offsets)[words.ids], words.offsets)
                 count = ragged.sums(np.diff(offsets)[words.ids], words.offsets)
-                yield pa.array(_softmax_of_margin(total / np.maximum(count, 1) + self.bias[1] - self.bias[0]))
+                yield pa.array(_softmax_of_margin(total / np.maximum(count, 1) + bias))
 
         return score(as_text(text))
 
     def _bag(self, text: str) -> Column:
         """The ``rows`` of the vectors that a text has, and the ``shares`` that they have in its mean."""
+        known = self.subwords
 
         @F.arrow_udf("rows array<int>, shares array<float>")
         def bag(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             row_of = np.full(_SUBWORDS.buckets, -1, np.int32)
-            row_of[self.subwords] = np.arange(len(self.subwords))
+            row_of[known] = np.arange(len(known))
             for texts in ragged.text_portions(batches, _PORTION_BYTES):
                 words = Words.of_prose(texts)
                 subwords, offsets = _SUBWORDS.of(words)
@@ -124,13 +126,13 @@ class ToxicityModel:
             batch = random.integers(len(labels), size=_BATCH_ROWS)
             entries, offsets = ragged.ranges(bags[batch], sizes[batch]), ragged.offsets_of(sizes[batch])
             rows, shares = all_rows[entries], all_shares[entries]
-            means = ragged.sums(self.vectors[rows] * shares[:, None], offsets)
-            logits = means @ self.output + self.bias
-            errors = np.outer(_softmax_of_margin(logits[:, 1] - logits[:, 0]) - labels[batch], [-1, 1])
+            projected = self.vectors @ (self.output[:, 1] - self.output[:, 0])
+            margins = ragged.sums(projected[rows] * shares, offsets) + self.bias[1] - self.bias[0]
+            errors = np.outer(_softmax_of_margin(margins) - labels[batch], [-1, 1])
 
             by_entry = errors[ragged.owners(offsets)].T * shares
             by_vector = np.stack([np.bincount(rows, of_class, len(self.vectors)) for of_class in by_entry], axis=1)
-            gradients = (by_vector @ self.output.T, means.T @ errors, errors.sum(axis=0))
+            gradients = (by_vector @ self.output.T, self.vectors.T @ by_vector, errors.sum(axis=0))
             for parameter, gradient, (mean, square), pace in zip(parameters, gradients, moments, paces):
                 mean += 0.1 * (gradient - mean)
                 square += 0.01 * (gradient**2 - square)
@@ -163,8 +165,8 @@ def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"subword": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
 
-def _telling_subwords(labelled: DataFrame, limit: int, min_evidence: float) -> tuple[np.ndarray, np.ndarray]:
-    """The subwords whose excess in toxic texts is least likely to be chance, and the G statistic of each."""
+def _telling_subwords(labelled: DataFrame, min_evidence: float) -> tuple[np.ndarray, np.ndarray]:
+    """All subwords whose excess in the distinct toxic texts is unlikely to be chance, and the G statistic of each."""
     sizes = dict(labelled.groupBy("label").count().collect())
     if len(sizes) < 2:
         return np.empty(0, np.int64), np.empty(0)
@@ -180,8 +182,7 @@ def _telling_subwords(labelled: DataFrame, limit: int, min_evidence: float) -> t
         .groupBy("subword")
         .agg(evidence.alias("evidence"))
         .where(F.col("evidence") >= min_evidence)
-        .orderBy(F.desc("evidence"), "subword")
-        .limit(limit)
         .toArrow()
+        .sort_by([("evidence", "descending"), ("subword", "ascending")])
     )
     return telling["subword"].to_numpy(), telling["evidence"].to_numpy()

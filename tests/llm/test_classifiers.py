@@ -2,6 +2,7 @@
 
 from itertools import pairwise, product
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -99,6 +100,34 @@ def test_held_out_insults_and_their_misspellings_are_caught(spark, toxicity):
     assert all(0.5 <= score <= 1 for score in applied(spark, toxicity.score, toxic + misspelt))
 
 
+@pytest.fixture(scope="module")
+def with_long_rant():
+    """Labelled texts, the last of them toxic and with thousands of subwords of its own. All are made up."""
+    random = Random(8)
+    rant = " ".join("".join(random.choices(ascii_lowercase, k=8)) for _ in range(800)) + " " + insulting(random, 60)
+    rows = [(prose(random, 60), 0) for _ in range(200)] + [(insulting(random, 60), 1) for _ in range(40)]
+    return [*rows, (rant, 1)]
+
+
+def test_copies_of_a_long_toxic_text_do_not_change_the_model(spark, with_long_rant):
+    once, copied = (
+        ToxicityModel.fit(spark.createDataFrame(rows, "text string, toxic int"), max_rows=400)
+        for rows in (with_long_rant, with_long_rant + with_long_rant[-1:] * 1000)
+    )
+    assert np.array_equal(copied.subwords, once.subwords) and np.allclose(copied.vectors, once.vectors)
+    random = Random(9)
+    assert min(applied(spark, copied.score, [insulting(random, 40, [insult]) for insult in INSULTS])) >= 0.5
+
+
+def test_every_subword_with_evidence_gets_a_vector(spark, with_long_rant):
+    rant, random = with_long_rant[-1][0], Random(10)
+    rows = with_long_rant + [(f"{rant} {place}", 1) for place in range(50)]
+    model = ToxicityModel.fit(spark.createDataFrame(rows, "text string, toxic int"))
+    assert len(model.vectors) == len(model.subwords) > 10_000
+    assert min(applied(spark, model.score, [insulting(random, 40, [insult]) for insult in INSULTS])) >= 0.5
+    assert max(applied(spark, model.score, [prose(random, 40) for _ in range(30)])) < 0.5
+
+
 def test_models_learn_what_they_can_from_no_rows_or_one_class(spark):
     one = spark.createDataFrame([("kaki", "ka", 0)], "text string, lang string, toxic int")
     for rows, language in ((one.limit(0), ("und", 0.0, 0.0)), (one, ("ka", 1.0, 1.0))):
