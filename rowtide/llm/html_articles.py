@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.frames import as_text, stored
 from rowtide.llm.html_pages import Block, Element, Hint, Page, read_page
-from rowtide.llm.html_templates import Template, deduce_templates
+from rowtide.llm.html_templates import Template, deduce_templates, layout_of
 from rowtide.operators.skew import broadcast_if_few
 
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
@@ -29,7 +29,9 @@ def extract_articles(
     """Every row of ``pages`` with its article as ``text`` in place of the markup; a column of that name is replaced.
 
     Blocks are joined in page order by line breaks, with character references decoded and white space collapsed. A
-    host needs ``min_pages`` pages for a template. On a smaller one, or with a null URL, the whole page is one slot.
+    piece of a template needs ``min_pages`` distinct pages of one host, however many others the host has. A page
+    without any such piece, or with a null URL, is one slot.
+
     Pages are read whole; a null or empty one, or one without an article, gives an empty text. Repeated rows are all
     returned, and cannot make a template by themselves. Of two equally likely containers the first is taken.
     """
@@ -42,19 +44,25 @@ def extract_articles(
     )
     tokens = stored(deduce_templates(rows.where("host IS NOT NULL AND html <> ''"), min_pages))
     entry = F.struct("token", "class", "support", "slot_prose")
-    templates = stored(tokens.groupBy("host").agg(F.collect_list(entry).alias("template")))
+    templates = stored(tokens.groupBy("host", "layout").agg(F.collect_list(entry).alias("template")))
+
+    @F.arrow_udf("long")
+    def layout(markups: pa.Array) -> pa.Array:
+        return pa.array([layout_of(read_page(markup.as_py())) for markup in markups], pa.int64())
 
     @F.arrow_udf("string")
-    def articles(hosts: pa.Array, markups: pa.Array, entries: pa.Array) -> pa.Array:
+    def articles(hosts: pa.Array, layouts: pa.Array, markups: pa.Array, entries: pa.Array) -> pa.Array:
         known, texts = {}, []
-        for row, host in enumerate(hosts.to_pylist()):
-            if host not in known:
-                known[host] = Template(entries[row].as_py() or ())
-            texts.append(article_text(read_page(markups[row].as_py()), known[host]))
+        for row, key in enumerate(zip(hosts.to_pylist(), layouts.to_pylist())):
+            if key not in known:
+                known[key] = Template(entries[row].as_py() or ())
+            texts.append(article_text(read_page(markups[row].as_py()), known[key]))
         return pa.array(texts, pa.string())
 
-    with_templates = rows.join(broadcast_if_few(templates, tokens.count()), "host", "left")
-    return with_templates.select("others.*", articles("host", "html", "template").alias("text"))
+    # Reading a page again spares its markup the shuffle that looking up its layout would take.
+    laid_out = rows.withColumn("layout", layout("html"))
+    with_templates = laid_out.join(broadcast_if_few(templates, tokens.count()), ["host", "layout"], "left")
+    return with_templates.select("others.*", articles("host", "layout", "html", "template").alias("text"))
 
 
 def article_text(page: Page, template: Template) -> str:

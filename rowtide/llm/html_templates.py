@@ -6,6 +6,9 @@ which Spark adds up task by task however many pages a host has.
 
 On a page, a class is *valid* if its tokens come in the same order each time, and each occurrence lies within one gap
 between the tokens of the class around it. The valid classes nest into the page's template; the gaps are its *slots*.
+
+A page's *layout* is the set of its elements' roles. A host can have any number of classes, but a page needs only the
+tokens of its own roles, so templates are handed out by layout and do not grow with the host.
 """
 
 from __future__ import annotations
@@ -17,60 +20,63 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh32_intdigest
+from xxhash import xxh3_64_intdigest
 
 from rowtide.llm import ragged
 from rowtide.llm.frames import stored, stored_lookup
 from rowtide.llm.html_pages import Page, read_page
 
-# A template token is on at least this share of its host's pages, which bounds a template at twenty pages' tokens.
-_LEAST_SHARE_OF_HOST = 0.05
 # Fixed text is on at least this share of the pages that have its element. Copies of one article are not.
 _LEAST_SHARE_OF_ROLE = 0.8
-_OCCURRENCE = ("host", "page", "token", "count", "role", "holder", "prose")
+_TOKEN_FACTS = ("token", "count", "role", "holder", "prose")
+_OUTLINE = "host long, page long, layout long, " + ", ".join(f"{name} array<long>" for name in _TOKEN_FACTS)
 
 
 def deduce_templates(pages: DataFrame, min_pages: int) -> DataFrame:
-    """A row for each token in the template of each ``host`` of ``pages``, from the ``html`` of all of them.
+    """A row for each token in the template of each ``host`` and ``layout``, from the ``html`` of all ``pages``.
 
-    ``class`` identifies the token's occurrence vector and ``support`` counts its pages. For an opening tag,
-    ``slot_prose`` is how much text that differs from page to page the element holds on average.
+    ``class`` identifies the token's occurrence vector and ``support`` counts its distinct pages on the host, which are
+    at least ``min_pages``. For an opening tag, ``slot_prose`` is how much text that differs from page to page the
+    element holds on average.
     """
+    outlines = stored(pages.select("host", "html").mapInArrow(_outlines, _OUTLINE).distinct())
     tokens = stored(
-        pages.select("host", "html")
-        .mapInArrow(_occurrences, ", ".join(f"{column} long" for column in _OCCURRENCE))
+        outlines.select("host", "page", F.inline(F.arrays_zip(*_TOKEN_FACTS)))
         .groupBy("host", "token", "role", "holder")
         .agg(
             F.count("*").alias("support"),
             F.sum("count").alias("total"),
             F.sum(F.hash("page", "count")).alias("vector_hash"),
             F.max("prose").alias("prose"),
-            (F.min("page") != F.max("page")).alias("pages_differ"),
         )
         .withColumn("class", F.when(F.col("support") >= min_pages, F.xxhash64("support", "total", "vector_hash")))
         .drop("vector_hash")
     )
     # Each distinct text counts once, so that what a template repeats hardly adds to its element's average.
     prose = tokens.groupBy("host", F.col("holder").alias("token")).agg(F.sum("prose").alias("held_prose"))
-    hosts = tokens.where("token = 0").select("host", F.col("support").alias("n_pages"))
-    frequent = stored(
-        tokens.where("class IS NOT NULL AND pages_differ")
-        .join(stored_lookup(hosts), "host")
-        .where(F.col("support") >= _LEAST_SHARE_OF_HOST * F.col("n_pages"))
-    )
-    of_role, of_class = Window.partitionBy("host", "role"), Window.partitionBy("host", "class")
-    return (
-        frequent.withColumn("is_fixed", F.col("support") >= _LEAST_SHARE_OF_ROLE * F.max("support").over(of_role))
+    frequent = tokens.where("class IS NOT NULL")
+    roles = frequent.where("token = role").select("host", "role", F.col("support").alias("role_support"))
+    of_class = Window.partitionBy("host", "class")
+    fixed = (
+        frequent.join(stored_lookup(roles), ["host", "role"])
+        .withColumn("is_fixed", F.col("support") >= _LEAST_SHARE_OF_ROLE * F.col("role_support"))
         .withColumn("all_fixed", F.bool_and("is_fixed").over(of_class))
         .withColumn("has_tag", F.bool_or(F.col("token") == F.col("role")).over(of_class))
         .where("all_fixed AND has_tag")
         .join(prose, ["host", "token"], "left")
-        .selectExpr("host", "token", "class", "support", "nvl(held_prose / total, 0) AS slot_prose")
+        .selectExpr("host", "role", "token", "class", "support", "nvl(held_prose / total, 0) AS slot_prose")
     )
+    layouts = outlines.select("host", "layout", F.explode(F.array_distinct("role")).alias("role")).distinct()
+    return layouts.join(stored_lookup(fixed), ["host", "role"]).drop("role")
+
+
+def layout_of(page: Page) -> int:
+    """A hash of the set of roles on a page."""
+    return xxh3_64_intdigest(np.array(sorted({element.role for element in page.elements}), np.int64).tobytes()) >> 1
 
 
 class Template:
-    """One host's rows of :func:`deduce_templates`, in a task."""
+    """The rows of :func:`deduce_templates` for one host and layout, in a task."""
 
     def __init__(self, rows: Iterable[Mapping[str, float]] = ()):
         self._class_of, self._support, self.slot_prose = {}, {}, {}
@@ -108,14 +114,20 @@ def _first_crossing(marks: list[tuple[int, int]], orders: Mapping[int, list[int]
     return None
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each page, with a list for each fact about its tokens. Copies of a page give equal rows."""
     for batch in batches:
         for portion in ragged.portions(ragged.text_offsets(batch["html"]), ragged.PORTION_BYTES):
-            rows = []
-            for host, markup in zip(batch["host"][portion].to_pylist(), batch["html"][portion].to_pylist()):
-                page = xxh32_intdigest(markup)
-                rows += [(host, page, *facts) for facts in _distinct_tokens(read_page(markup))]
-            yield pa.record_batch(list(np.array(rows, np.int64).T), _OCCURRENCE)
+            hashes, layouts, facts, offsets = [], [], [], [0]
+            for markup in batch["html"][portion].to_pylist():
+                page = read_page(markup)
+                hashes.append(xxh3_64_intdigest(markup) >> 1)
+                layouts.append(layout_of(page))
+                facts += _distinct_tokens(page)
+                offsets.append(len(facts))
+            lists = [ragged.to_lists(values, np.array(offsets)) for values in np.array(facts, np.int64).T]
+            columns = [batch["host"][portion], pa.array(hashes, pa.int64()), pa.array(layouts, pa.int64()), *lists]
+            yield pa.record_batch(columns, ["host", "page", "layout", *_TOKEN_FACTS])
 
 
 def _distinct_tokens(page: Page) -> Iterator[tuple[int, int, int, int, int]]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.html_articles import article_text, extract_articles
 from rowtide.llm.html_pages import read_page
-from rowtide.llm.html_templates import Template
+from rowtide.llm.html_templates import Template, deduce_templates
 from tests.llm.prose import prose
 
 
@@ -84,5 +84,24 @@ def test_a_hosts_template_tells_the_article_from_the_rest(spark, either_size):
     assert sorted((row.host, row.text) for row in found.collect()) == sorted((text, text) for _, _, text in pages)
 
 
+def test_a_small_section_of_a_large_host_has_its_template(spark, either_size):
+    random = Random(2)
+    articles = [[prose(random, 4), *(prose(random, 12) for _ in range(length))] for length in [8, 3, 5] * 2]
+    pages = [(unhelpful_page(random, article[0], article[1:]), "\n".join(article)) for article in articles]
+    pages += [(f"<article><p>Item {place}</article>", f"Item {place}") for place in range(300)]
+    pages += pages[:1] * 5 + pages[-1:] * 300
+    rows = spark.createDataFrame(pages, "html string, expected string").withColumn("url", F.lit("//large.example/"))
+    assert sorted(map(tuple, extract_articles(rows).drop("url").collect())) == sorted((text, text) for _, text in pages)
+
+
+def test_templates_count_distinct_pages_and_do_not_grow_with_the_host(spark):
+    page = "<div class=s{}x><p>Small print</p><h2>Story {}</h2></div>"
+    pages = [(1, page.format(section, story)) for section in range(40) for story in range(3)]
+    pages += [(2, page.format(0, story)) for story in range(2)]
+    tokens = deduce_templates(spark.createDataFrame(pages * 2, "host long, html string"), 3)
+    templates = tokens.groupBy("host", "layout").agg(F.count("*"), F.min("support")).drop("layout")
+    assert list(map(tuple, templates.collect())) == [(1, len(read_page(pages[0][1]).tokens) - 1, 3)] * 40
+
+
 def test_no_pages(spark):
     assert extract_articles(spark.createDataFrame([], "url string, html string")).collect() == []
