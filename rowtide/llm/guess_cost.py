@@ -9,7 +9,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import chain, groupby, pairwise
-from math import log2
+from math import ceil, log2
 from typing import NamedTuple
 
 import ahocorasick
@@ -118,6 +118,14 @@ class Guesser:
             yield Segment("repeat", *repeat.span(), self.bits(repeat[1]) + log2(len(repeat[0]) / len(repeat[1])))
 
 
+def words_cheaper_than(bits: float, n_words: int) -> int:
+    """How many of ``n_words`` given to a :class:`Guesser` cost less than ``bits``, and so can bring a value below."""
+    first_rank = 2 + len(PASSWORD_WORDS)
+    if log2(first_rank + n_words) + _PATTERN_BITS <= bits:
+        return n_words
+    return max(0, ceil(2 ** (bits - _PATTERN_BITS)) - first_rank)
+
+
 def brute_force_bits(character: str) -> float:
     """The cost of trying all characters of this one's kind. A capital is tried only after the small letters."""
     if character in " -_.":

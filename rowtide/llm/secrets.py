@@ -16,9 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.caching import cached
 from rowtide.llm import ragged
 from rowtide.llm.frames import as_text
-from rowtide.llm.guess_cost import Guesser
+from rowtide.llm.guess_cost import Guesser, words_cheaper_than
 from rowtide.llm.words import Words
 
 # Each kind's pattern, whose last group is the secret, and the least length of that.
@@ -96,8 +97,11 @@ def spans_in(text: str, guesser: Guesser, min_bits: float) -> list[Span]:
     return sorted(shaped + credentials, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
 
-def common_words(docs: DataFrame, *, text_column: str = "text", limit: int = 30_000, min_docs: int = 5) -> list[str]:
-    """The ``limit`` words of three or more letters that occur in the most documents, and in at least ``min_docs``.
+def common_words(docs: DataFrame, *, text_column: str = "text", min_bits: float = 20.0, min_docs: int = 5) -> list[str]:
+    """The words of three or more letters that occur in at least ``min_docs`` documents, the commonest first.
+
+    The list ends where a word's rank alone costs ``min_bits``. No later word could bring a value below that, so a scan
+    with the same ``min_bits`` finds exactly the spans that it would with all words.
 
     Values in the setting of a credential are not counted, so a password is no commoner for having leaked often.
     """
@@ -116,7 +120,9 @@ def common_words(docs: DataFrame, *, text_column: str = "text", limit: int = 30_
 
     counts = docs.select(as_text(text_column).alias("text")).mapInArrow(count, "word string, n_sum long")
     totals = counts.groupBy("word").agg(F.sum("n_sum").alias("n_docs")).where(F.col("n_docs") >= min_docs)
-    return totals.orderBy(F.desc("n_docs"), "word").limit(limit).toArrow()["word"].to_pylist()
+    with cached(totals):
+        n_words = words_cheaper_than(min_bits, totals.count())
+        return totals.orderBy(F.desc("n_docs"), "word").limit(n_words).toArrow()["word"].to_pylist()
 
 
 def _scanned(

@@ -2,6 +2,7 @@
 
 from functools import cache
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 
@@ -80,3 +81,16 @@ def test_a_password_that_leaks_often_is_no_common_word(spark):
     texts = [f"Patience, {'friend ' * (row % 2) * 9}password: vlorptang" for row in range(12)] + [None, "rare"]
     docs = spark.createDataFrame([(text,) for text in texts], "text string")
     assert common_words(docs) == ["patience", "friend"]
+
+
+def test_the_dictionary_has_every_word_that_can_change_a_verdict(spark):
+    random = Random(2)
+    vocabulary = sorted({"".join(random.choices(ascii_lowercase, k=10)) for _ in range(40_000)})
+    docs = spark.createDataFrame([(" ".join(vocabulary),)] * 5, "text string")
+    words = common_words(docs)
+    assert spans_in(f"password: {vocabulary[-1]}", Guesser(words), 20) == []
+    assert words == vocabulary == common_words(docs, min_bits=128)
+
+    few, text = common_words(docs, min_bits=10), " ".join(f"pwd: {word}" for word in vocabulary[:600])
+    found, with_all = ([span.start for span in spans_in(text, Guesser(known), 10)] for known in (few, words))
+    assert found == with_all and len(found) == 600 - len(few) > 0
