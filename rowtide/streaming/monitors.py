@@ -13,8 +13,6 @@ from rowtide.functions.times import happened_at, micros
 from rowtide.location import Location
 from rowtide.operators import sink_health
 from rowtide.operators.changes import keyed_changes
-from rowtide.operators.replay import REMOVED
-from rowtide.sinks.keyed_table import KeyedTable
 from rowtide.sinks.tables import LoadLog
 from rowtide.streaming.job import FeedJob, Step
 
@@ -24,31 +22,36 @@ _BURSTS = "user_id string, started_at timestamp, ended_at timestamp, changes big
 _ALERTS = "attempt_id bigint, alert string, writer string, raised_at timestamp"
 
 
+class WindowCounts(LoadLog):
+    """Counts by window, appended load by load and totalled when they are read."""
+
+    def __init__(self, location: Location):
+        if not all(name.startswith("load=") for name in location.names()):
+            raise ValueError(f"{location.path} holds another kind of table; use a new folder and a new checkpoint")
+        super().__init__(location, _RATES)
+
+    def read(self, load_id: str | None = None) -> DataFrame:
+        return super().read(load_id).groupBy("window_start").agg(*(F.sum(name).alias(name) for name in _OPS))
+
+
 class ChangeRates(FeedJob):
     """Keeps a table of how many changes of each kind happened in each sliding window of event time.
 
-    Each micro-batch adds its counts to the stored ones, so a change counts however late or out of order it comes.
+    Each micro-batch appends its counts as plain Parquet, so a change counts however late or out of order it comes.
     """
 
     def __init__(self, rates: Location, checkpoint: Location, length: str = "5 minutes", slide: str = "1 minute"):
         super().__init__(checkpoint)
-        self.rates = KeyedTable(rates, key="window_start", schema=_RATES)
-        self.rates.create_if_missing()
+        self.rates = WindowCounts(rates)
         self._window = F.window("happened_at", length, slide)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("seq", "op", happened_at().alias("happened_at"))
 
     def process_new(self, rows: DataFrame, size: int, step: Step) -> None:
-        if self.rates.has_load(step.load_id):
-            return
         counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in _OPS.items())
         added = rows.distinct().groupBy(self._window).agg(*counts).selectExpr("window.start AS window_start", *_OPS)
-        with cached(added), self.rates.transaction(step.load_id) as transaction:
-            stored = transaction.rows_for(added.select("window_start"), added.count())
-            totals = added.unionByName(stored).groupBy("window_start").agg(*(F.sum(name).alias(name) for name in _OPS))
-            transaction.stage(totals.withColumn(REMOVED, F.lit(False)))
-            transaction.commit()
+        self.rates.append(step.load_id, added)
 
 
 class ChangeBursts(FeedJob):

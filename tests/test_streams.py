@@ -118,6 +118,22 @@ def test_rates_count_late_changes_and_no_copies(folder, feed):
     assert values(job.rates.read()) == early + [(at(60 * minute), 0, 0, 0, 1) for minute in range(146, 151)]
 
 
+def test_rates_are_plain_parquet_that_sums_to_the_totals(spark, folder, feed):
+    job = ChangeRates(folder / "rates", folder / "checkpoint")
+    assert values(job.rates.read()) == []
+    for seq in (1, 2):
+        job.catch_up(feed.add(change(seq, "c", "a")))
+    stored = spark.read.parquet((folder / "rates").path)
+    assert values(stored, "creates") == [(1,)] * 10
+    assert values(job.rates.read(), "creates") == [(2,)] * 5
+
+
+def test_rates_refuse_the_folder_of_another_table(folder):
+    (folder / "rates" / "other").make_folder()
+    with pytest.raises(ValueError, match="another kind of table"):
+        ChangeRates(folder / "rates", folder / "checkpoint")
+
+
 def test_an_unseen_earlier_change_counts_where_order_does_not_matter(folder, feed):
     rates = ChangeRates(folder / "rates", folder / "rates-checkpoint")
     enricher = PrefetchEnricher(Feed(folder / "lookup", USER_LOOKUP).read, folder / "enriched", folder / "checkpoint")
