@@ -93,10 +93,18 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document its secrets as ``kind:start:end``, with counts and a digest of those known by their shape."""
+    """For every document its secrets as ``kind:start:end``, with counts and a digest of those known by their shape.
+
+    An ``assign`` is listed whole, from its name to the end of its value.
+    """
+
+    def placed(span: Column) -> Column:
+        rank = F.array_position(F.lit(list(secrets.KINDS)), span["kind"])
+        label = F.concat_ws(":", span["kind"], span["match_start"], span["end"])
+        return F.struct(span["match_start"], rank, span["end"], label.alias("label"))
 
     def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        return F.array_join(F.sort_array(F.transform(spans, placed))["label"], ",")
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("found", lambda span: span["kind"].isin(*kinds))

@@ -41,7 +41,9 @@ KINDS = (*SHAPES, "credential")
 
 # A variable, a template field or a call tells where a secret comes from and is none itself.
 _REFERENCE = re.compile(r"\$[A-Z_]+$|\$?[{(]|<.*>$|%\w+%$|[A-Za-z_.]+[(\[](?:$|.*\]$)")
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "bits": pa.float64()})
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "bits": pa.float64(), "match_start": pa.int32()}
+)
 _COUNTED_WORDS = 1_000_000
 
 
@@ -50,18 +52,21 @@ class Span(NamedTuple):
     start: int
     end: int
     bits: float
+    match_start: int
 
 
 def find_secrets(text: Column | str, words: Sequence[str] = (), min_bits: float = 20.0) -> Column:
     """The secrets in a whole text: ``kind``, ``start`` and exclusive ``end`` in code points, and ``bits`` to guess it.
 
+    ``match_start`` is where an ``assign`` begins with its name, such as ``token=``. For other kinds it is ``start``.
+
     ``words`` are ordinary words by falling frequency, as from :func:`common_words`. A ``credential`` is reported if it
     costs at least ``min_bits``; the other kinds always are. Spans may overlap, and are ordered by start and then as in
     ``KINDS``. A null or empty text has none. Every row is treated on its own, so repeated rows get equal results and
     no other column matters.
     """
 
-    @F.arrow_udf("array<struct<kind: string, start: int, end: int, bits: double>>")
+    @F.arrow_udf("array<struct<kind: string, start: int, end: int, bits: double, match_start: int>>")
     def find_secrets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for _, found in _scanned(batches, words, min_bits):
             yield pa.array(found, pa.list_(_SPAN))
@@ -83,14 +88,14 @@ def redact(text: Column | str, words: Sequence[str] = (), min_bits: float = 20.0
 
 def spans_in(text: str, guesser: Guesser, min_bits: float) -> list[Span]:
     shaped = [
-        Span(kind, start, end, guesser.bits(text[start:end]))
+        Span(kind, *match.span(match.lastindex), guesser.bits(value), match.start())
         for kind, (pattern, least_length) in SHAPES.items()
-        for start, end in _values(pattern, text)
-        if end - start >= least_length
+        for match in re.finditer(pattern, text, re.ASCII)
+        if len(value := match[match.lastindex]) >= least_length
     ]
     in_context = {value for pattern in CONTEXTS for value in _values(pattern, text)}
     credentials = [
-        Span("credential", start, end, bits)
+        Span("credential", start, end, bits, start)
         for start, end in in_context - {(span.start, span.end) for span in shaped}
         if not _REFERENCE.match(text[start:end]) and (bits := guesser.bits(text[start:end])) >= min_bits
     ]

@@ -70,6 +70,29 @@ def test_secrets_are_listed_with_their_places(spark, tables):
         assert row.base_sha256 == sha256(",".join(by_shape).encode()).hexdigest()
 
 
+def test_an_assignment_is_listed_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    # Every password and key is made up for the test.
+    places = {
+        None: [],
+        "": [],
+        "token=xxxxxxxxxxx": [],
+        "token=xxxxxxxxxxxx": ["assign:0:18"],
+        '🙂 Token = "9f86d081884c7d659a2f"': ["assign:2:31", "hex:11:31"],
+        '{"API_key": "AKIAXXXXEXAMPLEXXX"} passwd:xxxxxxxxxxxx': ["assign:2:31", "access:13:31", "assign:34:53"],
+        "password=Xk29vLq07TzB!r4": ["assign:0:21", "credential:9:24"],
+        "pwd=token=Xk29vLq07TzB": ["assign:4:22", "credential:4:22"],
+    }
+    docs = spark.createDataFrame(list(enumerate(places)), "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(jobs.document_secrets(spark, str(tmp_path)).collect())
+    assert [row.spans for row in found] == [",".join(spans) for spans in places.values()]
+    for row, spans in zip(found, places.values()):
+        by_shape = [span for span in spans if not span.startswith("credential")]
+        kinds = Counter(span.partition(":")[0] for span in by_shape)
+        assert (row.n_assign, row.n_access, row.n_hex) == (kinds["assign"], kinds["access"], kinds["hex"])
+        assert row.base_sha256 == sha256(",".join(by_shape).encode()).hexdigest()
+
+
 def test_languages_of_held_out_documents(spark, tables):
     docs, found = rows_of(tables, "documents"), jobs.document_languages(spark, tables).collect()
     assert {row.doc_id: row.held_out for row in found} == {doc: crc32(b"%d" % doc) % 3 == 1 for doc in docs}
